@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from barloom.defaults import FORWARD_BARS, TOUCH_PROXIMITY
 
+_STRIDE = 10
+
 
 def bar_order(series: str = "symbol", newest_first: bool = False) -> WindowSpec:
     """Each series' bars along time, or against it."""
@@ -20,10 +22,21 @@ def trailing(order: WindowSpec, bars: int) -> WindowSpec:
     return order.rowsBetween(1 - bars, Window.currentRow)
 
 
+def stride_of(bars: int) -> int:
+    """The length of the short frames from which a frame of `bars` rows can be pieced together."""
+    return _STRIDE if bars % _STRIDE == 0 else bars
+
+
 def sma(value: Column, order: WindowSpec, bars: int) -> Column:
-    """The simple moving average, null unless all its values are present."""
-    frame = trailing(order, bars)
-    return F.when(F.count(value).over(frame) == bars, F.sum(value).over(frame) / bars)
+    """The simple moving average, null unless all its values are present.
+
+    Spark adds up a sliding frame anew for every row. A long average is therefore pieced together
+    from earlier rows' ten-bar sums, which all averages of one value share.
+    """
+    stride = stride_of(bars)
+    frame = trailing(order, stride)
+    part = F.when(F.count(value).over(frame) == stride, F.sum(value).over(frame))
+    return sum((F.lag(part, back).over(order) for back in range(stride, bars, stride)), part) / bars
 
 
 def sma_uptrend(price: Column, order: WindowSpec, bars: int) -> Column:
@@ -32,7 +45,7 @@ def sma_uptrend(price: Column, order: WindowSpec, bars: int) -> Column:
     Two successive averages differ only in the price that enters and the one that leaves.
     Comparing those keeps rounding in the sums from turning a tie into a rise.
     """
-    is_complete = F.count(price).over(trailing(order, bars)) == bars
+    is_complete = sma(price, order, bars).isNotNull()
     return F.when(is_complete & (price > F.lag(price, bars).over(order)), 1).otherwise(0)
 
 

@@ -16,17 +16,14 @@ def binary_label(future_return: Column, threshold: float = MOVE_THRESHOLD) -> Co
     return F.when(future_return > threshold, 1).otherwise(0)
 
 
-def trade_label(horizon_returns: Sequence[Column], threshold: float = MOVE_THRESHOLD) -> Column:
+def trade_label(horizon_returns: Sequence[str], threshold: float = MOVE_THRESHOLD) -> Column:
     """'buy' or 'sell' by the first of the returns to move beyond the threshold, else 'hold'."""
-    verdicts = [
-        F.when(move > threshold, "buy").when(move < -threshold, "sell") for move in horizon_returns
-    ]
+    moves = map(F.col, horizon_returns)
+    verdicts = [F.when(move > threshold, "buy").when(move < -threshold, "sell") for move in moves]
     return F.coalesce(*verdicts, F.lit("hold"))
 
 
-def deciding_horizon(
-    horizon_returns: Sequence[Column], threshold: float = MOVE_THRESHOLD
-) -> Column:
+def deciding_horizon(horizon_returns: Sequence[str], threshold: float = MOVE_THRESHOLD) -> Column:
     """Which return, counted from 1, settles `trade_label`; null for 'hold'."""
     crossings = [
         F.when(F.abs(move) > threshold, horizon)

@@ -24,23 +24,6 @@ def step_return(previous_price: Column, price: Column) -> Column:
     return F.when(previous_price != 0, price / previous_price - 1).when(from_nothing, 0.0)
 
 
-def panel_returns(prices: Column, steps: Column) -> Column:
-    """The `step_return` over each step, a struct of the positions `previous_row` and `row`."""
-    return F.transform(
-        steps,
-        lambda step: step_return(F.get(prices, step["previous_row"]), F.get(prices, step["row"])),
-    )
-
-
-def impute_mean(values: Column) -> Column:
-    """The array with each null replaced by the mean of the rest; null if there is no rest."""
-
-    def filled(mean: Column) -> Column:
-        return F.when(mean.isNotNull(), F.transform(values, lambda v: F.coalesce(v, mean)))
-
-    return _let(_let(F.array_compact(values), _mean), filled)
-
-
 def dot(left: Column, right: Column) -> Column:
     """The inner product of two arrays."""
     return _total(F.zip_with(left, right, lambda a, b: a * b))

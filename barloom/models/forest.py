@@ -1,11 +1,12 @@
-"""A random forest for one small training set (Breiman, "Random Forests", 2001).
+"""Random forests for small training sets (Breiman, "Random Forests", 2001).
 
 MLlib spreads one model over the cluster. The screen needs the opposite, a model per symbol with
-Spark spreading the symbols, so each task grows its own. All trees grow together, level by level,
-which keeps the work in NumPy: bootstrap samples, Gini splits, the square root of the features
-per node, and no depth limit.
+Spark spreading the symbols, so each task grows its own: bootstrap samples, Gini splits, the square
+root of the features per node, and no depth limit. All trees grow together, level by level, which
+keeps the work in NumPy.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,130 +15,169 @@ from barloom.defaults import FOREST_TREES, SEED
 
 LEAF = -1
 
+# Up to three class counts share one integer, so a single running sum serves them all.
+_COUNT_BITS = 21
+
 
 class Forest(NamedTuple):
-    """The nodes of all trees, roots first. A node's right child comes just after its left one."""
+    """The nodes of one forest per training set, roots first. A right child follows its sibling."""
 
     n_trees: int
     feature: np.ndarray
     threshold: np.ndarray
     left: np.ndarray
     counts: np.ndarray
+    owner: np.ndarray | None = None
 
-    def probabilities(self, x: np.ndarray) -> np.ndarray:
-        """For each row, the class shares of the leaves it reaches, averaged over the trees."""
-        node = np.repeat(np.arange(self.n_trees), len(x))
+    def probabilities(self, x: np.ndarray, owner: np.ndarray | int = 0) -> np.ndarray:
+        """For each row, the mean class shares of the leaves it reaches in its owner's trees."""
+        row = np.tile(np.arange(len(x)), self.n_trees)
+        node = (np.arange(self.n_trees)[:, None] + np.full(len(x), self.n_trees) * owner).ravel()
         moving = np.arange(len(node))
         while (moving := moving[self.feature[node[moving]] != LEAF]).size:
             at = node[moving]
-            goes_left = x[moving % len(x), self.feature[at]] <= self.threshold[at]
-            node[moving] = self.left[at] + ~goes_left
-        shares = self.counts / self.counts.sum(axis=1, keepdims=True)
-        return shares[node].reshape(self.n_trees, len(x), shares.shape[1]).mean(axis=0)
+            node[moving] = self.left[at] + ~(x[row[moving], self.feature[at]] <= self.threshold[at])
+        shares = (self.counts / self.counts.sum(axis=0)).take(node, axis=1)
+        return shares.reshape(len(shares), self.n_trees, len(x)).mean(axis=1).T
 
     def impurity_decrease(self, n_features: int) -> np.ndarray:
         """For each feature, the weighted Gini impurity that its splits removed."""
-        purity = (self.counts**2).sum(axis=1) / self.counts.sum(axis=1)
-        inner = np.flatnonzero(self.feature != LEAF)
+        purity, inner = _purity(self.counts), np.flatnonzero(self.feature != LEAF)
         gain = purity[self.left[inner]] + purity[self.left[inner] + 1] - purity[inner]
         return np.bincount(self.feature[inner], gain.clip(0), n_features).astype(float)
 
+    def of(self, owner: int) -> "Forest":
+        """The forest of one training set on its own."""
+        own = np.flatnonzero(self.owner == owner)
+        left = np.searchsorted(own, self.left[own])
+        return Forest(self.n_trees, self.feature[own], self.threshold[own], left, self.counts[:, own])
+
 
 def grow_forest(
-    x: np.ndarray, y: np.ndarray, n_classes: int, n_trees: int = FOREST_TREES, seed: int = SEED
+    x: np.ndarray,
+    y: np.ndarray,
+    n_classes: int,
+    n_trees: int = FOREST_TREES,
+    seed: int = SEED,
+    set_sizes: Sequence[int] | None = None,
 ) -> Forest:
-    """Fit fully grown trees to rows `x` and classes `y`. The same rows give the same forest."""
-    rng = np.random.default_rng(seed)
-    splitter = _Splitter(x, y, n_classes, rng)
-    draws = rng.multinomial(len(y), np.full(len(y), 1 / len(y)), size=n_trees)
-    node, row = np.nonzero(draws)
-    weight = draws[node, row]
-
-    levels, n_nodes, next_node = [], n_trees, n_trees
-    while n_nodes:
-        counts = np.bincount(node * n_classes + y[row], weight, n_nodes * n_classes)
-        counts = counts.reshape(n_nodes, n_classes)
-        feature, threshold = splitter.best_splits(node, row, weight, counts)
+    """Fit fully grown trees to rows `x` and classes `y`, or to each run of `set_sizes` rows.
+
+    A set gets the same forest whatever it is grown with, because each node takes its chance from
+    a random number that it inherits from its parent.
+    """
+    node, row, weight = _bootstrap([len(y)] if set_sizes is None else set_sizes, n_trees, seed)
+    rng, splitter = np.random.default_rng(seed), _Splitter(x, n_classes, int(weight.max()))
+    owner, tree = np.divmod(np.arange(node[-1] + 1), n_trees)
+    luck = rng.integers(2**64, size=n_trees, dtype=np.uint64)[tree]
+
+    levels, next_node = [], 0
+    while n_nodes := len(owner):
+        counts = np.bincount(y[row] * n_nodes + node, weight, n_classes * n_nodes).reshape(-1, n_nodes)
+        node, row, weight = _keep((np.count_nonzero(counts, axis=0) > 1)[node], node, row, weight)
+        first_draw = (luck >> 33).astype(int)
+        feature, threshold = splitter.best_splits(
+            node, row, weight * n_classes + y[row], rng.permutation(x.shape[1]), first_draw
+        )
         is_inner = feature != LEAF
         child = 2 * (np.cumsum(is_inner) - 1)
-        levels.append((feature, threshold, np.where(is_inner, next_node + child, LEAF), counts))
+        next_node += n_nodes
+        levels.append((feature, threshold, np.where(is_inner, next_node + child, 0), counts, owner))
 
-        node, row, weight = _select(is_inner[node], node, row, weight)
+        node, row, weight = _keep(is_inner[node], node, row, weight)
         node = child[node] + ~(x[row, feature[node]] <= threshold[node])
-        n_nodes = 2 * np.count_nonzero(is_inner)
-        next_node += n_nodes
-    return Forest(n_trees, *map(np.concatenate, zip(*levels)))
+        owner, luck = owner[is_inner].repeat(2), _inherited(luck[is_inner])
+    return Forest(n_trees, *map(np.hstack, zip(*levels)))
 
 
 class _Splitter:
-    """Finds the best split of many nodes at once. A node's sample is given as (node, row, weight)."""
+    """Finds the best splits of many nodes at once, from samples given as (node, row, tag).
 
-    def __init__(self, x: np.ndarray, y: np.ndarray, n_classes: int, rng: np.random.Generator):
-        self.y, self.n_classes, self.rng = y, n_classes, rng
-        self.n_rows, self.n_features = x.shape
+    A tag is a sample's weight and class in one number.
+    """
+
+    def __init__(self, x: np.ndarray, n_classes: int, max_weight: int):
+        weight, label = np.divmod(np.arange((max_weight + 1) * n_classes), n_classes)
+        self.counts_of_tag = weight << (label * _COUNT_BITS)
+        self.lanes = np.arange(n_classes)[:, None] * _COUNT_BITS
+        self.tag_bits, self.rank_bits = len(weight).bit_length(), len(x).bit_length()
         self.sorted_values = np.sort(x.T, axis=1)
-        self.rank = np.concatenate(list(map(np.searchsorted, self.sorted_values, x.T)))
+        self.ranks = np.concatenate(list(map(np.searchsorted, self.sorted_values, x.T))) << self.tag_bits
 
     def best_splits(
-        self, node: np.ndarray, row: np.ndarray, weight: np.ndarray, counts: np.ndarray
+        self, node: np.ndarray, row: np.ndarray, tag: np.ndarray, deck: np.ndarray, start: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's feature and threshold. A node whose draw cannot split it draws on."""
-        feature, threshold = np.full(len(counts), LEAF), np.zeros(len(counts))
-        best = np.zeros(len(counts))
-        shuffled = self.rng.permutation(self.n_features)
-        start = self.rng.integers(self.n_features, size=len(counts))
-
-        node, row, weight = _select((np.count_nonzero(counts, axis=1) > 1)[node], node, row, weight)
-        for draw in range(self.n_features):
-            if draw >= int(self.n_features**0.5):
-                node, row, weight = _select(feature[node] == LEAF, node, row, weight)
+        """Each node's feature and threshold, among the features it draws from `start` in the deck.
+
+        A node that none of its draws can split draws on.
+        """
+        feature, (threshold, best) = np.full(len(start), LEAF), np.zeros((2, len(start)))
+        samples = node << (self.rank_bits + self.tag_bits) | tag
+        for draw in range(len(deck)):
+            if draw >= int(len(deck) ** 0.5):
+                node, row, samples = _keep((feature == LEAF)[node], node, row, samples)
             if not node.size:
                 break
-            drawn = shuffled[(start + draw) % self.n_features]
-            at, purity, cut = self._best_cuts(node, row, weight, drawn)
-            at, purity, cut = _select(purity > best[at], at, purity, cut)
+            drawn = deck[(start + draw) % len(deck)]
+            ranks = self.ranks[(drawn * self.sorted_values.shape[1])[node] + row]
+            at, purity, cut = self._best_cuts(np.sort(samples | ranks), drawn)
+            at, purity, cut = _keep(purity > best[at], at, purity, cut)
             best[at], feature[at], threshold[at] = purity, drawn[at], cut
         return feature, threshold
 
-    def _best_cuts(
-        self, node: np.ndarray, row: np.ndarray, weight: np.ndarray, drawn: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The nodes that their drawn feature can split, with the best purity and its threshold."""
-        # One sort of packed integers orders the samples by node and value, and says where each was.
-        rank_bits, place_bits = self.n_rows.bit_length(), len(node).bit_length()
-        key = node << rank_bits | self.rank[(drawn * self.n_rows)[node] + row]
-        packed = np.sort(key << place_bits | np.arange(len(node)))
-        key, place = packed >> place_bits, packed & ((1 << place_bits) - 1)
-
-        # Class weights per distinct value of a node, then running totals within the node.
-        is_new_value = np.append(True, key[1:] != key[:-1])
-        key = key[is_new_value]
-        slot = (self.y[row] * len(key))[place] + np.cumsum(is_new_value) - 1
-        running = np.bincount(slot, weight[place], self.n_classes * len(key))
-        running = running.reshape(self.n_classes, -1).cumsum(axis=1)
-        node, rank = key >> rank_bits, key & ((1 << rank_bits) - 1)
-        last = np.flatnonzero(np.append(node[1:] != node[:-1], True))
-        size = np.diff(last, prepend=-1)
-        through = running[:, last]
-        before = np.column_stack([np.zeros(self.n_classes), through[:, :-1]])
-        purity = _purity(running - before.repeat(size, axis=1))
-        purity += _purity(through.repeat(size, axis=1) - running)
+    def _best_cuts(self, samples: np.ndarray, drawn: np.ndarray) -> tuple[np.ndarray, ...]:
+        """From samples sorted by node and rank: each node, its best purity (0 for none) and cut."""
+        ends = _run_ends(samples >> self.tag_bits)
+        running = self.counts_of_tag[_low_bits(samples, self.tag_bits)].cumsum()[ends]
+        values = samples[ends] >> self.tag_bits
+        last = _run_ends(values >> self.rank_bits)
+        first = np.concatenate([[0], last[:-1] + 1])
+        size, before = last - first + 1, np.concatenate([[0], running[last[:-1]]])
+
+        sides = running - before.repeat(size), running[last].repeat(size) - running
+        purity = np.add(*[_purity(_low_bits(side >> self.lanes, _COUNT_BITS)) for side in sides])
         purity[last] = 0
+        top = np.maximum.reduceat(purity, first)
+        winners = np.flatnonzero(purity == top.repeat(size))
+        winners = winners[np.searchsorted(winners, first)]
 
-        top = np.maximum.reduceat(purity, last - size + 1)
-        winners = np.flatnonzero((purity == top.repeat(size)) & (purity > 0))
-        winners = winners[np.diff(node[winners], prepend=-1) > 0]
-        at = node[winners]
-        below = self.sorted_values[drawn[at], rank[winners]]
-        above = self.sorted_values[drawn[at], rank[winners + 1]]
+        at = values[last] >> self.rank_bits
+        ranks = _low_bits(values[[winners, np.minimum(winners + 1, last)]], self.rank_bits)
+        below, above = self.sorted_values[drawn[at], ranks]
         middle = below / 2 + above / 2
-        return at, purity[winners], np.where((below <= middle) & (middle < above), middle, below)
+        return at, top, np.where((below <= middle) & (middle < above), middle, below)
+
+
+def _bootstrap(set_sizes: Sequence[int], n_trees: int, seed: int) -> list[np.ndarray]:
+    """Each tree's sample of its own set's rows, as (tree, row, times drawn)."""
+    samples, first_row = [], 0
+    for owner, size in enumerate(set_sizes):
+        picks = np.random.default_rng([seed, size]).integers(size, size=(n_trees, size))
+        times = np.bincount((picks + size * np.arange(n_trees)[:, None]).ravel())
+        tree, row = np.divmod(np.flatnonzero(times), size)
+        samples.append((tree + owner * n_trees, row + first_row, times[times > 0]))
+        first_row += size
+    return list(map(np.concatenate, zip(*samples)))
+
+
+def _inherited(luck: np.ndarray) -> np.ndarray:
+    """Two new random numbers from each old one, by the multipliers of the SplitMix64 mixer."""
+    return ((luck ^ luck >> 31)[:, None] * np.uint64([0xBF58476D1CE4E5B9, 0x94D049BB133111EB])).ravel()
 
 
 def _purity(counts: np.ndarray) -> np.ndarray:
-    """A side's size less its weighted Gini impurity, from its class counts."""
-    return np.einsum("ij,ij->j", counts, counts) / np.maximum(counts.sum(axis=0), 1)
+    """Size less weighted Gini impurity, from counts laid out as classes by nodes."""
+    return (counts * counts).sum(axis=0) / np.maximum(counts.sum(axis=0), 1)
+
+
+def _run_ends(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([values[1:] != values[:-1], [True]]).nonzero()[0]
+
+
+def _low_bits(values: np.ndarray, bits: int) -> np.ndarray:
+    return values & ((1 << bits) - 1)
 
 
-def _select(keep: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
-    return [array[keep] for array in arrays]
+def _keep(wanted: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
+    places = wanted.nonzero()[0]
+    return [array[places] for array in arrays]

@@ -1,9 +1,7 @@
 """One MLlib forest for the whole market."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,10 @@ from barloom.functions.labels import predicted_class
 from barloom.functions.numbers import clamp
 from barloom.operators.features import MODEL_INPUTS
 
-MAX_DEPTH = 8
+# Three noisy features bear no finer division; deeper trees would learn single cells by heart.
+MAX_DEPTH = 6
+
+_TRAINING_TASKS = 4
 
 # The grid for returns: steps of about 0.0125% near zero that widen to an eighth of the value.
 _RETURN_SCALE = 0.001
@@ -32,19 +33,20 @@ def training_cells(rows: DataFrame) -> DataFrame:
     return on_grid.groupBy(*MODEL_INPUTS, "label").agg(F.count("*").alias("n_rows"))
 
 
-def fit_pooled_forest(cells: DataFrame, n_tasks: int = 8) -> PipelineModel:
+def fit_pooled_forest(cells: DataFrame) -> RandomForestClassificationModel:
     """Fit the forest to `training_cells`. Their layout is fixed, since MLlib samples by position."""
-    forest = RandomForestClassifier(
-        numTrees=FOREST_TREES, maxDepth=MAX_DEPTH, weightCol="n_rows", seed=SEED
-    )
-    assembler = VectorAssembler(inputCols=list(MODEL_INPUTS), outputCol="features")
     cell = [*MODEL_INPUTS, "label"]
-    in_order = cells.repartition(n_tasks, *cell).sortWithinPartitions(*cell)
-    return Pipeline(stages=[assembler, forest]).fit(in_order)
+    in_order = cells.repartition(_TRAINING_TASKS, *cell).sortWithinPartitions(*cell)
+    forest = RandomForestClassifier(numTrees=FOREST_TREES, maxDepth=MAX_DEPTH, seed=SEED)
+    return forest.setWeightCol("n_rows").fit(_with_vector(in_order))
 
 
-def score_pooled(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def score_pooled(model: RandomForestClassificationModel, rows: DataFrame) -> DataFrame:
     """Add `confidence` and `prediction`. A model that never saw a gain gives 0."""
     confidence = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
-    scored = model.transform(rows).select(*rows.columns, confidence.alias("confidence"))
+    scored = model.transform(_with_vector(rows)).select(*rows.columns, confidence.alias("confidence"))
     return scored.withColumn("prediction", predicted_class(F.col("confidence")))
+
+
+def _with_vector(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.array(*MODEL_INPUTS)))

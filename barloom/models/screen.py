@@ -33,20 +33,19 @@ def split_rows(bars: DataFrame, newest_first: bool = False) -> DataFrame:
 def evaluate_symbols(
     bars: DataFrame,
     newest_first: bool = False,
+    score_labelled: bool = False,
     touches_only: bool = False,
     proximity: float = TOUCH_PROXIMITY,
 ) -> DataFrame:
-    """Train, test and apply a forest per symbol: one row each, for its newest complete bar.
+    """Train, test and apply a forest per symbol: one row each, for its last bar with all indicators.
 
-    `newest_first` runs everything against time and scores the last training row in that order,
-    which is the oldest. `touches_only` applies the cheap price rule first and trains only the
-    few symbols that pass it.
+    `newest_first` runs everything against time, so that the last bar is the oldest.
+    `score_labelled` scores the last training row instead. `touches_only` applies the cheap price
+    rule first and trains only the few symbols that pass it.
     """
     day, symbol = F.col("bar_date"), Window.partitionBy("symbol")
-    if newest_first:
-        closing_date = F.min(F.when(F.col("role").isNotNull(), day))
-    else:
-        closing_date = F.max(F.when(all_present(*INDICATORS), day))
+    candidate = F.when(F.col("role").isNotNull() if score_labelled else all_present(*INDICATORS), day)
+    closing_date = F.min(candidate) if newest_first else F.max(candidate)
     is_scored = day == F.col("closing_date")
     rows = (
         split_rows(bars, newest_first)
@@ -91,10 +90,14 @@ def signal_report(evaluated: DataFrame) -> DataFrame:
 
 
 def screen_universe(
-    bars: DataFrame, newest_first: bool = False, proximity: float = TOUCH_PROXIMITY
+    bars: DataFrame,
+    newest_first: bool = False,
+    score_labelled: bool = False,
+    proximity: float = TOUCH_PROXIMITY,
 ) -> DataFrame:
     """The `signal_report` for a market's bars, without training symbols that cannot be in it."""
-    return signal_report(evaluate_symbols(bars, newest_first, touches_only=True, proximity=proximity))
+    touches = evaluate_symbols(bars, newest_first, score_labelled, touches_only=True, proximity=proximity)
+    return signal_report(touches)
 
 
 def symbol_status(

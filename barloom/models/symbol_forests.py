@@ -1,6 +1,7 @@
 """One small forest per symbol. Spark spreads the symbols; a group is one symbol's few dated rows."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,41 +18,45 @@ from barloom.partitioning import salted_join, spread
 
 FOREST_SCHEMA = (
     "symbol string, n_trees int, feature array<int>, threshold array<double>, left array<int>, "
-    "counts array<double>"
+    "counts array<int>"
 )
+
+# Growing a few forests side by side halves their cost; more would no longer fit the CPU's cache.
+_FORESTS_AT_ONCE = 8
 _SHORTEST_QUARTER_DAYS = 90
 
 
 def fit_and_score(rows: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Fit a forest to each key's 'train' rows, and add `confidence` and `prediction` to all its rows."""
+    """Fit a forest to each key's 'train' rows; add `confidence` and `prediction` to all its rows."""
 
-    def score(group: pa.Table) -> pa.Table:
-        confidence = _fit(group).probabilities(_inputs(group))[:, 1]
-        return group.append_column("confidence", pa.array(confidence))
+    def score(groups: pa.Table, owner: np.ndarray, forests: Forest) -> pa.Table:
+        confidence = forests.probabilities(_inputs(groups), owner)[:, 1]
+        return groups.append_column("confidence", pa.array(confidence))
 
-    scored = rows.groupBy(*keys).applyInArrow(score, _with_confidence(rows.schema))
+    scored = _map_forests(rows, keys, score, _with_confidence(rows.schema))
     return scored.withColumn("prediction", predicted_class(F.col("confidence")))
 
 
 def fit_symbol_forests(rows: DataFrame) -> DataFrame:
     """The forests of `fit_and_score` as plain rows that can be saved, one per symbol."""
 
-    def as_row(group: pa.Table) -> pa.Table:
-        forest = _fit(group)
+    def as_rows(groups: pa.Table, owner: np.ndarray, forests: Forest) -> pa.Table:
+        owners, first_rows = np.unique(owner, return_index=True)
+        own = [forests.of(number) for number in owners]
         return pa.table(
             {
-                "symbol": group["symbol"][:1],
-                "n_trees": np.int32([forest.n_trees]),
-                "feature": [forest.feature.astype(np.int32)],
-                "threshold": [forest.threshold],
-                "left": [forest.left.astype(np.int32)],
-                "counts": [forest.counts.ravel()],
+                "symbol": groups["symbol"].take(first_rows),
+                "n_trees": np.int32([forest.n_trees for forest in own]),
+                "feature": [np.int32(forest.feature) for forest in own],
+                "threshold": [forest.threshold for forest in own],
+                "left": [np.int32(forest.left) for forest in own],
+                "counts": [np.int32(forest.counts.ravel()) for forest in own],
             }
         )
 
     training = rows.filter(F.col("role") == TRAIN)
     needed = training.select("symbol", "bar_date", "role", "label", *MODEL_INPUTS)
-    return needed.groupBy("symbol").applyInArrow(as_row, FOREST_SCHEMA)
+    return _map_forests(needed, ["symbol"], as_rows, FOREST_SCHEMA)
 
 
 def score_symbols(rows: DataFrame, forests: DataFrame, row_key: str) -> DataFrame:
@@ -105,9 +110,37 @@ def walk_forward(rows: DataFrame, lookback_days: int) -> DataFrame:
     )
 
 
-def _fit(group: pa.Table) -> Forest:
-    training = group.filter(pc.equal(group["role"], TRAIN)).sort_by("bar_date")
-    return grow_forest(_inputs(training), training["label"].to_numpy(), n_classes=2)
+def _map_forests(
+    rows: DataFrame,
+    keys: Sequence[str],
+    use: Callable[[pa.Table, np.ndarray, Forest], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """Fit each key's forest, and gather `use(rows, each row's forest number, forests)`."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for groups in _whole_groups(batches):
+            owner = groups["opens_group"].to_numpy().cumsum() - 1
+            is_train = pc.equal(groups["role"], TRAIN).fill_null(False).to_numpy()
+            x, y = _inputs(groups)[is_train], groups["label"].to_numpy()[is_train]
+            forests = grow_forest(x, y, n_classes=2, set_sizes=np.bincount(owner[is_train]))
+            yield from use(groups.drop("opens_group"), owner, forests).to_batches()
+
+    opens_group = F.row_number().over(Window.partitionBy(*keys).orderBy("bar_date")) == 1
+    in_order = rows.withColumn("opens_group", opens_group).sortWithinPartitions(*keys, "bar_date")
+    return in_order.mapInArrow(fit, schema)
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Recut a task's batches into tables of a few whole groups each."""
+    pending = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*pending, batch])
+        cuts = np.flatnonzero(rows["opens_group"])[::_FORESTS_AT_ONCE]
+        yield from (rows[start:end] for start, end in pairwise(cuts))
+        pending = rows[cuts.max(initial=0) :].to_batches()
+    if any(map(len, pending)):
+        yield pa.Table.from_batches(pending)
 
 
 def _inputs(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -118,7 +151,7 @@ def _saved_forest(batch: pa.RecordBatch, number: int) -> Forest:
     feature, threshold, left, counts = (
         batch[name][number].values.to_numpy() for name in ("feature", "threshold", "left", "counts")
     )
-    return Forest(batch["n_trees"][number].as_py(), feature, threshold, left, counts.reshape(-1, 2))
+    return Forest(batch["n_trees"][number].as_py(), feature, threshold, left, counts.reshape(2, -1))
 
 
 def _with_confidence(schema: StructType) -> StructType:

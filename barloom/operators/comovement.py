@@ -1,18 +1,20 @@
 """How the members of a list move together: breadth, beta and the common factor."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barloom.functions.indicators import bar_order, returns, trailing
+from barloom.functions.indicators import bar_order, returns, stride_of, trailing
 from barloom.functions.numbers import clamp
 from barloom.functions.series import dot, standardised
 from barloom.operators.features import with_indicators
 from barloom.operators.panel import price_panel, zero_fill
 from barloom.operators.universe import for_members
-from barloom.partitioning import HISTORIES_PER_TASK, in_blocks, salted_join
+from barloom.partitioning import HISTORIES_PER_TASK, in_blocks, salted_join, spread
 from barloom.sources.folders import checkpointed
 from barloom.sources.inputs import BAR_KEY
 
@@ -65,30 +67,16 @@ def rolling_beta(members: DataFrame, bars: DataFrame, span: int) -> DataFrame:
     """Each member's `corr` and `beta` against its list's mean return, over its last `span` returns."""
     own = adjusted_returns(bars).filter(F.col("returns").isNotNull())
     market = F.avg("returns").over(Window.partitionBy("list_name", "bar_date"))
+    paired = for_members(members.drop("entry_id"), own).withColumn("market", market)
     order = Window.partitionBy("list_name", "symbol").orderBy("bar_date")
-    frame = trailing(order, span)
-    covariance = F.covar_pop("returns", "market").over(frame)
-    own_variance, market_variance = F.var_pop("returns").over(frame), F.var_pop("market").over(frame)
-    both_vary = (F.col("own_variance") > 0) & (F.col("market_variance") > 0)
-    corr = F.col("covariance") / F.sqrt("own_variance") / F.sqrt("market_variance")
-    return (
-        for_members(members.drop("entry_id"), own)
-        .withColumn("market", market)
-        .withColumns(
-            {
-                "returns_so_far": F.row_number().over(order),
-                "covariance": covariance,
-                "own_variance": own_variance,
-                "market_variance": market_variance,
-            }
-        )
-        .filter(F.col("returns_so_far") >= span)
-        .select(
-            "list_name",
-            *BAR_KEY,
-            F.when(both_vary, clamp(corr, -1.0, 1.0)).alias("corr"),
-            F.when(both_vary, F.col("covariance") / F.col("market_variance")).alias("beta"),
-        )
+    rolled = _rolling_moments(spread(paired, "list_name", "symbol"), "returns", "market", order, span)
+
+    both_vary = (F.col("xx") > 0) & (F.col("yy") > 0)
+    return rolled.dropna(subset="xy").select(
+        "list_name",
+        *BAR_KEY,
+        F.when(both_vary, clamp(F.col("xy") / F.sqrt("xx") / F.sqrt("yy"), -1.0, 1.0)).alias("corr"),
+        F.when(both_vary, F.col("xy") / F.col("yy")).alias("beta"),
     )
 
 
@@ -115,6 +103,32 @@ def leading_factor(vectors: DataFrame, block_size: int = HISTORIES_PER_TASK) ->
     )
 
 
+def _rolling_moments(rows: DataFrame, x: str, y: str, order: WindowSpec, span: int) -> DataFrame:
+    """Add the variances `xx` and `yy` and the covariance `xy` of the last `span` rows, if as many.
+
+    Like a long average they are pieced together from short strides: what varies within the
+    strides plus what varies between their means. Unlike sums of squares this loses no digits, and
+    a constant series gets exactly 0.
+    """
+    stride = stride_of(span)
+    within = {"x": F.avg(x), "y": F.avg(y), "xx": F.var_pop(x), "yy": F.var_pop(y), "xy": F.covar_pop(x, y)}
+    newest = F.struct(*[value.over(trailing(order, stride)).alias(name) for name, value in within.items()])
+    earlier = {f"stride_{back}": F.lag("stride", back).over(order) for back in range(0, span, stride)}
+
+    def mean(value: Callable[[Column], Column]) -> Column:
+        return sum(value(F.col(name)) for name in earlier) / len(earlier)
+
+    def moment(a: str, b: str) -> Column:
+        def offset(part: Column, side: str) -> Column:
+            return part[side] - F.col("stride")[side]
+
+        about_newest = mean(lambda part: part[a + b] + offset(part, a) * offset(part, b))
+        return about_newest - mean(lambda part: offset(part, a)) * mean(lambda part: offset(part, b))
+
+    strided = rows.withColumn("stride", F.when(F.row_number().over(order) >= stride, newest))
+    return strided.withColumns(earlier).withColumns({name: moment(*name) for name in ("xx", "yy", "xy")})
+
+
 def _moments(block: pa.Table) -> pa.Table:
     """The block's products of dates. An added column of ones brings its sums and size along."""
     values = pc.list_flatten(block["values"]).to_numpy().reshape(len(block), -1)

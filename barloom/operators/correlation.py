@@ -48,7 +48,7 @@ def blocked_series(
 ) -> DataFrame:
     """Each member of a group with its symbol's series and the block that it is dealt into."""
     blocks = in_blocks(members.select(group, "symbol"), group, "symbol", block_size)
-    return salted_join(blocks, series, ["symbol"], spread_by=group)
+    return salted_join(blocks, series, ["symbol"], spread_by=group, sized_by=members)
 
 
 def all_correlations(blocks: DataFrame, group: str) -> DataFrame:

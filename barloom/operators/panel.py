@@ -13,7 +13,9 @@ from barloom.defaults import PANEL_HORIZONS
 from barloom.functions.labels import trade_label
 from barloom.functions.series import horizon_return
 from barloom.operators.universe import for_members
-from barloom.partitioning import salted_join, spread
+from barloom.partitioning import fan_out_join
+
+HORIZON_RETURNS = tuple(f"return_{ahead}" for ahead in range(1, PANEL_HORIZONS + 1))
 
 
 def price_panel(
@@ -30,10 +32,8 @@ def price_panel(
     on_calendar = F.map_zip_with(
         F.map_from_arrays("keys", "keys"), "history", lambda key, same_key, price: price
     )
-    columns = salted_join(histories, calendars, ["list_name"], spread_by="symbol")
-    return spread(columns, "list_name", "symbol").select(
-        *members.columns, "keys", F.map_values(on_calendar).alias("prices")
-    )
+    columns = fan_out_join(histories, calendars, ["list_name"], spread_by="symbol", sized_by=members)
+    return columns.select(*members.columns, "keys", F.map_values(on_calendar).alias("prices"))
 
 
 def zero_fill(panel: DataFrame) -> DataFrame:
@@ -47,26 +47,20 @@ def panel_cells(panel: DataFrame) -> DataFrame:
     return cells.withColumn("price", F.get("prices", "row"))
 
 
-def returns_ahead(horizons: int = PANEL_HORIZONS) -> list[Column]:
-    """A zero-filled cell's returns over the next 1 to `horizons` rows."""
-    return [horizon_return(F.col("price"), later) for later in _prices_ahead(horizons)]
+def labelled_cells(zero_filled: DataFrame, label_horizons: int = 1) -> DataFrame:
+    """The cells with their `HORIZON_RETURNS` and a `label`, by the first move within `label_horizons`."""
+    later = {name: F.get("prices", F.col("row") + n) for n, name in enumerate(HORIZON_RETURNS, start=1)}
+    moves = {name: horizon_return(F.col("price"), F.col(name)) for name in HORIZON_RETURNS}
+    cells = panel_cells(zero_filled).withColumns(later).withColumns(moves)
+    return cells.withColumn("label", trade_label(HORIZON_RETURNS[:label_horizons]))
 
 
-def has_infinite_return(horizons: int = PANEL_HORIZONS) -> Column:
+def has_infinite_return() -> Column:
     """Whether a zero-filled cell has no price although one follows within the horizons."""
-    price_follows = F.greatest(F.lit(False), *[later != 0 for later in _prices_ahead(horizons)])
-    return (F.col("price") == 0) & price_follows
-
-
-def labelled_cells(zero_filled: DataFrame, label_horizons: int = 1) -> DataFrame:
-    """The cells with their trade `label`, by the first move within `label_horizons` rows."""
-    return panel_cells(zero_filled).withColumn("label", trade_label(returns_ahead(label_horizons)))
+    follows = [F.get("prices", F.col("row") + n) != 0 for n in range(1, PANEL_HORIZONS + 1)]
+    return (F.col("price") == 0) & F.greatest(F.lit(False), *follows)
 
 
 def class_spread(label: Column, prefix: str) -> list[Column]:
     """Aggregates: how often the label is 'buy', 'sell' and 'hold'."""
     return [F.count_if(label == name).alias(f"{prefix}_{name}") for name in ("buy", "sell", "hold")]
-
-
-def _prices_ahead(horizons: int) -> list[Column]:
-    return [F.get("prices", F.col("row") + ahead) for ahead in range(1, horizons + 1)]

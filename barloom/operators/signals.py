@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.defaults import FAST_SMA_BARS, MOVE_THRESHOLD, TOUCH_PROXIMITY
+from barloom.defaults import MOVE_THRESHOLD, TOUCH_PROXIMITY
 from barloom.functions import indicators
 from barloom.functions.indicators import bar_order
-from barloom.operators.bars import is_keyed, newest_versions
 from barloom.operators.features import labelled_features, touches_sma20, with_indicators
 from barloom.sources.inputs import BAR_KEY
 
@@ -50,23 +49,26 @@ def sweep_touch_rule(
 ) -> DataFrame:
     """The price rule's record under every combination of its constants, from one pass over the bars."""
     close, order = F.col("close_price"), bar_order()
+    windowed = bars.select(
+        close,
+        *[indicators.sma(close, order, n).alias(f"sma_{n}") for n in sma_bars],
+        *[(close > F.lag(close, n).over(order)).cast("int").alias(f"rose_{n}") for n in sma_bars],
+        *[indicators.forward_return(close, order, n).alias(f"ahead_{n}") for n in horizons],
+    )
 
-    def premium(span: int) -> Column:
-        average, uptrend = indicators.sma(close, order, span), indicators.sma_uptrend(close, order, span)
-        return indicators.premium_over_rising_sma(close, average, uptrend).alias("premium")
+    def average(n: int) -> Column:
+        premium = indicators.premium_over_rising_sma(close, F.col(f"sma_{n}"), F.col(f"rose_{n}"))
+        return F.struct(F.lit(n).alias("sma_bars"), premium.alias("premium"))
 
-    def outcome(horizon: int) -> Column:
-        return indicators.forward_return(close, order, horizon).alias("future_returns")
+    def outcome(n: int) -> Column:
+        return F.struct(F.lit(n).alias("horizon"), F.col(f"ahead_{n}").alias("future_returns"))
 
-    averages = F.array(*[F.struct(F.lit(n).alias("sma_bars"), premium(n)) for n in sma_bars])
-    outcomes = F.array(*[F.struct(F.lit(n).alias("horizon"), outcome(n)) for n in horizons])
     setting = ["sma_bars", "proximity_bp", "horizon"]
     signals = (
-        bars.select(averages.alias("averages"), outcomes.alias("outcomes"))
-        .select("outcomes", F.inline("averages"))
+        windowed.select("*", F.inline(F.array(*map(average, sma_bars))))
         .withColumn("proximity_bp", F.explode(F.lit(list(proximities_bp))))
         .filter(F.col("premium") <= F.col("proximity_bp") / 10_000)
-        .select("sma_bars", "proximity_bp", F.inline("outcomes"))
+        .select("sma_bars", "proximity_bp", F.inline(F.array(*map(outcome, horizons))))
     )
     # One row without an outcome per combination keeps those that never signalled in the result.
     grid = [F.struct(*map(F.lit, values)) for values in product(sma_bars, proximities_bp, horizons)]
@@ -114,52 +116,3 @@ def find_streaks(bars: DataFrame) -> DataFrame:
         )
         .drop("breaks_so_far")
     )
-
-
-def touches_then_and_now(deliveries: DataFrame) -> DataFrame:
-    """Per bar, the price rule on today's history and on what had been loaded by the bar's own day."""
-    span = FAST_SMA_BARS
-    day, close_then = F.col("bar_date"), F.col("close_then")
-
-    # Only bars that arrived on their own day can be tested, and each is known to all later tests.
-    # So the bars a test needs lie no further back than 20 punctual ones, however many came late.
-    is_punctual = F.array_min("versions.known_on") == day
-    punctual_before = F.count_if(is_punctual).over(bar_order()) - is_punctual.cast("int")
-    reach = Window.partitionBy("symbol").orderBy("punctual_before").rangeBetween(-span, 0)
-    bars = (
-        with_indicators(_daily_versions(deliveries))
-        .withColumn("punctual_before", punctual_before)
-        .withColumn("close_then", _version_known(F.col("versions"), day)["close_price"])
-        .withColumn("nearby", F.collect_list(F.struct("bar_date", "versions")).over(reach))
-    )
-
-    newest_first = F.sort_array("nearby", asc=False)["versions"]
-    known = F.array_compact(F.transform(newest_first, lambda versions: _version_known(versions, day)))
-    closes = F.col("closes_then")
-    total = F.aggregate(F.reverse(F.slice(closes, 1, span)), F.lit(0.0), lambda a, b: a + b)
-    uptrend = (close_then > F.get(closes, span)).cast("int")
-    return bars.withColumn("closes_then", F.when(close_then.isNotNull(), known["close_price"])).select(
-        *BAR_KEY,
-        indicators.is_touch(close_then, total / span, uptrend).alias("touch_then"),
-        touches_sma20().alias("touch_now"),
-        "close_then",
-        F.col("close_price").alias("close_now"),
-    )
-
-
-def _daily_versions(deliveries: DataFrame) -> DataFrame:
-    """Current bars with their `versions`, newest first: at most one per day of loading."""
-    known_on = F.greatest(F.to_date("loaded_at"), "bar_date")
-    dated = deliveries.filter(is_keyed()).withColumn("known_on", known_on)
-    versions = F.collect_list(F.struct("bar_id", "known_on", "close_price"))
-    return (
-        newest_versions(dated, [*BAR_KEY, "known_on"], "bar_id", ["close_price"])
-        .repartition("symbol")
-        .groupBy(*BAR_KEY)
-        .agg(F.sort_array(versions, asc=False).alias("versions"))
-        .withColumn("close_price", F.col("versions")[0]["close_price"])
-    )
-
-
-def _version_known(versions: Column, day: Column) -> Column:
-    return F.get(F.filter(versions, lambda version: version["known_on"] <= day), 0)

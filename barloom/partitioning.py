@@ -14,6 +14,7 @@ MAX_HOT_KEYS = 10_000
 # How many rows of one key a task should get: narrow rows, and rows that bring a whole history.
 ROWS_PER_TASK = 1_000_000
 HISTORIES_PER_TASK = 2_000
+_FANNING_ROWS_PER_SHARE = 16
 
 
 def task_count(rows: DataFrame) -> int:
@@ -31,6 +32,16 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows), *keys)
 
 
+def spread_in_turn(rows: DataFrame, keys: Sequence[str], turn: str) -> DataFrame:
+    """Add and partition by `task`, which is the next one for each further `turn` of the same key.
+
+    Hashing a few equally heavy pieces would put some of them together and leave tasks idle.
+    """
+    n_tasks = task_count(rows)
+    task = (F.pmod(F.xxhash64(*keys), F.lit(n_tasks)) + F.col(turn)) % n_tasks
+    return rows.withColumn("task", task.cast("int")).repartitionById(n_tasks, "task")
+
+
 def bucket_of(value: str, n_buckets: Column | int) -> Column:
     """A bucket from 0 that depends on nothing but the value, so a retried task agrees."""
     return F.pmod(F.xxhash64(value), F.lit(n_buckets)).cast("int")
@@ -43,20 +54,24 @@ def salted_join(
     spread_by: str,
     how: str = "inner",
     rows_per_task: int = HISTORIES_PER_TASK,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join in which no task gets all the rows that `many` has for one key.
 
     The rows of a hot key are dealt out by their `spread_by` column, and that key's rows in `few`
-    are copied once per share.
+    are copied once per share. Where `many` is costly to count, `sized_by` can stand in for it.
     """
-    keys = list(keys)
-    hot = _hot_keys(many, keys, rows_per_task)
-    shares = F.coalesce("n_shares", F.lit(1))
-    dealt = many.join(hot, keys, "left").withColumn("share", bucket_of(spread_by, shares))
-    copied = few.join(hot, keys, "left").withColumn(
-        "share", F.explode(F.sequence(F.lit(0), shares - 1))
-    )
-    return dealt.drop("n_shares").join(copied.drop("n_shares"), [*keys, "share"], how).drop("share")
+    dealt, copied = _in_shares(many, few, list(keys), spread_by, rows_per_task, sized_by)
+    return dealt.join(copied, [*keys, "share"], how).drop("share")
+
+
+def fan_out_join(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: str, sized_by: DataFrame | None = None
+) -> DataFrame:
+    """A `salted_join` whose rows each go on to become thousands, in small shares over all tasks."""
+    dealt, copied = _in_shares(many, few, list(keys), spread_by, _FANNING_ROWS_PER_SHARE, sized_by)
+    dealt, copied = spread_in_turn(dealt, keys, "share"), spread_in_turn(copied, keys, "share")
+    return dealt.join(copied.hint("merge"), ["task", *keys, "share"]).drop("task", "share")
 
 
 def in_blocks(rows: DataFrame, group: str, member: str, block_size: int) -> DataFrame:
@@ -98,6 +113,21 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataF
     return F.broadcast(hot.orderBy(F.desc("n_shares"), *keys).limit(MAX_HOT_KEYS))
 
 
+def _in_shares(
+    many: DataFrame,
+    few: DataFrame,
+    keys: list[str],
+    spread_by: str,
+    rows_per_share: int,
+    sized_by: DataFrame | None,
+) -> tuple[DataFrame, DataFrame]:
+    hot = _hot_keys(many if sized_by is None else sized_by, keys, rows_per_share)
+    shares = F.coalesce("n_shares", F.lit(1))
+    dealt = many.join(hot, keys, "left").withColumn("share", bucket_of(spread_by, shares))
+    copied = few.join(hot, keys, "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return dealt.drop("n_shares"), copied.drop("n_shares")
+
+
 def _number(
     rows: DataFrame, keys: Sequence[str], order: Sequence, number: str, carried: Column
 ) -> DataFrame:

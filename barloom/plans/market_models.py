@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +33,7 @@ def pooled_forest_scores(
     if n_train:
         path = f"{output_folder(spark, out_dir)}/pooled_forest/{fresh_name()}"
         pooled.fit_pooled_forest(cells).save(path)
-        scored = pooled.score_pooled(PipelineModel.load(path), later)
+        scored = pooled.score_pooled(RandomForestClassificationModel.load(path), later)
     else:
         scored = later.limit(0).withColumns({"confidence": F.lit(0.0), "prediction": F.lit(0)})
     return scored.select(

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from barloom.defaults import AS_OF, PANEL_LOOKBACK_DAYS
 from barloom.functions.labels import deciding_horizon, trade_label
 from barloom.operators.panel import (
+    HORIZON_RETURNS,
     class_spread,
     has_infinite_return,
     labelled_cells,
     panel_cells,
-    returns_ahead,
     zero_fill,
 )
 from barloom.plans.market import Market
@@ -64,8 +64,7 @@ def horizon_returns(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, lookback_days: int = PANEL_LOOKBACK_DAYS
 ) -> DataFrame:
     """Compute every member's returns over the next one to seven dates of its zero-filled panel."""
-    moves = [move.alias(f"return_{days}") for days, move in enumerate(returns_ahead(), start=1)]
-    return _labelled_cells(spark, data_dir, as_of, lookback_days).select(*_CELL, *moves)
+    return _labelled_cells(spark, data_dir, as_of, lookback_days).select(*_CELL, *HORIZON_RETURNS)
 
 
 def trade_labels(
@@ -75,8 +74,8 @@ def trade_labels(
     return _labelled_cells(spark, data_dir, as_of, lookback_days).select(
         *_CELL,
         "label",
-        trade_label(returns_ahead()).alias("label_7"),
-        deciding_horizon(returns_ahead()).alias("deciding_horizon"),
+        trade_label(HORIZON_RETURNS).alias("label_7"),
+        deciding_horizon(HORIZON_RETURNS).alias("deciding_horizon"),
     )
 
 

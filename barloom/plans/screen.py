@@ -104,7 +104,7 @@ def screen_buy_report_newest_first(
     """
     market = Market(spark, data_dir)
     bars, status = _bars_from_files(market, as_of, per_list, newest_first=True)
-    signals = screen.screen_universe(bars, newest_first=True, proximity=proximity)
+    signals = screen.screen_universe(bars, newest_first=True, score_labelled=True, proximity=proximity)
     return _publish(signals, status, f"{output_folder(spark, out_dir)}/newest_first", as_of)
 
 

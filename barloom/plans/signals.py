@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barloom.defaults import TOUCH_PROXIMITY
 from barloom.operators import signals
 from barloom.operators.features import labelled_features, touches_sma20
+from barloom.operators.hindsight import touches_then_and_now
 from barloom.operators.membership import credit_to_indexes, member_sets
 from barloom.plans.market import Market
 from barloom.sources.inputs import BAR_KEY
@@ -31,7 +32,8 @@ def touch_signal_outcomes(
     return (
         labelled_features(Market(spark, data_dir).bars())
         .dropna(subset="future_returns")
-        .groupBy(F.trunc("bar_date", "month").alias("month_start"), touches_sma20(proximity).alias("is_touch"))
+        .withColumns({"month_start": F.trunc("bar_date", "month"), "is_touch": touches_sma20(proximity)})
+        .groupBy("month_start", "is_touch")
         .agg(F.count("*").alias("n_bars"), *signals.outcome_summary())
     )
 
@@ -84,8 +86,7 @@ def touches_by_membership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def touch_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the price-rule signals as seen on their day and as seen now, after late and restated bars."""
-    bars = signals.touches_then_and_now(Market(spark, data_dir).deliveries())
-    return bars.filter(F.col("touch_then") | F.col("touch_now"))
+    return touches_then_and_now(Market(spark, data_dir).deliveries())
 
 
 def feature_quantiles_approx(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barloom.functions.numbers import parse_date, parse_price, parse_volume, trimmed
 from barloom.partitioning import spread
 from barloom.sources.inputs import BAR_KEY, BAR_VALUES, BAR_VALUES_DDL, PRICES
-from barloom.sources.symbol_files import EXACT_CSV, EXACT_CSV_READER
+from barloom.sources.symbol_files import EXACT_CSV
 from barloom.sources.text_files import CSV_SUFFIX, csv_name, without_suffix
 
 # The header of each column in a price file, in the order in which they are written.
@@ -136,7 +136,8 @@ def file_ledger(files: DataFrame, indexed: bool = False) -> DataFrame:
 def write_histories(bars: DataFrame, folder: str, indexed: bool = False) -> None:
     """Overwrite the price files of the symbols in `bars`, and leave all other files alone."""
     headers = {**HEADERS, "bar_date": ""} if indexed else HEADERS
-    named = bars.withColumn("file_name", csv_name(F.col("symbol")))
+    on_one_line = F.translate("symbol", "\r\n", "  ")
+    named = bars.withColumn("file_name", csv_name(F.col("symbol"))).withColumn("symbol", on_one_line)
     (
         spread(named, "file_name")
         .sortWithinPartitions("file_name", F.asc("bar_date") if indexed else F.desc("bar_date"))
@@ -149,9 +150,11 @@ def write_histories(bars: DataFrame, folder: str, indexed: bool = False) -> None
 
 def read_histories(spark: SparkSession, folder: str) -> DataFrame:
     """Scan files that `write_histories` saved, whose columns are known to be in order."""
-    reader = spark.read.schema(f"bar_date date, {BAR_VALUES_DDL}, symbol string")
-    bars = reader.csv(folder, recursiveFileLookup=True, **EXACT_CSV_READER)
-    return bars.fillna({"symbol": ""}).select(*BAR_KEY, *BAR_VALUES)
+    reader = spark.read.schema(f"bar_date date, {BAR_VALUES_DDL}, ticker string, file_name string")
+    file_name, ticker = F.col("file_name"), F.col("ticker")
+    # The file's name is the symbol, unless that was too long and only the ticker has it in full.
+    symbol = F.when(csv_name(ticker) == file_name, ticker).otherwise(without_suffix(file_name))
+    return reader.csv(folder, **EXACT_CSV).select(symbol.alias("symbol"), "bar_date", *BAR_VALUES)
 
 
 def _column_places(header: Column, indexed: bool) -> Column:

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from barloom.partitioning import HISTORIES_PER_TASK, in_sequence, spread
 from barloom.sources.folders import checkpointed
+from barloom.sources.inputs import no_rows
 from barloom.sources.text_files import csv_name
 
 _SHEET = ["file_name", "first_column"]
 
 # Symbols may need quoting, so the header ends at the first line break outside quotes.
-_HEADER = r'^(?:"[^"]*+"|[^"\n]++)*+'
+_HEADER = r'^(?:"[^"]*+"|[^"\r\n]++)*+'
 _SYMBOL_CELL = r',((?:"[^"]*+")++|[^,]*+)'
 
 
@@ -45,19 +46,23 @@ def write_panels(
 
 def read_panels(spark: SparkSession, folder: str, key_type: str) -> DataFrame:
     """Every cell of the saved panels, empty ones included, with its symbol from the header."""
-    sheets = spark.read.schema("text string, file_name string, first_column int").text(
-        f"{folder}/sheets", wholetext=True
-    )
-    contents = spark.read.schema("list_name string, file_name string, first_column int").parquet(
-        f"{folder}/contents"
-    )
+    sheet = "file_name string, first_column int"
+    contents = spark.read.schema(f"list_name string, {sheet}").parquet(f"{folder}/contents")
+    sheets = spark.read.schema("text string").text(f"{folder}/sheets", wholetext=True)
+    if "file_name" not in sheets.columns:
+        sheets = no_rows(spark, f"text string, {sheet}")
+    return parse_sheets(sheets.join(contents, _SHEET), key_type)
+
+
+def parse_sheets(sheets: DataFrame, key_type: str) -> DataFrame:
+    """The cells of wide CSV texts, given as rows of `list_name`, `first_column` and `text`."""
     symbols = F.transform(F.regexp_extract_all("header", F.lit(_SYMBOL_CELL), 1), _unquoted)
-    body = F.btrim(F.substr("text", F.length("header") + 1), F.lit("\n"))
+    body = F.btrim(F.substr("text", F.length("header") + 1), F.lit("\r\n"))
+    cell = F.get("cells", F.col("offset") + 1)
     return (
-        sheets.join(contents, _SHEET)
-        .withColumn("header", F.regexp_extract("text", _HEADER, 0))
+        sheets.withColumn("header", F.regexp_extract("text", _HEADER, 0))
         .withColumn("symbols", symbols)
-        .select("list_name", "first_column", "symbols", F.explode(F.split(body, "\n")).alias("line"))
+        .select("list_name", "first_column", "symbols", F.explode(F.split(body, "\r?\n")).alias("line"))
         .withColumn("cells", F.split("line", ","))
         .withColumn("key", F.col("cells")[0].cast(key_type))
         .select("*", F.posexplode_outer("symbols").alias("offset", "symbol"))
@@ -66,7 +71,7 @@ def read_panels(spark: SparkSession, folder: str, key_type: str) -> DataFrame:
             "key",
             "symbol",
             (F.col("first_column") + F.col("offset")).alias("column_pos"),
-            F.get("cells", F.col("offset") + 1).try_cast("double").alias("adjclose"),
+            F.when(cell != "", cell.try_cast("double")).alias("adjclose"),
         )
     )
 

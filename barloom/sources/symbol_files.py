@@ -24,7 +24,7 @@ EXACT_CSV = {
     "ignoreTrailingWhiteSpace": False,
 }
 # With a null marker that never occurs, an empty cell is still null but "" stays an empty text.
-EXACT_CSV_READER = {**EXACT_CSV, "multiLine": True, "nullValue": "\0"}
+_EXACT_READER = {**EXACT_CSV, "multiLine": True, "nullValue": "\0"}
 
 
 def write_symbols(lines: DataFrame, folder: str) -> None:
@@ -43,6 +43,6 @@ def read_symbols(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all saved lists. A missing folder or an empty file gives none."""
     if not folders.exists(spark, folder):
         return no_rows(spark, LIST_SCHEMA)
-    lines = spark.read.schema(LIST_SCHEMA).csv(folder, recursiveFileLookup=True, **EXACT_CSV_READER)
+    lines = spark.read.schema(LIST_SCHEMA).csv(folder, recursiveFileLookup=True, **_EXACT_READER)
     # A list that has lost all its members is saved as one line without a position.
     return lines.filter(F.col("list_pos").isNotNull())

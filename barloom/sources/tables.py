@@ -22,7 +22,7 @@ _WHOLE = "all"
 
 def by_quarter(date_column: str) -> Column:
     """Partition names like 2024q4. Loads mostly touch recent dates, so old quarters stay put."""
-    return F.format_string("%04dq%d", F.year(date_column), F.quarter(date_column))
+    return F.concat_ws("q", F.year(date_column), F.quarter(date_column))
 
 
 def replacing(*keys: str) -> Callable[[DataFrame, DataFrame], DataFrame]:

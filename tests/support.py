@@ -1,7 +1,8 @@
 """Helpers for building input tables and comparing results."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
 import duckdb
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.sources.inputs import SCHEMAS
+from barloom.sources.inputs import PRICES, SCHEMAS
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -72,6 +73,37 @@ def land(folder: Path | str, name: str, rows: Iterable[Mapping]) -> None:
     pq.write_table(input_table(name, rows), table / f"{len(list(table.iterdir()))}.parquet")
 
 
+def deliveries(symbol: str, prices: Sequence[float], first_id: int = 0) -> list[dict]:
+    """Clean rows of `daily_bars` on the weekdays up to the as-of date, each loaded on its evening."""
+    return [
+        {"bar_id": first_id + n, "symbol": symbol, "bar_date": day, "volume": 100}
+        | {"loaded_at": datetime.combine(day, time(19)), **dict.fromkeys(PRICES, float(price))}
+        for n, (day, price) in enumerate(zip(weekdays(len(prices)), prices))
+    ]
+
+
+def list_entries(**lists: Sequence[str | None]) -> list[dict]:
+    """Rows of `symbol_lists`."""
+    entries = [(name, symbol) for name, symbols in lists.items() for symbol in symbols]
+    return [{"entry_id": n, "list_name": name, "symbol": symbol} for n, (name, symbol) in enumerate(entries)]
+
+
+def payload(payload_id: int, index_name: str, text: str) -> dict:
+    """A row of `index_payloads`."""
+    fetched_at = datetime(2024, 1, 1)
+    return {"payload_id": payload_id, "index_name": index_name, "fetched_at": fetched_at, "json_text": text}
+
+
+def answer(*symbols: str) -> str:
+    """The text of a usable answer with these symbols."""
+    return json.dumps({"data": [{"symbol": symbol} for symbol in symbols]})
+
+
+def files_under(folder: Path | str, pattern: str = "*") -> dict[Path, int]:
+    """Every file below a folder, with the time it was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob(pattern) if path.is_file()}
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a query in DuckDB, with the raw tables of a folder as views."""
     with duckdb.connect() as database:
@@ -96,6 +128,13 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
         _assert_same_values(actual[name], expected[name], name, tolerance)
 
 
+def assert_agrees_with_sql(actual: pa.Table, data_dir: str, sql: str) -> None:
+    """Require the query's rows in the columns that it has; the result may have more."""
+    expected = run_sql(data_dir, sql)
+    assert len(expected), "the comparison would be empty"
+    assert_same_rows(actual.select(expected.column_names), expected)
+
+
 def _assert_same_values(actual, expected, name: str, tolerance: float) -> None:
     assert actual.is_null().equals(expected.is_null()), f"{name} has nulls in other places"
     if pa.types.is_list(actual.type):
