@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from barloom.defaults import FAST_SMA_BARS
 from barloom.functions.indicators import bar_order, is_touch, trailing
 
+# Breaks up to this long, such as weekends, get a row per day so that they can be joined by date.
+_SHORT_BREAK_DAYS = 7
+
 
 def alert_context(bars: DataFrame) -> DataFrame:
     """Per symbol and calendar day `for_date`, what the rule needs of the 20 bars before that day.
 
-    A null `for_date` stands for all days after the symbol's last bar, `after_date`. Days without
-    20 closes before them get no row.
+    A null `for_date` stands for all the days of a long break, from `after_date` through
+    `next_date`, or without end after the last bar. Days without 20 closes before them get no row.
     """
     close, order, kept = F.col("close_price"), bar_order(), FAST_SMA_BARS - 1
     context = bars.select(
@@ -22,16 +25,19 @@ def alert_context(bars: DataFrame) -> DataFrame:
         F.sum(close).over(trailing(order, kept)).alias("kept_total"),
         F.lag(close, kept).over(order).alias("leaving_close"),
     )
-    days = F.sequence(F.date_add("after_date", 1), "next_date")
-    complete = context.filter(F.col("n_closes") == FAST_SMA_BARS)
-    return complete.withColumn("for_date", F.explode_outer(days)).drop("next_date", "n_closes")
+    is_short = F.datediff("next_date", "after_date") <= _SHORT_BREAK_DAYS
+    days = F.when(is_short, F.sequence(F.date_add("after_date", 1), "next_date"))
+    complete = context.filter(F.col("n_closes") == FAST_SMA_BARS).drop("n_closes")
+    return complete.withColumn("for_date", F.explode_outer(days))
 
 
 def alerting_deliveries(deliveries: DataFrame, context: DataFrame) -> DataFrame:
     """The deliveries whose close would make their bar a touch, each with the `sma20` it would give."""
-    within = deliveries.join(context.withColumnRenamed("for_date", "bar_date"), ["symbol", "bar_date"])
-    beyond = deliveries.join(context.filter(F.col("for_date").isNull()).drop("for_date"), "symbol")
-    tested = within.unionByName(beyond.filter(F.col("bar_date") > F.col("after_date")))
+    day = F.col("bar_date")
+    by_day = deliveries.join(context.withColumnRenamed("for_date", "bar_date"), ["symbol", "bar_date"])
+    by_break = deliveries.join(context.filter(F.col("for_date").isNull()).drop("for_date"), "symbol")
+    in_break = (day > F.col("after_date")) & (day <= F.coalesce("next_date", day))
+    tested = by_day.unionByName(by_break.filter(in_break))
 
     close = F.col("close_price")
     uptrend = (close > F.col("leaving_close")).cast("int")

@@ -39,7 +39,8 @@ Pick = Callable[[Tile], np.ndarray]
 def as_series(rows: DataFrame, by: list[str], key: Column, **values: Column) -> DataFrame:
     """One row per series, with its integer `keys` and each named value as parallel arrays."""
     points = F.struct(key.alias("keys"), *[value.alias(name) for name, value in values.items()])
-    collected = rows.groupBy(*by).agg(F.collect_list(points).alias("points"))
+    present = F.when(F.coalesce(*values.values()).isNotNull(), points)
+    collected = rows.groupBy(*by).agg(F.collect_list(present).alias("points"))
     return collected.select(*by, *[F.col("points")[name].alias(name) for name in ("keys", *values)])
 
 
@@ -163,6 +164,6 @@ def _dense(series: pa.Table, column: str) -> np.ndarray:
     """The series as rows of a matrix over all their keys, with NaN in the holes."""
     keys = series["keys"].combine_chunks()
     calendar, place = np.unique(keys.flatten().to_numpy(), return_inverse=True)
-    matrix = np.full((len(series), len(calendar)), np.nan)
+    matrix = np.full((len(series), max(len(calendar), 1)), np.nan)
     matrix[pc.list_parent_indices(keys).to_numpy(), place] = pc.list_flatten(series[column]).to_numpy()
     return matrix

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.operators.bars import newest_versions, same_values
+from barloom.partitioning import ROWS_PER_TASK, salted_join
 from barloom.sources.inputs import BAR_KEY, BAR_VALUES
 
 OK = "ok"
@@ -54,6 +55,30 @@ def stray_rows(fetch_log: DataFrame, landed: DataFrame) -> DataFrame:
     return strays.withColumn("reason", F.when(is_dated, "no_ok_fetch").otherwise("no_date"))
 
 
+def overdue_downloads(symbols: DataFrame, fetch_log: DataFrame, landed: DataFrame) -> DataFrame:
+    """The symbols whose newest attempt did not deliver, with the attempts since one last did."""
+    good = newest_delivered(ok_fetches(fetch_log), landed).toDF("symbol", "last_good_fetch_id")
+    attempts = fetch_log.select("symbol", "fetch_id", "outcome", "error_text").distinct()
+    last_good, outcome = F.col("last_good_fetch_id"), F.col("outcome")
+    reason = F.when(outcome.isNull(), "unfinished").when(outcome == OK, "no_rows").otherwise("failed")
+    since = (
+        salted_join(attempts, good, ["symbol"], "fetch_id", "left", ROWS_PER_TASK, sized_by=fetch_log)
+        .filter(last_good.isNull() | (F.col("fetch_id") > last_good))
+        .groupBy("symbol")
+        .agg(
+            F.max_by(reason, "fetch_id").alias("reason"),
+            F.count("*").alias("n_attempts"),
+            F.max_by("error_text", "fetch_id").alias("last_error"),
+        )
+    )
+    return (
+        symbols.join(since, "symbol", "left")
+        .join(good, "symbol", "left")
+        .filter(last_good.isNull() | F.col("reason").isNotNull())
+        .fillna({"reason": "never_tried", "n_attempts": 0})
+    )
+
+
 def replace_histories(stored: DataFrame, downloads: DataFrame) -> DataFrame:
     """The stored bars, with the whole history of each downloaded symbol swapped for its download."""
     kept = stored.join(downloads.select("symbol").distinct(), "symbol", "left_anti")

@@ -61,10 +61,11 @@ def find_gaps(bars: DataFrame) -> DataFrame:
 
 def find_revisions(deliveries: DataFrame, versions_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Each delivery that differs from the bar's delivery before it, and in which fields."""
-    distinct = deliveries.filter(is_keyed()).select("bar_id", *BAR_KEY, *BAR_VALUES)
-    distinct = normalize_bars(distinct).dropDuplicates([*BAR_KEY, "bar_id"])
+    carried = ["bar_id", *BAR_VALUES]
+    keyed = normalize_bars(deliveries.filter(is_keyed()).select(*BAR_KEY, *carried))
+    distinct = keyed.dropDuplicates([*BAR_KEY, "bar_id"])
     versions = in_sequence(
-        distinct, BAR_KEY, ["bar_id"], "version_no", ["bar_id", *BAR_VALUES], versions_per_task
+        distinct, BAR_KEY, ["bar_id"], "version_no", carried, versions_per_task, sized_by=keyed
     )
     changed = [F.when(~F.col(v).eqNullSafe(F.col(f"previous.{v}")), v) for v in BAR_VALUES]
     return (

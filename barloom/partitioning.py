@@ -88,16 +88,17 @@ def in_sequence(
     number: str,
     previous: Sequence[str] = (),
     rows_per_task: int = ROWS_PER_TASK,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Number each key's rows from 1 in a total order, however many rows the key has.
 
     The columns named in `previous` are also copied from the row before, into the struct
     `previous`. Keys too large for one window task are cut into ranges that are numbered side by
-    side and then stitched together.
+    side and then stitched together. `sized_by` is as in `salted_join`.
     """
     keys = list(keys)
     carried = F.struct(*previous) if previous else F.lit(None).cast("boolean")
-    hot = _hot_keys(rows, keys, rows_per_task).select(*keys)
+    hot = F.broadcast(checkpointed(_hot_keys(sized_by or rows, keys, rows_per_task).select(*keys)))
     if hot.isEmpty():
         numbered = _number(rows, keys, order, number, carried)
     else:
@@ -110,7 +111,7 @@ def in_sequence(
 def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
     n_shares = F.ceil(F.count("*") / rows_per_task).cast("int").alias("n_shares")
     hot = rows.groupBy(*keys).agg(n_shares).filter(F.col("n_shares") > 1)
-    return F.broadcast(hot.orderBy(F.desc("n_shares"), *keys).limit(MAX_HOT_KEYS))
+    return hot.orderBy(F.desc("n_shares"), *keys).limit(MAX_HOT_KEYS)
 
 
 def _in_shares(
@@ -121,7 +122,7 @@ def _in_shares(
     rows_per_share: int,
     sized_by: DataFrame | None,
 ) -> tuple[DataFrame, DataFrame]:
-    hot = _hot_keys(many if sized_by is None else sized_by, keys, rows_per_share)
+    hot = F.broadcast(_hot_keys(sized_by or many, keys, rows_per_share))
     shares = F.coalesce("n_shares", F.lit(1))
     dealt = many.join(hot, keys, "left").withColumn("share", bucket_of(spread_by, shares))
     copied = few.join(hot, keys, "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))

@@ -129,6 +129,16 @@ def feed_reconciliation(
     return downloads.reconcile(fetches, landed, market.recent_bars(as_of, lookback_days))
 
 
+def download_queue(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, lookback_days: int = SCREEN_LOOKBACK_DAYS
+) -> DataFrame:
+    """List the listed symbols to download again, with why and how often they have come up empty."""
+    market = Market(spark, data_dir)
+    symbols, attempts = listed_symbols(market.entries()), _attempts(market, lookback_days)
+    landed = filter_date_range(market.table("fetched_bars"), as_of, lookback_days)
+    return downloads.overdue_downloads(symbols, attempts, landed)
+
+
 def refresh_store(
     market: Market,
     entries: DataFrame,

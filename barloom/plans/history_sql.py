@@ -98,3 +98,24 @@ SELECT symbol, fetch_id,
 FROM newest LEFT JOIN compared USING (symbol)
 GROUP BY symbol, fetch_id
 """
+
+DOWNLOAD_QUEUE = f"""
+WITH {LANDED}, {_newest_download(180, IN_180_DAYS)},
+listed AS (
+    SELECT symbol, max(fetch_id) AS last_good_fetch_id
+    FROM symbol_lists LEFT JOIN downloads USING (symbol)
+    WHERE symbol IS NOT NULL
+    GROUP BY symbol
+)
+SELECT listed.symbol,
+    CASE WHEN fetch_id IS NULL THEN 'never_tried' WHEN outcome IS NULL THEN 'unfinished'
+         WHEN outcome = 'ok' THEN 'no_rows' ELSE 'failed' END AS reason,
+    count(DISTINCT fetch_id) OVER (PARTITION BY listed.symbol) AS n_attempts,
+    error_text AS last_error,
+    last_good_fetch_id
+FROM listed
+LEFT JOIN fetch_log f
+    ON f.symbol = listed.symbol AND lookback_days = 180 AND coalesce(fetch_id > last_good_fetch_id, true)
+WHERE fetch_id IS NOT NULL OR last_good_fetch_id IS NULL
+QUALIFY row_number() OVER (PARTITION BY listed.symbol ORDER BY fetch_id DESC) = 1
+"""

@@ -1,5 +1,6 @@
 """The views of the input tables that most jobs start from."""
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,10 +11,13 @@ from barloom.operators.bars import current_bars, filter_date_range
 from barloom.operators.panel import price_panel
 from barloom.operators.universe import first_entries, list_members, listed_symbols, restrict_to_universe
 from barloom.sources.bar_files import parse_lines
-from barloom.sources.inputs import read_input
+from barloom.sources.folders import exists
+from barloom.sources.inputs import SCHEMAS, input_path, no_rows, read_input
 from barloom.sources.payloads import parse_payloads
 from barloom.sources.text_files import CSV_SUFFIX
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Market:
@@ -39,7 +43,10 @@ class Market:
         return current_bars(filter_date_range(self.deliveries(), as_of, lookback_days))
 
     def entries(self, per_list: int | None = None) -> DataFrame:
-        """The lines of the hand-kept lists: all of them, or the first `per_list` of each."""
+        """The lines of the hand-kept lists, if there are any: all, or the first `per_list` of each."""
+        if not exists(self.spark, input_path(self.data_dir, "symbol_lists")):
+            _log.warning("There are no symbol lists in %s, so no symbol is listed.", self.data_dir)
+            return no_rows(self.spark, SCHEMAS["symbol_lists"])
         return first_entries(self.table("symbol_lists"), per_list)
 
     def members(self) -> DataFrame:

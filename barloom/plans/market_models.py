@@ -6,10 +6,10 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.defaults import SCREEN_LOOKBACK_DAYS
+from barloom.defaults import SCREEN_LOOKBACK_DAYS, TOUCH_PROXIMITY
 from barloom.models import pooled
 from barloom.models.segments import segment_profiles, symbol_profiles
-from barloom.models.symbol_forests import walk_forward
+from barloom.models.walk_forward import fold_accuracy, signal_record
 from barloom.operators.features import INDICATORS, all_present, labelled_features
 from barloom.partitioning import spread
 from barloom.plans.market import Market
@@ -52,8 +52,19 @@ def walk_forward_accuracy(
 
     The screen's own accuracy comes from a shuffle that mixes past and future. This one does not.
     """
-    rows = _complete_rows(spark, data_dir)
-    return walk_forward(rows.filter(F.col("future_returns").isNotNull()), lookback_days)
+    return fold_accuracy(_complete_rows(spark, data_dir).dropna(subset="future_returns"), lookback_days)
+
+
+def buy_signal_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lookback_days: int = SCREEN_LOOKBACK_DAYS,
+    proximity: float = TOUCH_PROXIMITY,
+) -> DataFrame:
+    """Backtest the whole screen: did the touches that the forests bought beat those they vetoed?"""
+    labelled = _complete_rows(spark, data_dir).dropna(subset="future_returns")
+    return signal_record(labelled, lookback_days, proximity)
 
 
 def symbol_segments(spark: SparkSession, data_dir: str, *, segments: int = 5) -> DataFrame:

@@ -28,6 +28,14 @@ WHERE bar_date >= quarter_start - 180 AND label_date < quarter_start
 GROUP BY symbol, quarter_start, n_test, gain_share
 """
 
+BACKTESTED_TOUCHES = f"""
+WITH folds AS ({WALK_FORWARD_BASELINES}), {_COMPLETE}
+SELECT quarter_start, count(*) AS n_signals, sum(label)::BIGINT AS n_hits
+FROM complete JOIN folds USING (symbol)
+WHERE date_trunc('quarter', bar_date) = quarter_start AND is_touch AND future_returns IS NOT NULL
+GROUP BY quarter_start
+"""
+
 SYMBOL_PROFILES = f"""
 WITH {_COMPLETE}
 SELECT symbol, stddev_samp(returns) AS volatility, avg(rsi) AS mean_rsi, avg(sma20_uptrend) AS uptrend_share

@@ -18,12 +18,12 @@ from barloom.sources.tables import save_table
 def universe_refresh(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Save each index's newest usable answer as its ordered CSV symbol list.
 
-    Returns all lists under `lists/` as read back. An index without a usable answer keeps the list
-    it had.
+    Returns all lists under `lists/` as read back. Unusable answers go to the table
+    `unusable_payloads`, and an index that has only such keeps the list it had.
     """
-    folder = f"{output_folder(spark, out_dir)}/lists"
-    write_symbols(newest_lists(usable(Market(spark, data_dir).answers())), folder)
-    return read_symbols(spark, folder).withColumnRenamed("list_name", "index_name")
+    out_dir = output_folder(spark, out_dir)
+    write_symbols(newest_lists(usable(_vetted_answers(spark, data_dir, out_dir))), f"{out_dir}/lists")
+    return read_symbols(spark, f"{out_dir}/lists").withColumnRenamed("list_name", "index_name")
 
 
 def constituent_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +37,7 @@ def payload_validation(spark: SparkSession, data_dir: str, *, out_dir: str | Non
 
     The others go to the table `unusable_payloads` with their text.
     """
-    answers = checkpointed(Market(spark, data_dir).answers())
-    save_table(unusable(answers), f"{output_folder(spark, out_dir)}/unusable_payloads")
+    answers = _vetted_answers(spark, data_dir, output_folder(spark, out_dir))
     named = F.array_compact("symbols")
     return answers.select(
         "payload_id",
@@ -72,3 +71,9 @@ def membership_intervals(
     """Save when each symbol joined and left each index, which overwriting the lists forgets."""
     runs = membership_runs(member_sets(usable(Market(spark, data_dir).answers())))
     return save_table(runs, f"{output_folder(spark, out_dir)}/membership_intervals")
+
+
+def _vetted_answers(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    answers = checkpointed(Market(spark, data_dir).answers())
+    save_table(unusable(answers), f"{out_dir}/unusable_payloads")
+    return answers

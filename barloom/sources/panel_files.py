@@ -7,10 +7,11 @@ job. A list too wide for one file goes on in further sheets, each a complete CSV
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.functions.numbers import finite
 from barloom.partitioning import HISTORIES_PER_TASK, in_sequence, spread
 from barloom.sources.folders import checkpointed
 from barloom.sources.inputs import no_rows
-from barloom.sources.text_files import csv_name
+from barloom.sources.text_files import CSV_SUFFIX, csv_name, read_text_files, without_suffix
 
 _SHEET = ["file_name", "first_column"]
 
@@ -51,10 +52,17 @@ def read_panels(spark: SparkSession, folder: str, key_type: str) -> DataFrame:
     sheets = spark.read.schema("text string").text(f"{folder}/sheets", wholetext=True)
     if "file_name" not in sheets.columns:
         sheets = no_rows(spark, f"text string, {sheet}")
-    return parse_sheets(sheets.join(contents, _SHEET), key_type)
+    return _parse_sheets(sheets.join(contents, _SHEET), key_type)
 
 
-def parse_sheets(sheets: DataFrame, key_type: str) -> DataFrame:
+def read_plain_panels(spark: SparkSession, path: str, key_type: str) -> DataFrame:
+    """`read_panels` for wide CSV files from elsewhere. Each is a list named after its file."""
+    files = read_text_files(spark, path, "text").filter(F.col("file_name").endswith(CSV_SUFFIX))
+    sheets = files.withColumns({"list_name": without_suffix(F.col("file_name")), "first_column": F.lit(1)})
+    return _parse_sheets(sheets, key_type)
+
+
+def _parse_sheets(sheets: DataFrame, key_type: str) -> DataFrame:
     """The cells of wide CSV texts, given as rows of `list_name`, `first_column` and `text`."""
     symbols = F.transform(F.regexp_extract_all("header", F.lit(_SYMBOL_CELL), 1), _unquoted)
     body = F.btrim(F.substr("text", F.length("header") + 1), F.lit("\r\n"))
@@ -71,7 +79,7 @@ def parse_sheets(sheets: DataFrame, key_type: str) -> DataFrame:
             "key",
             "symbol",
             (F.col("first_column") + F.col("offset")).alias("column_pos"),
-            F.when(cell != "", cell.try_cast("double")).alias("adjclose"),
+            finite(F.when(cell != "", cell.try_cast("double"))).alias("adjclose"),
         )
     )
 

@@ -19,7 +19,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     not a non-empty array of objects). Only those keep their `json_text`: texts are parsed where
     they are read, and just the symbols travel through the shuffle that removes copies.
     """
-    text, records = F.col("json_text"), F.col("typed.answers")[0]["data"]
+    text, records = F.col("json_text"), F.get("typed.answers", 0)["data"]
     has_records = (F.size(records) > 0) & F.forall(records, lambda record: record.isNotNull())
     typed = payloads.withColumn("typed", _parse(text, "array<struct<symbol: string>>"))
     symbols = F.when(_is_one_object(F.col("typed")), F.when(has_records, records["symbol"]))

@@ -14,7 +14,7 @@ from barloom.sources.folders import output_folder
 from barloom.sources.inputs import BAR_KEY
 from barloom.sources.tables import Table, by_quarter, read_table, replacing
 from barloom.streaming.feed import run_stream
-from barloom.streaming.state import first_arrivals, unseen, updated_indicators
+from barloom.streaming.state import first_arrivals, stored_for, unseen, updated_indicators
 
 
 def bar_upsert_writer(deliveries: DataFrame, folder: str) -> DataStreamWriter:
@@ -47,7 +47,8 @@ def alert_writer(deliveries: DataFrame, folder: str) -> DataStreamWriter:
     def apply(batch: DataFrame, batch_id: int) -> None:
         alerts = Table(batch.sparkSession, f"{folder}/alerts")
         context = read_table(batch.sparkSession, f"{folder}/context")
-        alerts.append(alerting_deliveries(unseen(batch, alerts, "bar_id"), context), batch_id)
+        touches = alerting_deliveries(batch.distinct(), context)
+        alerts.append(touches.join(stored_for(alerts, batch, "bar_id"), "bar_id", "left_anti"), batch_id)
 
     priced = normalize_bars(deliveries.select("bar_id", *BAR_KEY, "close_price")).dropna()
     return priced.writeStream.foreachBatch(apply)

@@ -11,7 +11,7 @@ from barloom.operators import correlation
 from barloom.operators.comovement import leading_factor
 from barloom.operators.components import connected_components
 from barloom.operators.similar_pairs import hashing_plan, similar_pairs
-from barloom.plans.comovement import correlated_pairs_approx, list_market_factor
+from barloom.plans.comovement import correlated_pairs_approx, correlation_matrix_by_line, list_market_factor
 from barloom.plans.comovement_sql import LIVELY_RETURNS
 from tests.support import frame, rows_of, run_sql
 
@@ -67,6 +67,18 @@ def test_pairwise_correlations_equal_those_taken_pair_by_pair(values):
         np.testing.assert_allclose(corr[i, j], np.corrcoef(pair)[0, 1] if both_vary else np.nan, atol=1e-9)
 
 
+def test_a_panel_file_from_elsewhere_by_hand(spark, tmp_path):
+    (tmp_path / "mine.csv").write_bytes(b",A,B,C,K\r\n0,1,2,4,5\r\n1,2,4,3,5\r\n2,3,,2,5\r\n3,4,8,1,5\r\n")
+    matrix = correlation_matrix_by_line(spark, str(tmp_path), panels_path=str(tmp_path / "mine.csv"))
+    assert matrix.count() == 16
+    assert rows_of(matrix.filter("list_name = 'mine' AND symbol_a = 'B'"), "symbol_b", "n_lines", "corr") == [
+        ("A", 3, pytest.approx(1)),
+        ("B", 3, 1),
+        ("C", 3, pytest.approx(-1)),
+        ("K", 3, None),
+    ]
+
+
 def test_tiles_add_up_to_the_whole_symmetric_matrix(spark, holed):
     pairs = correlation.all_correlations(blocks_of(spark, holed, block_size=2), "group").toPandas()
     matrix = pairs.pivot(index="symbol_a", columns="symbol_b", values="corr").to_numpy()

@@ -79,6 +79,17 @@ def test_the_svm_reaches_the_minimum(rng, shape, scale, positive_share):
     assert gradient @ gradient / 2 <= 1e-6 * objective
 
 
+def test_the_svm_survives_returns_in_the_millions(rng):
+    x, is_positive = rng.normal(0, 0.02, size=(12, 16)), np.arange(12) % 3 == 0
+    x[:2, :2] = 5e6
+    signed = np.column_stack([x, np.ones(12)]) * (2 * is_positive - 1)[:, None]
+    weights = linear_svc(x, is_positive)
+    # At the minimum, the weights solve the least-squares problem of the rows within the margin.
+    system = np.vstack([signed[signed @ weights < 1], 0.5**0.5 * np.eye(17)])
+    wanted = np.arange(len(system)) < len(system) - 17
+    np.testing.assert_allclose(weights, np.linalg.lstsq(system, wanted)[0], atol=1e-6)
+
+
 def test_neighbours_are_exact_far_from_the_origin_and_with_ties(rng):
     train, queries = (1e8 + rng.integers(3, size=(n, 3)) for n in (60, 40))
     y = rng.integers(3, size=60)

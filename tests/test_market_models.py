@@ -4,8 +4,18 @@ import numpy as np
 import pytest
 
 from barloom.models.segments import MEASURES, segment_profiles
-from barloom.plans.market_models import pooled_forest_scores, symbol_segments, walk_forward_accuracy
-from barloom.plans.market_models_sql import POOLED_SCORING_ROWS, SYMBOL_PROFILES, WALK_FORWARD_BASELINES
+from barloom.plans.market_models import (
+    buy_signal_backtest,
+    pooled_forest_scores,
+    symbol_segments,
+    walk_forward_accuracy,
+)
+from barloom.plans.market_models_sql import (
+    BACKTESTED_TOUCHES,
+    POOLED_SCORING_ROWS,
+    SYMBOL_PROFILES,
+    WALK_FORWARD_BASELINES,
+)
 from tests.support import assert_agrees_with_sql, deliveries, frame, land, rows_of, write_market
 
 
@@ -51,6 +61,20 @@ def test_walking_forward_beats_the_baseline_on_cycles_and_ties_it_on_one_label(s
     assert set(quarters.query("symbol == 'STEADY'")[["accuracy", "baseline_accuracy"]].values.flat) == {1}
 
 
+def test_every_backtested_touch_is_either_bought_or_vetoed(outcome, market):
+    by_quarter = outcome(buy_signal_backtest).table.group_by("quarter_start")
+    totals = by_quarter.aggregate([("n_signals", "sum"), ("n_hits", "sum")])
+    totals = totals.rename_columns(["quarter_start", "n_signals", "n_hits"])
+    assert_agrees_with_sql(totals, market, BACKTESTED_TOUCHES)
+
+
+def test_on_cycles_the_bought_touches_beat_the_vetoed_ones(spark, tmp_path):
+    record = buy_signal_backtest(spark, write_market(tmp_path, daily_bars=cycles(3)), proximity=0.2)
+    totals = record.toPandas().groupby("is_buy")[["n_signals", "n_hits"]].sum()
+    vetoed, bought = totals.n_hits / totals.n_signals
+    assert bought > 0.9 and vetoed < 0.1
+
+
 def test_segments_are_settled_and_numbered_by_their_least_symbol(outcome):
     rows = outcome(symbol_segments).rows.sort_values("symbol")
     profiles = rows[list(MEASURES)]

@@ -17,6 +17,7 @@ from tests.support import (
     deliveries,
     files_under,
     frame,
+    land,
     list_entries,
     payload,
     rows_of,
@@ -123,6 +124,11 @@ def test_without_buys_no_report_is_written(spark, two_touches, tmp_path):
     assert not (tmp_path / "buy_reports").exists()
 
 
+def test_without_symbol_lists_the_report_is_empty(spark, tmp_path):
+    land(tmp_path, "daily_bars", deliveries("CLIMBER.NS", CLIMBER))
+    assert screen.screen_buy_report(spark, str(tmp_path)).isEmpty()
+
+
 def test_the_daily_run_screens_the_new_lists_on_the_refreshed_store(spark, outcome, market, tmp_path):
     def table(data_dir, sql):
         return run_sql(data_dir, sql).to_pylist()
