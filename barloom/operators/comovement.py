@@ -12,7 +12,7 @@ from barloom.functions.indicators import bar_order, returns, stride_of, trailing
 from barloom.functions.numbers import clamp
 from barloom.functions.series import dot, standardised
 from barloom.operators.features import with_indicators
-from barloom.operators.panel import price_panel, zero_fill
+from barloom.operators.panel import zero_fill
 from barloom.operators.universe import for_members
 from barloom.partitioning import HISTORIES_PER_TASK, in_blocks, salted_join, spread
 from barloom.sources.folders import checkpointed
@@ -34,10 +34,9 @@ def lively_returns(bars: DataFrame, min_returns: int) -> DataFrame:
     return present.withColumn("is_lively", is_lively).filter("is_lively").drop("is_lively")
 
 
-def return_vectors(members: DataFrame, daily_returns: DataFrame) -> DataFrame:
-    """Each member's standardised `values`: its returns on the list's dates, 0 where it has none."""
-    panel = zero_fill(price_panel(members, daily_returns, price="returns"))
-    return panel.select("list_name", "symbol", standardised(F.col("prices")).alias("values"))
+def return_vectors(panel: DataFrame) -> DataFrame:
+    """Each column of a panel of returns as standardised `values`, counting 0 where it has none."""
+    return zero_fill(panel).withColumn("values", standardised(F.col("prices"))).drop("keys", "prices")
 
 
 def breadth(members: DataFrame, bars: DataFrame) -> DataFrame:

@@ -22,18 +22,17 @@ def price_panel(
     members: DataFrame, bars: DataFrame, key: str = "bar_date", price: str = "adjclose"
 ) -> DataFrame:
     """Align the members that have bars on `key`. A price is null where a member has none."""
-    by_key = F.map_from_entries(F.collect_list(F.struct(key, price)))
-    histories = for_members(members, bars.groupBy("symbol").agg(by_key.alias("history")))
-    calendars = (
-        histories.select("list_name", F.explode(F.map_keys("history")).alias("key"))
-        .groupBy("list_name")
-        .agg(F.sort_array(F.collect_set("key")).alias("keys"))
-    )
-    on_calendar = F.map_zip_with(
-        F.map_from_arrays("keys", "keys"), "history", lambda key, same_key, price: price
-    )
+    histories = for_members(members, _histories(bars, key, price))
+    calendars = _calendars(histories, "list_name")
     columns = fan_out_join(histories, calendars, ["list_name"], spread_by="symbol", sized_by=members)
-    return columns.select(*members.columns, "keys", F.map_values(on_calendar).alias("prices"))
+    return columns.select(*members.columns, "keys", _aligned_prices())
+
+
+def market_panel(bars: DataFrame, key: str = "bar_date", price: str = "adjclose") -> DataFrame:
+    """One panel of all symbols that have bars, listed or not."""
+    histories = _histories(bars, key, price)
+    columns = histories.withColumn("keys", _calendars(histories).scalar())
+    return columns.select("symbol", "keys", _aligned_prices())
 
 
 def zero_fill(panel: DataFrame) -> DataFrame:
@@ -64,3 +63,19 @@ def has_infinite_return() -> Column:
 def class_spread(label: Column, prefix: str) -> list[Column]:
     """Aggregates: how often the label is 'buy', 'sell' and 'hold'."""
     return [F.count_if(label == name).alias(f"{prefix}_{name}") for name in ("buy", "sell", "hold")]
+
+
+def _histories(bars: DataFrame, key: str, price: str) -> DataFrame:
+    by_key = F.map_from_entries(F.collect_list(F.struct(key, price)))
+    return bars.groupBy("symbol").agg(by_key.alias("history"))
+
+
+def _calendars(histories: DataFrame, *by: str) -> DataFrame:
+    keys = histories.select(*by, F.explode(F.map_keys("history")).alias("key"))
+    return keys.groupBy(*by).agg(F.sort_array(F.collect_set("key")).alias("keys"))
+
+
+def _aligned_prices() -> Column:
+    # Zipping two maps hashes the keys, whereas looking each one up would scan the history anew.
+    aligned = F.map_zip_with(F.map_from_arrays("keys", "keys"), "history", lambda key, _, price: price)
+    return F.map_values(aligned).alias("prices")

@@ -9,6 +9,7 @@ from barloom.defaults import AS_OF, MIN_SHARED_RETURNS, PANEL_LOOKBACK_DAYS, SCR
 from barloom.functions.indicators import bar_order
 from barloom.operators import comovement, correlation
 from barloom.operators.components import label_clusters
+from barloom.operators.panel import market_panel, price_panel
 from barloom.operators.similar_pairs import similar_pairs
 from barloom.partitioning import in_blocks
 from barloom.plans.market import Market
@@ -131,7 +132,8 @@ def list_market_factor(
     """Extract each list's leading common factor of returns, with every member's loading on it."""
     market = Market(spark, data_dir)
     moves = comovement.lively_returns(market.recent_bars(as_of, lookback_days), MIN_SHARED_RETURNS)
-    return comovement.leading_factor(comovement.return_vectors(market.members(), moves))
+    panel = price_panel(market.members(), moves, price="returns")
+    return comovement.leading_factor(comovement.return_vectors(panel))
 
 
 def correlated_pairs_approx(
@@ -144,12 +146,12 @@ def correlated_pairs_approx(
 ) -> DataFrame:
     """Find nearly all pairs in the whole market, listed or not, whose returns move together.
 
-    Every pair found is true and has its exact correlation; at most one in a thousand is missed.
+    Every pair found is true and has its exact correlation; a true pair is missed with a
+    chance of at most one in a thousand.
     """
     bars = Market(spark, data_dir).recent_bars(as_of, lookback_days)
-    whole_market = bars.select(F.lit("market").alias("list_name"), "symbol").distinct()
-    moves = comovement.lively_returns(bars, MIN_SHARED_RETURNS)
-    return similar_pairs(comovement.return_vectors(whole_market, moves), min_corr)
+    panel = market_panel(comovement.lively_returns(bars, MIN_SHARED_RETURNS), price="returns")
+    return similar_pairs(comovement.return_vectors(panel), min_corr)
 
 
 def _member_series(market: Market, bars: DataFrame, **values: Column) -> DataFrame:

@@ -11,7 +11,7 @@ from barloom.operators import downloads
 from barloom.operators.bars import current_bars_with_deliveries, filter_date_range, rejected_deliveries
 from barloom.operators.universe import listed_symbols, restrict_to_universe
 from barloom.partitioning import bucket_of
-from barloom.plans.market import Market
+from barloom.plans.market import CURRENT_BARS, Market
 from barloom.sources.bar_files import read_histories, write_histories
 from barloom.sources.folders import checkpointed, output_folder
 from barloom.sources.inputs import BAR_KEY, BAR_VALUES, check_schema
@@ -23,12 +23,13 @@ def bar_store_build(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     """Validate the raw deliveries and replace the table `current_bars`.
 
     Deliveries without a symbol or date go to `rejected_bars`, so every delivery is accounted for.
+    With the input folder as `out_dir`, the other jobs read this table from then on.
     """
     check_schema(spark, data_dir, "daily_bars")
     out_dir, deliveries = output_folder(spark, out_dir), Market(spark, data_dir).deliveries()
     save_table(rejected_deliveries(deliveries), f"{out_dir}/rejected_bars")
     bars = current_bars_with_deliveries(deliveries)
-    return save_table(bars, f"{out_dir}/current_bars", by_quarter("bar_date"))
+    return save_table(bars, f"{out_dir}/{CURRENT_BARS}", by_quarter("bar_date"))
 
 
 def history_refresh(
@@ -51,7 +52,7 @@ def history_refresh(
     """
     market, out_dir = Market(spark, data_dir), output_folder(spark, out_dir)
     progress = Progress(spark, f"{out_dir}/progress/history_refresh/{run_id or as_of}")
-    return refresh_store(market, market.entries(), out_dir, as_of, progress, shards, max_shards)
+    return refresh_store(market, market.entries(), out_dir, as_of, progress, shards, max_shards).read()
 
 
 def history_refresh_resume(
@@ -147,7 +148,7 @@ def refresh_store(
     progress: Progress,
     shards: int = 1,
     max_shards: int | None = None,
-) -> DataFrame:
+) -> Table:
     """The work of `history_refresh` for any list entries. A symbol lies in exactly one shard."""
     store = _open_store(market, f"{out_dir}/price_store", "fetch_id")
 
@@ -166,7 +167,7 @@ def refresh_store(
     steps = {f"shard-{shard + 1}-of-{shards}": shard for shard in range(shards)}
     for step in [step for step in steps if not progress.is_done(step)][:max_shards]:
         progress.once(step, partial(replace_shard, steps[step]))
-    return store.read()
+    return store
 
 
 def _open_store(market: Market, path: str, *marks: str) -> Table:

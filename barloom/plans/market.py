@@ -1,6 +1,7 @@
 """The views of the input tables that most jobs start from."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,14 +15,21 @@ from barloom.sources.bar_files import parse_lines
 from barloom.sources.folders import exists
 from barloom.sources.inputs import SCHEMAS, input_path, no_rows, read_input
 from barloom.sources.payloads import parse_payloads
+from barloom.sources.tables import Table, quarters_within
 from barloom.sources.text_files import CSV_SUFFIX
 
+CURRENT_BARS = "current_bars"
+
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Market:
-    """A folder of input tables. Every method only declares a plan."""
+    """A folder of input tables. Every method only declares a plan.
+
+    Current bars are worked out from the deliveries, unless `bar_store_build` has saved its table
+    in this same folder. Then they are read from there, which saves every job a shuffle.
+    """
 
     spark: SparkSession
     data_dir: str
@@ -34,13 +42,14 @@ class Market:
         """Every delivery of a bar, with its copies and restatements."""
         return self.table("daily_bars")
 
-    def bars(self) -> DataFrame:
-        """The current bars of all symbols and dates."""
-        return current_bars(self.deliveries())
+    def bars(self, quarters: Collection[str] | None = None) -> DataFrame:
+        """The current bars. Naming the `quarters` of interest allows others to be left out."""
+        built = Table(self.spark, f"{self.data_dir}/{CURRENT_BARS}")
+        return built.read(quarters).drop("deliveries") if built.version else current_bars(self.deliveries())
 
     def recent_bars(self, as_of: date, lookback_days: int) -> DataFrame:
         """The current bars within a lookback."""
-        return current_bars(filter_date_range(self.deliveries(), as_of, lookback_days))
+        return filter_date_range(self.bars(quarters_within(as_of, lookback_days)), as_of, lookback_days)
 
     def entries(self, per_list: int | None = None) -> DataFrame:
         """The lines of the hand-kept lists, if there are any: all, or the first `per_list` of each."""

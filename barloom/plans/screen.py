@@ -20,7 +20,7 @@ from barloom.sources.inputs import BAR_KEY
 from barloom.sources.progress import Progress
 from barloom.sources.reports import write_report
 from barloom.sources.symbol_files import read_symbols
-from barloom.sources.tables import Table, save_table
+from barloom.sources.tables import Table, quarters_within, save_table
 
 
 def screen_training_rows(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -141,8 +141,9 @@ def daily_screen_run(
     return verdicts.read()
 
 
-def _daily_verdicts(entries: DataFrame, store: DataFrame, as_of: date) -> DataFrame:
-    bars = restrict_to_universe(filter_date_range(store, as_of, SCREEN_LOOKBACK_DAYS), entries)
+def _daily_verdicts(entries: DataFrame, store: Table, as_of: date) -> DataFrame:
+    recent = store.read(quarters_within(as_of, SCREEN_LOOKBACK_DAYS))
+    bars = restrict_to_universe(filter_date_range(recent, as_of, SCREEN_LOOKBACK_DAYS), entries)
     refreshed = bars.groupBy("symbol").agg((F.count("fetch_id") > 0).alias("refreshed"))
     return (
         screen.symbol_status(listed_symbols(entries), bars)

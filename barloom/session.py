@@ -1,32 +1,42 @@
-"""A Spark session with the settings that suit the jobs."""
+"""A Spark session with the settings that suit the jobs. The jobs are correct without any of them."""
 
 from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Jobs run many small plans. These keep generated code across them and speed up building them.
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Jobs run many plans. These keep generated code across them and speed up building them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
+}
+
+# Stream state belongs on the executors' disks rather than in their heaps.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# On one machine tasks are small: use all cores for a few megabytes, and keep each task's set-up cheap.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.buffer.pageSize": "2m",
 }
 
 
-def build_session(
-    local_cores: int | None = None, settings: dict[str, str] | None = None
-) -> SparkSession:
+def build_session(local_cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session: on `local_cores` of this machine, or wherever `spark-submit` points."""
     builder = SparkSession.builder.appName("barloom").config(map=SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config(
-            map={
-                "spark.sql.shuffle.partitions": local_cores,
-                "spark.sql.sources.parallelPartitionDiscovery.parallelism": local_cores,
-            }
-        )
+        builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
+        builder.config("spark.sql.shuffle.partitions", local_cores)
+        builder.config("spark.sql.sources.parallelPartitionDiscovery.parallelism", local_cores)
+    else:
+        builder.config(map=CLUSTER_SETTINGS)
     return builder.config(map=settings or {}).getOrCreate()

@@ -26,9 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, and cut their lineage."""
-    spark = rows.sparkSession
-    folder = shared_folder(spark)
-    if _path(spark, folder).toUri().getPath() not in (spark.sparkContext.getCheckpointDir() or ""):
+    spark, folder = rows.sparkSession, shared_folder(rows.sparkSession)
+    in_full = _file_system(spark, folder).makeQualified(_path(spark, folder)).toString()
+    if not (spark.sparkContext.getCheckpointDir() or "").startswith(in_full):
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
 

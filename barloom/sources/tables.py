@@ -7,7 +7,10 @@ at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Collection
+from datetime import date, timedelta
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +28,12 @@ def by_quarter(date_column: str) -> Column:
     return F.concat_ws("q", F.year(date_column), F.quarter(date_column))
 
 
+def quarters_within(as_of: date, lookback_days: int) -> set[str]:
+    """The `by_quarter` partitions that a lookback reaches into."""
+    days = (as_of - timedelta(back) for back in range(lookback_days))
+    return {f"{day.year}q{(day.month + 2) // 3}" for day in days}
+
+
 def replacing(*keys: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
     """The plainest way to combine in a merge: a changed row takes the place of the stored one."""
     return lambda stored, changes: changes.unionByName(stored.join(changes, list(keys), "left_anti"))
@@ -45,15 +54,25 @@ class Table:
     @property
     def version(self) -> int:
         """How many writes have been committed; 0 for a table that does not exist yet."""
-        names = folders.list_names(self.spark, f"{self.path}/_commits")
-        return max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
 
-    def read(self, or_empty: StructType | str | None = None) -> DataFrame:
-        """The committed rows. With the schema `or_empty`, a missing table reads as no rows."""
+        def is_unused(version: int) -> bool:
+            return not folders.exists(self.spark, self._commit_file(version))
+
+        # A stream commits without end, so the last number is searched for and not listed.
+        limit = next(2**power for power in count() if is_unused(2**power))
+        return bisect_left(range(1, limit), True, lo=limit // 2, key=is_unused)
+
+    def read(
+        self, partitions: Collection[str] | None = None, or_empty: StructType | str | None = None
+    ) -> DataFrame:
+        """The committed rows, or those of some partitions.
+
+        With the schema `or_empty`, a table that does not exist reads as no rows.
+        """
         head = self._head()
         if not head["version"] and or_empty is None:
             raise FileNotFoundError(f"No table has been committed at {self.path}.")
-        return self._scan(head, head["folders"], or_empty)
+        return self._scan(head, head["folders"] if partitions is None else partitions, or_empty)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""

@@ -4,6 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from barloom.plans import history
+from barloom.plans.bars import lookback_bars
+from barloom.plans.bars_sql import LOOKBACK_BARS
 from barloom.plans.history_sql import HISTORY_REFRESH
 from barloom.sources.bar_files import read_bars, read_indexed_bars
 from barloom.sources.inputs import SchemaMismatch
@@ -47,6 +49,18 @@ def test_every_delivery_is_stored_or_quarantined_also_after_a_second_build(spark
     assert set(rejected.reason) == {"no_symbol", "no_date"}
 
 
+def test_a_store_built_beside_the_inputs_is_read_in_their_place(spark, tmp_path):
+    data = write_market(tmp_path, daily_bars=deliveries("A", range(300)), symbol_lists=list_entries(ALL="A"))
+    history.bar_store_build(spark, data, out_dir=data)
+    recent = lookback_bars(spark, data)
+    assert sorted(path.split("/")[-2] for path in recent.inputFiles()) == [
+        "part=2024q3",
+        "part=2024q4",
+        "symbol_lists.parquet",
+    ]
+    assert_agrees_with_sql(recent.toArrow(), data, LOOKBACK_BARS)
+
+
 def test_deliveries_without_a_declared_column_are_refused(spark, tmp_path):
     pq.write_table(input_table("daily_bars", []).drop("adjclose"), tmp_path / "daily_bars.parquet")
     with pytest.raises(SchemaMismatch, match="adjclose should be double but is missing"):

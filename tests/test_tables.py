@@ -50,6 +50,13 @@ def test_a_replayed_batch_is_skipped(spark, table):
     assert rows_of(table.read(), "value") == [(1,), (2,), (10,), (11,)]
 
 
+def test_the_newest_commit_is_found_however_many_there_are(spark, tmp_path):
+    (tmp_path / "_commits").mkdir()
+    for version in range(20):
+        assert Table(spark, str(tmp_path)).version == version
+        (tmp_path / "_commits" / f"{version + 1:08d}.json").touch()
+
+
 def test_an_emptied_table_keeps_its_columns(table):
     table.replace(table.read().limit(0))
     assert (table.read().columns, table.read().count()) == (["day", "value"], 0)
