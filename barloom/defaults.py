@@ -5,6 +5,10 @@ from datetime import date
 # Jobs never read the clock, so any run can be repeated. Scheduled runs pass their own date.
 AS_OF = date(2024, 12, 31)
 
+# To go with that date: where the newest load of bars begins, and where the pooled forest's past ends.
+LOADED_SINCE = date(2024, 12, 24)
+POOLED_CUTOFF = date(2024, 10, 1)
+
 # Calendar days of history behind the screen and behind the cross-asset panel.
 SCREEN_LOOKBACK_DAYS = 180
 PANEL_LOOKBACK_DAYS = 1825

@@ -1,5 +1,7 @@
 """Segments of symbols that behave alike, by MLlib's k-means."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -7,11 +9,12 @@ from pyspark.sql import functions as F
 
 from barloom.defaults import SEED
 from barloom.operators.features import INDICATORS, all_present, with_indicators
-from barloom.partitioning import spread
 from barloom.sources.folders import checkpointed
 
 MEASURES = ("volatility", "mean_rsi", "uptrend_share")
 
+_FEWEST_TASKS = 4
+_POINTS_PER_TASK = 100_000
 _MAX_ITERATIONS = 300
 _MAX_ATTEMPTS = 10
 
@@ -19,7 +22,7 @@ _MAX_ATTEMPTS = 10
 def symbol_profiles(bars: DataFrame) -> DataFrame:
     """The three `MEASURES` of each symbol that has at least two bars with all indicators."""
     return (
-        with_indicators(spread(bars, "symbol"))
+        with_indicators(bars)
         .filter(all_present(*INDICATORS))
         .groupBy("symbol")
         .agg(
@@ -33,7 +36,7 @@ def symbol_profiles(bars: DataFrame) -> DataFrame:
 
 def segment_profiles(profiles: DataFrame, n_segments: int) -> DataFrame:
     """Add `segment`, numbered by least symbol, and the `distance` to its mean in standard units."""
-    profiles = checkpointed(profiles.sortWithinPartitions("symbol"))
+    profiles = checkpointed(profiles)
     points = profiles.withColumn("point", _standard_units(profiles))
     k = points.select("point").distinct().limit(n_segments).count()
     clustered = _k_means(points, k) if k > 1 else points.withColumn("cluster", F.lit(0))
@@ -64,7 +67,10 @@ def _standard_units(profiles: DataFrame) -> Column:
 
 def _k_means(points: DataFrame, k: int) -> DataFrame:
     """Add `cluster`. Now and then k-means leaves a cluster empty; then the next seed is tried."""
-    vectors = points.withColumn("features", array_to_vector("point"))
+    # MLlib picks its first centres by position, so the layout must follow from the data alone.
+    n_tasks = max(_FEWEST_TASKS, math.ceil(points.count() / _POINTS_PER_TASK))
+    in_order = points.repartition(n_tasks, "symbol").sortWithinPartitions("symbol")
+    vectors = in_order.withColumn("features", array_to_vector("point"))
     for attempt in range(_MAX_ATTEMPTS):
         settings = {"seed": SEED + attempt, "initSteps": 2 + attempt, "maxIter": _MAX_ITERATIONS}
         model = KMeans(k=k, predictionCol="cluster", **settings).fit(vectors)

@@ -24,10 +24,10 @@ RANKING_DECIMALS = 9
 
 
 class Tile(NamedTuple):
-    """Correlations of the `rows` symbols with the `columns` symbols, both in code point order."""
+    """Correlations of the series in `rows` with those in `columns`, both in order of symbol."""
 
-    rows: pa.ChunkedArray
-    columns: pa.ChunkedArray
+    rows: pa.Table
+    columns: pa.Table
     n_shared: np.ndarray
     corr: np.ndarray
     is_self: np.ndarray
@@ -54,7 +54,7 @@ def blocked_series(
 
 def all_correlations(blocks: DataFrame, group: str) -> DataFrame:
     """The full matrix of each group: one row per ordered pair, each symbol with itself too."""
-    return _map_tiles(blocks, group, lambda tile: np.ones_like(tile.is_self))
+    return map_tiles(blocks, group, lambda tile: np.ones_like(tile.is_self))
 
 
 def best_partners(
@@ -78,19 +78,13 @@ def best_partners(
     strength = F.round(F.abs("corr") if lagged else F.col("corr"), RANKING_DECIMALS)
     ranking = Window.partitionBy(group, "symbol_a").orderBy(strength.desc(), "symbol_b")
     return (
-        _map_tiles(blocks, group, best_in_tile, lagged)
+        map_tiles(blocks, group, best_in_tile, lagged)
         .withColumn("rank", F.row_number().over(ranking))
         .filter(F.col("rank") <= top)
         .select(group, "symbol_a", "rank", "symbol_b", "n_shared", "corr")
     )
 
 
-def strong_pairs(blocks: DataFrame, group: str, min_corr: float) -> DataFrame:
-    """The pairs of a group that correlate by at least `min_corr`, `symbol_a` before `symbol_b`."""
-    pairs = _map_tiles(blocks, group, lambda tile: tile.corr >= min_corr)
-    return pairs.filter(F.col("symbol_a") < F.col("symbol_b"))
-
-
 def spanning_links(blocks: DataFrame, group: str, min_corr: float, min_shared: int) -> DataFrame:
     """Enough of the strong pairs to connect the same symbols as all of them do.
 
@@ -108,24 +102,24 @@ def spanning_links(blocks: DataFrame, group: str, min_corr: float, min_shared: i
             cluster[np.isin(cluster, reached)] = reached[0]
         return picked & ~tile.is_self
 
-    return _map_tiles(blocks, group, spanning_forest).select("symbol_a", "symbol_b")
+    return map_tiles(blocks, group, spanning_forest).select("symbol_a", "symbol_b")
 
 
-def _map_tiles(blocks: DataFrame, group: str, pick: Pick, lagged: bool = False) -> DataFrame:
-    def correlate(series: pa.Table) -> pa.Table:
-        parts = []
-        for tile in _both_directions(series.sort_by("symbol"), lagged):
+def map_tiles(blocks: DataFrame, group: str, pick: Pick, lagged: bool = False) -> DataFrame:
+    """The ordered pairs that `pick` marks in each tile, with their `n_shared` and `corr`."""
+
+    def correlate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        series = pa.Table.from_batches(batches).sort_by("symbol")
+        for tile in _both_directions(series, lagged):
             row, column = np.nonzero(pick(tile))
-            parts.append(
-                {
-                    group: pa.repeat(series[group][0], len(row)),
-                    "symbol_a": tile.rows.take(row),
-                    "symbol_b": tile.columns.take(column),
-                    "n_shared": tile.n_shared[row, column],
-                    "corr": pa.array(tile.corr[row, column], from_pandas=True),
-                }
-            )
-        return pa.concat_tables(map(pa.table, parts))
+            pairs = {
+                group: pa.repeat(series[group][0], len(row)),
+                "symbol_a": tile.rows["symbol"].take(row),
+                "symbol_b": tile.columns["symbol"].take(column),
+                "n_shared": tile.n_shared[row, column],
+                "corr": pa.array(tile.corr[row, column], from_pandas=True),
+            }
+            yield from pa.table(pairs).to_batches()
 
     tiled = (
         blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
@@ -140,7 +134,7 @@ def _map_tiles(blocks: DataFrame, group: str, pick: Pick, lagged: bool = False)
 
 def _both_directions(series: pa.Table, lagged: bool) -> Iterator[Tile]:
     """The tile of the lower block against the higher and its mirror image, or one block's own."""
-    symbols, block = series["symbol"], series["block"].to_numpy()
+    block = series["block"].to_numpy()
     low, high = series["low"][0].as_py(), series["high"][0].as_py()
     values = _dense(series, "values")
     row_values = _dense(series, "next_values") if lagged else values
@@ -150,14 +144,17 @@ def _both_directions(series: pa.Table, lagged: bool) -> Iterator[Tile]:
         is_self = np.eye(len(block), dtype=bool)
         if not lagged:
             corr = np.where(is_self, np.round(corr), (corr + corr.T) / 2)
-        yield Tile(symbols, symbols, n_shared, corr, is_self)
+        yield Tile(series, series, n_shared, corr, is_self)
         return
 
     a, b = block == low, block == high
+    if not (a.any() and b.any()):
+        return
+    lower, higher = series.filter(a), series.filter(b)
     n_shared, corr = pairwise_pearson(row_values[a], values[b])
-    yield Tile(symbols.filter(a), symbols.filter(b), n_shared, corr, np.zeros_like(corr, bool))
+    yield Tile(lower, higher, n_shared, corr, np.zeros_like(corr, bool))
     n_shared, corr = pairwise_pearson(row_values[b], values[a]) if lagged else (n_shared.T, corr.T)
-    yield Tile(symbols.filter(b), symbols.filter(a), n_shared, corr, np.zeros_like(corr, bool))
+    yield Tile(higher, lower, n_shared, corr, np.zeros_like(corr, bool))
 
 
 def _dense(series: pa.Table, column: str) -> np.ndarray:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.defaults import SEED
-from barloom.operators.correlation import BLOCK_SYMBOLS, blocked_series, strong_pairs
+from barloom.operators.correlation import BLOCK_SYMBOLS, Tile, blocked_series, map_tiles
 from barloom.sources.folders import checkpointed
 
 # The chance of missing a pair that lies just on the threshold. Stronger pairs are missed less.
@@ -33,15 +33,21 @@ def similar_pairs(vectors: DataFrame, min_corr: float, bucket_size: int = BLOCK_
     """Nearly all pairs of symbols whose standardised `values` correlate by at least `min_corr`."""
     vectors = checkpointed(vectors.select("symbol", "values"))
     bands, bits = hashing_plan(vectors.count(), min_corr, bucket_size)
-    members = checkpointed(
-        vectors.select("symbol", F.explode(_buckets(F.col("values"), bands, bits)).alias("bucket"))
-    )
-    series = vectors.withColumn("keys", F.sequence(F.lit(1), F.size("values")))
-    return (
-        strong_pairs(blocked_series(members, series, "bucket"), "bucket", min_corr)
-        .groupBy("symbol_a", "symbol_b")
-        .agg(F.max("corr").alias("corr"))
-    )
+    hashed = checkpointed(vectors.withColumn("buckets", _buckets(F.col("values"), bands, bits)))
+    series = hashed.withColumn("keys", F.sequence(F.lit(1), F.size("values")))
+    members = hashed.select("symbol", F.explode("buckets").alias("bucket"))
+
+    def strong_and_new(tile: Tile) -> np.ndarray:
+        """Similar symbols meet in many buckets. Only the first of those reports them."""
+        picked = tile.corr >= min_corr
+        row, column = np.nonzero(picked)
+        ours, theirs = (np.stack(side["buckets"].to_numpy()) for side in (tile.rows, tile.columns))
+        is_earlier = ours[row] < tile.rows["bucket"][0].as_py()
+        picked[row, column] = ~(is_earlier & (ours[row] == theirs[column])).any(axis=1)
+        return picked
+
+    pairs = map_tiles(blocked_series(members, series, "bucket"), "bucket", strong_and_new)
+    return pairs.filter(F.col("symbol_a") < F.col("symbol_b")).select("symbol_a", "symbol_b", "corr")
 
 
 def _buckets(values: Column, bands: int, bits: int) -> Column:

@@ -32,12 +32,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows), *keys)
 
 
-def spread_in_turn(rows: DataFrame, keys: Sequence[str], turn: str) -> DataFrame:
+def spread_in_turn(rows: DataFrame, keys: Sequence[str], turn: str, n_tasks: int) -> DataFrame:
     """Add and partition by `task`, which is the next one for each further `turn` of the same key.
 
     Hashing a few equally heavy pieces would put some of them together and leave tasks idle.
     """
-    n_tasks = task_count(rows)
     task = (F.pmod(F.xxhash64(*keys), F.lit(n_tasks)) + F.col(turn)) % n_tasks
     return rows.withColumn("task", task.cast("int")).repartitionById(n_tasks, "task")
 
@@ -69,8 +68,10 @@ def fan_out_join(
     many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: str, sized_by: DataFrame | None = None
 ) -> DataFrame:
     """A `salted_join` whose rows each go on to become thousands, in small shares over all tasks."""
-    dealt, copied = _in_shares(many, few, list(keys), spread_by, _FANNING_ROWS_PER_SHARE, sized_by)
-    dealt, copied = spread_in_turn(dealt, keys, "share"), spread_in_turn(copied, keys, "share")
+    sides = _in_shares(many, few, list(keys), spread_by, _FANNING_ROWS_PER_SHARE, sized_by)
+    # Asked once: the count follows the cluster's size, and both sides must agree on it.
+    n_tasks = task_count(many)
+    dealt, copied = (spread_in_turn(side, keys, "share", n_tasks) for side in sides)
     return dealt.join(copied.hint("merge"), ["task", *keys, "share"]).drop("task", "share")
 
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.defaults import LOADED_SINCE
 from barloom.operators import features
 from barloom.operators.bars import current_bars
 from barloom.operators.features import INDICATORS
@@ -61,7 +62,7 @@ def features_incremental_update(
     data_dir: str,
     *,
     out_dir: str | None = None,
-    loaded_since: date = date(2024, 12, 24),
+    loaded_since: date = LOADED_SINCE,
 ) -> DataFrame:
     """Bring the table `features` up to date with the deliveries loaded on or after a date.
 

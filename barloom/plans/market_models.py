@@ -6,7 +6,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.defaults import SCREEN_LOOKBACK_DAYS, TOUCH_PROXIMITY
+from barloom.defaults import POOLED_CUTOFF, SCREEN_LOOKBACK_DAYS, TOUCH_PROXIMITY
 from barloom.models import pooled
 from barloom.models.segments import segment_profiles, symbol_profiles
 from barloom.models.walk_forward import fold_accuracy, signal_record
@@ -18,7 +18,7 @@ from barloom.sources.inputs import BAR_KEY
 
 
 def pooled_forest_scores(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutoff: date = date(2024, 10, 1)
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutoff: date = POOLED_CUTOFF
 ) -> DataFrame:
     """Train one forest on all labels settled before `cutoff`, and score every bar from then on.
 

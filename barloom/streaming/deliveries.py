@@ -74,7 +74,8 @@ def candle_writer(deliveries: DataFrame, folder: str) -> DataStreamWriter:
         bars = batch.select(*key, F.inline("bars"))
         candles = bars.groupBy(*key).agg(*resample_ohlc(), *resample_volume())
         table = Table(batch.sparkSession, f"{folder}/candles", by_quarter("bucket_start"))
-        table.merge(candles, replacing(*key), batch_id)
+        # A replayed batch is merged again, which does no harm: skipped, it would not commit its state.
+        table.merge(candles, replacing(*key))
 
     return changed.writeStream.outputMode("update").foreachBatch(apply)
 

@@ -1,4 +1,7 @@
+from itertools import count
+
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from barloom.operators.membership import member_sets, membership_runs
@@ -32,6 +35,13 @@ def test_a_fan_out_join_shares_a_hot_key_among_tasks(spark, skewed):
     assert max(per_task) < 150
 
 
+def test_a_fan_out_join_loses_no_rows_when_the_cluster_changes_size(spark, skewed, monkeypatch):
+    sizes = count(5)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", property(lambda context: next(sizes)))
+    few = frame(spark, [("hot", 1)], "key string, value int")
+    assert fan_out_join(skewed, few, ["key"], "id").count() == 300
+
+
 def test_blocks_are_about_the_size_asked_for(skewed):
     sizes = rows_of(in_blocks(skewed, "key", "id", 50).groupBy("key", "n_blocks", "block").count())
     hot = [("hot", 6, block) for block in range(6)]

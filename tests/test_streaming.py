@@ -11,7 +11,7 @@ from barloom.plans.universe import payload_validation
 from barloom.sources import folders
 from barloom.sources.tables import read_table
 from barloom.streaming import deliveries, downloads, landings
-from barloom.streaming.deliveries_sql import STREAM_LOAD_MONITOR
+from barloom.streaming.deliveries_sql import STREAM_CANDLES, STREAM_LOAD_MONITOR
 from barloom.streaming.downloads_sql import SCORED_DOWNLOADS, STREAM_FETCH_JOIN
 from barloom.streaming.landings_sql import STREAM_BAR_FILES, STREAM_MEMBERSHIP
 from tests.support import (
@@ -25,16 +25,17 @@ from tests.support import (
     write_market,
 )
 
-# The streams that add up or append, where a batch applied twice would show: job, input, SQL, and
-# the number of tables that a batch commits to.
-ADDITIVE_STREAMS = [
+# The streams that add up, append or keep state in Spark, where a replayed batch could do harm: job,
+# input, SQL, and the number of tables that a batch commits to.
+FRAGILE_STREAMS = [
+    pytest.param(deliveries.stream_candles, "daily_bars", STREAM_CANDLES, 1, id="candles"),
     pytest.param(deliveries.stream_load_monitor, "daily_bars", STREAM_LOAD_MONITOR, 2, id="load"),
     pytest.param(landings.stream_membership, "index_payloads", STREAM_MEMBERSHIP, 3, id="members"),
     pytest.param(landings.stream_bar_files, "bar_files", STREAM_BAR_FILES, 2, id="files"),
 ]
 
 
-@pytest.mark.parametrize(("job", "table", "sql", "commits_per_batch"), ADDITIVE_STREAMS)
+@pytest.mark.parametrize(("job", "table", "sql", "commits_per_batch"), FRAGILE_STREAMS)
 def test_a_crash_after_any_commit_loses_and_doubles_nothing(
     spark, market, tmp_path, monkeypatch, job, table, sql, commits_per_batch
 ):
@@ -54,6 +55,7 @@ def test_a_crash_after_any_commit_loses_and_doubles_nothing(
     for _ in range(commits_per_batch):
         with pytest.raises(StreamingQueryException, match="made-up crash"):
             job(spark, data, **options)
+    monkeypatch.undo()
     assert_agrees_with_sql(job(spark, data, **options).toArrow(), market, sql)
 
 
