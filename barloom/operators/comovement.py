@@ -1,21 +1,17 @@
-"""How the members of a list move together: breadth, beta and the common factor."""
+"""How the members of a list move together: their returns, breadth and beta."""
 
 from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barloom.functions.indicators import bar_order, returns, stride_of, trailing
 from barloom.functions.numbers import clamp
-from barloom.functions.series import dot, standardised
+from barloom.functions.series import standardised
 from barloom.operators.features import with_indicators
 from barloom.operators.panel import zero_fill
 from barloom.operators.universe import for_members
-from barloom.partitioning import HISTORIES_PER_TASK, in_blocks, salted_join, spread
-from barloom.sources.folders import checkpointed
+from barloom.partitioning import spread
 from barloom.sources.inputs import BAR_KEY
 
 
@@ -79,29 +75,6 @@ def rolling_beta(members: DataFrame, bars: DataFrame, span: int) -> DataFrame:
     )
 
 
-def leading_factor(vectors: DataFrame, block_size: int = HISTORIES_PER_TASK) -> DataFrame:
-    """Each member's `loading` on the first principal component of its list's `return_vectors`.
-
-    The correlation matrix grows with the square of the list. The dates-by-dates product of the
-    same vectors has the same leading eigenvalue, is bounded by the lookback, and is a sum over
-    members, so blocks of members each add their part.
-    """
-    vectors = checkpointed(vectors)
-    factors = (
-        in_blocks(vectors, "list_name", "symbol", block_size)
-        .groupBy("list_name", "block")
-        .applyInArrow(_moments, "list_name string, moments array<double>")
-        .select("list_name", F.posexplode("moments").alias("cell", "moment"))
-        .groupBy("list_name", "cell")
-        .agg(F.sum("moment").alias("moment"))
-        .groupBy("list_name")
-        .applyInArrow(_factor, "list_name string, factor array<double>, explained_share double")
-    )
-    return salted_join(vectors, factors, ["list_name"], spread_by="symbol").select(
-        "list_name", "symbol", dot(F.col("values"), F.col("factor")).alias("loading"), "explained_share"
-    )
-
-
 def _rolling_moments(rows: DataFrame, x: str, y: str, order: WindowSpec, span: int) -> DataFrame:
     """Add the variances `xx` and `yy` and the covariance `xy` of the last `span` rows, if as many.
 
@@ -126,24 +99,3 @@ def _rolling_moments(rows: DataFrame, x: str, y: str, order: WindowSpec, span: i
 
     strided = rows.withColumn("stride", F.when(F.row_number().over(order) >= stride, newest))
     return strided.withColumns(earlier).withColumns({name: moment(*name) for name in ("xx", "yy", "xy")})
-
-
-def _moments(block: pa.Table) -> pa.Table:
-    """The block's products of dates. An added column of ones brings its sums and size along."""
-    values = pc.list_flatten(block["values"]).to_numpy().reshape(len(block), -1)
-    padded = np.column_stack([np.nan_to_num(values), np.ones(len(block))])
-    return pa.table({"list_name": block["list_name"][:1], "moments": [(padded.T @ padded).ravel()]})
-
-
-def _factor(cells: pa.Table) -> pa.Table:
-    """The weights per date that turn a member's vector into its loading; none for a lone member."""
-    moments = cells.sort_by("cell")["moment"].to_numpy().reshape(round(len(cells) ** 0.5), -1)
-    products, sums, n_members = moments[:-1, :-1], moments[-1, :-1], moments[-1, -1]
-    eigenvalues, eigenvectors = np.linalg.eigh(products)
-    factor = eigenvectors[:, -1] / np.sqrt(eigenvalues[-1])
-    result = {
-        "list_name": cells["list_name"][:1],
-        "factor": [factor if sums @ factor >= 0 else -factor],
-        "explained_share": [eigenvalues[-1] / n_members],
-    }
-    return pa.table(result).filter([n_members >= 2])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.defaults import AS_OF, MIN_SHARED_RETURNS, PANEL_LOOKBACK_DAYS, SCREEN_LOOKBACK_DAYS
 from barloom.functions.indicators import bar_order
+from barloom.models.factor import leading_factor
 from barloom.operators import comovement, correlation
 from barloom.operators.components import label_clusters
 from barloom.operators.panel import market_panel, price_panel
@@ -133,7 +134,7 @@ def list_market_factor(
     market = Market(spark, data_dir)
     moves = comovement.lively_returns(market.recent_bars(as_of, lookback_days), MIN_SHARED_RETURNS)
     panel = price_panel(market.members(), moves, price="returns")
-    return comovement.leading_factor(comovement.return_vectors(panel))
+    return leading_factor(comovement.return_vectors(panel))
 
 
 def correlated_pairs_approx(

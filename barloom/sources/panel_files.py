@@ -1,20 +1,18 @@
 """Wide CSV panels: a key column, then one price column per symbol in list order.
 
 Every list has its own header, so the lines are built as text and all lists are written by one
-job. A list too wide for one file goes on in further sheets, each a complete CSV file.
+job. A list too wide for one file goes on in further sheets, `<list>.csv.2` and so on, each a
+complete CSV file.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.numbers import finite
-from barloom.partitioning import HISTORIES_PER_TASK, in_sequence, spread
+from barloom.partitioning import HISTORIES_PER_TASK, in_sequence, spread_in_turn, task_count
 from barloom.sources.folders import checkpointed
-from barloom.sources.inputs import no_rows
 from barloom.sources.text_files import CSV_SUFFIX, csv_name, read_text_files, without_suffix
 
-_SHEET = ["file_name", "first_column"]
-
 # Symbols may need quoting, so the header ends at the first line break outside quotes.
 _HEADER = r'^(?:"[^"]*+"|[^"\r\n]++)*+'
 _SYMBOL_CELL = r',((?:"[^"]*+")++|[^,]*+)'
@@ -24,35 +22,34 @@ def write_panels(
     panel: DataFrame, folder: str, key_header: str, sheet_columns: int = HISTORIES_PER_TASK
 ) -> None:
     """Save every list's panel under `folder/sheets`, and each sheet's size in `folder/contents`."""
-    columns = in_sequence(checkpointed(panel), ["list_name"], ["entry_id"], number="column_pos")
-    first_column = F.col("column_pos") - (F.col("column_pos") - 1) % sheet_columns
-    placed = columns.withColumns(
-        {"file_name": csv_name(F.col("list_name")), "first_column": first_column.cast("int")}
+    columns = in_sequence(
+        checkpointed(panel), ["list_name"], ["entry_id"], "column_pos", rows_per_task=sheet_columns
     )
+    sheet_no = F.floor((F.col("column_pos") - 1) / sheet_columns).cast("int")
+    file_name = F.concat_ws(".", csv_name(F.col("list_name")), F.when(sheet_no > 0, sheet_no + 1))
+    placed = columns.withColumns({"sheet_no": sheet_no, "file_name": file_name})
     in_order = F.sort_array(F.collect_list(F.struct("column_pos", "symbol", "prices")))
     (
-        spread(placed, *_SHEET)
-        .groupBy(*_SHEET)
+        spread_in_turn(placed, ["list_name"], "sheet_no", task_count(panel))
+        .groupBy("task", "file_name")
         .agg(F.first("keys").alias("keys"), in_order.alias("columns"))
-        .select(*_SHEET, _sheet_text(key_header, F.col("keys"), F.col("columns")).alias("text"))
-        .write.partitionBy(*_SHEET)
+        .select("file_name", _sheet_text(key_header, F.col("keys"), F.col("columns")).alias("text"))
+        .write.partitionBy("file_name")
         .text(f"{folder}/sheets")
     )
-    (
-        placed.groupBy("list_name", *_SHEET)
-        .agg(F.count("*").alias("n_symbols"), F.max(F.size("keys")).alias("n_lines"))
-        .write.parquet(f"{folder}/contents")
+    contents = placed.groupBy("list_name", "file_name").agg(
+        F.min("column_pos").cast("int").alias("first_column"),
+        F.count("*").alias("n_symbols"),
+        F.max(F.size("keys")).alias("n_lines"),
     )
+    contents.write.parquet(f"{folder}/contents")
 
 
 def read_panels(spark: SparkSession, folder: str, key_type: str) -> DataFrame:
     """Every cell of the saved panels, empty ones included, with its symbol from the header."""
-    sheet = "file_name string, first_column int"
-    contents = spark.read.schema(f"list_name string, {sheet}").parquet(f"{folder}/contents")
-    sheets = spark.read.schema("text string").text(f"{folder}/sheets", wholetext=True)
-    if "file_name" not in sheets.columns:
-        sheets = no_rows(spark, f"text string, {sheet}")
-    return _parse_sheets(sheets.join(contents, _SHEET), key_type)
+    reader = spark.read.schema("list_name string, file_name string, first_column int")
+    sheets = read_text_files(spark, f"{folder}/sheets", "text")
+    return _parse_sheets(sheets.join(reader.parquet(f"{folder}/contents"), "file_name"), key_type)
 
 
 def read_plain_panels(spark: SparkSession, path: str, key_type: str) -> DataFrame:

@@ -7,8 +7,8 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from barloom.functions.pearson import pairwise_pearson
+from barloom.models.factor import leading_factor
 from barloom.operators import correlation
-from barloom.operators.comovement import leading_factor
 from barloom.operators.components import connected_components
 from barloom.operators.similar_pairs import hashing_plan, similar_pairs
 from barloom.plans.comovement import correlated_pairs_approx, correlation_matrix_by_line, list_market_factor
@@ -150,7 +150,7 @@ def test_each_lists_factor_is_its_leading_principal_component(outcome, market):
         assert_leading_component(loadings, lists[name].to_numpy())
 
 
-def test_the_factor_of_a_wide_list_is_summed_over_blocks(spark):
+def test_the_factor_of_a_wide_list_is_condensed_in_several_passes(spark):
     rng = np.random.default_rng(5)
-    values = rng.normal(size=30) * rng.normal(0.5, 1, size=(90, 1)) + rng.normal(size=(90, 30))
+    values = rng.normal(size=30) * rng.normal(0.5, 1, size=(300, 1)) + rng.normal(size=(300, 30))
     assert_leading_component(leading_factor(vectors_of(spark, values), block_size=20).toPandas(), values)

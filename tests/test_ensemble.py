@@ -9,6 +9,7 @@ from barloom.defaults import AS_OF, PANEL_LOOKBACK_DAYS
 from barloom.functions.labels import TRADE_LABELS, hard_vote
 from barloom.models import ensemble
 from barloom.models.geometry import linear_svc
+from barloom.models.target_models import SVM_SCORES, VOTES, model_scores
 from barloom.operators.cross_asset import TARGET, choose_targets, target_examples
 from barloom.operators.panel import zero_fill
 from barloom.plans import cross_asset as jobs
@@ -104,11 +105,11 @@ def test_forests_fit_their_training_rows_and_give_probabilities(outcome, dataset
 def test_the_votes_are_the_single_models_predictions(outcome):
     votes = outcome(jobs.ensemble_votes).rows.set_index(EXAMPLE).sort_index()
     models = (jobs.cross_asset_linear_svm, jobs.cross_asset_knn, jobs.cross_asset_forest)
-    for vote, job in zip(ensemble.VOTES, models):
+    for vote, job in zip(VOTES, models):
         single = outcome(job).rows.set_index(EXAMPLE).sort_index()
         assert single.query("role == 'test'").prediction.to_dict() == votes[vote].dropna().to_dict()
     held_out = votes.query("role == 'test'")
-    assert held_out.prediction.tolist() == [commonest(row) for row in held_out[list(ensemble.VOTES)].values]
+    assert held_out.prediction.tolist() == [commonest(row) for row in held_out[list(VOTES)].values]
     assert votes.query("role == 'train'")[["prediction", "is_correct"]].isna().all(axis=None)
 
 
@@ -186,10 +187,10 @@ def test_a_list_cut_into_blocks_gets_the_same_svm_and_neighbours(spark, follower
     market = Market(spark, follower_market)
     panel = checkpointed(zero_fill(market.panel(AS_OF, PANEL_LOOKBACK_DAYS)))
     split = ensemble.hold_out(target_examples(panel, choose_targets(market.members(), per_list=3)))
-    whole = ensemble.model_scores(panel, split).toArrow()
-    in_blocks = ensemble.model_scores(panel, split, targets_per_task=2, block_members=2).toArrow()
+    whole = model_scores(panel, split).toArrow()
+    in_blocks = model_scores(panel, split, targets_per_task=2, block_members=2).toArrow()
 
-    exact = [*TARGET, "key", "role", "n_features", "knn_vote", *ensemble.SVM_SCORES.values()]
+    exact = [*TARGET, "key", "role", "n_features", "knn_vote", *SVM_SCORES.values()]
     assert_same_rows(in_blocks.select(exact), whole.select(exact))
     fitted = in_blocks.to_pandas().query("role == 'train'")
     np.testing.assert_allclose(fitted.filter(regex="^p_").sum(axis=1), 1)

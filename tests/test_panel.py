@@ -50,7 +50,7 @@ def test_targets_can_be_named(spark):
 
 def test_a_saved_panel_is_one_ordinary_csv_file_in_list_order(spark, outcome):
     (folder,) = (outcome(price_panel_export).out_dir / "panels").iterdir()
-    (sheet,) = folder.glob("sheets/file_name=007.csv/*/part-*")
+    (sheet,) = folder.glob("sheets/file_name=007.csv/part-*")
     header, *lines = csv.reader(sheet.read_text().splitlines())
     assert header == ["date", *LISTS["007"]]
     assert lines == sorted(lines) and {len(line) for line in lines} == {len(header)}
@@ -60,13 +60,13 @@ def test_a_saved_panel_is_one_ordinary_csv_file_in_list_order(spark, outcome):
 
 
 def test_a_panel_by_line_starts_with_an_unnamed_line_number(outcome):
-    (sheet,) = outcome(price_panel_by_line).out_dir.glob("panels_by_line/*/sheets/file_name=007.csv/*/part-*")
+    (sheet,) = outcome(price_panel_by_line).out_dir.glob("panels_by_line/*/sheets/file_name=007.csv/part-*")
     assert [line.split(",")[0] for line in sheet.read_text().splitlines()[:3]] == ["", "0", "1"]
 
 
 def test_a_wide_list_goes_on_in_further_sheets(spark, market, tmp_path):
     panel = Market(spark, market).panel(AS_OF, PANEL_LOOKBACK_DAYS)
     write_panels(panel, str(tmp_path), "date", sheet_columns=3)
-    assert len(list(tmp_path.glob("sheets/file_name=007.csv/*"))) == 3
+    assert len(list(tmp_path.glob("sheets/file_name=007.csv*"))) == 3
     cells = read_panels(spark, str(tmp_path), "date").withColumnRenamed("key", "bar_date")
     assert_agrees_with_sql(cells.toArrow(), market, PRICE_PANEL_EXPORT)
