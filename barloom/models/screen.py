@@ -1,5 +1,7 @@
 """The screen: a price rule picks candidates, and each symbol's own forest may veto them."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,28 @@ BUY = "Buy"
 MIN_TRAINING_ROWS = 2
 
 
+@dataclass(frozen=True)
+class Rules:
+    """Which bar of a symbol is judged, and how near its average it must be.
+
+    By default that is the newest bar with all indicators. `score_labelled` takes the last training
+    row instead. `newest_first` runs everything against time, so that the last bar is the oldest.
+    """
+
+    proximity: float = TOUCH_PROXIMITY
+    newest_first: bool = False
+    score_labelled: bool = False
+
+    def of_scored_bar(self, value: Column) -> Column:
+        """Aggregate: the value on the bar that is judged."""
+        is_candidate = is_training_row() if self.score_labelled else all_present(*INDICATORS)
+        last_by = F.min_by if self.newest_first else F.max_by
+        return last_by(value, F.when(is_candidate, F.col("bar_date")))
+
+
+STANDARD_RULES = Rules()
+
+
 def split_rows(bars: DataFrame, newest_first: bool = False) -> DataFrame:
     """All bars of the symbols that can be trained, with features, and a `role` on training rows."""
     rows = labelled_features(spread(bars, "symbol"), newest_first)
@@ -30,33 +54,17 @@ def split_rows(bars: DataFrame, newest_first: bool = False) -> DataFrame:
     return split.filter(F.col("n_rows") >= MIN_TRAINING_ROWS)
 
 
-def evaluate_symbols(
-    bars: DataFrame,
-    newest_first: bool = False,
-    score_labelled: bool = False,
-    touches_only: bool = False,
-    proximity: float = TOUCH_PROXIMITY,
-) -> DataFrame:
-    """Train, test and apply a forest per symbol: one row each, for its last bar with all indicators.
-
-    `newest_first` runs everything against time, so that the last bar is the oldest.
-    `score_labelled` scores the last training row instead. `touches_only` applies the cheap price
-    rule first and trains only the few symbols that pass it.
-    """
-    day, symbol = F.col("bar_date"), Window.partitionBy("symbol")
-    candidate = F.when(F.col("role").isNotNull() if score_labelled else all_present(*INDICATORS), day)
-    closing_date = F.min(candidate) if newest_first else F.max(candidate)
-    is_scored = day == F.col("closing_date")
+def evaluate_symbols(bars: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Train and test a forest per symbol, and apply it and the price rule to the scored bar."""
+    closing_date = rules.of_scored_bar(F.col("bar_date")).over(Window.partitionBy("symbol"))
+    is_scored = F.col("bar_date") == F.col("closing_date")
     rows = (
-        split_rows(bars, newest_first)
-        .withColumns({"closing_date": closing_date.over(symbol), "is_touch": touches_sma20(proximity)})
+        split_rows(bars, rules.newest_first)
+        .withColumns({"closing_date": closing_date, "is_touch": touches_sma20(rules.proximity)})
         .filter(is_scored | F.col("role").isNotNull())
     )
-    if touches_only:
-        passes = F.bool_or(is_scored & F.col("is_touch")).over(symbol)
-        rows = rows.withColumn("passes", passes).filter("passes")
 
-    def of_scored_bar(*columns: str) -> list[Column]:
+    def on_closing_date(*columns: str) -> list[Column]:
         return [F.max(F.when(is_scored, F.col(column))).alias(column) for column in columns]
 
     per_symbol = ["symbol", "n_rows", "n_test", "closing_date"]
@@ -65,9 +73,9 @@ def evaluate_symbols(
         fit_and_score(rows.select(*per_symbol, *price_rule, "bar_date", "role", "label", *MODEL_INPUTS))
         .groupBy(*per_symbol)
         .agg(
-            *of_scored_bar(*price_rule),
+            *on_closing_date(*price_rule),
             accuracy(F.col("prediction")).alias("accuracy"),
-            *of_scored_bar("confidence", "prediction"),
+            *on_closing_date("confidence", "prediction"),
         )
         .withColumn("is_buy", F.col("is_touch") & (F.col("prediction") == 1))
     )
@@ -89,26 +97,28 @@ def signal_report(evaluated: DataFrame) -> DataFrame:
     )
 
 
-def screen_universe(
-    bars: DataFrame,
-    newest_first: bool = False,
-    score_labelled: bool = False,
-    proximity: float = TOUCH_PROXIMITY,
-) -> DataFrame:
-    """The `signal_report` for a market's bars, without training symbols that cannot be in it."""
-    touches = evaluate_symbols(bars, newest_first, score_labelled, touches_only=True, proximity=proximity)
-    return signal_report(touches)
+def screen_universe(bars: DataFrame, status: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """The `signal_report`, training only the few symbols whose `symbol_status` shows a touch."""
+    candidates = status.filter((F.col("status") == "ok") & F.col("is_touch"))
+    return signal_report(evaluate_symbols(bars.join(candidates, "symbol", "left_semi"), rules))
 
 
 def symbol_status(
-    symbols: DataFrame, bars: DataFrame, spoilt: DataFrame | None = None, newest_first: bool = False
+    symbols: DataFrame, bars: DataFrame, spoilt: DataFrame | None = None, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
-    """Whether each symbol can be screened: 'bad_data' if `spoilt`, 'no_data', 'too_short' or 'ok'."""
+    """Whether each symbol can be screened, and whether it passes the price rule, without training.
+
+    The `status` is 'bad_data' for the `spoilt` symbols, else 'no_data', 'too_short' or 'ok'.
+    """
     spoilt = symbols.limit(0) if spoilt is None else spoilt
     counts = (
-        labelled_features(bars, newest_first)
+        labelled_features(bars, rules.newest_first)
         .groupBy("symbol")
-        .agg(F.count("*").alias("n_bars"), F.count_if(is_training_row()).alias("n_rows"))
+        .agg(
+            F.count("*").alias("n_bars"),
+            F.count_if(is_training_row()).alias("n_rows"),
+            rules.of_scored_bar(touches_sma20(rules.proximity)).alias("is_touch"),
+        )
     )
     status = (
         F.when(F.col("is_spoilt"), "bad_data")
@@ -119,6 +129,6 @@ def symbol_status(
     return (
         symbols.join(counts, "symbol", "left")
         .join(spoilt.select("symbol", F.lit(True).alias("is_spoilt")), "symbol", "left")
-        .fillna(0, ["n_bars", "n_rows"])
-        .select("symbol", status.alias("status"), "n_bars", "n_rows")
+        .fillna({"n_bars": 0, "n_rows": 0, "is_touch": False})
+        .select("symbol", status.alias("status"), "n_bars", "n_rows", "is_touch")
     )

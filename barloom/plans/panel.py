@@ -30,7 +30,10 @@ def price_panel_export(
     as_of: date = AS_OF,
     lookback_days: int = PANEL_LOOKBACK_DAYS,
 ) -> DataFrame:
-    """Save each list's adjusted closes as a wide CSV by date under `panels/`, and read them back."""
+    """Save each list's adjusted closes as a wide CSV by date under `panels/`, and read them back.
+
+    Members without bars get no column. Beside the sheets, `contents` tells how many each holds.
+    """
     folder = f"{output_folder(spark, out_dir)}/panels/{fresh_name()}"
     write_panels(Market(spark, data_dir).panel(as_of, lookback_days), folder, key_header="date")
     return read_panels(spark, folder, "date").withColumnRenamed("key", "bar_date")

@@ -65,7 +65,7 @@ def screen_evaluate_symbols(
 ) -> DataFrame:
     """Train, test and apply a forest for every listed symbol, and show each verdict, buy or not."""
     bars = Market(spark, data_dir).listed_bars(as_of, SCREEN_LOOKBACK_DAYS, per_list)
-    return screen.evaluate_symbols(bars, proximity=proximity)
+    return screen.evaluate_symbols(bars, screen.Rules(proximity))
 
 
 def screen_buy_report(
@@ -80,13 +80,12 @@ def screen_buy_report(
     """Report the listed symbols just above a rising 20-day average that their forest expects to gain.
 
     Returns all that pass the price rule, vetoed or not. Only the buys are saved, under
-    `buy_reports/`. Symbols that could not be screened go to the table `skipped_symbols`.
+    `buy_reports/`. The table `screened_symbols` tells which symbols were skipped, and why.
     """
-    market = Market(spark, data_dir)
+    market, rules = Market(spark, data_dir), screen.Rules(proximity)
     bars = market.listed_bars(as_of, SCREEN_LOOKBACK_DAYS, per_list)
-    status = screen.symbol_status(listed_symbols(market.entries(per_list)), bars)
-    signals = screen.screen_universe(bars, proximity=proximity)
-    return _publish(signals, status, output_folder(spark, out_dir), as_of)
+    status = screen.symbol_status(listed_symbols(market.entries(per_list)), bars, rules=rules)
+    return _report(bars, status, rules, output_folder(spark, out_dir), as_of)
 
 
 def screen_buy_report_newest_first(
@@ -102,10 +101,9 @@ def screen_buy_report_newest_first(
 
     It judges a bar from half a year ago by what came after it, so its buys are not for trading.
     """
-    market = Market(spark, data_dir)
-    bars, status = _bars_from_files(market, as_of, per_list, newest_first=True)
-    signals = screen.screen_universe(bars, newest_first=True, score_labelled=True, proximity=proximity)
-    return _publish(signals, status, f"{output_folder(spark, out_dir)}/newest_first", as_of)
+    rules = screen.Rules(proximity, newest_first=True, score_labelled=True)
+    bars, status = _bars_from_files(Market(spark, data_dir), as_of, per_list, rules)
+    return _report(bars, status, rules, f"{output_folder(spark, out_dir)}/newest_first", as_of)
 
 
 def screen_symbol_status(
@@ -113,7 +111,7 @@ def screen_symbol_status(
 ) -> DataFrame:
     """Save the table `symbol_status`: whether each listed symbol's price file can be screened."""
     _, status = _bars_from_files(Market(spark, data_dir), as_of)
-    return save_table(status, f"{output_folder(spark, out_dir)}/symbol_status")
+    return save_table(status.drop("is_touch"), f"{output_folder(spark, out_dir)}/symbol_status")
 
 
 def daily_screen_run(
@@ -147,6 +145,7 @@ def _daily_verdicts(entries: DataFrame, store: Table, as_of: date) -> DataFrame:
     refreshed = bars.groupBy("symbol").agg((F.count("fetch_id") > 0).alias("refreshed"))
     return (
         screen.symbol_status(listed_symbols(entries), bars)
+        .select("symbol", "status")
         .join(refreshed, "symbol", "left")
         .join(screen.evaluate_symbols(bars), "symbol", "left")
         .fillna(False, ["refreshed", "is_touch", "is_buy"])
@@ -171,18 +170,18 @@ def _split_training_rows(spark: SparkSession, data_dir: str, as_of: date) -> Dat
 
 
 def _bars_from_files(
-    market: Market, as_of: date, per_list: int | None = None, newest_first: bool = False
+    market: Market, as_of: date, per_list: int | None = None, rules: screen.Rules = screen.STANDARD_RULES
 ) -> tuple[DataFrame, DataFrame]:
     """The listed symbols' recent bars from their price files, and each symbol's status."""
     files, symbols = market.listed_files(per_list), listed_symbols(market.entries(per_list))
     bars = filter_date_range(read_bars(files), as_of, SCREEN_LOOKBACK_DAYS)
     spoilt = file_ledger(files).filter(F.col("verdict") == "rejected")
-    return bars, screen.symbol_status(symbols, bars, spoilt, newest_first)
+    return bars, screen.symbol_status(symbols, bars, spoilt, rules)
 
 
-def _publish(signals: DataFrame, status: DataFrame, out_dir: str, as_of: date) -> DataFrame:
-    save_table(status.filter(F.col("status") != "ok"), f"{out_dir}/skipped_symbols")
-    signals = checkpointed(signals)
+def _report(bars: DataFrame, status: DataFrame, rules: screen.Rules, out_dir: str, as_of: date) -> DataFrame:
+    status = save_table(status, f"{out_dir}/screened_symbols")
+    signals = checkpointed(screen.screen_universe(bars, status, rules))
     _save_buys(signals, out_dir, as_of)
     return signals
 

@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from barloom.models.screen import evaluate_symbols, signal_report, symbol_status
+from barloom.models.screen import Rules, evaluate_symbols, signal_report, symbol_status
 from barloom.models.split import split_train_test
 from barloom.plans import screen
 from barloom.plans.history_sql import HISTORY_REFRESH
@@ -49,7 +49,7 @@ def saved_buys(out_dir) -> pd.DataFrame:
 def test_a_symbol_needs_56_bars(spark):
     bars = closes(spark, **{f"S{n}": 100 + np.sin(np.arange(n)) for n in (54, 55, 56)})
     status = symbol_status(frame(spark, zip(["S0", "S54", "S55", "S56"]), "symbol string"), bars)
-    assert rows_of(status.drop("symbol")) == [
+    assert rows_of(status, "status", "n_bars", "n_rows") == [
         ("no_data", 0, 0),
         ("ok", 56, 2),
         ("too_short", 54, 0),
@@ -61,7 +61,8 @@ def test_a_symbol_needs_56_bars(spark):
     ("newest_first", "score_labelled", "scored_bar"), [(False, False, 60), (False, True, 55), (True, True, 6)]
 )
 def test_which_of_60_bars_is_scored(spark, newest_first, score_labelled, scored_bar):
-    verdict = evaluate_symbols(closes(spark, A=100 + np.sin(np.arange(60))), newest_first, score_labelled)
+    rules = Rules(newest_first=newest_first, score_labelled=score_labelled)
+    verdict = evaluate_symbols(closes(spark, A=100 + np.sin(np.arange(60))), rules)
     assert rows_of(verdict, "n_rows", "closing_date") == [(6, weekdays(60)[scored_bar - 1])]
 
 
@@ -114,7 +115,7 @@ def test_the_report_saves_the_buys_and_lists_what_it_skipped(spark, two_touches,
     assert rows_of(report, "symbol", "prediction") == [("CLIMBER.NS", "Buy"), ("CREEPER.NS", None)]
     assert list(saved_buys(tmp_path)) == report.columns
     assert saved_buys(tmp_path)[["symbol", "closing_date"]].values.tolist() == [["CLIMBER.NS", "2024-12-31"]]
-    skipped = read_table(spark, f"{tmp_path}/skipped_symbols")
+    skipped = read_table(spark, f"{tmp_path}/screened_symbols").filter("status != 'ok'")
     assert rows_of(skipped, "symbol", "status") == [("NEW.NS", "too_short"), ("NONE.NS", "no_data")]
 
 
