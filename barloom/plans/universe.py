@@ -33,7 +33,7 @@ def constituent_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_validation(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Judge every answer of the exchange, and count the oddities in the usable ones.
+    """Give every answer of the exchange a verdict, and count the oddities in the usable ones.
 
     The others go to the table `unusable_payloads` with their text.
     """
