@@ -7,7 +7,7 @@ grows with the logarithm of a component's size, not with the length of its chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.partitioning import ROWS_PER_TASK, salted_join
+from barloom.partitioning import LOOKUPS_PER_SHARE, salted_join
 from barloom.sources.folders import checkpointed
 
 
@@ -31,7 +31,7 @@ def label_clusters(symbols: DataFrame, links: DataFrame) -> DataFrame:
     labelled = symbols.join(roots, "symbol", "left").withColumn(
         "cluster_id", F.coalesce("cluster_id", "symbol")
     )
-    sized = salted_join(labelled, sizes, ["cluster_id"], "symbol", "left", ROWS_PER_TASK)
+    sized = salted_join(labelled, sizes, ["cluster_id"], "symbol", "left", LOOKUPS_PER_SHARE)
     return sized.fillna(1, ["cluster_size"]).select("symbol", "cluster_id", "cluster_size")
 
 
@@ -42,7 +42,7 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours over to its least one."""
     least = _least_neighbours(edges).withColumnRenamed("high", "low")
-    joined = salted_join(edges, least, ["low"], "high", "left", ROWS_PER_TASK)
+    joined = salted_join(edges, least, ["low"], "high", "left", LOOKUPS_PER_SHARE)
     return joined.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 

@@ -10,10 +10,14 @@ from barloom.sources.folders import checkpointed
 # Only this many of the largest keys are treated as hot, which bounds what is broadcast. Any other
 # key holds less than 1/10,000 of the rows and takes the ordinary route, with the same result.
 MAX_HOT_KEYS = 10_000
+# A hot key is dealt into no more shares than could ever run side by side; they grow instead.
+MAX_SHARES = 100_000
 
 # How many rows of one key a task should get: narrow rows, and rows that bring a whole history.
 ROWS_PER_TASK = 1_000_000
 HISTORIES_PER_TASK = 2_000
+# Where a key finds a single row on the other side, a share costs one copy of it and can be small.
+LOOKUPS_PER_SHARE = 64
 _FANNING_ROWS_PER_SHARE = 16
 
 
@@ -54,14 +58,16 @@ def salted_join(
     how: str = "inner",
     rows_per_task: int = HISTORIES_PER_TASK,
     sized_by: DataFrame | None = None,
+    hint: str | None = None,
 ) -> DataFrame:
-    """An inner or left join in which no task gets all the rows that `many` has for one key.
+    """An inner or left (outer, semi, anti) join in which no task gets all of one key's rows in `many`.
 
     The rows of a hot key are dealt out by their `spread_by` column, and that key's rows in `few`
     are copied once per share. Where `many` is costly to count, `sized_by` can stand in for it.
+    `hint` names a join strategy for the side of `few`.
     """
     dealt, copied = _in_shares(many, few, list(keys), spread_by, rows_per_task, sized_by)
-    return dealt.join(copied, [*keys, "share"], how).drop("share")
+    return dealt.join(copied.hint(hint) if hint else copied, [*keys, "share"], how).drop("share")
 
 
 def fan_out_join(
@@ -110,7 +116,7 @@ def in_sequence(
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
-    n_shares = F.ceil(F.count("*") / rows_per_task).cast("int").alias("n_shares")
+    n_shares = F.least(F.ceil(F.count("*") / rows_per_task), F.lit(MAX_SHARES)).cast("int").alias("n_shares")
     hot = rows.groupBy(*keys).agg(n_shares).filter(F.col("n_shares") > 1)
     return hot.orderBy(F.desc("n_shares"), *keys).limit(MAX_HOT_KEYS)
 

@@ -19,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     return _local_scratch().name
 
@@ -27,8 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, and cut their lineage."""
     spark, folder = rows.sparkSession, shared_folder(rows.sparkSession)
-    in_full = _file_system(spark, folder).makeQualified(_path(spark, folder)).toString()
-    if not (spark.sparkContext.getCheckpointDir() or "").startswith(in_full):
+    if not (spark.sparkContext.getCheckpointDir() or "").startswith(qualified(spark, folder)):
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
 
@@ -43,6 +42,11 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or f"{shared_folder(spark)}/barloom/{fresh_name()}"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with the scheme of the storage on which Spark would look for it."""
+    return _file_system(spark, path).makeQualified(_path(spark, path)).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     return _file_system(spark, path).exists(_path(spark, path))
