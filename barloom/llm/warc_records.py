@@ -2,6 +2,7 @@
 
 import gzip
 import io
+import math
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
@@ -38,13 +39,15 @@ def read_records(file: BinaryIO, is_wanted: Callable[[Headers], bool], with_bloc
     Headers are parsed first. An unwanted block is jumped over in a plain file or a member that
     states its size; in other gzip files it is inflated in small pieces and dropped.
     """
+    size = file.seek(0, io.SEEK_END)
+    file.seek(0)
     while opening := file.read(len(_SIZED_MEMBER)):
         if opening == _SIZED_MEMBER:
-            yield from _member_record(file, is_wanted, with_blocks)
+            yield from _member_record(file, size, is_wanted, with_blocks)
         else:
             file.seek(-len(opening), io.SEEK_CUR)
-            stream = gzip.GzipFile(fileobj=file) if opening.startswith(_GZIP_MAGIC) else file
-            yield from _stream_records(stream, is_wanted, with_blocks)
+            source = (gzip.GzipFile(fileobj=file), math.inf) if opening.startswith(_GZIP_MAGIC) else (file, size)
+            yield from _stream_records(*source, is_wanted, with_blocks)
 
 
 def split_block(headers: Headers, block: bytes) -> tuple[str | None, bytes]:
@@ -60,7 +63,7 @@ def join_block(http_head: str | None, payload: bytes | None) -> bytes:
     return (b"" if http_head is None else http_head.encode("latin-1") + _BLANK_LINE) + (payload or b"")
 
 
-def _member_record(file: BinaryIO, is_wanted: Callable[[Headers], bool], with_blocks: bool) -> Iterator[Record]:
+def _member_record(file: BinaryIO, size: int, is_wanted: Callable[[Headers], bool], with_blocks: bool) -> Iterator[Record]:
     sizes = file.read(_PAIR_BYTES)
     end = file.tell() + struct.unpack(_PAIR, sizes)[0] - len(_SIZED_MEMBER) - len(sizes)
     inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
@@ -77,10 +80,10 @@ def _member_record(file: BinaryIO, is_wanted: Callable[[Headers], bool], with_bl
             if not inflater.eof or len(block) < length:
                 raise EOFError("The archive ends within a record's block.")
         yield headers, block[:length] if with_blocks else None
-    _skip(file, end - file.tell())
+    _skip(file, end - file.tell(), size)
 
 
-def _stream_records(stream: BinaryIO, is_wanted: Callable[[Headers], bool], with_blocks: bool) -> Iterator[Record]:
+def _stream_records(stream: BinaryIO, size: float, is_wanted: Callable[[Headers], bool], with_blocks: bool) -> Iterator[Record]:
     lines: list[bytes] = []
     while line := stream.readline(_MAX_LINE_BYTES):
         if line.strip():
@@ -91,18 +94,18 @@ def _stream_records(stream: BinaryIO, is_wanted: Callable[[Headers], bool], with
             (headers, length), lines = _parsed(b"".join(lines)), []
             wanted = is_wanted(headers)
             block = stream.read(length) if wanted and with_blocks else None
-            _skip(stream, length - len(block or b""))
+            _skip(stream, length - len(block or b""), size)
             if wanted:
                 yield headers, block
     if lines:
         raise EOFError("The archive ends within a record's headers.")
 
 
-def _skip(stream: BinaryIO, n_bytes: int) -> None:
-    if n_bytes:
-        stream.seek(n_bytes - 1, io.SEEK_CUR)
-        if not stream.read(1):
-            raise EOFError("The archive ends within a record's block.")
+def _skip(stream: BinaryIO, n_bytes: int, size: float) -> None:
+    """Move on in a stream of at most `size` bytes."""
+    goal = stream.tell() + n_bytes
+    if n_bytes and (goal > size or stream.seek(goal) < goal):
+        raise EOFError("The archive ends within a record's block.")
 
 
 def _parsed(head: bytes) -> tuple[Headers, int]:
