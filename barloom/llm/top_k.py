@@ -33,6 +33,7 @@ from barloom.sources.inputs import no_rows
 
 # Far more than rounding can change a distance on the unit sphere, so ties are never pruned.
 _SLACK = 1e-6
+_SAMPLED_PER_PIVOT = 4
 _ROWS_PER_STEP = 1024
 _SCORES_PER_STEP = 2**21
 
@@ -87,8 +88,8 @@ def top_k_join(
     """Each query's `k` highest inner products: `query_id`, `rank` from 1, the row's id and `score`.
 
     Ties go to the smaller id, and with fewer than `k` rows a query gets all. Integer vectors get
-    exact integer scores, held at the ends of the 64-bit range. Pivots are a sample of at most
-    `max_pivots` rows; neither they nor the sizes of groups and shards change the result.
+    exact integer scores, held at the ends of the 64-bit range. At most `max_pivots` pivots are
+    picked from a sample; neither they nor the sizes of groups and shards change the result.
 
     Rows without id, and vectors that are null or hold a null or non-finite component, take no
     part. Shorter vectors count as padded with zeros. Rows that share an id count once, with the
@@ -131,8 +132,9 @@ def route(
     def lift_queries(vectors: pa.Array) -> np.ndarray:
         return unit_rows(vector_matrix(vectors, width + 1))
 
-    sample = data.orderBy(F.xxhash64("id")).limit(min(max_pivots, math.isqrt(n_rows)))
-    pivots = _lined_up(lift_data(sample.toArrow()["vector"]))
+    n_pivots = min(max_pivots, math.isqrt(n_rows))
+    sample = data.orderBy(F.xxhash64("id")).limit(_SAMPLED_PER_PIVOT * n_pivots)
+    pivots = _lined_up(_far_apart(lift_data(sample.toArrow()["vector"]), n_pivots))
     queries, data = _in_cells(queries, pivots, lift_queries), _in_cells(data, pivots, lift_data)
     query_cells = Cells.of(queries, len(pivots), queries_per_group)
     data_cells = Cells.of(data, len(pivots), min(rows_per_shard, math.ceil(n_rows / task_count(data))))
@@ -176,6 +178,15 @@ def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
+def _far_apart(points: np.ndarray, count: int) -> np.ndarray:
+    """Pick points one by one, each the farthest from those before, so that no cluster goes without."""
+    chosen, gaps = [0], np.full(len(points), np.inf)
+    while len(chosen) < count:
+        gaps = np.minimum(gaps, _distances(points, points[chosen[-1:]])[:, 0])
+        chosen.append(int(gaps.argmax()))
+    return points[chosen]
+
+
 def _lined_up(pivots: np.ndarray) -> np.ndarray:
     """The distinct pivots, each followed by the nearest that is left."""
     pivots = np.unique(pivots, axis=0)
