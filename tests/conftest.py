@@ -1,6 +1,5 @@
 """One Spark session and one market for the whole test run."""
 
-import os
 import shutil
 from collections.abc import Callable
 from functools import cache
@@ -14,6 +13,7 @@ import pytest
 from barloom.session import build_session
 from barloom.sources.inputs import SCHEMAS
 from tests.odd_market import write_odd_market
+from tests.support import sample_folder
 
 
 class Outcome(NamedTuple):
@@ -46,7 +46,7 @@ def market(tmp_path_factory) -> str:
     """The smallest sample tables and the made-up odd market, together."""
     folder = write_odd_market(tmp_path_factory.mktemp("market"))
     for table in SCHEMAS:
-        sample = Path(os.environ["TEST_DATA_DIR"], "sf0.001", f"{table}.parquet")
+        sample = sample_folder("sf0.001") / f"{table}.parquet"
         shutil.copyfile(sample, Path(folder, f"{table}.parquet", "sample.parquet"))
     return folder
 

@@ -1,6 +1,7 @@
 """Helpers for building input tables and comparing results."""
 
 import json
+import os
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
@@ -24,6 +25,13 @@ _ARROW_TYPES = {
 }
 
 
+def sample_folder(scale: str) -> Path:
+    """The folder of sample tables at a scale such as "sf0.001"."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return Path(os.environ["TEST_DATA_DIR"], scale)
+
+
 def weekdays(count: int, last: date = date(2024, 12, 31)) -> list[date]:
     """The `count` weekdays up to `last`, oldest first."""
     days = (last - timedelta(back) for back in range(2 * count + 7))
