@@ -16,6 +16,7 @@ several times the size of the corpus.
 import json
 import math
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -99,17 +100,23 @@ def decode(encoded: DataFrame, tokenizer_file: str, *, ids_column: str = "ids",
 
     Null and unknown ids spell nothing, so a null or empty array gives an empty text. Bytes that
     are no UTF-8 become U+FFFD. Repeated rows stay repeated, and a column with the text's name is
-    replaced. The pieces are broadcast, as the vocabulary bounds them. That join keeps the order of
-    the ids, so the pieces are strung together where they are, without a shuffle.
+    replaced.
+
+    A row's distinct ids are joined to the table of pieces, which the vocabulary bounds and which is
+    broadcast. That join keeps their order, and the row itself travels with the last of them, so
+    the pieces are put in their positions without a shuffle.
     """
     rows = encoded.drop(text_column)
-    tokens = rows.select(F.struct("*").alias("doc"), F.posexplode_outer(ids_column).alias("position", "id"))
-    pieces = tokens.join(F.broadcast(piece_table(encoded.sparkSession, tokenizer_file)), "id", "left").select(
-        F.when(F.coalesce("position", F.lit(0)) == 0, F.col("doc")).alias("doc"),
-        F.coalesce("piece", F.lit(b"")).alias("piece"),
+    distinct = F.coalesce(F.array_distinct(ids_column), F.array()).alias("distinct")
+    ids = rows.select(F.struct("*").alias("doc"), distinct).select(
+        "doc", F.size("distinct").alias("n"), F.posexplode_outer("distinct").alias("position", "id")
+    )
+    pieces = ids.join(F.broadcast(piece_table(encoded.sparkSession, tokenizer_file)), "id", "left").select(
+        "id", "piece", F.when(F.coalesce(F.col("position") + 1, F.lit(0)) == F.col("n"), F.col("doc")).alias("doc")
     )
     schema = StructType().add("doc", pieces.schema["doc"].dataType).add("spelled", StringType())
-    return pieces.mapInArrow(_strung_together, schema).select("doc.*", F.col("spelled").alias(text_column))
+    spelled = pieces.mapInArrow(partial(_spelled, ids_column=ids_column), schema)
+    return spelled.select("doc.*", F.col("spelled").alias(text_column))
 
 
 def piece_table(spark: SparkSession, tokenizer_file: str) -> DataFrame:
@@ -167,25 +174,18 @@ def _unpacked(packet: bytes) -> pa.Array:
     return binary_array(np.append(0, np.cumsum(lengths, dtype=np.int64)), data)
 
 
-def _strung_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join runs of pieces. A run begins at a row with a `doc`, and may go on for many batches."""
-
-    def finished(docs: pa.Array, texts: list[bytearray]) -> pa.RecordBatch:
-        spelled = pa.array([text.decode(errors="replace") for text in texts], pa.string())
-        return pa.record_batch({"doc": docs, "spelled": spelled})
-
-    open_doc: list[pa.Array] = []
-    texts: list[bytearray] = []
+def _spelled(batches: Iterator[pa.RecordBatch], ids_column: str) -> Iterator[pa.RecordBatch]:
+    """Spell each `doc` with the pieces that have arrived by its row."""
+    known_ids, known_pieces = pa.array([], pa.int64()), pa.array([], pa.large_binary())
     for batch in batches:
-        offsets, data = offsets_and_bytes(batch["piece"])
-        starts = pc.indices_nonzero(batch["doc"].is_valid()).to_numpy()
-        continued, *begun = np.split(data, offsets[starts])
-        if texts:
-            texts[-1] += continued.data
-        if begun:
-            docs = pa.concat_arrays([*open_doc, batch["doc"].take(starts)])
-            texts += map(bytearray, begun)
-            yield finished(docs[:-1], texts[:-1])
-            open_doc, texts = [docs[-1:]], texts[-1:]
-    if open_doc:
-        yield finished(open_doc[0], texts)
+        new = batch.select(["id", "piece"]).filter(pc.invert(pc.is_in(batch["id"], known_ids))).drop_null()
+        new = new.take(np.unique(new["id"], return_index=True)[1])
+        known_ids = pa.concat_arrays([known_ids, new["id"].cast(known_ids.type)])
+        known_pieces = pa.concat_arrays([known_pieces, new["piece"].cast(known_pieces.type)])
+
+        docs = batch["doc"].drop_null()
+        ids = docs.field(ids_column)
+        offsets, data = offsets_and_bytes(known_pieces.take(pc.index_in(ids.flatten(), known_ids)).fill_null(b""))
+        ends = offsets[np.cumsum(pc.list_value_length(ids).fill_null(0))]
+        texts = [str(data[start:end], errors="replace") for start, end in pairwise([0, *ends])]
+        yield pa.record_batch({"doc": docs, "spelled": pa.array(texts, pa.string())})
