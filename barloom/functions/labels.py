@@ -44,9 +44,9 @@ def best_label(scores: Mapping[str, Column]) -> Column:
 
 
 def hard_vote(votes: Sequence[Column]) -> Column:
-    """The trade label with most votes; the alphabetically first on a tie."""
+    """The trade label with most votes; the alphabetically first on a tie. A null vote abstains."""
     return best_label(
-        {label: sum((vote == label).cast("int") for vote in votes) for label in TRADE_LABELS}
+        {label: sum(vote.eqNullSafe(label).cast("int") for vote in votes) for label in TRADE_LABELS}
     )
 
 

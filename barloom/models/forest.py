@@ -7,6 +7,7 @@ keeps the work in NumPy.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ LEAF = -1
 
 # Up to three class counts share one integer, so a single running sum serves them all.
 _COUNT_BITS = 21
+_DRAWS_AT_ONCE = 64
 
 
 class Forest(NamedTuple):
@@ -37,8 +39,11 @@ class Forest(NamedTuple):
         while (moving := moving[self.feature[node[moving]] != LEAF]).size:
             at = node[moving]
             node[moving] = self.left[at] + ~(x[row[moving], self.feature[at]] <= self.threshold[at])
-        shares = (self.counts / self.counts.sum(axis=0)).take(node, axis=1)
-        return shares.reshape(len(shares), self.n_trees, len(x)).mean(axis=1).T
+        return self.mean_shares(node.reshape(self.n_trees, len(x)))
+
+    def mean_shares(self, leaves: np.ndarray) -> np.ndarray:
+        """The mean class shares for each column of a trees-by-rows matrix of leaves."""
+        return (self.counts / self.counts.sum(axis=0)).take(leaves, axis=1).mean(axis=1).T
 
     def impurity_decrease(self, n_features: int) -> np.ndarray:
         """For each feature, the weighted Gini impurity that its splits removed."""
@@ -66,64 +71,166 @@ def grow_forest(
     A set gets the same forest whatever it is grown with, because each node takes its chance from
     a random number that it inherits from its parent.
     """
-    node, row, weight = _bootstrap([len(y)] if set_sizes is None else set_sizes, n_trees, seed)
-    rng, splitter = np.random.default_rng(seed), _Splitter(x, n_classes, int(weight.max()))
-    owner, tree = np.divmod(np.arange(node[-1] + 1), n_trees)
-    luck = rng.integers(2**64, size=n_trees, dtype=np.uint64)[tree]
-
-    levels, next_node = [], 0
-    while n_nodes := len(owner):
-        counts = np.bincount(y[row] * n_nodes + node, weight, n_classes * n_nodes).reshape(-1, n_nodes)
-        node, row, weight = _keep((np.count_nonzero(counts, axis=0) > 1)[node], node, row, weight)
-        first_draw = (luck >> 33).astype(int)
-        feature, threshold = splitter.best_splits(
-            node, row, weight * n_classes + y[row], rng.permutation(x.shape[1]), first_draw
-        )
+    growth = Growth.start(y, n_classes, n_trees, seed, set_sizes)
+    splitter = Splitter(x, growth)
+    while growth.is_open:
+        feature, threshold, *_ = splitter.best_splits(growth)
+        growth.split(feature, threshold, ~(x[growth.row, feature[growth.node]] <= threshold[growth.node]))
+    return growth.forest()
+
+
+@dataclass
+class Growth:
+    """A forest between two levels: the finished `levels`, and the open nodes of the next one.
+
+    Those have an `owner`, their `luck` and class `counts`. The samples of the impure ones among
+    them are the triples of `node`, `row` and `weight`.
+    """
+
+    y: np.ndarray
+    n_classes: int
+    n_trees: int
+    seed: int
+    levels: list[tuple]
+    owner: np.ndarray
+    luck: np.ndarray
+    counts: np.ndarray | None = None
+    node: np.ndarray | None = None
+    row: np.ndarray | None = None
+    weight: np.ndarray | None = None
+
+    @classmethod
+    def start(
+        cls,
+        y: np.ndarray,
+        n_classes: int,
+        n_trees: int = FOREST_TREES,
+        seed: int = SEED,
+        set_sizes: Sequence[int] | None = None
+    ) -> "Growth":
+        """The roots, each with its bootstrap sample."""
+        node, row, weight = _bootstrap([len(y)] if set_sizes is None else set_sizes, n_trees, seed)
+        owner, tree = np.divmod(np.arange(node[-1] + 1), n_trees)
+        luck = np.random.default_rng(seed).integers(2**64, size=n_trees, dtype=np.uint64)[tree]
+        growth = cls(y, n_classes, n_trees, seed, [], owner, luck)
+        growth._fill(node, row, weight)
+        return growth
+
+    @property
+    def is_open(self) -> bool:
+        return len(self.luck) > 0
+
+    @property
+    def n_finished(self) -> int:
+        return sum(len(feature) for feature, *_ in self.levels)
+
+    def split(self, feature: np.ndarray, threshold: np.ndarray, goes_right: np.ndarray) -> np.ndarray:
+        """Finish the open nodes, given the side of every sample, and return each one's left child."""
         is_inner = feature != LEAF
         child = 2 * (np.cumsum(is_inner) - 1)
-        next_node += n_nodes
-        levels.append((feature, threshold, np.where(is_inner, next_node + child, 0), counts, owner))
+        left = np.where(is_inner, self.n_finished + len(feature) + child, 0)
+        self.levels.append((feature, threshold, left, self.counts, self.owner))
+        self.owner, self.luck = self.owner[is_inner].repeat(2), _inherited(self.luck[is_inner])
+        self._fill(*_keep(is_inner[self.node], child[self.node] + goes_right, self.row, self.weight))
+        return left
+
+    def forest(self) -> Forest:
+        """The finished trees."""
+        return Forest(self.n_trees, *map(np.hstack, zip(*self.levels)))
+
+    def _fill(self, node: np.ndarray, row: np.ndarray, weight: np.ndarray) -> None:
+        shape = self.n_classes, len(self.luck)
+        self.counts = np.bincount(self.y[row] * shape[1] + node, weight, shape[0] * shape[1]).reshape(shape)
+        self.node, self.row, self.weight = _keep(
+            (np.count_nonzero(self.counts, axis=0) > 1)[node], node, row, weight
+        )
 
-        node, row, weight = _keep(is_inner[node], node, row, weight)
-        node = child[node] + ~(x[row, feature[node]] <= threshold[node])
-        owner, luck = owner[is_inner].repeat(2), _inherited(luck[is_inner])
-    return Forest(n_trees, *map(np.hstack, zip(*levels)))
 
+class Splits(NamedTuple):
+    """Per open node, its best split, that split's purity, and which of the node's draws gave it."""
 
-class _Splitter:
-    """Finds the best splits of many nodes at once, from samples given as (node, row, tag).
+    feature: np.ndarray
+    threshold: np.ndarray
+    purity: np.ndarray
+    draw: np.ndarray
 
-    A tag is a sample's weight and class in one number.
+
+class Splitter:
+    """Finds the best splits of many nodes at once.
+
+    The columns of `x` are all features, or those from `first_feature` on among `n_features`.
+    A sample's tag is its weight and class in one number.
     """
 
-    def __init__(self, x: np.ndarray, n_classes: int, max_weight: int):
-        weight, label = np.divmod(np.arange((max_weight + 1) * n_classes), n_classes)
+    def __init__(self, x: np.ndarray, growth: Growth, first_feature: int = 0, n_features: int | None = None):
+        self.first_feature, self.n_features = first_feature, n_features or x.shape[1]
+        self.n_draws = int(self.n_features**0.5)
+        weight, label = np.divmod(
+            np.arange((growth.weight.max(initial=0) + 1) * growth.n_classes), growth.n_classes
+        )
         self.counts_of_tag = weight << (label * _COUNT_BITS)
-        self.lanes = np.arange(n_classes)[:, None] * _COUNT_BITS
+        self.lanes = np.arange(growth.n_classes)[:, None] * _COUNT_BITS
         self.tag_bits, self.rank_bits = len(weight).bit_length(), len(x).bit_length()
         self.sorted_values = np.sort(x.T, axis=1)
         self.ranks = np.concatenate(list(map(np.searchsorted, self.sorted_values, x.T))) << self.tag_bits
 
-    def best_splits(
-        self, node: np.ndarray, row: np.ndarray, tag: np.ndarray, deck: np.ndarray, start: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's feature and threshold, among the features it draws from `start` in the deck.
+    def best_splits(self, growth: Growth) -> Splits:
+        """Each open node's best split among the features of `x` that it draws.
 
-        A node that none of its draws can split draws on.
+        All features are shuffled into a deck per level, and a node takes `n_draws` in a row from
+        where its luck says. If none of them can split it, it draws on until one can.
         """
-        feature, (threshold, best) = np.full(len(start), LEAF), np.zeros((2, len(start)))
-        samples = node << (self.rank_bits + self.tag_bits) | tag
-        for draw in range(len(deck)):
-            if draw >= int(len(deck) ** 0.5):
-                node, row, samples = _keep((feature == LEAF)[node], node, row, samples)
+        n_columns, n_rows = self.sorted_values.shape
+        deck = np.random.default_rng(
+            [growth.seed, len(growth.levels)]
+        ).permutation(self.n_features) - self.first_feature
+        places = np.flatnonzero((deck >= 0) & (deck < n_columns))
+        columns, places = np.tile(deck[places], 2), np.append(places, places + self.n_features)
+        start = (growth.luck >> 33).astype(int) % self.n_features
+        first_turn = np.searchsorted(places, start)
+        splits = Splits(np.full(len(start), LEAF), *np.zeros((2, len(start))), np.zeros(len(start), int))
+
+        def try_out(turn: np.ndarray, node: np.ndarray, row: np.ndarray, samples: np.ndarray) -> None:
+            if node.size:
+                drawn = columns[turn]
+                at, purity, cut = self._best_cuts(
+                    np.sort(samples | self.ranks[(drawn * n_rows)[node] + row]), drawn
+                )
+                at, purity, cut = _keep(purity > splits.purity[at], at, purity, cut)
+                splits.feature[at], splits.threshold[at] = drawn[at] + self.first_feature, cut
+                splits.purity[at], splits.draw[at] = purity, places[turn[at]] - start[at]
+
+        tag = growth.weight * growth.n_classes + growth.y[growth.row]
+        samples = growth.node, growth.row, growth.node << (self.rank_bits + self.tag_bits) | tag
+        n_turns = np.searchsorted(places, start + self.n_draws) - first_turn
+        for step in range(n_turns.max()):
+            try_out(
+                first_turn + step,
+                *(samples if step < n_turns.min() else _keep((step < n_turns)[growth.node], *samples)),
+            )
+        unsplit = _keep((splits.feature == LEAF)[growth.node], *samples)
+        try_out(self._first_varying(columns, first_turn, *unsplit[:2]), *unsplit)
+        return splits
+
+    def _first_varying(
+        self, columns: np.ndarray, first_turn: np.ndarray, node: np.ndarray, row: np.ndarray
+    ) -> np.ndarray:
+        """Per node, the first turn whose column is not the same on all its samples, if there is one."""
+        n_columns, n_rows = self.sorted_values.shape
+        wait, some_row = np.full(len(first_turn), n_columns), np.zeros(len(first_turn), int)
+        some_row[node] = row
+        for passed in range(0, n_columns, _DRAWS_AT_ONCE):
+            node, row = _keep((wait == n_columns)[node], node, row)
             if not node.size:
                 break
-            drawn = deck[(start + draw) % len(deck)]
-            ranks = self.ranks[(drawn * self.sorted_values.shape[1])[node] + row]
-            at, purity, cut = self._best_cuts(np.sort(samples | ranks), drawn)
-            at, purity, cut = _keep(purity > best[at], at, purity, cut)
-            best[at], feature[at], threshold[at] = purity, drawn[at], cut
-        return feature, threshold
+            offsets = columns[
+                first_turn[node, None] + np.arange(passed, min(passed + _DRAWS_AT_ONCE, n_columns))
+            ] * n_rows
+            differs = self.ranks[offsets + row[:, None]] != self.ranks[offsets + some_row[node, None]]
+            np.minimum.at(
+                wait, node, np.where(differs.any(axis=1), passed + differs.argmax(axis=1), n_columns)
+            )
+        return first_turn + wait % n_columns
 
     def _best_cuts(self, samples: np.ndarray, drawn: np.ndarray) -> tuple[np.ndarray, ...]:
         """From samples sorted by node and rank: each node, its best purity (0 for none) and cut."""

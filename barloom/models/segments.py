@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.defaults import SEED
+from barloom.models.geometry import NotConverged
 from barloom.operators.features import INDICATORS, all_present, with_indicators
 from barloom.sources.folders import checkpointed
 
@@ -66,14 +67,15 @@ def _standard_units(profiles: DataFrame) -> Column:
 
 
 def _k_means(points: DataFrame, k: int) -> DataFrame:
-    """Add `cluster`. Now and then k-means leaves a cluster empty; then the next seed is tried."""
+    """Add `cluster`. If k-means leaves a cluster empty or does not settle, the next seed gets longer."""
     # MLlib picks its first centres by position, so the layout must follow from the data alone.
     n_tasks = max(_FEWEST_TASKS, math.ceil(points.count() / _POINTS_PER_TASK))
     in_order = points.repartition(n_tasks, "symbol").sortWithinPartitions("symbol")
     vectors = in_order.withColumn("features", array_to_vector("point"))
     for attempt in range(_MAX_ATTEMPTS):
-        settings = {"seed": SEED + attempt, "initSteps": 2 + attempt, "maxIter": _MAX_ITERATIONS}
+        n_iterations = _MAX_ITERATIONS * (attempt + 1)
+        settings = {"seed": SEED + attempt, "initSteps": 2 + attempt, "maxIter": n_iterations}
         model = KMeans(k=k, predictionCol="cluster", **settings).fit(vectors)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
-            break
-    return model.transform(vectors)
+        if sum(size > 0 for size in model.summary.clusterSizes) == k and model.summary.numIter < n_iterations:
+            return model.transform(vectors)
+    raise NotConverged(f"k-means found no {k} settled segments in {_MAX_ATTEMPTS} attempts.")

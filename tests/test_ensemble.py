@@ -5,11 +5,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from barloom.defaults import AS_OF, PANEL_LOOKBACK_DAYS
+from barloom.defaults import AS_OF
 from barloom.functions.labels import TRADE_LABELS, hard_vote
 from barloom.models import ensemble
 from barloom.models.geometry import linear_svc
-from barloom.models.target_models import SVM_SCORES, VOTES, model_scores
+from barloom.models.target_models import FOREST_SHARES, SVM_SCORES, VOTES, feature_importance, model_scores
 from barloom.operators.cross_asset import TARGET, choose_targets, target_examples
 from barloom.operators.panel import zero_fill
 from barloom.plans import cross_asset as jobs
@@ -183,15 +183,44 @@ def test_the_planted_leader_is_the_most_important_feature(spark, follower_market
     np.testing.assert_allclose(rows.groupby(TARGET).importance.sum(), 1)
 
 
-def test_a_list_cut_into_blocks_gets_the_same_svm_and_neighbours(spark, follower_market):
+def test_files_out_of_step_hide_the_leader_when_aligned_by_line(spark, follower_market, tmp_path):
+    files = run_sql(
+        follower_market, "FROM bar_files WHERE file_name IN ('FOLLOWER.csv', 'LEADER.csv')"
+    ).to_pylist()
+    header, *lines = files[1]["csv_text"].split("\n")
+    files[1]["csv_text"] = "\n".join([header, "2020-01-01,1", "2020-01-02,1", "2020-01-03,1", *lines[:-3]])
+    data = write_market(tmp_path, bar_files=files, symbol_lists=list_entries(PAIR=["FOLLOWER", "LEADER"]))
+    ((n_rows, accuracy),) = rows_of(
+        jobs.ensemble_accuracy_by_line(spark, data, targets=["FOLLOWER"]), "n_rows", "accuracy"
+    )
+    assert n_rows == 160 and accuracy < 0.6
+
+
+def test_a_list_cut_into_blocks_gets_the_same_three_models(spark, follower_market):
     market = Market(spark, follower_market)
-    panel = checkpointed(zero_fill(market.panel(AS_OF, PANEL_LOOKBACK_DAYS)))
-    split = ensemble.hold_out(target_examples(panel, choose_targets(market.members(), per_list=3)))
+    panel = checkpointed(zero_fill(market.panel(AS_OF, 60)))
+    split = checkpointed(
+        ensemble.hold_out(target_examples(panel, choose_targets(market.members(), per_list=2)))
+    )
     whole = model_scores(panel, split).toArrow()
     in_blocks = model_scores(panel, split, targets_per_task=2, block_members=2).toArrow()
-
-    exact = [*TARGET, "key", "role", "n_features", "knn_vote", *SVM_SCORES.values()]
+    exact = [*TARGET, "key", "role", "n_features", "knn_vote", *SVM_SCORES.values(), *FOREST_SHARES.values()]
     assert_same_rows(in_blocks.select(exact), whole.select(exact))
-    fitted = in_blocks.to_pandas().query("role == 'train'")
-    np.testing.assert_allclose(fitted.filter(regex="^p_").sum(axis=1), 1)
-    assert fitted.forest_vote.eq(fitted.label).mean() > 0.85
+    assert_same_rows(
+        feature_importance(panel, split, block_members=2).toArrow(),
+        feature_importance(panel, split).toArrow(),
+    )
+
+
+def test_one_long_history_among_thousands_of_short_ones_is_still_fitted(spark, tmp_path):
+    rng = np.random.default_rng(1)
+    lengths = {"LONG": 60} | {f"SHORT{n}": 5 for n in range(4_000)}
+    bars = [
+        deliveries(name, np.exp(rng.normal(0, 0.03, n)), 100 * k)
+        for k, (name, n) in enumerate(lengths.items())
+    ]
+    data = write_market(
+        tmp_path, daily_bars=[bar for own in bars for bar in own], symbol_lists=list_entries(L=list(lengths))
+    )
+    fitted = jobs.cross_asset_forest(spark, data, per_list=1).filter("role = 'train'").toPandas()
+    assert len(fitted) == 45 and fitted.prediction.eq(fitted.label).mean() >= 0.95
