@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.operators.features import Spans
 from barloom.plans import (
     bars,
     comovement,
@@ -80,9 +81,14 @@ def _option_settings(option: inspect.Parameter) -> dict:
     if option.annotation is bool:
         return {"action": "store_true"}
     kind = next(iter(typing.get_args(option.annotation)), option.annotation)
-    settings = {"type": date.fromisoformat if kind is date else kind}
+    settings = {"type": {date: date.fromisoformat, Spans: _spans}.get(kind, kind)}
     if typing.get_origin(option.annotation) is Sequence:
         settings["nargs"] = "+"
     if option.default is option.empty:
         return settings | {"required": True}
     return settings | {"default": option.default, "help": "default: %(default)s"}
+
+
+def _spans(text: str) -> Spans:
+    """Spans written like 20,50,14,5."""
+    return Spans(*map(int, text.split(",")))

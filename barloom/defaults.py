@@ -9,6 +9,9 @@ AS_OF = date(2024, 12, 31)
 LOADED_SINCE = date(2024, 12, 24)
 POOLED_CUTOFF = date(2024, 10, 1)
 
+# The days around it that the signal journal plays through.
+JOURNAL_DAYS = (date(2024, 12, 30), AS_OF, date(2025, 1, 3))
+
 # Calendar days of history behind the screen and behind the cross-asset panel.
 SCREEN_LOOKBACK_DAYS = 180
 PANEL_LOOKBACK_DAYS = 1825
@@ -26,6 +29,7 @@ SLOW_SMA_BARS = 50
 RSI_BARS = 14
 FORWARD_BARS = 5
 PANEL_HORIZONS = 7
+TRADE_BARS = 7
 
 # The return that counts as a move, and how far above its average a price still touches it.
 MOVE_THRESHOLD = 0.02
@@ -34,6 +38,7 @@ TOUCH_PROXIMITY = 0.01
 # Model settings. The screen holds out one row in five, the cross-asset ensemble one in four.
 SEED = 42
 FOREST_TREES = 100
+POOLED_DEPTH = 6
 NEIGHBOURS = 5
 SCREEN_HOLD_OUT_ONE_IN = 5
 ENSEMBLE_HOLD_OUT_ONE_IN = 4

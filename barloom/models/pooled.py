@@ -1,5 +1,7 @@
 """One MLlib forest for the whole market."""
 
+import math
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -9,36 +11,27 @@ from barloom.defaults import FOREST_TREES, SEED
 from barloom.functions.labels import predicted_class
 from barloom.functions.numbers import clamp
 from barloom.operators.features import MODEL_INPUTS
+from barloom.sources.inputs import BAR_KEY
 
-# Three noisy features bear no finer division; deeper trees would learn single cells by heart.
-MAX_DEPTH = 6
-
-_TRAINING_TASKS = 4
-
-# The grid for returns: steps of about 0.0125% near zero that widen to an eighth of the value.
-_RETURN_SCALE = 0.001
-_STEPS_PER_SCALE = 8
-_LARGEST_RETURN = 1e6
+_ROWS_PER_TASK = 1_000_000
+_ROWS_PER_SMALL_TASK = 4_000
+# MLlib refuses infinities, which a return on a vanishing price can be.
+_LARGEST_FEATURE = 1e300
 
 
-def training_cells(rows: DataFrame) -> DataFrame:
-    """The labelled rows counted on a grid of their features: some thousands of weighted cells.
+def fit_pooled_forest(rows: DataFrame, n_rows: int, max_depth: int) -> RandomForestClassificationModel:
+    """Fit the forest to all `n_rows` labelled rows.
 
-    MLlib would bin each feature more coarsely than this anyway, and then pass over all rows once
-    per tree level. Counting first reads the market once, and every row still has its say.
+    MLlib samples by position, so the layout follows from the rows alone: small sets spread over
+    the root of their size, and large ones over tasks of a fixed size.
     """
-    steps = F.asinh(clamp(F.col("returns"), -_LARGEST_RETURN, _LARGEST_RETURN) / _RETURN_SCALE)
-    returns = F.sinh(F.rint(steps * _STEPS_PER_SCALE) / _STEPS_PER_SCALE) * _RETURN_SCALE
-    on_grid = rows.withColumns({"returns": returns, "rsi": F.rint("rsi")})
-    return on_grid.groupBy(*MODEL_INPUTS, "label").agg(F.count("*").alias("n_rows"))
-
-
-def fit_pooled_forest(cells: DataFrame) -> RandomForestClassificationModel:
-    """Fit the forest to `training_cells`. Their layout is fixed, since MLlib samples by position."""
-    cell = [*MODEL_INPUTS, "label"]
-    in_order = cells.repartition(_TRAINING_TASKS, *cell).sortWithinPartitions(*cell)
-    forest = RandomForestClassifier(numTrees=FOREST_TREES, maxDepth=MAX_DEPTH, seed=SEED)
-    return forest.setWeightCol("n_rows").fit(_with_vector(in_order))
+    n_tasks = math.ceil(max(math.sqrt(n_rows / _ROWS_PER_SMALL_TASK), n_rows / _ROWS_PER_TASK))
+    in_order = rows.select(
+        *BAR_KEY, *MODEL_INPUTS, "label"
+    ).repartition(n_tasks, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
+    return RandomForestClassifier(
+        numTrees=FOREST_TREES, maxDepth=max_depth, seed=SEED
+    ).fit(_with_vector(in_order))
 
 
 def score_pooled(model: RandomForestClassificationModel, rows: DataFrame) -> DataFrame:
@@ -49,4 +42,5 @@ def score_pooled(model: RandomForestClassificationModel, rows: DataFrame) -> Dat
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.array(*MODEL_INPUTS)))
+    inputs = (clamp(F.col(name), -_LARGEST_FEATURE, _LARGEST_FEATURE) for name in MODEL_INPUTS)
+    return rows.withColumn("features", array_to_vector(F.array(*inputs)))

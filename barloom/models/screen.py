@@ -12,6 +12,8 @@ from barloom.models.symbol_forests import fit_and_score
 from barloom.operators.features import (
     INDICATORS,
     MODEL_INPUTS,
+    STANDARD_SPANS,
+    Spans,
     all_present,
     is_training_row,
     labelled_features,
@@ -20,6 +22,7 @@ from barloom.operators.features import (
 from barloom.partitioning import spread
 
 BUY = "Buy"
+UNLISTED = "unlisted"
 
 # One row to fit and one to test.
 MIN_TRAINING_ROWS = 2
@@ -36,6 +39,7 @@ class Rules:
     proximity: float = TOUCH_PROXIMITY
     newest_first: bool = False
     score_labelled: bool = False
+    spans: Spans = STANDARD_SPANS
 
     def of_scored_bar(self, value: Column) -> Column:
         """Aggregate: the value on the bar that is judged."""
@@ -47,9 +51,9 @@ class Rules:
 STANDARD_RULES = Rules()
 
 
-def split_rows(bars: DataFrame, newest_first: bool = False) -> DataFrame:
+def split_rows(bars: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """All bars of the symbols that can be trained, with features, and a `role` on training rows."""
-    rows = labelled_features(spread(bars, "symbol"), newest_first)
+    rows = labelled_features(spread(bars, "symbol"), rules.newest_first, rules.spans)
     split = split_train_test(rows, ["symbol"], "bar_date", SCREEN_HOLD_OUT_ONE_IN, is_training_row())
     return split.filter(F.col("n_rows") >= MIN_TRAINING_ROWS)
 
@@ -59,7 +63,7 @@ def evaluate_symbols(bars: DataFrame, rules: Rules = STANDARD_RULES) -> DataFram
     closing_date = rules.of_scored_bar(F.col("bar_date")).over(Window.partitionBy("symbol"))
     is_scored = F.col("bar_date") == F.col("closing_date")
     rows = (
-        split_rows(bars, rules.newest_first)
+        split_rows(bars, rules)
         .withColumns({"closing_date": closing_date, "is_touch": touches_sma20(rules.proximity)})
         .filter(is_scored | F.col("role").isNotNull())
     )
@@ -97,6 +101,20 @@ def signal_report(evaluated: DataFrame) -> DataFrame:
     )
 
 
+def signal_changes(verdicts: DataFrame, previous: DataFrame) -> DataFrame:
+    """A day's verdicts with the `touch_change` since the day before, and lost symbols as 'unlisted'."""
+    before = previous.filter(F.col("status") != UNLISTED).select(
+        "symbol", F.col("is_touch").alias("was_touch")
+    )
+    now, then = F.col("is_touch"), F.col("was_touch")
+    return (
+        verdicts.join(before, "symbol", "full")
+        .fillna({"status": UNLISTED} | dict.fromkeys(["refreshed", "is_touch", "is_buy"], False))
+        .withColumn("touch_change", F.when(now & then, "stayed").when(now, "entered").when(then, "left"))
+        .drop("accuracy", "was_touch")
+    )
+
+
 def screen_universe(bars: DataFrame, status: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The `signal_report`, training only the few symbols whose `symbol_status` shows a touch."""
     candidates = status.filter((F.col("status") == "ok") & F.col("is_touch"))
@@ -112,7 +130,7 @@ def symbol_status(
     """
     spoilt = symbols.limit(0) if spoilt is None else spoilt
     counts = (
-        labelled_features(bars, rules.newest_first)
+        labelled_features(bars, rules.newest_first, rules.spans)
         .groupBy("symbol")
         .agg(
             F.count("*").alias("n_bars"),

@@ -14,7 +14,7 @@ from barloom.functions.labels import predicted_class
 from barloom.models.forest import Forest, grow_forest
 from barloom.models.split import TRAIN
 from barloom.operators.features import MODEL_INPUTS
-from barloom.partitioning import salted_join
+from barloom.partitioning import HISTORIES_PER_TASK, in_shares
 
 FOREST_SCHEMA = (
     "symbol string, n_trees int, feature array<int>, threshold array<double>, left array<int>, "
@@ -32,7 +32,7 @@ def fit_and_score(rows: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFra
         confidence = forests.probabilities(_inputs(groups), owner)[:, 1]
         return groups.append_column("confidence", pa.array(confidence))
 
-    scored = _map_forests(rows, keys, score, _with_confidence(rows.schema))
+    scored = _map_forests(rows, keys, score, _with_confidence(rows.schema.toNullable()))
     return scored.withColumn("prediction", predicted_class(F.col("confidence")))
 
 
@@ -58,20 +58,24 @@ def fit_symbol_forests(rows: DataFrame) -> DataFrame:
     return _map_forests(needed, ["symbol"], as_rows, FOREST_SCHEMA)
 
 
-def score_symbols(rows: DataFrame, forests: DataFrame, row_key: str) -> DataFrame:
-    """Add `confidence` and `prediction` from saved forests. Symbols without one give no rows."""
+def score_symbols(
+    rows: DataFrame, forests: DataFrame, row_key: str, sized_by: DataFrame | None = None
+) -> DataFrame:
+    """Add `confidence` and `prediction` from saved forests. Symbols without one give no rows.
+
+    A forest scores all its symbol's rows in one call, or one share of them if the symbol is hot.
+    `sized_by` is as in `salted_join`.
+    """
     columns = rows.columns
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            confidence = [
-                _saved_forest(batch, number).probabilities(inputs[None])[0, 1]
-                for number, inputs in enumerate(_inputs(batch))
-            ]
-            yield batch.select(columns).append_column("confidence", pa.array(confidence, "double"))
+    def score(own_rows: pa.Table, forest: pa.Table) -> pa.Table:
+        own_rows = own_rows if len(forest) else own_rows[:0]
+        confidence = _saved_forest(forest).probabilities(_inputs(own_rows))[:, 1] if len(own_rows) else []
+        return own_rows.select(columns).append_column("confidence", pa.array(confidence, "double"))
 
-    with_forests = salted_join(rows, forests, ["symbol"], spread_by=row_key)
-    scored = with_forests.mapInArrow(score, _with_confidence(rows.schema))
+    sides = in_shares(rows, forests, ["symbol"], row_key, HISTORIES_PER_TASK, sized_by)
+    dealt, copied = (side.groupBy("symbol", "share") for side in sides)
+    scored = dealt.cogroup(copied).applyInArrow(score, _with_confidence(rows.schema))
     return scored.withColumn("prediction", predicted_class(F.col("confidence")))
 
 
@@ -112,12 +116,12 @@ def _inputs(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.column_stack([rows[name].to_numpy(zero_copy_only=False) for name in MODEL_INPUTS])
 
 
-def _saved_forest(batch: pa.RecordBatch, number: int) -> Forest:
+def _saved_forest(row: pa.Table) -> Forest:
     feature, threshold, left, counts = (
-        batch[name][number].values.to_numpy() for name in ("feature", "threshold", "left", "counts")
+        row[name][0].values.to_numpy() for name in ("feature", "threshold", "left", "counts")
     )
-    return Forest(batch["n_trees"][number].as_py(), feature, threshold, left, counts.reshape(2, -1))
+    return Forest(row["n_trees"][0].as_py(), feature, threshold, left, counts.reshape(2, -1))
 
 
 def _with_confidence(schema: StructType) -> StructType:
-    return StructType([*schema.toNullable(), StructField("confidence", DoubleType())])
+    return StructType([*schema, StructField("confidence", DoubleType())])

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from barloom.defaults import FAST_SMA_BARS
 from barloom.functions.indicators import bar_order, is_touch, trailing
+from barloom.partitioning import LOOKUPS_PER_SHARE, salted_join
+from barloom.sources.inputs import BAR_KEY
 
 # Breaks up to this long, such as weekends, get a row per day so that they can be joined by date.
 _SHORT_BREAK_DAYS = 7
@@ -32,12 +34,20 @@ def alert_context(bars: DataFrame) -> DataFrame:
 
 
 def alerting_deliveries(deliveries: DataFrame, context: DataFrame) -> DataFrame:
-    """The deliveries whose close would make their bar a touch, each with the `sma20` it would give."""
-    day = F.col("bar_date")
-    by_day = deliveries.join(context.withColumnRenamed("for_date", "bar_date"), ["symbol", "bar_date"])
-    by_break = deliveries.join(context.filter(F.col("for_date").isNull()).drop("for_date"), "symbol")
-    in_break = (day > F.col("after_date")) & (day <= F.coalesce("next_date", day))
-    tested = by_day.unionByName(by_break.filter(in_break))
+    """The deliveries whose close would make their bar a touch, each with the `sma20` it would give.
+
+    The context is looked up once per distinct bar, of which a symbol has one per date. A bar with
+    many deliveries then shares them among tasks by their `bar_id`.
+    """
+    key, day = list(BAR_KEY), F.col("bar_date")
+    days = context.filter(F.col("for_date").isNotNull()).withColumnRenamed("for_date", "bar_date")
+    by_day = deliveries.select(key).distinct().join(days, key, "left")
+    breaks = context.filter(F.col("for_date").isNull()).drop("for_date")
+    by_break = by_day.filter(F.col("after_date").isNull()).select(key).join(breaks, "symbol")
+    bars = by_day.unionByName(by_break).filter(
+        (day > F.col("after_date")) & (day <= F.coalesce("next_date", day))
+    )
+    tested = salted_join(deliveries, bars, key, "bar_id", rows_per_task=LOOKUPS_PER_SHARE)
 
     close = F.col("close_price")
     uptrend = (close > F.col("leaving_close")).cast("int")

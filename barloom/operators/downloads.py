@@ -85,6 +85,13 @@ def replace_histories(stored: DataFrame, downloads: DataFrame) -> DataFrame:
     return kept.unionByName(downloads)
 
 
+def add_delivered(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Lay delivered bars over stored ones with a smaller `bar_id`. Downloaded ones have none, and stay."""
+    rank = F.coalesce("bar_id", F.lit(2**63 - 1))
+    kept = [F.max_by(name, rank).alias(name) for name in stored.columns if name not in BAR_KEY]
+    return stored.unionByName(delivered).groupBy(*BAR_KEY).agg(*kept)
+
+
 def upsert_bars(stored: DataFrame, incoming: DataFrame, merge_no: int) -> DataFrame:
     """Lay incoming bars over stored ones. `inserted_in` and `updated_in` name the merges that did."""
     old = stored.withColumn("present", F.lit(True)).alias("old")
@@ -94,6 +101,7 @@ def upsert_bars(stored: DataFrame, incoming: DataFrame, merge_no: int) -> DataFr
     return old.join(new, list(BAR_KEY), "full").select(
         *BAR_KEY,
         *[F.when(came_in, F.col(f"new.{v}")).otherwise(F.col(f"old.{v}")).alias(v) for v in BAR_VALUES],
+        F.when(~came_in, F.col("bar_id")).alias("bar_id"),
         F.when(was_stored, F.col("inserted_in")).otherwise(merge_no).alias("inserted_in"),
         F.when(is_update, merge_no).otherwise(F.col("updated_in")).alias("updated_in"),
     )

@@ -1,5 +1,7 @@
 """The screen's indicators and labels on current bars. All steps share one partitioning."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -13,8 +15,22 @@ from barloom.sources.inputs import BAR_KEY, BAR_VALUES
 INDICATORS = ("sma20", "sma50", "sma20_uptrend", "returns", "rsi")
 MODEL_INPUTS = ("sma20_uptrend", "returns", "rsi")
 
-# No indicator looks further back than the slow average does.
-CONTEXT_BARS = SLOW_SMA_BARS
+
+class Spans(NamedTuple):
+    """The bars behind each indicator and ahead of the label. Columns keep their names under any spans."""
+
+    sma_bars: int = FAST_SMA_BARS
+    slow_sma_bars: int = SLOW_SMA_BARS
+    rsi_bars: int = RSI_BARS
+    horizon: int = FORWARD_BARS
+
+    @property
+    def reach(self) -> int:
+        """How many earlier bars a bar's indicators rest on."""
+        return max(self.sma_bars, self.slow_sma_bars - 1, self.rsi_bars)
+
+
+STANDARD_SPANS = Spans()
 
 
 def all_present(*columns: str) -> Column:
@@ -34,7 +50,9 @@ def touches_sma20(proximity: float = TOUCH_PROXIMITY) -> Column:
     )
 
 
-def with_indicators(bars: DataFrame, order: WindowSpec | None = None) -> DataFrame:
+def with_indicators(
+    bars: DataFrame, order: WindowSpec | None = None, spans: Spans = STANDARD_SPANS
+) -> DataFrame:
     """Add the five `INDICATORS`, and `gain`, `loss` and their means. Unused ones cost nothing."""
     order = order or bar_order()
     close = F.col("close_price")
@@ -42,40 +60,42 @@ def with_indicators(bars: DataFrame, order: WindowSpec | None = None) -> DataFra
     return (
         bars.withColumns(
             {
-                "sma20": indicators.sma(close, order, FAST_SMA_BARS),
-                "sma50": indicators.sma(close, order, SLOW_SMA_BARS),
-                "sma20_uptrend": indicators.sma_uptrend(close, order, FAST_SMA_BARS),
+                "sma20": indicators.sma(close, order, spans.sma_bars),
+                "sma50": indicators.sma(close, order, spans.slow_sma_bars),
+                "sma20_uptrend": indicators.sma_uptrend(close, order, spans.sma_bars),
                 "returns": indicators.returns(close, order),
                 "gain": gain,
                 "loss": loss,
             }
         )
         .withColumns(
-            {f"avg_{move}": indicators.sma(F.col(move), order, RSI_BARS) for move in ("gain", "loss")}
+            {f"avg_{move}": indicators.sma(F.col(move), order, spans.rsi_bars) for move in ("gain", "loss")}
         )
         .withColumn("rsi", indicators.rsi(F.col("avg_gain"), F.col("avg_loss")))
     )
 
 
-def with_labels(bars: DataFrame, order: WindowSpec | None = None) -> DataFrame:
-    """Add `future_returns` until `label_date`, five bars on, and `label`: 1 for more than 2%."""
+def with_labels(bars: DataFrame, order: WindowSpec | None = None, spans: Spans = STANDARD_SPANS) -> DataFrame:
+    """Add `future_returns` until `label_date`, a horizon on, and `label`: 1 for more than 2%."""
     order = order or bar_order()
     ahead = {
-        "future_returns": indicators.forward_return(F.col("close_price"), order, FORWARD_BARS),
-        "label_date": F.lead("bar_date", FORWARD_BARS).over(order),
+        "future_returns": indicators.forward_return(F.col("close_price"), order, spans.horizon),
+        "label_date": F.lead("bar_date", spans.horizon).over(order),
     }
     return bars.withColumns(ahead).withColumn("label", binary_label(F.col("future_returns")))
 
 
-def labelled_features(bars: DataFrame, newest_first: bool = False) -> DataFrame:
+def labelled_features(
+    bars: DataFrame, newest_first: bool = False, spans: Spans = STANDARD_SPANS
+) -> DataFrame:
     """Bars with indicators and labels. With `newest_first`, both are formed against time."""
     order = bar_order(newest_first=newest_first)
-    return with_labels(with_indicators(bars, order), order)
+    return with_labels(with_indicators(bars, order, spans), order, spans)
 
 
-def training_rows(bars: DataFrame, newest_first: bool = False) -> DataFrame:
-    """The complete, labelled rows: n clean bars give n - 54 of them."""
-    return labelled_features(bars, newest_first).filter(is_training_row())
+def training_rows(bars: DataFrame, newest_first: bool = False, spans: Spans = STANDARD_SPANS) -> DataFrame:
+    """The complete, labelled rows: under the standard spans, n clean bars give n - 54 of them."""
+    return labelled_features(bars, newest_first, spans).filter(is_training_row())
 
 
 def newest_indicators(bars: DataFrame, series: str, version: str) -> DataFrame:
@@ -84,7 +104,7 @@ def newest_indicators(bars: DataFrame, series: str, version: str) -> DataFrame:
     Bars are restated but never withdrawn, so an older bar can never matter again. That makes
     `recent` all the state a stream needs to keep the row current.
     """
-    recent = order_bars(bars, series).filter(F.col("recency") <= CONTEXT_BARS)
+    recent = order_bars(bars, series).filter(F.col("recency") <= STANDARD_SPANS.reach + 1)
     newest = F.struct("bar_date", "close_price", *INDICATORS)
     return (
         with_indicators(recent, bar_order(series))
@@ -97,16 +117,39 @@ def newest_indicators(bars: DataFrame, series: str, version: str) -> DataFrame:
     )
 
 
-def feature_rows(bars: DataFrame) -> DataFrame:
+def feature_rows(bars: DataFrame, spans: Spans = STANDARD_SPANS) -> DataFrame:
     """The rows of the stored feature table.
 
     `bar_id` lets a later load tell what it supersedes. `added_in` is the update that added a row.
     """
-    rows = with_indicators(bars).withColumn("added_in", F.lit(0))
+    rows = with_indicators(bars, spans=spans).withColumn("added_in", F.lit(0))
     return rows.select(*BAR_KEY, "close_price", *INDICATORS, "bar_id", "added_in")
 
 
-def revised_feature_rows(stored: DataFrame, load: DataFrame, update_no: int) -> DataFrame:
+def quarters_in_reach(sizes: DataFrame, changed: DataFrame, spans: Spans = STANDARD_SPANS) -> DataFrame:
+    """Per `symbol`, each stored `quarter` that changes in some quarters can rest on or affect.
+
+    `sizes` has the `n_bars` of every stored symbol and quarter, so gaps of any length are bridged.
+    """
+    extent = changed.groupBy("symbol").agg(F.min("quarter").alias("first"), F.max("quarter").alias("last"))
+    quarter, symbol = F.col("quarter"), Window.partitionBy("symbol")
+
+    def bars_between(is_outside: Column, outwards: Column) -> Column:
+        nearer = symbol.orderBy(outwards).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(F.when(is_outside, F.col("n_bars"))).over(nearer), F.lit(0))
+
+    distance = bars_between(quarter < F.col("first"), quarter.desc()) + bars_between(
+        quarter > F.col("last"), quarter
+    )
+    near = sizes.join(extent, "symbol").withColumn("distance", distance).filter(
+        F.col("distance") < spans.reach
+    )
+    return near.select("symbol", "quarter")
+
+
+def revised_feature_rows(
+    stored: DataFrame, load: DataFrame, update_no: int, spans: Spans = STANDARD_SPANS
+) -> DataFrame:
     """The `feature_rows` that a load of deliveries adds to the stored ones or changes.
 
     A new or restated bar reaches 49 bars ahead, and those need 49 bars of context. Only such
@@ -126,7 +169,7 @@ def revised_feature_rows(stored: DataFrame, load: DataFrame, update_no: int) ->
             (~F.max("bar_id").eqNullSafe(F.max("stored_id"))).alias("is_changed"),
         )
     )
-    order, reach = bar_order(), CONTEXT_BARS - 1
+    order, reach = bar_order(), spans.reach
     so_far = F.col("changes_so_far")
     counted = bars.withColumn("changes_so_far", F.count_if("is_changed").over(order))
     before_reach = F.lag(so_far, reach + 1, 0).over(order)
@@ -136,4 +179,4 @@ def revised_feature_rows(stored: DataFrame, load: DataFrame, update_no: int) ->
     stretches = counted.withColumns(
         {"is_stale": so_far > before_reach, "is_needed": through_reach > before_reach}
     ).filter("is_needed")
-    return with_indicators(stretches).filter("is_stale").select(*stored.columns)
+    return with_indicators(stretches, spans=spans).filter("is_stale").select(*stored.columns)

@@ -1,5 +1,7 @@
 """Which symbols an index held at which time, from the history of the exchange's answers."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,11 +71,23 @@ def answers_in_force(answers: DataFrame) -> DataFrame:
 
 
 def credit_to_indexes(events: DataFrame, answers: DataFrame) -> DataFrame:
-    """Pair each event, keyed by symbol and `bar_date`, with the indexes that then held the symbol."""
-    holdings = answers_in_force(checkpointed(answers)).withColumn("symbol", F.explode("members"))
-    day, replaced_on = F.col("bar_date"), F.col("replaced_on")
+    """Pair each event, keyed by symbol and `bar_date`, with the indexes that then held the symbol.
+
+    The join is on symbol and month, so an event meets only the few answers around its date.
+    Answers that are still in force have no last month, and share one key that every event tries.
+    """
+    day, replaced_on, still_in_force = F.col("bar_date"), F.col("replaced_on"), F.lit(date.max)
+    months = F.sequence(
+        F.trunc("fetched_on", "month"), F.trunc(replaced_on, "month"), F.make_ym_interval(months=F.lit(1))
+    )
+    holdings = (
+        answers_in_force(checkpointed(answers))
+        .withColumn("month", F.explode(F.coalesce(months, F.array(still_in_force))))
+        .withColumn("symbol", F.explode("members"))
+    )
+    dated = events.withColumn("month", F.explode(F.array(F.trunc(day, "month"), still_in_force)))
     return (
-        salted_join(holdings.drop("members"), events, ["symbol"], spread_by="payload_id")
+        salted_join(holdings.drop("members"), dated, ["symbol", "month"], spread_by="payload_id")
         .filter((day > F.col("fetched_on")) & (replaced_on.isNull() | (day <= replaced_on)))
-        .drop("fetched_on", "replaced_on")
+        .drop("fetched_on", "replaced_on", "month")
     )

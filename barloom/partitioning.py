@@ -66,7 +66,7 @@ def salted_join(
     are copied once per share. Where `many` is costly to count, `sized_by` can stand in for it.
     `hint` names a join strategy for the side of `few`.
     """
-    dealt, copied = _in_shares(many, few, list(keys), spread_by, rows_per_task, sized_by)
+    dealt, copied = in_shares(many, few, list(keys), spread_by, rows_per_task, sized_by)
     return dealt.join(copied.hint(hint) if hint else copied, [*keys, "share"], how).drop("share")
 
 
@@ -74,13 +74,29 @@ def fan_out_join(
     many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: str, sized_by: DataFrame | None = None
 ) -> DataFrame:
     """A `salted_join` whose rows each go on to become thousands, in small shares over all tasks."""
-    sides = _in_shares(many, few, list(keys), spread_by, _FANNING_ROWS_PER_SHARE, sized_by)
+    sides = in_shares(many, few, list(keys), spread_by, _FANNING_ROWS_PER_SHARE, sized_by)
     # Asked once: the count follows the cluster's size, and both sides must agree on it.
     n_tasks = task_count(many)
     dealt, copied = (spread_in_turn(side, keys, "share", n_tasks) for side in sides)
     return dealt.join(copied.hint("merge"), ["task", *keys, "share"]).drop("task", "share")
 
 
+def in_shares(
+    many: DataFrame,
+    few: DataFrame,
+    keys: list[str],
+    spread_by: str,
+    rows_per_share: int,
+    sized_by: DataFrame | None,
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a `salted_join` with their `share`: the rows of `many` dealt, those of `few` copied."""
+    hot = F.broadcast(_hot_keys(sized_by or many, keys, rows_per_share))
+    shares = F.coalesce("n_shares", F.lit(1))
+    dealt = many.join(hot, keys, "left").withColumn("share", bucket_of(spread_by, shares))
+    copied = few.join(hot, keys, "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return dealt.drop("n_shares"), copied.drop("n_shares")
+
+
 def in_blocks(rows: DataFrame, group: str, member: str, block_size: int) -> DataFrame:
     """Deal each group's members into `n_blocks` blocks of about `block_size`, named by `block`."""
     n_blocks = F.ceil(F.count("*") / block_size).cast("int").alias("n_blocks")
@@ -121,21 +137,6 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataF
     return hot.orderBy(F.desc("n_shares"), *keys).limit(MAX_HOT_KEYS)
 
 
-def _in_shares(
-    many: DataFrame,
-    few: DataFrame,
-    keys: list[str],
-    spread_by: str,
-    rows_per_share: int,
-    sized_by: DataFrame | None,
-) -> tuple[DataFrame, DataFrame]:
-    hot = F.broadcast(_hot_keys(sized_by or many, keys, rows_per_share))
-    shares = F.coalesce("n_shares", F.lit(1))
-    dealt = many.join(hot, keys, "left").withColumn("share", bucket_of(spread_by, shares))
-    copied = few.join(hot, keys, "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return dealt.drop("n_shares"), copied.drop("n_shares")
-
-
 def _number(
     rows: DataFrame, keys: Sequence[str], order: Sequence, number: str, carried: Column
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from barloom.partitioning import in_blocks
 from barloom.plans.market import Market
 from barloom.plans.panel import price_panel_by_line
 from barloom.sources.folders import checkpointed, output_folder
-from barloom.sources.panel_files import read_plain_panels
+from barloom.sources.panel_files import read_panels
 from barloom.sources.tables import save_table
 
 
@@ -39,7 +39,12 @@ def correlation_matrix(
 
 
 def correlation_matrix_by_line(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, panels_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    files_dir: str | None = None,
+    panels_path: str | None = None,
 ) -> DataFrame:
     """Save the table `correlations_by_line`: the matrices of wide CSV panels keyed by line number.
 
@@ -47,9 +52,9 @@ def correlation_matrix_by_line(
     """
     out_dir = output_folder(spark, out_dir)
     if panels_path:
-        cells = read_plain_panels(spark, panels_path, "int").withColumnRenamed("key", "line_no")
+        cells = read_panels(spark, panels_path, "int").withColumnRenamed("key", "line_no")
     else:
-        cells = price_panel_by_line(spark, data_dir, out_dir=out_dir)
+        cells = price_panel_by_line(spark, data_dir, out_dir=out_dir, files_dir=files_dir)
     series = correlation.as_series(cells, ["list_name", "symbol"], F.col("line_no"), values=F.col("adjclose"))
     blocks = in_blocks(checkpointed(series), "list_name", "symbol", correlation.BLOCK_SYMBOLS)
     matrix = correlation.all_correlations(blocks, "list_name").withColumnRenamed("n_shared", "n_lines")

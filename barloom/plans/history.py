@@ -8,28 +8,36 @@ from pyspark.sql import functions as F
 
 from barloom.defaults import AS_OF, PANEL_LOOKBACK_DAYS, SCREEN_LOOKBACK_DAYS
 from barloom.operators import downloads
-from barloom.operators.bars import current_bars_with_deliveries, filter_date_range, rejected_deliveries
+from barloom.operators.bars import (
+    current_bars,
+    current_bars_with_deliveries,
+    filter_date_range,
+    rejected_deliveries,
+)
 from barloom.operators.universe import listed_symbols, restrict_to_universe
-from barloom.partitioning import bucket_of
 from barloom.plans.market import CURRENT_BARS, Market
+from barloom.plans.price_store import PriceStore
 from barloom.sources.bar_files import read_histories, write_histories
 from barloom.sources.folders import checkpointed, output_folder
 from barloom.sources.inputs import BAR_KEY, BAR_VALUES, check_schema
 from barloom.sources.progress import Progress
-from barloom.sources.tables import Table, by_quarter, read_table, save_table
+from barloom.sources.tables import BUCKETS, Table, by_quarter, read_table, save_table
+
+PRICE_FEEDS = ("daily_bars", "fetch_log", "fetched_bars")
 
 
 def bar_store_build(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Validate the raw deliveries and replace the table `current_bars`.
 
     Deliveries without a symbol or date go to `rejected_bars`, so every delivery is accounted for.
-    With the input folder as `out_dir`, the other jobs read this table from then on.
+    With the input folder as `out_dir`, the other jobs read this table until more deliveries land.
     """
     check_schema(spark, data_dir, "daily_bars")
-    out_dir, deliveries = output_folder(spark, out_dir), Market(spark, data_dir).deliveries()
+    market, out_dir = Market(spark, data_dir), output_folder(spark, out_dir)
+    built_from, deliveries = market.state("daily_bars"), market.deliveries()
     save_table(rejected_deliveries(deliveries), f"{out_dir}/rejected_bars")
     bars = current_bars_with_deliveries(deliveries)
-    return save_table(bars, f"{out_dir}/{CURRENT_BARS}", by_quarter("bar_date"))
+    return save_table(bars, f"{out_dir}/{CURRENT_BARS}", by_quarter("bar_date"), built_from)
 
 
 def history_refresh(
@@ -38,20 +46,21 @@ def history_refresh(
     *,
     out_dir: str | None = None,
     as_of: date = AS_OF,
-    run_id: str | None = None,
     shards: int = 1,
     max_shards: int | None = None,
 ) -> DataFrame:
     """Replace each listed symbol's stored history by its newest good 180-day download.
 
-    Returns the table `price_store`. A symbol whose downloads failed keeps its history, and the
-    failures go to `failed_fetches`. New histories are also exported to `price_files/`.
+    Returns the `PriceStore` at `price_store`, which first takes in any new deliveries. A symbol
+    whose downloads failed keeps its history, and the failures go to `failed_fetches`. Changed
+    histories are also exported to `price_files/`.
 
-    The symbols are committed in `shards` parts, and `max_shards` ends the call after that many.
-    Calling again with the same `run_id`, by default the as-of date, does only what is left.
+    The symbols are committed in up to 16 `shards`, and `max_shards` ends the call after that many.
+    Calling again on the same input does only what is left.
     """
     market, out_dir = Market(spark, data_dir), output_folder(spark, out_dir)
-    progress = Progress(spark, f"{out_dir}/progress/history_refresh/{run_id or as_of}")
+    inputs = {name: market.state(name) for name in ("symbol_lists", *PRICE_FEEDS)}
+    progress = Progress.resume(spark, out_dir, as_of=as_of, **inputs)
     return refresh_store(market, market.entries(), out_dir, as_of, progress, shards, max_shards).read()
 
 
@@ -93,7 +102,7 @@ def history_backfill(
     """
     market, out_dir = Market(spark, data_dir), output_folder(spark, out_dir)
     save_table(_failures(market, PANEL_LOOKBACK_DAYS), f"{out_dir}/failed_backfills")
-    fresh = _listed_downloads(market, market.entries(), as_of, PANEL_LOOKBACK_DAYS)
+    fresh = checkpointed(listed_downloads(market, market.entries(), as_of, PANEL_LOOKBACK_DAYS))
     write_histories(fresh, f"{out_dir}/backfill_files", indexed=True)
     return read_histories(spark, f"{out_dir}/backfill_files")
 
@@ -101,12 +110,16 @@ def history_backfill(
 def bars_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Merge all good downloads into the table `merged_bars` by symbol and date, deleting nothing.
 
-    `change` tells what this merge did to each bar. Rows without a date or a good attempt go to
-    `stray_rows`.
+    New deliveries are taken in first. `change` tells what the downloads did to each bar. Rows
+    without a date or a good attempt go to `stray_rows`.
     """
     market, out_dir = Market(spark, data_dir), output_folder(spark, out_dir)
     fetch_log, landed = market.table("fetch_log"), market.table("fetched_bars")
-    store = _open_store(market, f"{out_dir}/merged_bars", "inserted_in", "updated_in")
+    store = Table(spark, f"{out_dir}/merged_bars", by_quarter("bar_date"))
+    if store.notes != (delivered := market.state("daily_bars")):
+        new = current_bars(market.deliveries_since(store.notes) or market.deliveries())
+        unmarked = new.withColumns(dict.fromkeys(["inserted_in", "updated_in"], F.lit(None).cast("bigint")))
+        store.merge(unmarked, downloads.add_delivered, notes=delivered)
     save_table(downloads.stray_rows(fetch_log, landed), f"{out_dir}/stray_rows")
 
     merge_no = store.version + 1
@@ -148,21 +161,21 @@ def refresh_store(
     progress: Progress,
     shards: int = 1,
     max_shards: int | None = None,
-) -> Table:
-    """The work of `history_refresh` for any list entries. A symbol lies in exactly one shard."""
-    store = _open_store(market, f"{out_dir}/price_store", "fetch_id")
+) -> PriceStore:
+    """The work of `history_refresh` for any list entries. A shard owns whole buckets of symbols."""
+    store, shards = PriceStore(market.spark, f"{out_dir}/price_store"), min(shards, BUCKETS)
 
     @cache
     def fresh() -> DataFrame:
-        return checkpointed(_listed_downloads(market, entries, as_of, SCREEN_LOOKBACK_DAYS))
+        return checkpointed(listed_downloads(market, entries, as_of, SCREEN_LOOKBACK_DAYS))
 
     def replace_shard(shard: int) -> None:
-        histories = fresh().filter(bucket_of("symbol", shards) == shard)
-        outdated = store.read().join(histories.select("symbol").distinct(), "symbol", "left_semi")
-        store.merge(histories, downloads.replace_histories, affected=outdated)
-        write_histories(histories, f"{out_dir}/price_files")
+        buckets = [str(bucket) for bucket in range(shard, BUCKETS, shards)]
+        export = partial(write_histories, folder=f"{out_dir}/price_files")
+        store.take_downloads(buckets, fresh(), market.table("fetch_log"), export)
 
     failures = _failures(market, SCREEN_LOOKBACK_DAYS)
+    progress.once("deliveries", partial(store.take_deliveries, market))
     progress.once("failures", partial(save_table, failures, f"{out_dir}/failed_fetches"))
     steps = {f"shard-{shard + 1}-of-{shards}": shard for shard in range(shards)}
     for step in [step for step in steps if not progress.is_done(step)][:max_shards]:
@@ -170,13 +183,11 @@ def refresh_store(
     return store
 
 
-def _open_store(market: Market, path: str, *marks: str) -> Table:
-    """The store at the path, started from the current bars with empty `marks` if it is new."""
-    store = Table(market.spark, path, by_quarter("bar_date"))
-    if not store.version:
-        unmarked = {mark: F.lit(None).cast("bigint") for mark in marks}
-        store.replace(market.bars().drop("bar_id").withColumns(unmarked))
-    return store
+def listed_downloads(market: Market, entries: DataFrame, as_of: date, lookback_days: int) -> DataFrame:
+    """The bars of each listed symbol's newest good download with that lookback."""
+    landed = filter_date_range(market.table("fetched_bars"), as_of, lookback_days)
+    fetches = downloads.newest_delivered(downloads.ok_fetches(_attempts(market, lookback_days)), landed)
+    return downloads.bars_of_fetches(landed, restrict_to_universe(fetches, entries))
 
 
 def _attempts(market: Market, lookback_days: int) -> DataFrame:
@@ -185,9 +196,3 @@ def _attempts(market: Market, lookback_days: int) -> DataFrame:
 
 def _failures(market: Market, lookback_days: int) -> DataFrame:
     return downloads.failed_fetches(_attempts(market, lookback_days))
-
-
-def _listed_downloads(market: Market, entries: DataFrame, as_of: date, lookback_days: int) -> DataFrame:
-    landed = filter_date_range(market.table("fetched_bars"), as_of, lookback_days)
-    fetches = downloads.newest_delivered(downloads.ok_fetches(_attempts(market, lookback_days)), landed)
-    return downloads.bars_of_fetches(landed, restrict_to_universe(fetches, entries))

@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from barloom.defaults import LOADED_SINCE
 from barloom.operators import features
-from barloom.operators.bars import current_bars
-from barloom.operators.features import INDICATORS
+from barloom.operators.bars import current_bars, is_keyed
+from barloom.operators.features import INDICATORS, STANDARD_SPANS, Spans
 from barloom.plans.market import Market
-from barloom.sources.folders import output_folder
+from barloom.sources.folders import checkpointed, output_folder
 from barloom.sources.inputs import BAR_KEY
-from barloom.sources.tables import Table, by_quarter, replacing, save_table
+from barloom.sources.tables import Table, by_quarter, save_table
 
 FEATURE_COLUMNS = (*BAR_KEY, "close_price", *INDICATORS)
 
 
-def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def moving_averages(spark: SparkSession, data_dir: str, *, spans: Spans = STANDARD_SPANS) -> DataFrame:
     """Compute every bar's 20-bar and 50-bar average close, and whether the first is rising."""
-    bars = features.with_indicators(Market(spark, data_dir).bars())
+    bars = features.with_indicators(Market(spark, data_dir).bars(), spans=spans)
     return bars.select(*BAR_KEY, "close_price", "sma20", "sma50", "sma20_uptrend")
 
 
@@ -29,31 +29,35 @@ def returns_gain_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.select(*BAR_KEY, "returns", "gain", "loss")
 
 
-def relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+def relative_strength(spark: SparkSession, data_dir: str, *, spans: Spans = STANDARD_SPANS) -> DataFrame:
     """Compute every bar's 14-bar relative strength index from plain, unsmoothed means."""
-    bars = features.with_indicators(Market(spark, data_dir).bars())
+    bars = features.with_indicators(Market(spark, data_dir).bars(), spans=spans)
     return bars.select(*BAR_KEY, "avg_gain", "avg_loss", "rsi")
 
 
-def technical_features(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def technical_features(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, spans: Spans = STANDARD_SPANS
+) -> DataFrame:
     """Rebuild the table `features`: the screen's five indicators for every bar."""
-    rows = features.feature_rows(Market(spark, data_dir).bars())
+    rows = features.feature_rows(Market(spark, data_dir).bars(), spans)
     path = f"{output_folder(spark, out_dir)}/features"
-    return save_table(rows, path, by_quarter("bar_date")).select(*FEATURE_COLUMNS)
+    return save_table(rows, path, by_quarter("bar_date"), spans._asdict()).select(*FEATURE_COLUMNS)
 
 
-def technical_features_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
+def technical_features_newest_first(
+    spark: SparkSession, data_dir: str, *, spans: Spans = STANDARD_SPANS
+) -> DataFrame:
     """Compute indicators and labels against time, to reconcile results made from newest-first files.
 
     The averages then cover later bars and the labels earlier ones, so this is no trading signal.
     """
-    bars = features.labelled_features(Market(spark, data_dir).bars(), newest_first=True)
+    bars = features.labelled_features(Market(spark, data_dir).bars(), newest_first=True, spans=spans)
     return bars.select(*FEATURE_COLUMNS, "future_returns", "label")
 
 
-def forward_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def forward_labels(spark: SparkSession, data_dir: str, *, spans: Spans = STANDARD_SPANS) -> DataFrame:
     """Label every bar by whether the close is more than 2% higher five bars later."""
-    bars = features.with_labels(Market(spark, data_dir).bars())
+    bars = features.with_labels(Market(spark, data_dir).bars(), spans=spans)
     return bars.select(*BAR_KEY, "future_returns", "label")
 
 
@@ -66,16 +70,33 @@ def features_incremental_update(
 ) -> DataFrame:
     """Bring the table `features` up to date with the deliveries loaded on or after a date.
 
-    If there is no table yet, it is first built from the earlier deliveries. Only the rows within
-    reach of a new or restated bar are computed again. `is_new` marks those that the update added.
+    If there is no table yet, it is first built from the earlier deliveries; else it keeps the spans
+    it was built with. Only the quarters within reach of a new or restated bar are read, and only
+    the rows within reach are written. `is_new` marks those that the update added.
     """
-    deliveries = Market(spark, data_dir).deliveries()
+    deliveries, out_dir = Market(spark, data_dir).deliveries(), output_folder(spark, out_dir)
     is_in_load = F.col("loaded_at") >= F.lit(loaded_since).cast("timestamp_ntz")
-    table = Table(spark, f"{output_folder(spark, out_dir)}/features", by_quarter("bar_date"))
+    quarter = by_quarter("bar_date").alias("quarter")
+    table, sizes = Table(spark, f"{out_dir}/features", quarter), Table(spark, f"{out_dir}/feature_sizes")
     if not table.version:
         table.replace(features.feature_rows(current_bars(deliveries.filter(~is_in_load))))
 
-    update_no = table.version + 1
-    revised = features.revised_feature_rows(table.read(), deliveries.filter(is_in_load), update_no)
-    table.merge(revised, replacing(*BAR_KEY))
-    return table.read().select(*FEATURE_COLUMNS, (F.col("added_in") == update_no).alias("is_new"))
+    def sizes_of(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("symbol", quarter).agg(F.count("*").alias("n_bars"))
+
+    if sizes.notes != {"of_version": table.version}:
+        sizes.replace(sizes_of(table.read()), {"of_version": table.version})
+
+    load, spans, update_no = deliveries.filter(is_in_load & is_keyed()), Spans(
+        **table.notes
+    ), table.version + 1
+    needed = checkpointed(features.quarters_in_reach(sizes.read(), load.select("symbol", quarter), spans))
+    stored = table.read(needed.agg(F.collect_set("quarter")).first()[0])
+    stored = stored.withColumn("quarter", quarter).join(needed, needed.columns, "left_semi").drop("quarter")
+    revised = checkpointed(features.revised_feature_rows(stored, load, update_no, spans))
+    is_new = F.col("added_in") == update_no
+    if not revised.isEmpty():
+        table.upsert(revised, BAR_KEY)
+        grown = sizes_of(stored.union(revised.filter(is_new)))
+        sizes.upsert(grown, needed.columns, notes={"of_version": update_no})
+    return table.read().select(*FEATURE_COLUMNS, is_new.alias("is_new"))

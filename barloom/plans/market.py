@@ -3,9 +3,9 @@
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators.bars import current_bars, filter_date_range
@@ -16,36 +16,75 @@ from barloom.sources.folders import exists
 from barloom.sources.inputs import SCHEMAS, input_path, no_rows, read_input
 from barloom.sources.payloads import parse_payloads
 from barloom.sources.tables import Table, quarters_within
-from barloom.sources.text_files import CSV_SUFFIX
+from barloom.sources.text_files import csv_name, list_files, read_text_files
 
 CURRENT_BARS = "current_bars"
 
+# The column that tells when a row of each feed arrived.
+_ARRIVAL = {
+    "daily_bars": "loaded_at",
+    "index_payloads": "fetched_at",
+    "fetch_log": "fetched_at",
+    "fetched_bars": "landed_at",
+}
+
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Market:
-    """A folder of input tables. Every method only declares a plan.
+    """A folder of input tables.
 
     Current bars are worked out from the deliveries, unless `bar_store_build` has saved its table
-    in this same folder. Then they are read from there, which saves every job a shuffle.
+    in this same folder since they last changed. Then they are read from there, which saves every
+    job a shuffle. With `known_by`, the feeds hold only what had arrived by the end of that day.
+    With `files_dir`, the price files are those of that folder and not of the table `bar_files`.
     """
 
     spark: SparkSession
     data_dir: str
+    known_by: date | None = None
+    files_dir: str | None = None
 
     def table(self, name: str) -> DataFrame:
         """A raw table as it is."""
-        return read_input(self.spark, self.data_dir, name)
+        if name == "bar_files" and self.files_dir:
+            return read_text_files(self.spark, self.files_dir, "csv_text")
+        rows = read_input(self.spark, self.data_dir, name)
+        return rows.filter(_arrived_by(name, self.known_by)) if self.known_by and name in _ARRIVAL else rows
+
+    def state(self, name: str, modified_through: int | None = None) -> dict:
+        """A small record of which files a raw table consists of, and of how far it is known."""
+        files = list_files(self.spark, input_path(self.data_dir, name))
+        if modified_through is not None:
+            files = files.filter(F.col("modified") <= modified_through)
+        stamp, modified = files.agg(F.bit_xor("stamp"), F.max("modified")).first()
+        return {"stamp": stamp, "modified": modified or 0, "known_by": str(self.known_by or date.max)}
 
     def deliveries(self) -> DataFrame:
         """Every delivery of a bar, with its copies and restatements."""
         return self.table("daily_bars")
 
+    def deliveries_since(self, seen: dict) -> DataFrame | None:
+        """The deliveries that an earlier `state` lacked; None unless the feed has only grown since."""
+        if not seen:
+            return None
+        same_files = self.state("daily_bars", seen["modified"])
+        if same_files["stamp"] != seen["stamp"] or same_files["known_by"] < seen["known_by"]:
+            return None
+        is_new = F.col("_metadata.file_modification_time") > F.timestamp_micros(F.lit(seen["modified"]))
+        if same_files["known_by"] > seen["known_by"]:
+            is_new |= ~_arrived_by("daily_bars", date.fromisoformat(seen["known_by"]))
+        return self.deliveries().filter(is_new)
+
     def bars(self, quarters: Collection[str] | None = None) -> DataFrame:
         """The current bars. Naming the `quarters` of interest allows others to be left out."""
         built = Table(self.spark, f"{self.data_dir}/{CURRENT_BARS}")
-        return built.read(quarters).drop("deliveries") if built.version else current_bars(self.deliveries())
+        if built.version:
+            if built.notes == self.state("daily_bars"):
+                return built.read(quarters).drop("deliveries")
+            _log.warning("%s was built from other deliveries, and is not used.", built.path)
+        return current_bars(self.deliveries())
 
     def recent_bars(self, as_of: date, lookback_days: int) -> DataFrame:
         """The current bars within a lookback."""
@@ -68,9 +107,7 @@ class Market:
 
     def listed_files(self, per_list: int | None = None) -> DataFrame:
         """The price files of listed symbols."""
-        names = listed_symbols(self.entries(per_list)).select(
-            F.concat("symbol", F.lit(CSV_SUFFIX)).alias("file_name")
-        )
+        names = listed_symbols(self.entries(per_list)).select(csv_name(F.col("symbol")).alias("file_name"))
         return self.table("bar_files").join(names, "file_name", "left_semi")
 
     def answers(self) -> DataFrame:
@@ -86,3 +123,7 @@ class Market:
         lines = parse_lines(self.listed_files())
         priced = lines.filter(F.col("has_adjclose") & F.col("line_no").isNotNull())
         return price_panel(self.members(), priced, key="line_no")
+
+
+def _arrived_by(table: str, day: date) -> Column:
+    return F.col(_ARRIVAL[table]) < F.lit(day + timedelta(1)).cast("timestamp_ntz")

@@ -1,24 +1,33 @@
 """Jobs that model the whole market's history, listed or not."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.defaults import POOLED_CUTOFF, SCREEN_LOOKBACK_DAYS, TOUCH_PROXIMITY
+from barloom.defaults import AS_OF, POOLED_CUTOFF, POOLED_DEPTH, SCREEN_LOOKBACK_DAYS, TOUCH_PROXIMITY
 from barloom.models import pooled
 from barloom.models.segments import segment_profiles, symbol_profiles
+from barloom.models.split import TEST
+from barloom.models.tuning import confidence_report
 from barloom.models.walk_forward import fold_accuracy, signal_record
-from barloom.operators.features import INDICATORS, all_present, labelled_features
+from barloom.operators.features import INDICATORS, MODEL_INPUTS, all_present, labelled_features
 from barloom.partitioning import spread
+from barloom.plans import screen
 from barloom.plans.market import Market
 from barloom.sources.folders import checkpointed, fresh_name, output_folder
 from barloom.sources.inputs import BAR_KEY
 
 
 def pooled_forest_scores(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutoff: date = POOLED_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    cutoff: date = POOLED_CUTOFF,
+    max_depth: int = POOLED_DEPTH,
 ) -> DataFrame:
     """Train one forest on all labels settled before `cutoff`, and score every bar from then on.
 
@@ -26,13 +35,14 @@ def pooled_forest_scores(
     `pooled_forest/`, and the scores come from it as loaded back.
     """
     rows = _complete_rows(spark, data_dir)
+    rows = checkpointed(rows.select(*BAR_KEY, *MODEL_INPUTS, "future_returns", "label", "label_date"))
     is_labelled = F.col("future_returns").isNotNull()
-    cells = checkpointed(pooled.training_cells(rows.filter(is_labelled & (F.col("label_date") < cutoff))))
-    n_train = cells.agg(F.sum("n_rows")).first()[0]
+    earlier = rows.filter(is_labelled & (F.col("label_date") < cutoff))
+    n_train = earlier.count()
     later = rows.filter(F.col("bar_date") >= cutoff)
     if n_train:
         path = f"{output_folder(spark, out_dir)}/pooled_forest/{fresh_name()}"
-        pooled.fit_pooled_forest(cells).save(path)
+        pooled.fit_pooled_forest(earlier, n_train, max_depth).save(path)
         scored = pooled.score_pooled(RandomForestClassificationModel.load(path), later)
     else:
         scored = later.limit(0).withColumns({"confidence": F.lit(0.0), "prediction": F.lit(0)})
@@ -45,6 +55,21 @@ def pooled_forest_scores(
     )
 
 
+def forest_confidence_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    cutoff: date = POOLED_CUTOFF,
+    cutoffs_pct: Sequence[int] = tuple(range(0, 100, 10)),
+) -> DataFrame:
+    """Tell how far the confidence of the per-symbol forests and of the pooled one holds on unseen bars."""
+    own = screen.symbol_forest_scores(spark, data_dir, as_of=as_of).filter(F.col("role") == TEST)
+    shared = pooled_forest_scores(spark, data_dir, cutoff=cutoff).dropna(subset="label")
+    scored = own.select(F.lit("symbol").alias("model"), "label", "confidence")
+    return confidence_report(scored.union(shared.select(F.lit("pooled"), "label", "confidence")), cutoffs_pct)
+
+
 def walk_forward_accuracy(
     spark: SparkSession, data_dir: str, *, lookback_days: int = SCREEN_LOOKBACK_DAYS
 ) -> DataFrame:

@@ -36,18 +36,20 @@ def price_panel_export(
     """
     folder = f"{output_folder(spark, out_dir)}/panels/{fresh_name()}"
     write_panels(Market(spark, data_dir).panel(as_of, lookback_days), folder, key_header="date")
-    return read_panels(spark, folder, "date").withColumnRenamed("key", "bar_date")
+    return read_panels(spark, f"{folder}/sheets", "date").withColumnRenamed("key", "bar_date")
 
 
-def price_panel_by_line(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def price_panel_by_line(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
     """Save wide CSV panels that align the price files by line number, and read them back.
 
     Files that start on different days or have gaps end up out of step. The job is there to
     reconcile panels that were joined that way; they go under `panels_by_line/`.
     """
     folder = f"{output_folder(spark, out_dir)}/panels_by_line/{fresh_name()}"
-    write_panels(Market(spark, data_dir).panel_by_line(), folder, key_header="")
-    return read_panels(spark, folder, "int").withColumnRenamed("key", "line_no")
+    write_panels(Market(spark, data_dir, files_dir=files_dir).panel_by_line(), folder, key_header="")
+    return read_panels(spark, f"{folder}/sheets", "int").withColumnRenamed("key", "line_no")
 
 
 def panel_zero_filled(

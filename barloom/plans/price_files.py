@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from barloom.defaults import AS_OF, SCREEN_LOOKBACK_DAYS
 from barloom.operators.bars import filter_date_range
 from barloom.operators.candles import CANDLE_DAYS, fixed_candles
+from barloom.plans.market import Market
 from barloom.sources.bar_files import file_ledger, read_bars, read_indexed_bars
 from barloom.sources.folders import checkpointed, fresh_name, output_folder
-from barloom.sources.inputs import read_input
-from barloom.sources.tables import by_quarter, save_table
-from barloom.sources.text_files import read_text_files, write_text_files
+from barloom.sources.inputs import BAR_VALUES, BAR_VALUES_DDL, read_input
+from barloom.sources.tables import Table, by_bucket, by_quarter, save_table
+from barloom.sources.text_files import csv_name, list_files, read_text_files, without_suffix, write_text_files
+
+_SYNCED_FILES = (
+    "file_name string, stamp bigint, import_no int, verdict string, reason string, "
+    f"bars array<struct<bar_date date, {BAR_VALUES_DDL}>>"
+)
 
 
 def bar_files_load(
@@ -48,11 +54,55 @@ def indexed_bar_files_load(
     return save_table(read_indexed_bars(files), f"{out_dir}/file_bars", by_quarter("bar_date"))
 
 
+def sync_price_folder(spark: SparkSession, data_dir: str, *, files_dir: str) -> DataFrame:
+    """Keep the table `synced_files` in `data_dir` in step with a folder of price files.
+
+    Only new and rewritten files are parsed. A rewritten file replaces its symbol's whole history,
+    and one that is rejected, empty or gone leaves it without bars. The table has one row per file,
+    with its `verdict`, the `reason` for a rejection and its bars, so all of that changes in one
+    commit. Returns the bars, each with the number of the import that brought it.
+    """
+    table = Table(spark, f"{data_dir}/synced_files", by_bucket("file_name"))
+    known = table.read(or_empty=_SYNCED_FILES).select("file_name", F.col("stamp").alias("known_stamp"))
+    present = list_files(spark, files_dir).groupBy("file_name")
+    present = present.agg(F.bit_xor("stamp").alias("stamp"), F.min("modified").alias("modified"))
+    is_changed = ~F.col("stamp").eqNullSafe(F.col("known_stamp"))
+    changes = checkpointed(present.join(known, "file_name", "full").filter(is_changed))
+
+    n_changes, oldest_change = changes.agg(F.count("*"), F.min("modified")).first()
+    if n_changes:
+        recent = read_text_files(spark, files_dir, "csv_text", oldest_change).filter(
+            F.lit(oldest_change is not None)
+        )
+        files = checkpointed(recent.join(changes, "file_name", "left_semi"))
+        bars = read_indexed_bars(files).groupBy("symbol").agg(
+            F.collect_list(F.struct("bar_date", *BAR_VALUES)).alias("bars")
+        )
+        rows = changes.join(file_ledger(files, indexed=True), "file_name", "left")
+        rows = rows.join(
+            bars.select(csv_name(F.col("symbol")).alias("file_name"), "bars"), "file_name", "left"
+        )
+        import_no, verdict = F.lit(table.version + 1).alias("import_no"), F.coalesce("verdict", F.lit("gone"))
+        table.upsert(
+            rows.select("file_name", "stamp", import_no, verdict.alias("verdict"), "reason", "bars"),
+            ["file_name"],
+        )
+    symbol = without_suffix(F.col("file_name")).alias("symbol")
+    return table.read(or_empty=_SYNCED_FILES).select(symbol, F.inline("bars"), "import_no")
+
+
 def candles_from_files(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, days: int = CANDLE_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    files_dir: str | None = None,
+    days: int = CANDLE_DAYS,
 ) -> DataFrame:
-    """Turn the archived price files into the table `candles`, ready for a candlestick chart."""
-    out_dir, files = output_folder(spark, out_dir), read_input(spark, data_dir, "bar_files")
+    """Turn price files into the table `candles`, ready for a candlestick chart."""
+    out_dir, files = output_folder(spark, out_dir), Market(
+        spark, data_dir, files_dir=files_dir
+    ).table("bar_files")
     _list_skipped(files, out_dir, indexed=True)
     candles = fixed_candles(read_indexed_bars(files), days).drop("n_bars")
     return save_table(candles, f"{out_dir}/candles")

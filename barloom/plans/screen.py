@@ -1,19 +1,29 @@
 """The buy screen, from its training rows to the daily run."""
 
+from collections.abc import Sequence
 from datetime import date
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.defaults import AS_OF, FAST_SMA_BARS, SCREEN_LOOKBACK_DAYS, TOUCH_PROXIMITY
-from barloom.models import screen
+from barloom.defaults import AS_OF, FAST_SMA_BARS, JOURNAL_DAYS, SCREEN_LOOKBACK_DAYS, TOUCH_PROXIMITY
+from barloom.models import screen, tuning
 from barloom.models.symbol_forests import fit_and_score
 from barloom.operators.bars import filter_date_range, order_bars
-from barloom.operators.features import MODEL_INPUTS, touches_sma20, training_rows, with_indicators
+from barloom.operators.features import (
+    MODEL_INPUTS,
+    STANDARD_SPANS,
+    Spans,
+    touches_sma20,
+    training_rows,
+    with_indicators,
+)
 from barloom.operators.universe import listed_symbols, restrict_to_universe
-from barloom.plans.history import refresh_store
+from barloom.plans.history import PRICE_FEEDS, refresh_store
 from barloom.plans.market import Market
-from barloom.plans.universe import universe_refresh
+from barloom.plans.price_store import PriceStore
+from barloom.plans.universe import refresh_lists
 from barloom.sources.bar_files import file_ledger, read_bars
 from barloom.sources.folders import checkpointed, output_folder
 from barloom.sources.inputs import BAR_KEY
@@ -23,20 +33,26 @@ from barloom.sources.symbol_files import read_symbols
 from barloom.sources.tables import Table, quarters_within, save_table
 
 
-def screen_training_rows(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def screen_training_rows(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, spans: Spans = STANDARD_SPANS
+) -> DataFrame:
     """Build the complete, labelled rows of the last 180 days for every listed symbol."""
     bars = Market(spark, data_dir).listed_bars(as_of, SCREEN_LOOKBACK_DAYS)
-    return training_rows(bars).select(*BAR_KEY, *MODEL_INPUTS, "label")
+    return training_rows(bars, spans=spans).select(*BAR_KEY, *MODEL_INPUTS, "label")
 
 
-def holdout_split(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def holdout_split(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, spans: Spans = STANDARD_SPANS
+) -> DataFrame:
     """Show which of each symbol's training rows fit its forest, and which fifth tests it."""
-    return _split_training_rows(spark, data_dir, as_of).select(*BAR_KEY, "n_rows", "n_test", "role")
+    return _split_training_rows(spark, data_dir, as_of, spans).select(*BAR_KEY, "n_rows", "n_test", "role")
 
 
-def symbol_forest_scores(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def symbol_forest_scores(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, spans: Spans = STANDARD_SPANS
+) -> DataFrame:
     """Fit each listed symbol's forest, and show its verdict on every training and held-out row."""
-    rows = _split_training_rows(spark, data_dir, as_of)
+    rows = _split_training_rows(spark, data_dir, as_of, spans)
     return fit_and_score(rows.select(*BAR_KEY, "label", "role", *MODEL_INPUTS)).drop(*MODEL_INPUTS)
 
 
@@ -62,10 +78,11 @@ def screen_evaluate_symbols(
     as_of: date = AS_OF,
     per_list: int | None = None,
     proximity: float = TOUCH_PROXIMITY,
+    spans: Spans = STANDARD_SPANS,
 ) -> DataFrame:
     """Train, test and apply a forest for every listed symbol, and show each verdict, buy or not."""
     bars = Market(spark, data_dir).listed_bars(as_of, SCREEN_LOOKBACK_DAYS, per_list)
-    return screen.evaluate_symbols(bars, screen.Rules(proximity))
+    return screen.evaluate_symbols(bars, screen.Rules(proximity, spans=spans))
 
 
 def screen_buy_report(
@@ -76,14 +93,15 @@ def screen_buy_report(
     as_of: date = AS_OF,
     per_list: int | None = None,
     proximity: float = TOUCH_PROXIMITY,
+    spans: Spans = STANDARD_SPANS,
 ) -> DataFrame:
     """Report the listed symbols just above a rising 20-day average that their forest expects to gain.
 
     Returns all that pass the price rule, vetoed or not. Only the buys are saved, under
     `buy_reports/`. The table `screened_symbols` tells which symbols were skipped, and why.
     """
-    market, rules = Market(spark, data_dir), screen.Rules(proximity)
-    bars = market.listed_bars(as_of, SCREEN_LOOKBACK_DAYS, per_list)
+    market, rules = Market(spark, data_dir), screen.Rules(proximity, spans=spans)
+    bars = checkpointed(market.listed_bars(as_of, SCREEN_LOOKBACK_DAYS, per_list))
     status = screen.symbol_status(listed_symbols(market.entries(per_list)), bars, rules=rules)
     return _report(bars, status, rules, output_folder(spark, out_dir), as_of)
 
@@ -96,58 +114,123 @@ def screen_buy_report_newest_first(
     as_of: date = AS_OF,
     per_list: int | None = None,
     proximity: float = TOUCH_PROXIMITY,
+    spans: Spans = STANDARD_SPANS,
+    files_dir: str | None = None,
 ) -> DataFrame:
     """Run the screen on the price files with time reversed, to compare with reports made that way.
 
     It judges a bar from half a year ago by what came after it, so its buys are not for trading.
     """
-    rules = screen.Rules(proximity, newest_first=True, score_labelled=True)
-    bars, status = _bars_from_files(Market(spark, data_dir), as_of, per_list, rules)
+    rules = screen.Rules(proximity, newest_first=True, score_labelled=True, spans=spans)
+    bars, status = _bars_from_files(Market(spark, data_dir, files_dir=files_dir), as_of, per_list, rules)
     return _report(bars, status, rules, f"{output_folder(spark, out_dir)}/newest_first", as_of)
 
 
 def screen_symbol_status(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    as_of: date = AS_OF,
+    spans: Spans = STANDARD_SPANS,
+    files_dir: str | None = None,
 ) -> DataFrame:
     """Save the table `symbol_status`: whether each listed symbol's price file can be screened."""
-    _, status = _bars_from_files(Market(spark, data_dir), as_of)
+    market = Market(spark, data_dir, files_dir=files_dir)
+    _, status = _bars_from_files(market, as_of, rules=screen.Rules(spans=spans))
     return save_table(status.drop("is_touch"), f"{output_folder(spark, out_dir)}/symbol_status")
 
 
+def screen_span_tuning(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    as_of: date = AS_OF,
+    sma_bars: Sequence[int] = (10, 20, 50),
+    rsi_bars: Sequence[int] = (7, 14),
+    horizons: Sequence[int] = (5, 10),
+) -> DataFrame:
+    """Train every listed symbol's forest under each mix of spans, and rank the settings per horizon.
+
+    Returns a row per setting and symbol. The ranking itself is saved as the table `span_ranking`.
+    """
+    bars = checkpointed(Market(spark, data_dir).listed_bars(as_of, SCREEN_LOOKBACK_DAYS))
+    mixes = sorted(set(product(sma_bars, rsi_bars, horizons)))
+    scores = checkpointed(
+        tuning.accuracy_by_spans(bars, [Spans(**dict(zip(tuning.SETTING, mix))) for mix in mixes])
+    )
+    ranking = save_table(tuning.rank_settings(scores), f"{output_folder(spark, out_dir)}/span_ranking")
+    return scores.join(F.broadcast(ranking.select(*tuning.SETTING, "setting_rank")), list(tuning.SETTING))
+
+
 def daily_screen_run(
     spark: SparkSession,
     data_dir: str,
     *,
     out_dir: str | None = None,
     as_of: date = AS_OF,
-    run_id: str | None = None,
+    per_list: int | None = None,
+    spans: Spans = STANDARD_SPANS,
 ) -> DataFrame:
     """Do the whole day's work: refresh the lists and histories, screen, and save the buy report.
 
-    Returns one verdict per listed symbol. Calling again with the same `run_id`, by default the
-    as-of date, skips the stages that are finished.
+    Returns one verdict per listed symbol, or for the first `per_list` of each list. Calling again
+    skips the stages that are finished, unless the input or the options have changed.
     """
-    out_dir, run_id = output_folder(spark, out_dir), run_id or str(as_of)
-    progress = Progress(spark, f"{out_dir}/progress/daily_screen_run/{run_id}")
-    verdicts = Table(spark, f"{out_dir}/verdicts/{run_id}")
-
-    progress.once("lists", lambda: universe_refresh(spark, data_dir, out_dir=out_dir))
-    entries = read_symbols(spark, f"{out_dir}/lists")
-    store = refresh_store(Market(spark, data_dir), entries, out_dir, as_of, progress)
-    progress.once("screen", lambda: verdicts.replace(_daily_verdicts(entries, store, as_of)))
+    return _run_day(Market(spark, data_dir), output_folder(spark, out_dir), as_of, per_list, spans)
+
+
+def daily_signal_journal(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    days: Sequence[date] = JOURNAL_DAYS,
+    per_list: int | None = None,
+    spans: Spans = STANDARD_SPANS,
+) -> DataFrame:
+    """Run the daily screen for one or more days, and keep a journal of signals that came and went.
+
+    Each run sees only what had arrived by its day. It adds its verdicts to the table `journal`, or
+    replaces those of the same day, compared with the latest earlier day there. Returns the journal.
+    """
+    out_dir = output_folder(spark, out_dir)
+    journal = Table(spark, f"{out_dir}/journal", F.col("as_of").cast("string"))
+    for day in sorted(days):
+        verdicts = _run_day(Market(spark, data_dir, known_by=day), out_dir, day, per_list, spans)
+        journalled = journal.notes.get("days", [])
+        day_before = max((other for other in journalled if other < str(day)), default="")
+        entries = screen.signal_changes(verdicts, journal.read([day_before], or_empty=verdicts.schema))
+        notes = {"days": sorted({*journalled, str(day)})}
+        journal.replace(entries.select(F.lit(day).alias("as_of"), "*"), notes, partitions=[str(day)])
+    return journal.read()
+
+
+def _run_day(market: Market, out_dir: str, as_of: date, per_list: int | None, spans: Spans) -> DataFrame:
+    inputs = {name: market.state(name) for name in ("index_payloads", *PRICE_FEEDS)}
+    progress = Progress.resume(market.spark, out_dir, as_of=as_of, per_list=per_list, spans=spans, **inputs)
+    verdicts, rules = Table(market.spark, f"{out_dir}/verdicts/{as_of}"), screen.Rules(spans=spans)
+
+    progress.once("lists", lambda: refresh_lists(market, out_dir))
+    entries = read_symbols(market.spark, f"{out_dir}/lists")
+    if per_list is not None:
+        entries = entries.filter(F.col("list_pos") <= per_list)
+    store = refresh_store(market, entries, out_dir, as_of, progress)
+    progress.once("screen", lambda: verdicts.replace(_daily_verdicts(entries, store, as_of, rules)))
     progress.once("report", lambda: _save_buys(screen.signal_report(verdicts.read()), out_dir, as_of))
     return verdicts.read()
 
 
-def _daily_verdicts(entries: DataFrame, store: Table, as_of: date) -> DataFrame:
+def _daily_verdicts(entries: DataFrame, store: PriceStore, as_of: date, rules: screen.Rules) -> DataFrame:
     recent = store.read(quarters_within(as_of, SCREEN_LOOKBACK_DAYS))
-    bars = restrict_to_universe(filter_date_range(recent, as_of, SCREEN_LOOKBACK_DAYS), entries)
+    bars = checkpointed(restrict_to_universe(filter_date_range(recent, as_of, SCREEN_LOOKBACK_DAYS), entries))
     refreshed = bars.groupBy("symbol").agg((F.count("fetch_id") > 0).alias("refreshed"))
     return (
-        screen.symbol_status(listed_symbols(entries), bars)
+        screen.symbol_status(listed_symbols(entries), bars, rules=rules)
         .select("symbol", "status")
         .join(refreshed, "symbol", "left")
-        .join(screen.evaluate_symbols(bars), "symbol", "left")
+        .join(screen.evaluate_symbols(bars, rules), "symbol", "left")
         .fillna(False, ["refreshed", "is_touch", "is_buy"])
         .select(
             "symbol",
@@ -164,9 +247,9 @@ def _daily_verdicts(entries: DataFrame, store: Table, as_of: date) -> DataFrame:
     )
 
 
-def _split_training_rows(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    rows = screen.split_rows(Market(spark, data_dir).listed_bars(as_of, SCREEN_LOOKBACK_DAYS))
-    return rows.filter(F.col("role").isNotNull())
+def _split_training_rows(spark: SparkSession, data_dir: str, as_of: date, spans: Spans) -> DataFrame:
+    bars = Market(spark, data_dir).listed_bars(as_of, SCREEN_LOOKBACK_DAYS)
+    return screen.split_rows(bars, screen.Rules(spans=spans)).filter(F.col("role").isNotNull())
 
 
 def _bars_from_files(

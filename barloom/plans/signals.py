@@ -5,14 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.defaults import TOUCH_PROXIMITY
+from barloom.defaults import MOVE_THRESHOLD, TOUCH_PROXIMITY, TRADE_BARS
 from barloom.operators import signals
 from barloom.operators.features import labelled_features, touches_sma20
 from barloom.operators.hindsight import touches_then_and_now
 from barloom.operators.membership import credit_to_indexes, member_sets
+from barloom.operators.trades import equity_curves, touch_trades
+from barloom.operators.universe import restrict_to_universe
 from barloom.plans.market import Market
+from barloom.sources.folders import checkpointed, output_folder
 from barloom.sources.inputs import BAR_KEY
 from barloom.sources.payloads import usable
+from barloom.sources.tables import save_table
 
 # A quantile sketch of this accuracy is off by at most 1/10,000 of its values in rank.
 _QUANTILE_ACCURACY = 10_000
@@ -38,6 +42,39 @@ def touch_signal_outcomes(
     )
 
 
+def touch_trade_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    proximity: float = TOUCH_PROXIMITY,
+    move: float = MOVE_THRESHOLD,
+    max_bars: int = TRADE_BARS,
+) -> DataFrame:
+    """Trade the price rule on paper, one position per symbol at a time, and save the table `trades`.
+
+    A position is left on a move of 2% either way, or after seven bars. There are no costs.
+    """
+    trades = touch_trades(Market(spark, data_dir).bars(), proximity, move, max_bars)
+    return save_table(trades, f"{output_folder(spark, out_dir)}/trades")
+
+
+def list_portfolio_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    proximity: float = TOUCH_PROXIMITY,
+    move: float = MOVE_THRESHOLD,
+    max_bars: int = TRADE_BARS,
+) -> DataFrame:
+    """Save the table `equity_curves`: each list's paper trades against holding all its members."""
+    market = Market(spark, data_dir)
+    bars = checkpointed(restrict_to_universe(market.bars().select(*BAR_KEY, "close_price"), market.entries()))
+    curves = equity_curves(market.members(), bars, touch_trades(bars, proximity, move, max_bars))
+    return save_table(curves, f"{output_folder(spark, out_dir)}/equity_curves")
+
+
 def touch_rule_sweep(
     spark: SparkSession,
     data_dir: str,

@@ -1,6 +1,6 @@
 """The results of the signal studies, stated in SQL."""
 
-from barloom.plans.market_sql import ANSWERS, BARS, features, touches
+from barloom.plans.market_sql import ANSWERS, BARS, MEMBERS, features, touches
 
 _OUTCOMES = "sum(label)::BIGINT AS n_hits, avg(label) AS hit_rate, avg(future_returns) AS mean_return"
 
@@ -121,3 +121,60 @@ SELECT date_trunc('month', bar_date)::DATE AS month_start, feature, list(value O
 FROM (UNPIVOT features ON returns, rsi, future_returns INTO NAME feature VALUE value)
 GROUP BY ALL
 """
+
+_TRADES = f"""RECURSIVE {BARS}, {features()},
+exits AS (
+    SELECT t.symbol, t.bar_date AS entry_date, later.bar_date AS exit_date, later.close_price AS exit_price,
+        (later.bar_no - t.bar_no)::INT AS bars_held,
+        (later.close_price - t.close_price) / t.close_price AS trade_return,
+        CASE WHEN trade_return > 0.02 THEN 'gain' WHEN trade_return < -0.02 THEN 'loss'
+             WHEN bars_held >= 7 THEN 'time' END AS reason
+    FROM features t JOIN features later ON later.symbol = t.symbol AND later.bar_no > t.bar_no
+    WHERE t.is_touch AND later.close_price > 0 AND reason IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY t.symbol, t.bar_date ORDER BY later.bar_date) = 1
+),
+chances AS (
+    SELECT symbol, entry_date, entry_price, exit_date, exit_price, coalesce(reason, 'open') AS exit_reason,
+        bars_held, trade_return
+    FROM (SELECT symbol, bar_date AS entry_date, close_price AS entry_price FROM features WHERE is_touch)
+    LEFT JOIN exits USING (symbol, entry_date)
+),
+taken AS (
+    SELECT symbol, min(entry_date) AS entry_date FROM chances GROUP BY symbol
+    UNION ALL
+    SELECT last.symbol, min(next.entry_date)
+    FROM taken JOIN chances last USING (symbol, entry_date)
+    JOIN chances next ON next.symbol = last.symbol AND next.entry_date > last.exit_date
+    GROUP BY last.symbol
+),
+trades AS (SELECT * FROM chances JOIN taken USING (symbol, entry_date))"""
+
+TOUCH_TRADE_LEDGER = f"WITH {_TRADES} SELECT * FROM trades"
+
+LIST_PORTFOLIO_BACKTEST = f"""
+WITH {_TRADES}, {MEMBERS},
+growths AS (
+    SELECT symbol, bar_date,
+        close_price / lag(close_price) OVER (PARTITION BY symbol ORDER BY bar_date) AS growth,
+        EXISTS (
+            FROM trades t
+            WHERE t.symbol = bars.symbol
+                AND bar_date > entry_date AND bar_date <= coalesce(exit_date, bar_date)
+        ) AS is_held
+    FROM bars
+    WHERE close_price > 0
+),
+curves AS (
+    SELECT list_name, bar_date, count(*) AS n_bars, count(*) FILTER (is_held) AS n_held,
+        product(coalesce(avg(growth) FILTER (is_held), 1)) OVER w AS equity,
+        product(avg(growth)) OVER w AS benchmark_equity
+    FROM members JOIN growths USING (symbol)
+    WHERE growth IS NOT NULL
+    GROUP BY list_name, bar_date
+    WINDOW w AS (PARTITION BY list_name ORDER BY bar_date)
+)
+SELECT list_name, bar_date, n_bars, n_held, equity,
+    equity / greatest(1, max(equity) OVER (PARTITION BY list_name ORDER BY bar_date)) AS share_of_peak,
+    benchmark_equity
+FROM curves
+"""

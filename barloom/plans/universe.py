@@ -22,7 +22,7 @@ def universe_refresh(spark: SparkSession, data_dir: str, *, out_dir: str | None
     `unusable_payloads`, and an index that has only such keeps the list it had.
     """
     out_dir = output_folder(spark, out_dir)
-    write_symbols(newest_lists(usable(_vetted_answers(spark, data_dir, out_dir))), f"{out_dir}/lists")
+    refresh_lists(Market(spark, data_dir), out_dir)
     return read_symbols(spark, f"{out_dir}/lists").withColumnRenamed("list_name", "index_name")
 
 
@@ -37,7 +37,7 @@ def payload_validation(spark: SparkSession, data_dir: str, *, out_dir: str | Non
 
     The others go to the table `unusable_payloads` with their text.
     """
-    answers = _vetted_answers(spark, data_dir, output_folder(spark, out_dir))
+    answers = _vetted_answers(Market(spark, data_dir), output_folder(spark, out_dir))
     named = F.array_compact("symbols")
     return answers.select(
         "payload_id",
@@ -73,7 +73,12 @@ def membership_intervals(
     return save_table(runs, f"{output_folder(spark, out_dir)}/membership_intervals")
 
 
-def _vetted_answers(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    answers = checkpointed(Market(spark, data_dir).answers())
+def refresh_lists(market: Market, out_dir: str) -> None:
+    """The work of `universe_refresh`."""
+    write_symbols(newest_lists(usable(_vetted_answers(market, out_dir))), f"{out_dir}/lists")
+
+
+def _vetted_answers(market: Market, out_dir: str) -> DataFrame:
+    answers = checkpointed(market.answers())
     save_table(unusable(answers), f"{out_dir}/unusable_payloads")
     return answers

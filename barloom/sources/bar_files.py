@@ -12,7 +12,13 @@ from barloom.functions.numbers import parse_date, parse_price, parse_volume, tri
 from barloom.partitioning import spread
 from barloom.sources.inputs import BAR_KEY, BAR_VALUES, BAR_VALUES_DDL, PRICES
 from barloom.sources.symbol_files import EXACT_CSV
-from barloom.sources.text_files import CSV_SUFFIX, csv_name, without_suffix
+from barloom.sources.text_files import (
+    CSV_SUFFIX,
+    csv_name,
+    under_full_names,
+    under_stored_names,
+    without_suffix,
+)
 
 # The header of each column in a price file, in the order in which they are written.
 HEADERS = {
@@ -139,7 +145,7 @@ def write_histories(bars: DataFrame, folder: str, indexed: bool = False) -> None
     on_one_line = F.translate("symbol", "\r\n", "  ")
     named = bars.withColumn("file_name", csv_name(F.col("symbol"))).withColumn("symbol", on_one_line)
     (
-        spread(named, "file_name")
+        spread(under_stored_names(named, folder), "file_name")
         .sortWithinPartitions("file_name", F.asc("bar_date") if indexed else F.desc("bar_date"))
         .select("file_name", *[F.col(column).alias(header) for column, header in headers.items()])
         .write.partitionBy("file_name")
@@ -151,10 +157,8 @@ def write_histories(bars: DataFrame, folder: str, indexed: bool = False) -> None
 def read_histories(spark: SparkSession, folder: str) -> DataFrame:
     """Scan files that `write_histories` saved, whose columns are known to be in order."""
     reader = spark.read.schema(f"bar_date date, {BAR_VALUES_DDL}, ticker string, file_name string")
-    file_name, ticker = F.col("file_name"), F.col("ticker")
-    # The file's name is the symbol, unless that was too long and only the ticker has it in full.
-    symbol = F.when(csv_name(ticker) == file_name, ticker).otherwise(without_suffix(file_name))
-    return reader.csv(folder, **EXACT_CSV).select(symbol.alias("symbol"), "bar_date", *BAR_VALUES)
+    bars = under_full_names(reader.csv(folder, **EXACT_CSV), folder, spread_by="bar_date")
+    return bars.select(without_suffix(F.col("file_name")).alias("symbol"), "bar_date", *BAR_VALUES)
 
 
 def _column_places(header: Column, indexed: bool) -> Column:

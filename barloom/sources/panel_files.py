@@ -1,73 +1,89 @@
 """Wide CSV panels: a key column, then one price column per symbol in list order.
 
 Every list has its own header, so the lines are built as text and all lists are written by one
-job. A list too wide for one file goes on in further sheets, `<list>.csv.2` and so on, each a
-complete CSV file.
+job. Every line holds all columns. A large panel is shared among tasks by ranges of lines, and as
+with any CSV that Spark writes, each of its part files begins with the header.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.numbers import finite
-from barloom.partitioning import HISTORIES_PER_TASK, in_sequence, spread_in_turn, task_count
+from barloom.partitioning import (
+    HISTORIES_PER_TASK,
+    in_sequence,
+    salted_join,
+    spread,
+    spread_in_turn,
+    task_count,
+)
 from barloom.sources.folders import checkpointed
-from barloom.sources.text_files import CSV_SUFFIX, csv_name, read_text_files, without_suffix
+from barloom.sources.text_files import (
+    CSV_SUFFIX,
+    csv_name,
+    read_text_files,
+    under_stored_names,
+    without_suffix,
+)
 
 # Symbols may need quoting, so the header ends at the first line break outside quotes.
 _HEADER = r'^(?:"[^"]*+"|[^"\r\n]++)*+'
 _SYMBOL_CELL = r',((?:"[^"]*+")++|[^,]*+)'
 
+_COLUMNS_PER_STRIP = 128
+_CELLS_PER_PART = 4_000_000
+
 
 def write_panels(
-    panel: DataFrame, folder: str, key_header: str, sheet_columns: int = HISTORIES_PER_TASK
+    panel: DataFrame, folder: str, key_header: str, cells_per_part: int = _CELLS_PER_PART
 ) -> None:
-    """Save every list's panel under `folder/sheets`, and each sheet's size in `folder/contents`."""
-    columns = in_sequence(
-        checkpointed(panel), ["list_name"], ["entry_id"], "column_pos", rows_per_task=sheet_columns
+    """Save every list's panel under `folder/sheets`, and each panel's size in `folder/contents`."""
+    panel = checkpointed(panel)
+    contents = panel.groupBy("list_name").agg(
+        F.count("*").alias("n_symbols"), F.max(F.size("keys")).alias("n_lines")
+    )
+    contents.write.parquet(f"{folder}/contents")
+    contents = panel.sparkSession.read.schema(contents.schema).parquet(f"{folder}/contents")
+    n_parts = F.least(F.ceil(F.col("n_symbols") * F.col("n_lines") / cells_per_part), "n_lines")
+    # With a task for every part of a panel, no two of them end up in one file.
+    n_tasks = max(task_count(panel), contents.agg(F.max(n_parts)).first()[0] or 1)
+
+    columns = in_sequence(panel, ["list_name"], ["entry_id"], "column_pos", rows_per_task=HISTORIES_PER_TASK)
+    strips = salted_join(_strips(columns, key_header), contents, ["list_name"], "strip", sized_by=panel)
+    line_no = F.col("line_no")
+    own_part = F.array(F.floor((line_no - 1) * n_parts / F.col("n_lines")))
+    pieces = strips.select("*", F.posexplode("pieces").alias("line_no", "piece")).select(
+        csv_name(F.col("list_name")).alias("file_name"),
+        *("line_no", "strip", "piece"),
+        F.explode(F.when(line_no == 0, F.sequence(F.lit(0), n_parts - 1)).otherwise(own_part)).alias("part"),
     )
-    sheet_no = F.floor((F.col("column_pos") - 1) / sheet_columns).cast("int")
-    file_name = F.concat_ws(".", csv_name(F.col("list_name")), F.when(sheet_no > 0, sheet_no + 1))
-    placed = columns.withColumns({"sheet_no": sheet_no, "file_name": file_name})
-    in_order = F.sort_array(F.collect_list(F.struct("column_pos", "symbol", "prices")))
     (
-        spread_in_turn(placed, ["list_name"], "sheet_no", task_count(panel))
-        .groupBy("task", "file_name")
-        .agg(F.first("keys").alias("keys"), in_order.alias("columns"))
-        .select("file_name", _sheet_text(key_header, F.col("keys"), F.col("columns")).alias("text"))
+        spread_in_turn(under_stored_names(pieces, f"{folder}/sheets"), ["file_name"], "part", n_tasks)
+        .groupBy("task", "file_name", "line_no")
+        .agg(
+            F.array_join(F.sort_array(F.collect_list(F.struct("strip", "piece")))["piece"], ",").alias("line")
+        )
+        .sortWithinPartitions("file_name", "line_no")
+        .select("file_name", "line")
         .write.partitionBy("file_name")
+        .mode("append")
         .text(f"{folder}/sheets")
     )
-    contents = placed.groupBy("list_name", "file_name").agg(
-        F.min("column_pos").cast("int").alias("first_column"),
-        F.count("*").alias("n_symbols"),
-        F.max(F.size("keys")).alias("n_lines"),
-    )
-    contents.write.parquet(f"{folder}/contents")
 
 
-def read_panels(spark: SparkSession, folder: str, key_type: str) -> DataFrame:
-    """Every cell of the saved panels, empty ones included, with its symbol from the header."""
-    reader = spark.read.schema("list_name string, file_name string, first_column int")
-    sheets = read_text_files(spark, f"{folder}/sheets", "text")
-    return _parse_sheets(sheets.join(reader.parquet(f"{folder}/contents"), "file_name"), key_type)
+def read_panels(spark: SparkSession, path: str, key_type: str) -> DataFrame:
+    """Every cell of a wide CSV file or a folder of them, empty ones included.
 
-
-def read_plain_panels(spark: SparkSession, path: str, key_type: str) -> DataFrame:
-    """`read_panels` for wide CSV files from elsewhere. Each is a list named after its file."""
+    Each file is a list named after it, and a cell's symbol is taken from the header.
+    """
     files = read_text_files(spark, path, "text").filter(F.col("file_name").endswith(CSV_SUFFIX))
-    sheets = files.withColumns({"list_name": without_suffix(F.col("file_name")), "first_column": F.lit(1)})
-    return _parse_sheets(sheets, key_type)
-
-
-def _parse_sheets(sheets: DataFrame, key_type: str) -> DataFrame:
-    """The cells of wide CSV texts, given as rows of `list_name`, `first_column` and `text`."""
     symbols = F.transform(F.regexp_extract_all("header", F.lit(_SYMBOL_CELL), 1), _unquoted)
     body = F.btrim(F.substr("text", F.length("header") + 1), F.lit("\r\n"))
     cell = F.get("cells", F.col("offset") + 1)
     return (
-        sheets.withColumn("header", F.regexp_extract("text", _HEADER, 0))
-        .withColumn("symbols", symbols)
-        .select("list_name", "first_column", "symbols", F.explode(F.split(body, "\r?\n")).alias("line"))
+        files.withColumn("header", F.regexp_extract("text", _HEADER, 0))
+        .withColumns({"list_name": without_suffix(F.col("file_name")), "symbols": symbols})
+        .select("list_name", "symbols", F.explode(F.split(body, "\r?\n")).alias("line"))
         .withColumn("cells", F.split("line", ","))
         .withColumn("key", F.col("cells")[0].cast(key_type))
         .select("*", F.posexplode_outer("symbols").alias("offset", "symbol"))
@@ -75,19 +91,35 @@ def _parse_sheets(sheets: DataFrame, key_type: str) -> DataFrame:
             "list_name",
             "key",
             "symbol",
-            (F.col("first_column") + F.col("offset")).alias("column_pos"),
+            (F.col("offset") + 1).alias("column_pos"),
             finite(F.when(cell != "", cell.try_cast("double"))).alias("adjclose"),
         )
     )
 
 
-def _sheet_text(key_header: str, keys: Column, columns: Column) -> Column:
+def _strips(columns: DataFrame, key_header: str) -> DataFrame:
+    """Per list and `strip` of neighbouring columns, its `pieces` of the header and of every line."""
+
+    def piece(key: Column, cells: Column) -> Column:
+        return F.concat_ws(",", F.when(F.col("strip") == 0, key), F.array_join(cells, ",", ""))
+
     def line(key: Column, row: Column) -> Column:
-        cells = F.transform(columns, lambda column: column["prices"][row].cast("string"))
-        return F.concat(key.cast("string"), F.lit(","), F.array_join(cells, ",", ""))
+        return piece(
+            key.cast("string"), F.transform("columns", lambda column: column["prices"][row].cast("string"))
+        )
 
-    header = F.concat_ws(",", F.lit(key_header), F.transform(columns["symbol"], _quoted))
-    return F.concat_ws("\n", header, F.transform(keys, line))
+    header = piece(F.lit(key_header), F.transform("columns.symbol", _quoted))
+    in_order = F.sort_array(F.collect_list(F.struct("column_pos", "symbol", "prices")))
+    return (
+        spread(
+            columns.withColumn("strip", F.floor((F.col("column_pos") - 1) / _COLUMNS_PER_STRIP)),
+            "list_name",
+            "strip",
+        )
+        .groupBy("list_name", "strip")
+        .agg(F.first("keys").alias("keys"), in_order.alias("columns"))
+        .select("list_name", "strip", F.array_prepend(F.transform("keys", line), header).alias("pieces"))
+    )
 
 
 def _quoted(symbol: Column) -> Column:

@@ -1,5 +1,7 @@
 """A durable record of the steps that a run has finished."""
 
+import hashlib
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -19,6 +21,17 @@ class Progress:
     spark: SparkSession
     folder: str
 
+    @classmethod
+    def resume(cls, spark: SparkSession, out_dir: str, **about: object) -> "Progress":
+        """Go on with the folder's last run if it was about the same input and options; else begin anew."""
+        digest = hashlib.sha256(json.dumps(about, sort_keys=True, default=str).encode()).hexdigest()[:16]
+        runs = f"{out_dir}/progress/runs"
+        last = max(folders.list_names(spark, runs), default="")
+        name = last if last.endswith(digest) else f"{folders.fresh_name()}-{digest}"
+        progress = cls(spark, f"{runs}/{name}")
+        progress.once("begun", lambda: None)
+        return progress
+
     def is_done(self, step: str) -> bool:
         """Whether this or an earlier attempt at the run finished the step."""
         return folders.exists(self.spark, self._marker(step))

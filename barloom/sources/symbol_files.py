@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barloom.partitioning import ROWS_PER_TASK
 from barloom.sources import folders
 from barloom.sources.inputs import no_rows
-from barloom.sources.text_files import csv_name
+from barloom.sources.text_files import csv_name, under_stored_names
 
 LIST_COLUMNS = ("list_name", "list_pos", "symbol", "payload_id")
 LIST_SCHEMA = "list_name string, list_pos int, symbol string, payload_id bigint"
@@ -29,8 +29,9 @@ _EXACT_READER = {**EXACT_CSV, "multiLine": True, "nullValue": "\0"}
 
 def write_symbols(lines: DataFrame, folder: str) -> None:
     """Overwrite the lists that occur in `lines`, and leave all other saved lists alone."""
+    named = lines.select(*LIST_COLUMNS, csv_name(F.col("list_name")).alias("file_name"))
     (
-        lines.select(*LIST_COLUMNS, csv_name(F.col("list_name")).alias("file_name"))
+        under_stored_names(named, folder)
         .repartition("file_name", F.floor(F.col("list_pos") / ROWS_PER_TASK))
         .sortWithinPartitions("file_name", "list_pos")
         .write.partitionBy("file_name")

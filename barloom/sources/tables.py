@@ -8,7 +8,7 @@ at a time.
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, timedelta
 from itertools import count
 
@@ -16,11 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barloom.partitioning import bucket_of
 from barloom.sources import folders
 from barloom.sources.inputs import no_rows
 
+BUCKETS = 16
+
 _PART = "part"
 _WHOLE = "all"
+_COMMIT = "_commit"
+# So many added folders of a partition are folded into one, as many of those into one, and so on.
+_FOLD = 8
+_UNWRITTEN = dict(version=0, batch_id=None, schema=None, folders={}, additions={}, newest=None, notes={})
 
 
 def by_quarter(date_column: str) -> Column:
@@ -28,22 +35,23 @@ def by_quarter(date_column: str) -> Column:
     return F.concat_ws("q", F.year(date_column), F.quarter(date_column))
 
 
+def by_bucket(key: str) -> Column:
+    """Partition names from a hash of the key, for tables that are read and changed key by key."""
+    return bucket_of(key, BUCKETS).cast("string")
+
+
 def quarters_within(as_of: date, lookback_days: int) -> set[str]:
     """The `by_quarter` partitions that a lookback reaches into."""
     days = (as_of - timedelta(back) for back in range(lookback_days))
     return {f"{day.year}q{(day.month + 2) // 3}" for day in days}
 
 
-def replacing(*keys: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """The plainest way to combine in a merge: a changed row takes the place of the stored one."""
-    return lambda stored, changes: changes.unionByName(stored.join(changes, list(keys), "left_anti"))
-
-
 class Table:
     """A stored table, optionally split by an expression that gives a few plain partition names.
 
     Writers may pass the `batch_id` of a stream's micro-batch. A batch that the table already
-    holds is then skipped, which makes a replay after a restart harmless.
+    holds is then skipped, which makes a replay after a restart harmless. They may also pass
+    `notes`, such as the input that the rows came from, to be committed together with them.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
@@ -62,6 +70,11 @@ class Table:
         limit = next(2**power for power in count() if is_unused(2**power))
         return bisect_left(range(1, limit), True, lo=limit // 2, key=is_unused)
 
+    @property
+    def notes(self) -> dict:
+        """The notes last committed."""
+        return self._head()["notes"]
+
     def read(
         self, partitions: Collection[str] | None = None, or_empty: StructType | str | None = None
     ) -> DataFrame:
@@ -72,12 +85,16 @@ class Table:
         head = self._head()
         if not head["version"] and or_empty is None:
             raise FileNotFoundError(f"No table has been committed at {self.path}.")
-        return self._scan(head, head["folders"] if partitions is None else partitions, or_empty)
+        return self._scan(head, head["folders"] if partitions is None else partitions, or_empty).drop(_COMMIT)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        head = self._head()
-        self._commit(head, rows, dropping=head["folders"])
+    def matching(self, keys: DataFrame, or_empty: StructType | str | None = None) -> DataFrame:
+        """The rows that agree with some row of `keys`, reading only the partitions of those."""
+        return self._scan(self._head(), self._partitions_of(keys), or_empty, keys.distinct()).drop(_COMMIT)
+
+    def replace(self, rows: DataFrame, notes: dict | None = None, partitions: Collection[str] = ()) -> None:
+        """Make `rows` the whole table, or the whole of the named partitions."""
+        head = self._head() | ({} if partitions else {"newest": None, "notes": {}})
+        self._commit(head, rows, dropping=partitions or head["folders"], notes=notes)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows without touching the stored ones."""
@@ -85,16 +102,33 @@ class Table:
         if not _holds_batch(head, batch_id):
             self._commit(head, rows, dropping=(), batch_id=batch_id)
 
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        batch_id: int | None = None,
+        version: str = _COMMIT,
+        notes: dict | None = None,
+    ) -> None:
+        """Write just these rows, one per key. Readers get each key's row of the greatest `version`.
+
+        That is the one written last, unless a column is named.
+        """
+        head = self._head() | {"newest": {"keys": list(keys), "version": version}}
+        if not _holds_batch(head, batch_id):
+            rows = rows.withColumn(_COMMIT, F.lit(head["version"] + 1)) if version == _COMMIT else rows
+            self._commit(head, rows, dropping=(), batch_id=batch_id, notes=notes)
+
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch_id: int | None = None,
-        affected: DataFrame | None = None,
+        notes: dict | None = None,
     ) -> None:
         """Rewrite just the partitions that `changes` fall in, as `combine(stored, changes)`.
 
-        `affected` names further rows whose partitions must be rewritten, such as rows to remove.
+        A table is changed either this way or by `upsert`.
         """
         head = self._head()
         if _holds_batch(head, batch_id):
@@ -102,10 +136,9 @@ class Table:
         changes.persist()
         try:
             touched = self._partitions_of(changes)
-            if affected is not None:
-                touched |= self._partitions_of(affected)
-            stored = self._scan(head, touched, changes.schema)
-            self._commit(head, combine(stored, changes), dropping=touched, batch_id=batch_id)
+            self._commit(
+                head, combine(self._scan(head, touched, changes.schema), changes), touched, batch_id, notes
+            )
         finally:
             changes.unpersist()
 
@@ -117,9 +150,9 @@ class Table:
 
     def _head(self) -> dict:
         version = self.version
-        if not version:
-            return {"version": 0, "batch_id": None, "schema": None, "folders": {}}
-        return json.loads(folders.read_text(self.spark, self._commit_file(version)))
+        return _UNWRITTEN | (
+            json.loads(folders.read_text(self.spark, self._commit_file(version))) if version else {}
+        )
 
     def _commit_file(self, version: int) -> str:
         return f"{self.path}/_commits/{version:08d}.json"
@@ -130,13 +163,24 @@ class Table:
         return set(rows.agg(F.collect_set(self.partition)).first()[0])
 
     def _scan(
-        self, head: dict, partitions: Collection[str], fallback: StructType | str | None
+        self,
+        head: dict,
+        partitions: Collection[str],
+        fallback: StructType | str | None,
+        keys: DataFrame | None = None
     ) -> DataFrame:
         schema = StructType.fromJson(head["schema"]) if head["schema"] else fallback
-        names = [name for part in sorted(partitions) for name in head["folders"].get(part, [])]
-        if not names:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/data/{n}" for n in names])
+
+        def rows_in(parts: Collection[str]) -> DataFrame:
+            paths = [
+                f"{self.path}/data/{name}" for part in sorted(parts) for name in head["folders"].get(part, [])
+            ]
+            rows = self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+            return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
+
+        layered = {part for part in partitions if head["newest"] and len(head["folders"].get(part, [])) > 1}
+        plain = rows_in(set(partitions) - layered)
+        return plain.unionByName(_newest_rows(rows_in(layered), **head["newest"])) if layered else plain
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Save the rows in a new folder, and tell where each partition went."""
@@ -155,17 +199,31 @@ class Table:
         }
 
     def _commit(
-        self, head: dict, rows: DataFrame, dropping: Collection[str], batch_id: int | None = None
+        self,
+        head: dict,
+        rows: DataFrame,
+        dropping: Collection[str],
+        batch_id: int | None = None,
+        notes: dict | None = None,
     ) -> None:
         live = {part: names for part, names in head["folders"].items() if part not in dropping}
-        for part, name in self._write(rows).items():
-            live[part] = [*live.get(part, []), name]
-        commit = {
+        additions = {part: head["additions"].get(part, 0) for part in live}
+        commit = head | {
             "version": head["version"] + 1,
             "batch_id": head["batch_id"] if batch_id is None else batch_id,
             "schema": rows.schema.toNullable().jsonValue(),
             "folders": live,
+            "additions": additions,
+            "notes": notes or head["notes"],
         }
+        due = {}
+        for part, name in self._write(rows).items():
+            live[part], additions[part] = [*live.get(part, []), name], additions.get(part, 0) + 1
+            if additions[part] % _FOLD == 0:
+                due[part] = live[part][-_folders_to_fold(additions[part]) :]
+        if due:
+            for part, name in self._write(self._scan(commit | {"folders": due}, due, None)).items():
+                live[part] = [*live[part][: -len(due[part])], name]
         folders.publish_text(self.spark, self._commit_file(commit["version"]), json.dumps(commit))
 
 
@@ -173,10 +231,24 @@ def _holds_batch(head: dict, batch_id: int | None) -> bool:
     return None not in (batch_id, head["batch_id"]) and batch_id <= head["batch_id"]
 
 
-def save_table(rows: DataFrame, path: str, partition: Column | None = None) -> DataFrame:
+def _folders_to_fold(additions: int) -> int:
+    """Folding goes like carrying in a counter, so folders and rewrites both grow as a logarithm."""
+    return 1 if additions % _FOLD else _FOLD - 1 + _folders_to_fold(additions // _FOLD)
+
+
+def _newest_rows(rows: DataFrame, keys: list[str], version: str) -> DataFrame:
+    order = F.coalesce(version, F.lit(0))
+    return rows.groupBy(*keys).agg(
+        *[F.max_by(name, order).alias(name) for name in rows.columns if name not in keys]
+    )
+
+
+def save_table(
+    rows: DataFrame, path: str, partition: Column | None = None, notes: dict | None = None
+) -> DataFrame:
     """Replace the table at `path` by the rows, and return them as read back."""
     table = Table(rows.sparkSession, path, partition)
-    table.replace(rows)
+    table.replace(rows, notes)
     return table.read()
 
 

@@ -1,26 +1,27 @@
 """Folders of small text files in which the file's name says what it holds.
 
 Spark chooses the names of the files it writes, so a file written here becomes the partition
-`file_name=<name>/` with one part file. The reader takes that form and plain files alike.
+`file_name=<name>/`. The readers take that form and plain files alike. A name that no folder could
+bear is stored under an alias, and the folder's table `_aliases` gives it back to the readers.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.partitioning import spread
+from barloom.partitioning import ROWS_PER_TASK, salted_join, spread
 from barloom.sources import folders
 from barloom.sources.inputs import no_rows
 
 CSV_SUFFIX = ".csv"
 
 # File systems allow 255 bytes per name, and escaping can make three bytes of one.
-_LONGEST_PLAIN_NAME = 75
+_LONGEST_PLAIN_NAME = 79
+_ALIASES = "_aliases"
 
 
 def csv_name(name: Column) -> Column:
-    """`<name>.csv`. A name too long for a file gives way to its digest."""
-    fits = F.octet_length(name) <= _LONGEST_PLAIN_NAME
-    return F.concat(F.when(fits, name).otherwise(F.sha2(name, 256)), F.lit(CSV_SUFFIX))
+    """`<name>.csv`."""
+    return F.concat(name, F.lit(CSV_SUFFIX))
 
 
 def without_suffix(file_name: Column, suffix: str = CSV_SUFFIX) -> Column:
@@ -29,22 +30,70 @@ def without_suffix(file_name: Column, suffix: str = CSV_SUFFIX) -> Column:
     return F.when(file_name.endswith(suffix), stem).otherwise(file_name)
 
 
+def under_stored_names(rows: DataFrame, folder: str) -> DataFrame:
+    """The rows with a `file_name` fit for a partition of the folder, whose aliases are saved first."""
+    name = F.col("file_name")
+    needs_alias = ~F.octet_length(name).between(1, _LONGEST_PLAIN_NAME)
+    # An alias is itself too long for a plain name, so the two never meet.
+    alias = F.sha2(name, 384)
+    aliases = rows.filter(needs_alias).select(alias.alias("file_name"), name.alias("full_name"))
+    if not aliases.isEmpty():
+        aliases.distinct().write.parquet(f"{folder}/{_ALIASES}/names", mode="append")
+    return rows.withColumn("file_name", F.when(needs_alias, alias).otherwise(name))
+
+
+def under_full_names(rows: DataFrame, folder: str, spread_by: str = "file_name") -> DataFrame:
+    """The inverse of `under_stored_names`, for rows read from the folder."""
+    spark, path = rows.sparkSession, f"{folder}/{_ALIASES}/names"
+    if not folders.exists(spark, path):
+        return rows
+    aliases = spark.read.schema("file_name string, full_name string").parquet(path).distinct()
+    named = salted_join(rows, aliases, ["file_name"], spread_by, "left", ROWS_PER_TASK)
+    return named.withColumn("file_name", F.coalesce("full_name", "file_name")).select(rows.columns)
+
+
 def write_text_files(files: DataFrame, text_column: str, folder: str) -> None:
-    """Lay out rows of `file_name` and text as a new folder. A null text gives a blank file."""
-    texts = files.select("file_name", F.coalesce(text_column, F.lit("")))
-    spread(texts, "file_name").write.partitionBy("file_name").text(folder)
+    """Write rows of `file_name` and text, over files of the same names. A null text gives a blank file."""
+    texts = under_stored_names(files.select("file_name", F.coalesce(text_column, F.lit(""))), folder)
+    writer = spread(texts, "file_name").write.partitionBy("file_name")
+    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").text(folder)
+
 
+def read_text_files(
+    spark: SparkSession, folder: str, text_column: str, modified_from: int | None = None
+) -> DataFrame:
+    """One row per file: `file_name`, `modified_at` and its whole text. No folder, no rows.
 
-def read_text_files(spark: SparkSession, folder: str, text_column: str) -> DataFrame:
-    """One row per file: `file_name`, `modified_at` and its whole text. No folder, no rows."""
+    Files last written before `modified_from`, in microseconds since 1970, are not opened.
+    """
     if not folders.exists(spark, folder):
         return no_rows(spark, f"file_name string, modified_at timestamp_ntz, {text_column} string")
-    files = spark.read.schema(f"{text_column} string").text(folder, wholetext=True)
-    # Spark gives a plain file's name as part of a URI, where '+' does not stand for a space.
-    plain_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    name = F.col("file_name").cast("string") if "file_name" in files.columns else plain_name
-    return files.select(
-        name.alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
-        text_column,
+    files = spark.read.schema(f"{text_column} string").text(folder, wholetext=True, recursiveFileLookup=True)
+    modified = F.col("_metadata.file_modification_time")
+    if modified_from is not None:
+        files = files.filter(modified >= F.timestamp_micros(F.lit(modified_from)))
+    texts = files.select(_stored_name(), modified.cast("timestamp_ntz").alias("modified_at"), text_column)
+    return under_full_names(texts, folder)
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's name, when it was `modified`, and a `stamp` that any write changes. None is opened."""
+    if not folders.exists(spark, folder):
+        return no_rows(spark, "file_name string, modified bigint, stamp bigint")
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    stamp = F.xxhash64("path", "length", "modificationTime").alias("stamp")
+    return under_full_names(
+        files.select(_stored_name(), F.unix_micros("modificationTime").alias("modified"), stamp), folder
     )
+
+
+def _stored_name() -> Column:
+    """A scanned file's name: that of its partition, which is escaped twice, or else its own."""
+
+    def unescaped(name: Column) -> Column:
+        # In a path, '+' does not stand for a space.
+        return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+    partition = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1)
+    name = F.when(partition != "", unescaped(partition)).otherwise(F.col("_metadata.file_name"))
+    return unescaped(name).alias("file_name")

@@ -5,6 +5,7 @@ adds a trigger and a checkpoint. Each `stream_*` job runs one on the input table
 
 Bars are restated months later and copies of a row arrive at any distance, so no watermark is
 safe and no row is ever dropped as late. What must be remembered for ever lives on storage, in
-tables that commit each micro-batch at most once. Every batch is reduced by an aggregation before
-it meets that state, so a symbol that floods the feed does not land on one task.
+tables that commit each micro-batch at most once and take only the rows that it changed. A batch
+meets that state only reduced by an aggregation or salted, so a symbol that floods the feed does
+not land on one task.
 """

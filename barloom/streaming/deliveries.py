@@ -12,10 +12,12 @@ from barloom.operators.features import touches_sma20
 from barloom.plans.market import Market
 from barloom.sources.folders import output_folder
 from barloom.sources.inputs import BAR_KEY
-from barloom.sources.tables import Table, by_quarter, read_table, replacing
+from barloom.sources.tables import Table, by_bucket, by_quarter, read_table
 from barloom.streaming.feed import run_stream
 from barloom.streaming.state import first_arrivals, stored_for, unseen, updated_indicators
 
+_LONG_BREAKS = "breaks"
+
 
 def bar_upsert_writer(deliveries: DataFrame, folder: str) -> DataStreamWriter:
     """Merge each batch into the table `bars`, and put unkeyed deliveries in `rejected`."""
@@ -23,9 +25,8 @@ def bar_upsert_writer(deliveries: DataFrame, folder: str) -> DataStreamWriter:
     def apply(batch: DataFrame, batch_id: int) -> None:
         rejected = Table(batch.sparkSession, f"{folder}/rejected")
         rejected.append(unseen(rejected_deliveries(batch), rejected, "bar_id"), batch_id)
-        Table(batch.sparkSession, f"{folder}/bars", by_quarter("bar_date")).merge(
-            current_bars(batch), lambda stored, new: current_bars(stored.unionByName(new)), batch_id
-        )
+        bars = Table(batch.sparkSession, f"{folder}/bars", by_quarter("bar_date"))
+        bars.upsert(current_bars(batch), BAR_KEY, batch_id, version="bar_id")
 
     return deliveries.writeStream.foreachBatch(apply)
 
@@ -34,19 +35,27 @@ def board_writer(deliveries: DataFrame, folder: str) -> DataStreamWriter:
     """Keep each symbol's newest indicators in the table `board`, with the 50 bars behind them."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        board = Table(batch.sparkSession, f"{folder}/board")
-        rows = updated_indicators(board, current_bars(batch, ["close_price"]), "symbol", "bar_id")
-        board.merge(rows.withColumn("is_touch", touches_sma20()), replacing("symbol"), batch_id)
+        board = Table(batch.sparkSession, f"{folder}/board", by_bucket("symbol"))
+        bars, symbols = current_bars(batch, ["close_price"]), batch.filter(is_keyed()).select("symbol")
+        rows = updated_indicators(board, symbols, bars, "symbol", "bar_id")
+        board.upsert(rows.withColumn("is_touch", touches_sma20()), ["symbol"], batch_id)
 
     return deliveries.writeStream.foreachBatch(apply)
 
 
+def context_table(spark: SparkSession, folder: str) -> Table:
+    """The table for the `alert_context`, split so that a batch reads only the quarters it concerns."""
+    partition = F.when(F.col("for_date").isNull(), _LONG_BREAKS).otherwise(by_quarter("for_date"))
+    return Table(spark, f"{folder}/context", partition)
+
+
 def alert_writer(deliveries: DataFrame, folder: str) -> DataStreamWriter:
-    """Test deliveries against the table `context`, and add each touch once to `alerts`."""
+    """Test deliveries against the `context_table`, and add each touch once to `alerts`."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         alerts = Table(batch.sparkSession, f"{folder}/alerts")
-        context = read_table(batch.sparkSession, f"{folder}/context")
+        quarters = batch.agg(F.collect_set(by_quarter("bar_date"))).first()[0]
+        context = context_table(batch.sparkSession, folder).read([*quarters, _LONG_BREAKS])
         touches = alerting_deliveries(batch.distinct(), context)
         alerts.append(touches.join(stored_for(alerts, batch, "bar_id"), "bar_id", "left_anti"), batch_id)
 
@@ -74,8 +83,8 @@ def candle_writer(deliveries: DataFrame, folder: str) -> DataStreamWriter:
         bars = batch.select(*key, F.inline("bars"))
         candles = bars.groupBy(*key).agg(*resample_ohlc(), *resample_volume())
         table = Table(batch.sparkSession, f"{folder}/candles", by_quarter("bucket_start"))
-        # A replayed batch is merged again, which does no harm: skipped, it would not commit its state.
-        table.merge(candles, replacing(*key))
+        # A replayed batch is written again, which does no harm: skipped, it would not commit its state.
+        table.upsert(candles, key)
 
     return changed.writeStream.outputMode("update").foreachBatch(apply)
 
@@ -138,7 +147,7 @@ def stream_touch_alerts(
     The history is fixed when the call starts. Returns the count and the first alert per bar.
     """
     folder = f"{output_folder(spark, out_dir)}/stream_touch_alerts"
-    Table(spark, f"{folder}/context").replace(alert_context(Market(spark, data_dir).bars()))
+    context_table(spark, folder).replace(alert_context(Market(spark, data_dir).bars()))
     run_stream(spark, data_dir, ["daily_bars"], alert_writer, folder, follow)
     return (
         read_table(spark, f"{folder}/alerts")

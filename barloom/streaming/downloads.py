@@ -15,7 +15,7 @@ from barloom.operators.features import INDICATORS, MODEL_INPUTS, all_present
 from barloom.partitioning import ROWS_PER_TASK, salted_join
 from barloom.plans.market import Market
 from barloom.sources.folders import output_folder
-from barloom.sources.tables import Table, by_quarter, read_table, replacing
+from barloom.sources.tables import Table, by_bucket, by_quarter, read_table
 from barloom.streaming.feed import run_stream
 from barloom.streaming.state import stored_for, updated_indicators
 
@@ -39,21 +39,29 @@ def fetch_join_writer(attempts: DataFrame, landed: DataFrame, folder: str) -> Da
         known = stored_for(log, batch, "fetch_id").distinct()
         concerned = known.join(batch.select("fetch_id").distinct(), "fetch_id", "left_semi")
         fetches = Table(batch.sparkSession, f"{folder}/fetches", by_quarter("fetched_at"))
-        fetches.merge(_delivered_in_time(concerned), replacing("fetch_id"), batch_id)
+        fetches.upsert(_delivered_in_time(concerned), ["fetch_id"], batch_id)
 
     return events.writeStream.foreachBatch(apply)
 
 
+def forests_table(spark: SparkSession, folder: str) -> Table:
+    """The table of saved forests, split so that a batch of few symbols reads few of them."""
+    return Table(spark, f"{folder}/forests", by_bucket("symbol"))
+
+
 def scoring_writer(landed: DataFrame, folder: str) -> DataStreamWriter:
-    """Keep the table `scores` for the attempts in the table `fetches`, with the table `forests`."""
+    """Keep the table `scores` for the attempts in the table `fetches`, with the `forests_table`."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fetches, forests = read_table(spark, f"{folder}/fetches"), read_table(spark, f"{folder}/forests")
+        fetches = stored_for(Table(spark, f"{folder}/fetches"), batch, "fetch_id")
+        fetches = fetches.join(batch.select("fetch_id").distinct(), "fetch_id", "left_semi")
         scores = Table(spark, f"{folder}/scores", by_quarter("fetched_at"))
         bars = newest_versions(batch, ["fetch_id", "bar_date"], "row_id", ["close_price"])
-        newest = updated_indicators(scores, bars, "fetch_id", "row_id").join(fetches, "fetch_id")
-        scores.merge(score_symbols(newest, forests, "fetch_id"), replacing("fetch_id"), batch_id)
+        newest = updated_indicators(scores, fetches.drop("symbol"), bars, "fetch_id", "row_id")
+        forests = forests_table(spark, folder).matching(fetches.select("symbol"))
+        scored = score_symbols(newest.join(fetches, "fetch_id"), forests, "fetch_id", sized_by=fetches)
+        scores.upsert(scored, ["fetch_id"], batch_id)
 
     dated = landed.select("fetch_id", "bar_date", "close_price", "row_id").dropna(subset="bar_date")
     return dated.writeStream.foreachBatch(apply)
@@ -81,7 +89,7 @@ def stream_model_scoring(
     The forests are trained as of `as_of` on the first call, and only loaded on later ones.
     """
     market, folder = Market(spark, data_dir), f"{output_folder(spark, out_dir)}/stream_model_scoring"
-    forests = Table(spark, f"{folder}/forests")
+    forests = forests_table(spark, folder)
     if not forests.version:
         forests.replace(fit_symbol_forests(split_rows(market.listed_bars(as_of, SCREEN_LOOKBACK_DAYS))))
     good = market.table("fetch_log").filter(F.col("outcome") == OK)

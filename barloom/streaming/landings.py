@@ -9,7 +9,7 @@ from barloom.partitioning import ROWS_PER_TASK, salted_join
 from barloom.sources.bar_files import file_ledger, read_indexed_bars
 from barloom.sources.folders import output_folder
 from barloom.sources.payloads import parse_payloads, unusable, usable
-from barloom.sources.tables import Table, read_table
+from barloom.sources.tables import Table, by_bucket, read_table
 from barloom.streaming.feed import run_stream
 from barloom.streaming.state import first_arrivals, unseen
 
@@ -32,9 +32,9 @@ def membership_writer(payloads: DataFrame, folder: str) -> DataStreamWriter:
                 F.col("payload_id").alias("last_payload_id"),
                 F.lit(1).alias("n_payloads"),
             )
-            Table(spark, f"{folder}/members").merge(
-                _tally(sightings), lambda stored, new: _tally(stored.unionByName(new)), batch_id
-            )
+            members = Table(spark, f"{folder}/members", by_bucket("index_name"))
+            earlier = members.matching(fresh.select("index_name"), or_empty=sightings.schema)
+            members.upsert(_tally(earlier.unionByName(sightings)), ["index_name", "symbol"], batch_id)
 
     return payloads.writeStream.foreachBatch(apply)
 

@@ -39,11 +39,15 @@ def first_arrivals(batch: DataFrame, batch_id: int, seen: Table, key: str) -> It
         fresh.unpersist()
 
 
-def updated_indicators(board: Table, bars: DataFrame, series: str, version: str) -> DataFrame:
-    """The board's new rows for the series that got `bars`, which may be late or restated ones."""
+def updated_indicators(
+    board: Table, keys: DataFrame, bars: DataFrame, series: str, version: str
+) -> DataFrame:
+    """The board's new rows for the series that got `bars`, which may be late or restated ones.
+
+    `keys` names those series, with whatever else decides their partition of the board.
+    """
     recent = f"array<struct<bar_date: date, close_price: double, {version}: bigint>>"
-    schema = f"{series} {bars.schema[series].dataType.simpleString()}, recent {recent}"
-    touched = board.read(or_empty=schema).join(bars.select(series).distinct(), series, "left_semi")
+    touched = board.matching(keys, or_empty=f"{keys.schema.toDDL()}, recent {recent}")
     known = touched.select(series, F.inline("recent")).unionByName(bars).repartition(series)
     current = newest_versions(known, [series, "bar_date"], version, ["close_price"])
     return newest_indicators(current, series, version)

@@ -112,6 +112,11 @@ def files_under(folder: Path | str, pattern: str = "*") -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob(pattern) if path.is_file()}
 
 
+def rows_written(folder: Path | str) -> int:
+    """The rows of all Parquet files below a folder, superseded ones included."""
+    return sum(pq.read_metadata(path).num_rows for path in files_under(folder, "part-*.parquet"))
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a query in DuckDB, with the raw tables of a folder as views."""
     with duckdb.connect() as database:

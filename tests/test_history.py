@@ -1,3 +1,4 @@
+from collections.abc import Sequence
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ from barloom.plans.bars_sql import LOOKBACK_BARS
 from barloom.plans.history_sql import HISTORY_REFRESH
 from barloom.sources.bar_files import read_bars, read_indexed_bars
 from barloom.sources.inputs import SchemaMismatch
-from barloom.sources.tables import Table, read_table
+from barloom.sources.tables import read_table
 from barloom.sources.text_files import read_text_files
 from tests.support import (
     assert_agrees_with_sql,
@@ -19,13 +20,14 @@ from tests.support import (
     input_table,
     list_entries,
     rows_of,
+    rows_written,
     run_sql,
     write_market,
 )
 
 
-def downloads(symbols: str, lookback_days: int, price: float) -> dict[str, list[dict]]:
-    """A list of the one-letter symbols, and a good download of three bars for each."""
+def downloads(symbols: Sequence[str], lookback_days: int, price: float) -> dict[str, list[dict]]:
+    """A list of the symbols, and a good download of three bars for each."""
     attempt = {"fetched_at": datetime(2025, 1, 1), "lookback_days": lookback_days, "outcome": "ok"}
     return {
         "symbol_lists": list_entries(ALL=symbols),
@@ -101,9 +103,9 @@ def test_a_stopped_refresh_keeps_symbols_whole_and_resumes_without_redoing_work(
 
     assert_agrees_with_sql(history.history_refresh(spark, data, **options).toArrow(), data, HISTORY_REFRESH)
     assert saved.items() <= files_under(tmp_path / "out", "part-*").items()
-    assert Table(spark, f"{tmp_path}/out/price_store").version == 3
+    assert rows_written(tmp_path / "out/price_store") == 6 * (100 + 3)
 
-    again = history.history_refresh(spark, data, out_dir=options["out_dir"], run_id="another run")
+    again = history.history_refresh(spark, data, out_dir=options["out_dir"])
     assert_agrees_with_sql(again.toArrow(), data, HISTORY_REFRESH)
 
 
@@ -125,6 +127,14 @@ def test_a_backfill_overwrites_only_its_own_symbols(spark, tmp_path):
     assert rows_of(saved.groupBy("symbol", "close_price").count()) == [("A", 0, 3), ("B", 1, 3), ("C", 1, 3)]
 
 
+def test_a_symbol_too_long_for_a_file_name_survives_export_and_load(spark, tmp_path):
+    symbols = ["X" * 75, "X" * 76, "é/" * 400]
+    data = write_market(tmp_path / "in", **downloads(symbols, 1825, price=1))
+    saved = history.history_backfill(spark, data, out_dir=str(tmp_path))
+    loaded = read_indexed_bars(read_text_files(spark, f"{tmp_path}/backfill_files", "csv_text"))
+    assert rows_of(saved, "symbol") == rows_of(loaded, "symbol") == sorted(zip(symbols * 3))
+
+
 def test_merging_the_same_downloads_again_changes_nothing(spark, outcome, market):
     first = outcome(history.bars_upsert)
     second = history.bars_upsert(spark, market, out_dir=str(first.out_dir)).toArrow()

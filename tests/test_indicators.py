@@ -21,6 +21,7 @@ from tests.support import (
     frame,
     input_table,
     rows_of,
+    rows_written,
     weekdays,
     write_market,
 )
@@ -106,7 +107,9 @@ def test_an_update_leaves_old_quarters_alone_and_can_be_applied_twice(spark, tmp
     first = features_incremental_update(spark, data, out_dir=str(tmp_path / "out"))
     written = files_under(tmp_path / "out", "part-*.parquet")
     assert first.filter("is_new").count() == 6
-    assert sorted(path.parent.name[-2:] for path in written) == ["q1", "q2", "q3", "q4", "q4"]
+    quarters = [path.parent.name[-2:] for path in written if path.is_relative_to(tmp_path / "out/features")]
+    assert sorted(quarters) == ["q1", "q2", "q3", "q4", "q4"]
+    assert rows_written(tmp_path / "out/features") == 250
 
     second = features_incremental_update(spark, data, out_dir=str(tmp_path / "out"))
     assert files_under(tmp_path / "out", "part-*.parquet") == written

@@ -2,7 +2,9 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from barloom.models.pooled import fit_pooled_forest, score_pooled
 from barloom.models.segments import MEASURES, segment_profiles
 from barloom.plans.market_models import (
     buy_signal_backtest,
@@ -49,6 +51,16 @@ def test_the_pooled_forest_learns_trends_and_never_sees_later_bars(spark, tmp_pa
     assert again.loc[scores.index].equals(scores)
 
 
+def test_the_pooled_confidence_is_the_share_of_gains(spark):
+    n = F.col("id")
+    features = {
+        "sma20_uptrend": n % 2, "returns": n % 4 / 100, "rsi": F.lit(50.0), "label": (n % 40 < 4).cast("int")
+    }
+    rows = spark.range(40_000).withColumns(features | {"symbol": n, "bar_date": F.lit(date(2024, 1, 1))})
+    scored = score_pooled(fit_pooled_forest(rows, 40_000, max_depth=3), rows.limit(4))
+    assert [confidence for confidence, in rows_of(scored, "confidence")] == pytest.approx([0.1] * 4, abs=0.01)
+
+
 def test_without_earlier_labels_there_are_no_pooled_scores(spark, market):
     assert pooled_forest_scores(spark, market, cutoff=date(2000, 1, 1)).isEmpty()
 

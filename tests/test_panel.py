@@ -64,9 +64,25 @@ def test_a_panel_by_line_starts_with_an_unnamed_line_number(outcome):
     assert [line.split(",")[0] for line in sheet.read_text().splitlines()[:3]] == ["", "0", "1"]
 
 
-def test_a_wide_list_goes_on_in_further_sheets(spark, market, tmp_path):
-    panel = Market(spark, market).panel(AS_OF, PANEL_LOOKBACK_DAYS)
-    write_panels(panel, str(tmp_path), "date", sheet_columns=3)
-    assert len(list(tmp_path.glob("sheets/file_name=007.csv*"))) == 3
-    cells = read_panels(spark, str(tmp_path), "date").withColumnRenamed("key", "bar_date")
+def test_a_large_panel_is_split_by_lines_under_the_full_header(spark, market, tmp_path):
+    write_panels(
+        Market(spark, market).panel(AS_OF, PANEL_LOOKBACK_DAYS), str(tmp_path), "date", cells_per_part=500
+    )
+    headers = [
+        next(csv.reader(part.read_text().splitlines()))
+        for part in tmp_path.glob("sheets/file_name=007.csv/part-*")
+    ]
+    assert len(headers) > 1 and all(header == ["date", *LISTS["007"]] for header in headers)
+    cells = read_panels(spark, f"{tmp_path}/sheets", "date").withColumnRenamed("key", "bar_date")
     assert_agrees_with_sql(cells.toArrow(), market, PRICE_PANEL_EXPORT)
+
+
+def test_a_wide_list_is_still_one_panel(spark, tmp_path):
+    prices = {f"S{n}": [n, None] for n in range(2_001)}
+    write_panels(price_panel(members(spark, *prices), closes(spark, **prices)), str(tmp_path), "date")
+    (sheet,) = tmp_path.glob("sheets/*/part-*")
+    assert list(csv.reader(sheet.read_text().splitlines())) == [
+        ["date", *prices],
+        ["2024-12-30", *(f"{n}.0" for n in range(2_001))],
+        ["2024-12-31", *[""] * 2_001],
+    ]

@@ -3,10 +3,12 @@ from datetime import date
 import pytest
 
 from barloom.plans.imports import import_files
-from barloom.plans.price_files import bar_files_load
+from barloom.plans.panel import price_panel_by_line
+from barloom.plans.price_files import bar_files_load, candles_from_files
+from barloom.plans.screen import screen_buy_report_newest_first, screen_symbol_status
 from barloom.plans.universe import list_coverage
 from barloom.sources.tables import read_table
-from tests.support import rows_of
+from tests.support import land, list_entries, rows_of, write_market
 
 
 @pytest.fixture
@@ -57,3 +59,22 @@ def test_imported_files_serve_as_input_tables(spark, tmp_path, plain_folder):
     ledger = import_files(spark, data, lists_path=str(tmp_path / "mine.csv"), files_dir=plain_folder)
     assert rows_of(ledger, "verdict", "n_bars") == [("ignored", 0), ("loaded", 2), ("loaded", 2)]
     assert rows_of(list_coverage(spark, data)) == [("mine", 3, 3, 1, 1, 2, ["ZED.NS", "OLD.NS"])]
+
+
+def test_the_longest_legal_file_name_loads_like_any_other(spark, tmp_path):
+    symbols = ["%" * 246, "A"]
+    files = [{"file_name": f"{symbol}.csv", "csv_text": "date,close\n2024-12-31,2"} for symbol in symbols]
+    assert rows_of(
+        bar_files_load(spark, write_market(tmp_path, bar_files=files)), "symbol"
+    ) == list(zip(symbols))
+
+
+def test_every_job_on_price_files_takes_a_plain_folder(spark, tmp_path, plain_folder):
+    land(tmp_path, "symbol_lists", list_entries(L=["M&M.NS", "OLD.NS"]))
+    arguments, options = (spark, str(tmp_path)), {"files_dir": plain_folder, "out_dir": str(tmp_path / "out")}
+    assert set(rows_of(candles_from_files(*arguments, **options), "symbol")) == {("A+B 5%.NS",), ("M&M.NS",)}
+    assert rows_of(screen_symbol_status(*arguments, **options), "status") == [("no_data",), ("too_short",)]
+    assert screen_buy_report_newest_first(*arguments, **options).isEmpty()
+
+    (tmp_path / "prices" / "OLD.NS.csv").write_text(",adjclose\n2020-01-01,4\n")
+    assert rows_of(price_panel_by_line(*arguments, **options)) == [("L", 0, "OLD.NS", 1, 4)]

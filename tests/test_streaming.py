@@ -3,6 +3,7 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from barloom.operators.alerts import alert_context, alerting_deliveries
 from barloom.plans.price_files import indexed_bar_files_load
@@ -93,10 +94,21 @@ def test_deliveries_for_days_that_the_history_lacks_can_alert(spark):
     sunday, next_year, too_early = date(2024, 12, 29), date(2025, 6, 2), date(2024, 12, 2)
     prices = [("A", day, close) for day in (sunday, next_year, too_early) for close in (100.0, 101.0, 102.0)]
     delivered = frame(spark, prices, "symbol string, bar_date date, close_price double")
-    alerts = alerting_deliveries(delivered, context)
+    alerts = alerting_deliveries(delivered.withColumn("bar_id", F.lit(0)), context).drop("bar_id")
     assert rows_of(alerts) == [("A", sunday, 101, 100.05), ("A", next_year, 101, 100.05)]
 
 
+def test_the_deliveries_of_one_bar_are_shared_among_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    bar = {"symbol": F.lit("A"), "bar_date": F.lit(date(2024, 12, 31)), "close_price": F.lit(101.0)}
+    flood = folders.checkpointed(session.range(8_000).toDF("bar_id").withColumns(bar))
+    alerts = alerting_deliveries(flood, alert_context(closes(session, A=[100] * 30)))
+    per_task = [n for n, in rows_of(alerts.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(per_task) == 8_000 and max(per_task) < 3_000
+
+
 def test_saved_forests_score_downloads_as_the_screen_would(outcome, market):
     scores = outcome(downloads.stream_model_scoring)
     assert_agrees_with_sql(scores.table, market, SCORED_DOWNLOADS)

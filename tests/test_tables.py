@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from barloom.sources import folders
 from barloom.sources.progress import Progress
-from barloom.sources.tables import Table, by_quarter, read_table, replacing
-from tests.support import files_under, frame, rows_of
+from barloom.sources.tables import Table, by_quarter, read_table
+from tests.support import files_under, frame, rows_of, rows_written
 
 WINTER, SUMMER = date(2024, 1, 1), date(2024, 7, 1)
 SCHEMA = "day date, value int"
@@ -24,7 +24,7 @@ def table(spark, tmp_path):
 
 def test_a_merge_rewrites_only_the_partitions_it_touches_and_deletes_nothing(spark, table):
     before = files_under(table.path, "part-*.parquet")
-    table.merge(frame(spark, [(SUMMER, 3)], SCHEMA), replacing("day"))
+    table.merge(frame(spark, [(SUMMER, 3)], SCHEMA), lambda stored, new: new)
     after = files_under(table.path, "part-*.parquet")
 
     assert rows_of(read_table(spark, table.path)) == [(WINTER, 1), (SUMMER, 3)]
@@ -33,7 +33,7 @@ def test_a_merge_rewrites_only_the_partitions_it_touches_and_deletes_nothing(spa
 
 
 def test_a_merge_can_empty_a_partition(spark, table):
-    table.merge(frame(spark, [(SUMMER, 3)], SCHEMA), lambda stored, new: new, affected=table.read())
+    table.merge(table.read(), lambda stored, new: frame(spark, [(SUMMER, 3)], SCHEMA))
     assert rows_of(table.read()) == [(SUMMER, 3)]
     assert len(table.superseded_folders()) == 1
 
@@ -50,6 +50,22 @@ def test_a_replayed_batch_is_skipped(spark, table):
     assert rows_of(table.read(), "value") == [(1,), (2,), (10,), (11,)]
 
 
+def test_many_small_writes_keep_few_folders_and_the_newest_rows(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for n in range(66):
+        table.upsert(frame(spark, [(n, n), (-1, n)], "key int, value int").coalesce(1), ["key"])
+    assert rows_of(table.read()) == [(-1, 65), *((n, n) for n in range(66))]
+    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 3
+    assert rows_written(tmp_path) < 3 * 2 * 66
+
+
+def test_folding_appended_rows_loses_none(spark, table):
+    for _ in range(8):
+        table.append(frame(spark, [(SUMMER, 2)], SCHEMA))
+    assert rows_of(table.read()) == [(WINTER, 1), *[(SUMMER, 2)] * 9]
+    assert len(table.read().inputFiles()) == 3
+
+
 def test_the_newest_commit_is_found_however_many_there_are(spark, tmp_path):
     (tmp_path / "_commits").mkdir()
     for version in range(20):
