@@ -95,7 +95,9 @@ def encode(
     return encoded.select("doc.*", "ids")
 
 
-def decode(encoded: DataFrame, tokenizer_file: str, *, ids_column: str = "ids", text_column: str = "text") -> DataFrame:
+def decode(
+    encoded: DataFrame, tokenizer_file: str, *, ids_column: str = "ids", text_column: str = "text"
+) -> DataFrame:
     """Add to every row the text that its ids spell, special tokens included.
 
     Null and unknown ids spell nothing, so a null or empty array gives an empty text. Bytes that
@@ -112,7 +114,9 @@ def decode(encoded: DataFrame, tokenizer_file: str, *, ids_column: str = "ids",
         "doc", F.size("distinct").alias("n"), F.posexplode_outer("distinct").alias("position", "id")
     )
     pieces = ids.join(F.broadcast(piece_table(encoded.sparkSession, tokenizer_file)), "id", "left").select(
-        "id", "piece", F.when(F.coalesce(F.col("position") + 1, F.lit(0)) == F.col("n"), F.col("doc")).alias("doc")
+        "id",
+        "piece",
+        F.when(F.coalesce(F.col("position") + 1, F.lit(0)) == F.col("n"), F.col("doc")).alias("doc")
     )
     schema = StructType().add("doc", pieces.schema["doc"].dataType).add("spelled", StringType())
     spelled = pieces.mapInArrow(partial(_spelled, ids_column=ids_column), schema)
@@ -136,7 +140,9 @@ def piece_table(spark: SparkSession, tokenizer_file: str) -> DataFrame:
 
     pieces = {number: spelled(token) for token, number in definition["model"]["vocab"].items()}
     pieces |= {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
-    return spark.createDataFrame(pa.table({"id": pa.array(pieces, pa.int32()), "piece": list(pieces.values())}))
+    return spark.createDataFrame(
+        pa.table({"id": pa.array(pieces, pa.int32()), "piece": list(pieces.values())})
+    )
 
 
 def _compressed(texts: pa.Array) -> pa.Array:
@@ -146,7 +152,9 @@ def _compressed(texts: pa.Array) -> pa.Array:
 
 def _words_of(chunk: pa.Table) -> Words:
     decompressor = zstandard.ZstdDecompressor()
-    return Words.of(pa.array([decompressor.decompress(text.as_py()) for text in chunk["text"]], pa.large_binary()))
+    return Words.of(
+        pa.array([decompressor.decompress(text.as_py()) for text in chunk["text"]], pa.large_binary())
+    )
 
 
 def _table_order(words: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -164,7 +172,9 @@ def _table_order(words: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarra
 def _packed(values: pa.Array) -> bytes:
     """Binary values as one: their number, their lengths and their bytes, compressed."""
     offsets, data = offsets_and_bytes(values)
-    return zstandard.compress(np.append(len(values), np.diff(offsets)).astype("<u4").tobytes() + data.tobytes())
+    return zstandard.compress(
+        np.append(len(values), np.diff(offsets)).astype("<u4").tobytes() + data.tobytes()
+    )
 
 
 def _unpacked(packet: bytes) -> pa.Array:
@@ -185,7 +195,9 @@ def _spelled(batches: Iterator[pa.RecordBatch], ids_column: str) -> Iterator[pa.
 
         docs = batch["doc"].drop_null()
         ids = docs.field(ids_column)
-        offsets, data = offsets_and_bytes(known_pieces.take(pc.index_in(ids.flatten(), known_ids)).fill_null(b""))
+        offsets, data = offsets_and_bytes(
+            known_pieces.take(pc.index_in(ids.flatten(), known_ids)).fill_null(b"")
+        )
         ends = offsets[np.cumsum(pc.list_value_length(ids).fill_null(0))]
         texts = [str(data[start:end], errors="replace") for start, end in pairwise([0, *ends])]
         yield pa.record_batch({"doc": docs, "spelled": pa.array(texts, pa.string())})

@@ -153,7 +153,9 @@ def _links(hashed: DataFrame, planes: Hyperplanes, block_size: int) -> DataFrame
     """Parts of each row's `n_links`, each with an `other` id of the same component."""
     grouped = hashed.withColumn("clique", _clique(hashed, planes.threshold, block_size))
     in_cliques = grouped.filter(F.col("clique").isNotNull())
-    cliques = in_cliques.groupBy("clique").agg((F.count("*") - 1).alias("n_links"), F.min("id").alias("other"))
+    cliques = in_cliques.groupBy("clique").agg(
+        (F.count("*") - 1).alias("n_links"), F.min("id").alias("other")
+    )
     counted = in_cliques.join(F.broadcast(cliques), "clique").select("row", "id", "n_links", "other")
 
     group = F.coalesce(-1 - F.col("clique"), F.col("row")).alias("group")

@@ -60,11 +60,17 @@ class BlockRules:
         density = sum(word.strip(_PUNCTUATION) in self.stop_words for word in words) / len(words)
         if density >= self.high_stop_density and len(block.text) >= self.long_length:
             return GOOD
-        return NEAR_GOOD if in_article or (density >= self.low_stop_density and "©" not in block.text) else BAD
+        return NEAR_GOOD if in_article or (
+            density >= self.low_stop_density and "©" not in block.text
+        ) else BAD
 
 
 def extract_main_text(
-    pages: DataFrame, rules: BlockRules = BlockRules(), *, html_column: str = "html", text_column: str = "text"
+    pages: DataFrame,
+    rules: BlockRules = BlockRules(),
+    *,
+    html_column: str = "html",
+    text_column: str = "text"
 ) -> DataFrame:
     """Add to every row the `main_text` of its whole html, without any shuffle.
 
@@ -74,7 +80,9 @@ def extract_main_text(
 
     @F.arrow_udf("string")
     def main_texts(documents: pa.Array) -> pa.Array:
-        return pa.array((main_text(page, rules) for page in strings(documents)), pa.string(), size=len(documents))
+        return pa.array(
+            (main_text(page, rules) for page in strings(documents)), pa.string(), size=len(documents)
+        )
 
     return pages.withColumn(text_column, main_texts(pages[html_column].cast("string")))
 
@@ -105,7 +113,9 @@ def inherit_labels(labels: list[str], edge: str) -> list[str]:
 
 
 def _nearest_decided(labels: list[str], edge: str) -> list[str]:
-    return list(accumulate(labels, lambda last, label: label if label in (GOOD, BAD) else last, initial=edge))[1:]
+    return list(
+        accumulate(labels, lambda last, label: label if label in (GOOD, BAD) else last, initial=edge)
+    )[1:]
 
 
 def _anchored(blocks: list[Block], labels: list[str]) -> list[str]:
@@ -116,7 +126,10 @@ def _anchored(blocks: list[Block], labels: list[str]) -> list[str]:
     if GOOD not in labels:
         labels = [GOOD if label == NEAR_GOOD else label for label in labels]
     following = _nearest_decided(labels[::-1], BAD)[::-1]
-    return [after if block.heading and after == GOOD else label for block, label, after in zip(blocks, labels, following)]
+    return [
+        after if block.heading and after == GOOD else label
+        for block, label, after in zip(blocks, labels, following)
+    ]
 
 
 def _without_wrappers(blocks: list[Block]) -> list[Block]:
@@ -125,7 +138,9 @@ def _without_wrappers(blocks: list[Block]) -> list[Block]:
     if around_title:
         held, total = Counter(), sum(len(block.text) for block in blocks)
         for block in blocks:
-            held.update(dict.fromkeys(block.furniture, 0 if block.heading else len(block.text) - block.link_chars))
+            held.update(
+                dict.fromkeys(block.furniture, 0 if block.heading else len(block.text) - block.link_chars)
+            )
         wrappers = {element for element in around_title if 2 * held[element] > total}
         if not any(block.scope and not block.furniture for block in blocks):
             for block in blocks:

@@ -40,7 +40,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def warc_round_trip(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, captured_at: datetime = UNKNOWN_CAPTURE_TIME
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    captured_at: datetime = UNKNOWN_CAPTURE_TIME
 ) -> DataFrame:
     """Archive all pages under `archives`, equal payloads once, and report what reading them gives.
 
@@ -50,12 +54,20 @@ def warc_round_trip(
     warc.write_warc(warc.page_records(read_table(spark, data_dir, "pages"), captured_at), folder)
 
     def records(kind: str, payloads: bool) -> DataFrame:
-        return warc.read_warc(spark, folder, F.col("warc_type") == kind, payloads=payloads, more_headers="page_id long")
+        return warc.read_warc(
+            spark, folder, F.col("warc_type") == kind, payloads=payloads, more_headers="page_id long"
+        )
 
     size, digest = F.length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("sha1")
-    responses = checkpointed(records("response", True).select("warc_record_id", "warc_type", "page_id", size, digest))
+    responses = checkpointed(
+        records("response", True).select("warc_record_id", "warc_type", "page_id", size, digest)
+    )
     revisits = warc.resolve_revisits(records("revisit", False), responses).select(
-        "warc_type", "page_id", "original.payload_bytes", "original.sha1", F.col("original.page_id").alias("refers_to")
+        "warc_type",
+        "page_id",
+        "original.payload_bytes",
+        "original.sha1",
+        F.col("original.page_id").alias("refers_to")
     )
     return responses.unionByName(revisits, allowMissingColumns=True).select(
         "page_id",

@@ -26,7 +26,8 @@ WITH RECURSIVE words AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(greatest(len(w) - 4, 1)), lambda i: concat_ws(' ', w[i + 1], w[i + 2], w[i + 3], w[i + 4], w[i + 5])
+        range(greatest(len(w) - 4, 1)),
+        lambda i: concat_ws(' ', w[i + 1], w[i + 2], w[i + 3], w[i + 4], w[i + 5])
     )) AS shingle
     FROM words WHERE len(w) > 0
 ), sizes AS (

@@ -29,7 +29,9 @@ def violations(value: Column, schema: Column) -> Column:
 
     def descend(state: Column, _: Column) -> Column:
         found = F.concat(state["found"], F.flatten(F.transform(state["nodes"], _broken_here)))
-        return F.struct(F.flatten(F.transform(state["nodes"], _children)).alias("nodes"), found.alias("found"))
+        return F.struct(
+            F.flatten(F.transform(state["nodes"], _children)).alias("nodes"), found.alias("found")
+        )
 
     root = F.array(_node(F.lit("$"), value, schema)).cast(_NODES)
     start = F.struct(root.alias("nodes"), F.array().cast("array<string>").alias("found"))
@@ -87,7 +89,9 @@ def _broken_here(node: Column) -> Column:
 
     types = F.coalesce(_keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string")))
     is_integer = F.array_contains(types, "integer") & (number % 1).eqNullSafe(0)
-    choices = F.transform(_keyword(node, "enum", "array<variant>"), lambda v: F.coalesce(F.to_json(v), F.lit("null")))
+    choices = F.transform(
+        _keyword(node, "enum", "array<variant>"), lambda v: F.coalesce(F.to_json(v), F.lit("null"))
+    )
     pattern = _keyword(node, "pattern", "string")
     is_broken = {
         "not allowed": ~F.try_variant_get(node["schema"], "$", "boolean"),
@@ -104,7 +108,11 @@ def _broken_here(node: Column) -> Column:
         "minItems": limit("minItems") > F.array_size(_items(node)),
         "maxItems": limit("maxItems") < F.array_size(_items(node)),
     }
-    broken = F.array(*(F.when(test, F.concat(node["path"], F.lit(f": {name}"))) for name, test in is_broken.items()))
+    broken = F.array(
+        *(F.when(test, F.concat(node["path"], F.lit(f": {name}"))) for name, test in is_broken.items())
+    )
     absent = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(_members(node)))
-    missing = F.transform(_or_empty(absent), lambda name: F.format_string("%s.%s: required", node["path"], name))
+    missing = F.transform(
+        _or_empty(absent), lambda name: F.format_string("%s.%s: required", node["path"], name)
+    )
     return F.concat(F.filter(broken, lambda violation: violation.isNotNull()), missing)

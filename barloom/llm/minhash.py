@@ -137,7 +137,9 @@ class MinHash:
             for a, b in zip(left[apart].tolist(), right[apart].tolist()):
                 label_a, label_b = labels[group_of[a]], labels[group_of[b]]
                 if label_a != label_b:
-                    shared = np.count_nonzero(sets[a].take(sets[a].searchsorted(sets[b]), mode="clip") == sets[b])
+                    shared = np.count_nonzero(
+                        sets[a].take(sets[a].searchsorted(sets[b]), mode="clip") == sets[b]
+                    )
                     if int(shared) * denominator >= numerator * (len(sets[a]) + len(sets[b]) - int(shared)):
                         labels[labels == label_b] = label_a
         least = tiles.stars(labels, groups)
@@ -157,7 +159,9 @@ def near_duplicates(
     component, and is kept. Rows that share an id are each reported, as one document with the links
     of all its texts. Texts of any length count whole. Other columns are ignored.
     """
-    texts = docs.select(docs[id_column].cast("long").alias("id"), docs[text_column].cast("binary").alias("text"))
+    texts = docs.select(
+        docs[id_column].cast("long").alias("id"), docs[text_column].cast("binary").alias("text")
+    )
     schema = "id long, n_shingles long, digest binary, bands array<long>, keys binary, signature binary"
     sketches = texts.mapInArrow(settings.sketch, schema).withColumn("row", F.monotonically_increasing_id())
     sketches = checkpointed(sketches)
@@ -201,7 +205,9 @@ def _exact_copies(sketches: DataFrame) -> DataFrame:
     members = sketches.select("digest", "id", "row")
     sets = members.groupBy("digest").agg(F.min(F.struct("id", "row")).alias("first"), F.count("*").alias("n"))
     shared = Lookup(sets.filter(F.col("n") > 1), "digest").join(members, "row")
-    return shared.filter(F.col("row") != F.col("first.row")).select("row", "id", F.col("first.id").alias("other"))
+    return shared.filter(F.col("row") != F.col("first.row")).select(
+        "row", "id", F.col("first.id").alias("other")
+    )
 
 
 def _shared_buckets(sketches: DataFrame, block_size: int) -> DataFrame:
@@ -225,12 +231,16 @@ def _shared_buckets(sketches: DataFrame, block_size: int) -> DataFrame:
     return checkpointed(Lookup(firsts.drop("members"), "bucket").join(entries, "row"))
 
 
-def _components(sketches: DataFrame, known_links: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
+def _components(
+    sketches: DataFrame, known_links: DataFrame, texts: DataFrame, settings: MinHash
+) -> DataFrame:
     """Each linked `id` but the least of its component, with that one as `root`."""
 
     def links_in(tiled: DataFrame) -> DataFrame:
         tiled = tiled.select("tile", "side", "table", "group", "id", "n_shingles", "keys", "signature")
-        return tiles.screen_and_confirm(tiled, texts, settings.candidates, settings.confirm, "id long, other long")
+        return tiles.screen_and_confirm(
+            tiled, texts, settings.candidates, settings.confirm, "id long, other long"
+        )
 
     entries = _shared_buckets(sketches, settings.block_size)
     in_buckets = Lookup(entries.select("row").distinct(), "row")

@@ -40,7 +40,9 @@ def cyclic_weights(cycle: Sequence[float]) -> Weighting:
     """Deal the weights in turn to the sources, in the order of their code points and null last."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        numbered = in_sequence(sources.withColumn("all", F.lit(0)), ["all"], [F.asc_nulls_last("source")], "n")
+        numbered = in_sequence(
+            sources.withColumn("all", F.lit(0)), ["all"], [F.asc_nulls_last("source")], "n"
+        )
         weight = F.lit([float(weight) for weight in cycle])[((F.col("n") - 1) % len(cycle)).cast("int")]
         return numbered.select(*sources.columns, weight.alias("weight"))
 
@@ -68,7 +70,9 @@ def source_targets(sources: DataFrame, budget_factor: float, max_repeats: float)
             break
         per_weight, n_stopped = left_over / open_weight, count
     target = F.least(limit, per_weight * weight)
-    return sources.withColumns({"target": target, "rate": F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))})
+    return sources.withColumns(
+        {"target": target, "rate": F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))}
+    )
 
 
 def with_copies(

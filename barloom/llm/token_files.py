@@ -59,7 +59,9 @@ def write_token_files(
         raise FileExistsError(f"{folder} already holds token files.")
     vocabulary = Vocabulary.load(tokenizer_file)
     if end_id is not None:
-        vocabulary = Vocabulary(vocabulary.definition, np.promote_types(vocabulary.id_type, np.min_scalar_type(end_id)))
+        vocabulary = Vocabulary(
+            vocabulary.definition, np.promote_types(vocabulary.id_type, np.min_scalar_type(end_id))
+        )
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

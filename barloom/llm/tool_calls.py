@@ -12,7 +12,9 @@ from barloom.llm.json_schema import parse_strictly, violations
 from barloom.partitioning import LOOKUPS_PER_SHARE, in_sequence, salted_join
 
 CALLS_TYPE = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
-MESSAGE_SCHEMA = f"conv_id long, turn long, role string, text string, tool_calls {CALLS_TYPE}, tool_call_id string"
+MESSAGE_SCHEMA = (
+    f"conv_id long, turn long, role string, text string, tool_calls {CALLS_TYPE}, tool_call_id string"
+)
 
 MESSAGE, CALL, RESULT = "message", "tool_call", "tool_result"
 
@@ -44,7 +46,9 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         F.count_if(is_call).alias("n_calls"),
         F.count_if(~is_call).alias("n_results"),
     )
-    linked = _hash_join(named, links).unionByName(events.filter(F.col("call_id").isNull()), allowMissingColumns=True)
+    linked = _hash_join(named, links).unionByName(
+        events.filter(F.col("call_id").isNull()), allowMissingColumns=True
+    )
 
     calls = _checked_calls(linked.filter(is_call), _unmet_dependencies(events, links), tools)
     formatted = calls.unionByName(_messages_and_results(linked.filter(~is_call)))
@@ -68,7 +72,9 @@ def in_dependency_order(calls: Column) -> Column:
         ordered = F.concat(state["ordered"], F.filter(state["waiting"], lambda call: ~waits(call)))
         return F.struct(ordered.alias("ordered"), F.filter(state["waiting"], waits).alias("waiting"))
 
-    return F.aggregate(calls, F.struct(F.slice(calls, 1, 0).alias("ordered"), calls.alias("waiting")), take_ready)
+    return F.aggregate(
+        calls, F.struct(F.slice(calls, 1, 0).alias("ordered"), calls.alias("waiting")), take_ready
+    )
 
 
 def _events(messages: DataFrame) -> DataFrame:
@@ -100,7 +106,9 @@ def _events(messages: DataFrame) -> DataFrame:
 
 def _hash_join(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Look up ids in `links`, which has one small row for each and so makes the hash table."""
-    return salted_join(rows, links, ["conversation", "call_id"], "place", "left", LOOKUPS_PER_SHARE, hint="shuffle_hash")
+    return salted_join(
+        rows, links, ["conversation", "call_id"], "place", "left", LOOKUPS_PER_SHARE, hint="shuffle_hash"
+    )
 
 
 def _unmet_dependencies(events: DataFrame, links: DataFrame) -> DataFrame:
@@ -126,7 +134,9 @@ def _checked_calls(calls: DataFrame, unmet: DataFrame, tools: DataFrame) -> Data
         unknown_tool=schema.isNull(),
         malformed_arguments=arguments.isNull(),
     )
-    broken = F.when(arguments.isNotNull() & schema.isNotNull(), violations(arguments, schema)).otherwise(F.array())
+    broken = F.when(
+        arguments.isNotNull() & schema.isNotNull(), violations(arguments, schema)
+    ).otherwise(F.array())
     # Arguments that are no JSON are kept, as a string.
     written = F.coalesce(arguments, F.col("text").cast("variant"))
     json = _json(arguments=written, id=F.col("call_id"), name=F.col("tool"))
@@ -157,4 +167,6 @@ def _flags(**conditions: Column) -> Column:
 def _json(**fields: Column) -> Column:
     """An event as a JSON object with sorted keys, its kind as `type` among them."""
     fields["type"] = F.col("kind")
-    return F.to_json(F.struct(*(fields[name].alias(name) for name in sorted(fields))), {"ignoreNullFields": "false"})
+    return F.to_json(
+        F.struct(*(fields[name].alias(name) for name in sorted(fields))), {"ignoreNullFields": "false"}
+    )

@@ -96,7 +96,9 @@ def top_k_join(
     greatest of their vectors. Other columns are ignored.
     """
     queries, data = (_usable(side, id_column, vector_column) for side in (queries, data))
-    is_integer = all(isinstance(side.schema["vector"].dataType.elementType, IntegralType) for side in (queries, data))
+    is_integer = all(
+        isinstance(side.schema["vector"].dataType.elementType, IntegralType) for side in (queries, data)
+    )
     schema = f"query_id long, id long, score {'long' if is_integer else 'double'}"
     n_wanted = k + exclude_own_id
 
@@ -108,7 +110,9 @@ def top_k_join(
     else:
         sides = route(queries, data, n_wanted, max_pivots, queries_per_group, rows_per_shard)
         n_tasks = task_count(data)
-        left, right = (side.repartition(n_tasks, "group", "shard").groupBy("group", "shard") for side in sides)
+        left, right = (
+            side.repartition(n_tasks, "group", "shard").groupBy("group", "shard") for side in sides
+        )
         found = left.cogroup(right).applyInArrow(solve, schema)
     if exclude_own_id:
         found = found.filter(F.col("query_id") != F.col("id"))
@@ -218,13 +222,17 @@ def _kth_distance_bounds(data: DataFrame, pivots: np.ndarray, k: int) -> np.ndar
 
 
 def _best_rows(queries: pa.Table, data: pa.Table, k: int, is_integer: bool) -> pa.Table:
-    schema = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.int64() if is_integer else pa.float64()})
+    schema = pa.schema(
+        {"query_id": pa.int64(), "id": pa.int64(), "score": pa.int64() if is_integer else pa.float64()}
+    )
     if not len(queries) or not len(data):
         return schema.empty_table()
     data, k = data.sort_by("id"), min(k, len(data))
     query_ids, ids = queries["id"].to_numpy(), data["id"].to_numpy()
     found = []
-    for first, scores in _score_blocks(vector_matrix(queries["vector"]), vector_matrix(data["vector"]), is_integer):
+    for first, scores in _score_blocks(
+        vector_matrix(queries["vector"]), vector_matrix(data["vector"]), is_integer
+    ):
         kth = np.partition(scores, -k, axis=1)[:, [-k]]
         above, tied = scores > kth, scores == kth
         room = k - above.sum(axis=1, keepdims=True)
@@ -233,7 +241,9 @@ def _best_rows(queries: pa.Table, data: pa.Table, k: int, is_integer: bool) -> p
     return pa.Table.from_batches(found)
 
 
-def _score_blocks(queries: np.ndarray, data: np.ndarray, is_integer: bool) -> Iterator[tuple[int, np.ndarray]]:
+def _score_blocks(
+    queries: np.ndarray, data: np.ndarray, is_integer: bool
+) -> Iterator[tuple[int, np.ndarray]]:
     """The inner products of a few queries at a time, with the position of the first of them."""
     width = min(queries.shape[1], data.shape[1])
     largest = width * math.prod(np.abs(side.astype(np.float64)).max(initial=0) for side in (queries, data))

@@ -110,14 +110,18 @@ def fit_toxicity(
     no cues, and every text scores the smoothed share of toxic labels: a third if there are none.
     """
     texts = docs.select(docs[id_column].alias("id"), docs[text_column].cast("string").alias("text"))
-    labels = labels.select(labels[id_column].alias("id"), (labels[label_column].cast("int") > 0).alias("toxic"))
+    labels = labels.select(
+        labels[id_column].alias("id"), (labels[label_column].cast("int") > 0).alias("toxic")
+    )
     labels = labels.dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
     labels = checkpointed(labels.join(texts.select("id").distinct(), "id"))
     n_labelled = np.array(labels.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first())
     n_sampled = np.minimum(n_labelled, training.max_rows_per_class)
 
     clean, toxic = (
-        labels.filter(F.col("toxic") == kind).orderBy(F.xxhash64("id"), "id").limit(training.max_rows_per_class)
+        labels.filter(F.col("toxic") == kind).orderBy(F.xxhash64("id"), "id").limit(
+            training.max_rows_per_class
+        )
         for kind in (False, True)
     )
     sample = spread(texts.join(F.broadcast(clean.union(toxic)), "id"), "id")
@@ -131,12 +135,16 @@ def fit_toxicity(
         toxic_weight=toxic_weight,
         n_clean=n_labelled[0],
         costs=clean_weight * candidates["n_clean"].to_numpy() + training.sparsity,
-        quadratic=training.ridge * np.eye(len(cues)) + max(toxic_weight, 1) * _swap_penalty(sample, cues, training),
+        quadratic=training.ridge * np.eye(len(cues)) + max(toxic_weight, 1) * _swap_penalty(
+            sample, cues, training
+        ),
     )
     return ToxicityModel(base, {cue: float(weight) for cue, weight in zip(cues, weights) if weight > 0})
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, *, text_column: str = "text") -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, *, text_column: str = "text"
+) -> DataFrame:
     """The rows, unchanged, whose text scores below the threshold. Nothing is shuffled."""
     return docs.filter(model.score(docs[text_column]) < threshold)
 
@@ -188,7 +196,9 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counted, counts[is_toxic] = counts[is_toxic], Counter()
         numbers = np.fromiter(counted.values(), np.int64)
         cues = pa.array(list(counted), pa.string())
-        return pa.record_batch({"cue": cues, "n_clean": numbers * (not is_toxic), "n_toxic": numbers * is_toxic})
+        return pa.record_batch(
+            {"cue": cues, "n_clean": numbers * (not is_toxic), "n_toxic": numbers * is_toxic}
+        )
 
     counts = {False: Counter(), True: Counter()}
     for batch in batches:
@@ -205,7 +215,9 @@ def _candidate_cues(sample: DataFrame, n_clean: int, n_toxic: int, training: Tra
     counts = partial.groupBy("cue").agg(F.sum("n_clean").alias("n_clean"), F.sum("n_toxic").alias("n_toxic"))
 
     def log_likelihood(clean: Column, toxic: Column) -> Column:
-        return sum(F.when(part > 0, part * F.log(part / (clean + toxic))).otherwise(0) for part in (clean, toxic))
+        return sum(
+            F.when(part > 0, part * F.log(part / (clean + toxic))).otherwise(0) for part in (clean, toxic)
+        )
 
     clean, toxic = F.col("n_clean"), F.col("n_toxic")
     apart = log_likelihood(clean, toxic) + log_likelihood(n_clean - clean, n_toxic - toxic)
@@ -234,7 +246,9 @@ def _swap_penalty(sample: DataFrame, cues: Sequence[str], training: Training) ->
                     change = dict.fromkeys(before - after, -1) | dict.fromkeys(after - before, 1)
                     sums.update({(a, b): weight * change[a] * change[b] for a in change for b in change})
         if sums:
-            yield pa.RecordBatch.from_pylist([{"a": a, "b": b, "part": part} for (a, b), part in sums.items()])
+            yield pa.RecordBatch.from_pylist(
+                [{"a": a, "b": b, "part": part} for (a, b), part in sums.items()]
+            )
 
     matrix = np.zeros((len(cues), len(cues)))
     if training.fairness and cues:

@@ -31,7 +31,9 @@ def read_warc(
     _register(spark)
     schema = ", ".join(filter(None, [HEADER_COLUMNS, more_headers, payloads and BLOCK_COLUMNS]))
     options = {"min_partitions": spark.sparkContext.defaultParallelism, "skip_corrupt": skip_corrupt}
-    records = spark.read.load(qualified(spark, path), WarcSource.name(), schema, push_filters=where is not None, **options)
+    records = spark.read.load(
+        qualified(spark, path), WarcSource.name(), schema, push_filters=where is not None, **options
+    )
     # The observation keeps later filters away from the source, which serves one condition only.
     return records if where is None else records.filter(where).observe(f"warc {fresh_name()}", F.count("*"))
 
@@ -94,7 +96,9 @@ def resolve_revisits(revisits: DataFrame, responses: DataFrame) -> DataFrame:
 def base32_of_sha1(hex_digest: Column) -> Column:
     """A SHA-1 digest as archives write it. Every ten hexadecimal digits are eight in base 32."""
     parts = (F.lpad(F.conv(F.substring(hex_digest, start, 10), 16, 32), 8, "0") for start in range(1, 41, 10))
-    return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.translate(
+        F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+    )
 
 
 def _record_id(page: Column, date: Column) -> Column:

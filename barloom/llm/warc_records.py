@@ -46,7 +46,9 @@ def read_records(file: BinaryIO, is_wanted: Callable[[Headers], bool], with_bloc
             yield from _member_record(file, size, is_wanted, with_blocks)
         else:
             file.seek(-len(opening), io.SEEK_CUR)
-            source = (gzip.GzipFile(fileobj=file), math.inf) if opening.startswith(_GZIP_MAGIC) else (file, size)
+            source = (
+                gzip.GzipFile(fileobj=file), math.inf
+            ) if opening.startswith(_GZIP_MAGIC) else (file, size)
             yield from _stream_records(*source, is_wanted, with_blocks)
 
 
@@ -63,7 +65,9 @@ def join_block(http_head: str | None, payload: bytes | None) -> bytes:
     return (b"" if http_head is None else http_head.encode("latin-1") + _BLANK_LINE) + (payload or b"")
 
 
-def _member_record(file: BinaryIO, size: int, is_wanted: Callable[[Headers], bool], with_blocks: bool) -> Iterator[Record]:
+def _member_record(
+    file: BinaryIO, size: int, is_wanted: Callable[[Headers], bool], with_blocks: bool
+) -> Iterator[Record]:
     sizes = file.read(_PAIR_BYTES)
     end = file.tell() + struct.unpack(_PAIR, sizes)[0] - len(_SIZED_MEMBER) - len(sizes)
     inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
@@ -83,7 +87,9 @@ def _member_record(file: BinaryIO, size: int, is_wanted: Callable[[Headers], boo
     _skip(file, end - file.tell(), size)
 
 
-def _stream_records(stream: BinaryIO, size: float, is_wanted: Callable[[Headers], bool], with_blocks: bool) -> Iterator[Record]:
+def _stream_records(
+    stream: BinaryIO, size: float, is_wanted: Callable[[Headers], bool], with_blocks: bool
+) -> Iterator[Record]:
     lines: list[bytes] = []
     while line := stream.readline(_MAX_LINE_BYTES):
         if line.strip():

@@ -97,7 +97,9 @@ class WarcReader(api.DataSourceReader):
         A file is never split: nothing marks the start of a record that a payload could not also hold.
         """
         files = sorted(self._files(), key=lambda file: (-file.size, file.path))
-        n_wanted = max(math.ceil(sum(file.size for file in files) / self.partition_bytes), self.min_partitions)
+        n_wanted = max(
+            math.ceil(sum(file.size for file in files) / self.partition_bytes), self.min_partitions
+        )
         loads = [(0, number, []) for number in range(max(min(n_wanted, len(files)), 1))]
         for file in files:
             size, number, paths = loads[0]

@@ -88,7 +88,9 @@ class Vocabulary:
         added = (token.content for token in encoder.tokenizer.get_added_tokens_decoder().values())
         probe = "  ".join([_PROBE, *added, _PROBE])
         words = Words.of(pa.array([probe]))
-        if words.joined(encoder.encode_array(words.distinct))[1].tobytes() != encoder.encode([probe.encode()])[0]:
+        if words.joined(
+            encoder.encode_array(words.distinct)
+        )[1].tobytes() != encoder.encode([probe.encode()])[0]:
             raise ValueError(f"{tokenizer_file} does not encode words independently of their neighbours.")
         return vocabulary
 

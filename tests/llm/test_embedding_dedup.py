@@ -15,7 +15,9 @@ from tests.support import assert_same_rows, rows_of
 
 
 def test_the_sample_embeddings_match_sql(spark, corpus, corpus_sql):
-    assert_same_rows(jobs.embedding_duplicates(spark, corpus).toArrow(), corpus_sql(jobs_sql.EMBEDDING_DUPLICATES))
+    assert_same_rows(
+        jobs.embedding_duplicates(spark, corpus).toArrow(), corpus_sql(jobs_sql.EMBEDDING_DUPLICATES)
+    )
 
 
 def test_a_crowd_its_fringe_and_pairs_near_the_threshold_match_brute_force(spark, tmp_path):
@@ -26,7 +28,9 @@ def test_a_crowd_its_fringe_and_pairs_near_the_threshold_match_brute_force(spark
 
     centres = unit_rows(chance.standard_normal((300, 32)))
     crowd = around(centres[0], np.append(np.full(900, 0.08), chance.uniform(0.15, 0.45, 60)))
-    vectors = chance.permutation(np.vstack([crowd, centres, around(centres, chance.uniform(0.35, 0.45, 300))]))
+    vectors = chance.permutation(
+        np.vstack([crowd, centres, around(centres, chance.uniform(0.35, 0.45, 300))])
+    )
     labels = (chance.random(len(vectors)) < 0.05).astype(int)
     table = pa.table({"vec_id": range(len(vectors)), "embedding": list(vectors), "label": labels})
     pq.write_table(table, tmp_path / "embeddings.parquet")
@@ -41,7 +45,12 @@ def test_a_crowd_its_fringe_and_pairs_near_the_threshold_match_brute_force(spark
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 0.0]]
     rows = [(n, vector, "a") for n, vector in enumerate(unusable * 2)]
-    rows += [(20, [1e300, 0.0], "a"), (21, [1e-300, 0.0], "a"), (21, [1e-300, 0.0], "a"), (22, [1.0, 0.0, 0.0], "a")]
+    rows += [
+        (20, [1e300, 0.0], "a"),
+        (21, [1e-300, 0.0], "a"),
+        (21, [1e-300, 0.0], "a"),
+        (22, [1.0, 0.0, 0.0], "a"),
+    ]
     rows += [(23, [1.0, 0.0], "b"), (24, [1.0, 0.0], None), (25, [1.0, 0.0], None), (None, [1.0, 0.0], "a")]
     embeddings = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")
     embeddings = embeddings.withColumns(dict.fromkeys(["id", "scope", "vector", "kept"], F.lit("clash")))

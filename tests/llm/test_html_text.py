@@ -12,7 +12,9 @@ from barloom.llm.html_text import BAD, GOOD, NEAR_GOOD, SHORT, extract_main_text
 from tests.support import frame, rows_of
 
 PROSE = " ".join(["The river runs by the old mill, and it has done so for as long as there was a town."] * 3)
-OTHER = " ".join(["We use these files to learn what you do on this site, and that is all there is to it."] * 3)
+OTHER = " ".join(
+    ["We use these files to learn what you do on this site, and that is all there is to it."] * 3
+)
 MENU = "<div><a href='/'>Home</a> | <a href='/about'>About us</a></div>"
 KEYWORDS = "<div>" + "cheap flights hotels cars deals " * 9 + "</div>"
 
@@ -20,16 +22,29 @@ KEYWORDS = "<div>" + "cheap flights hotels cars deals " * 9 + "</div>"
 @pytest.mark.parametrize(
     ("page", "text"),
     [
-        (f"{MENU}<h1>Mill</h1><p>{PROSE}<p>So it goes.<p>{PROSE}</p>{KEYWORDS}<p>Bye", f"Mill {PROSE} So it goes. {PROSE}"),
+        (
+            f"{MENU}<h1>Mill</h1><p>{PROSE}<p>So it goes.<p>{PROSE}</p>{KEYWORDS}<p>Bye",
+            f"Mill {PROSE} So it goes. {PROSE}",
+        ),
         (f"<div>{OTHER}</div><article><h1>T</h1><p>1 2</p></article><div>{OTHER}</div>", "T 1 2"),
         (f"<article><p>A</p><div class='ad-slot'>{OTHER}</div><p>B</p>{MENU}<p>C</p></article>", "A B C"),
-        (f"<main><p>{PROSE}</p><section id=readerComments><article><p>{OTHER}</article></section></main>", PROSE),
+        (
+            f"<main><p>{PROSE}</p><section id=readerComments><article><p>{OTHER}</article></section></main>",
+            PROSE,
+        ),
         (f"<header><h1>Site</h1></header><p>{PROSE}</p><aside>{OTHER}</aside><form>{OTHER}</form>", PROSE),
         (f"<body class=sidebar><form><h1>T</h1><p>{PROSE}</p><footer>Mine</footer></form>", f"T {PROSE}"),
         (f"<div class=has-sidebar><p>{PROSE}</p><article>Read on</article></div>{MENU}", PROSE),
         ("<article><header><h1>T</h1></header><ul><li class=ad>no<li>yes</ul></article>", "T yes"),
-        ("<article><p>a<b>b</b>\n\t c<br>d &lt;p&gt; &amp;amp; &#xe9;&#233; 1 < 2</p>", "ab c d <p> &amp; éé 1 < 2"),
-        ("<article>a<script>'</p>'</script><!-- <p>x --><style>p{}</style><i title='>'>b</i><i hidden>c</i>", "ab"),
+        (
+            "<article><p>a<b>b</b>\n\t c<br>d &lt;p&gt; &amp;amp; &#xe9;&#233; 1 < 2</p>",
+            "ab c d <p> &amp; éé 1 < 2",
+        ),
+        (
+            "<article>a<script>'</p>'</script><!-- <p>x --><style>p{}</style>"
+            "<i title='>'>b</i><i hidden>c</i>",
+            "ab",
+        ),
         ("<article>&#" + "9" * 5000 + ";", "�"),
         (MENU + KEYWORDS, ""),
     ],
@@ -44,7 +59,13 @@ def test_doubtful_blocks_inherit_from_their_nearest_decided_neighbours():
     assert inherit_labels(labels, BAD) == [BAD, *[GOOD] * 6, BAD, BAD, BAD]
 
 
-@given(st.lists(st.sampled_from(["<p>", "</p>", "<a href=", "'", ">", "<", "</div>", "<td>", "<!--", "<article>", "x ", "&"])))
+@given(
+    st.lists(
+        st.sampled_from(
+            ["<p>", "</p>", "<a href=", "'", ">", "<", "</div>", "<td>", "<!--", "<article>", "x ", "&"]
+        )
+    )
+)
 def test_broken_markup_gives_trimmed_text(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())
@@ -66,7 +87,9 @@ def test_odd_rows(spark):
 
 def test_sample_pages_give_exactly_their_articles(spark, corpus, corpus_sql):
     def article(page: str) -> str:
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>.*</article>", page)[0])).split())
+        return " ".join(
+            html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>.*</article>", page)[0])).split()
+        )
 
     pages = corpus_sql("SELECT page_id, html FROM pages ORDER BY page_id").to_pylist()
     expected = [(page["page_id"], article(page["html"]), len(article(page["html"]))) for page in pages]

@@ -48,15 +48,44 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch):
 def test_odd_rows(spark):
     long = words("long", 200_000)
     rows = [
-        *[(1, None), (2, " \t\n"), (3, ""), (4, "Two Words"), (5, "two\vWORDS "), (6, "É"), (7, "é"), (8, "a\xa0b")],
+        *[
+            (1, None),
+            (2, " \t\n"),
+            (3, ""),
+            (4, "Two Words"),
+            (5, "two\vWORDS "),
+            (6, "É"),
+            (7, "é"),
+            (8, "a\xa0b"),
+        ],
         *[(10, words("w", 7)), (11, words("w", 8)), (12, words("w", 10)), (13, long), (14, long + " more")],
         *[(None, "two words"), (15, "repeated"), (15, "repeated"), (16, "a a a a a a a")],
     ]
     docs = frame(spark, rows, DOCS).withColumns(dict.fromkeys(["id", "doc", "kept", "row"], F.lit("clash")))
     assert rows_of(near_duplicates(docs)) == [
-        *[(None, 1, None, True), (1, 0, 1, True), (2, 0, 2, True), (3, 0, 3, True), (4, 1, 4, True), (5, 1, 4, False)],
-        *[(6, 1, 6, True), (7, 1, 7, True), (8, 1, 8, True), (10, 3, 10, True), (11, 4, 10, False), (12, 6, 12, True)],
-        *[(13, 199_996, 13, True), (14, 199_997, 13, False), (15, 1, 15, True), (15, 1, 15, True), (16, 1, 16, True)],
+        *[
+            (None, 1, None, True),
+            (1, 0, 1, True),
+            (2, 0, 2, True),
+            (3, 0, 3, True),
+            (4, 1, 4, True),
+            (5, 1, 4, False),
+        ],
+        *[
+            (6, 1, 6, True),
+            (7, 1, 7, True),
+            (8, 1, 8, True),
+            (10, 3, 10, True),
+            (11, 4, 10, False),
+            (12, 6, 12, True),
+        ],
+        *[
+            (13, 199_996, 13, True),
+            (14, 199_997, 13, False),
+            (15, 1, 15, True),
+            (15, 1, 15, True),
+            (16, 1, 16, True),
+        ],
     ]
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -80,5 +109,7 @@ def test_the_estimate_is_corrected_for_chance_matches(bits, n_shared, similarity
 def test_a_bucket_full_of_one_group_is_split_and_not_squared(spark):
     group = F.when(F.col("id") >= 10, -1).otherwise(F.col("id")).alias("group")
     members = spark.range(5_000).select(F.col("id").alias("row"), F.lit(7).alias("bucket"), group)
-    sizes = [size for size, in rows_of(tiles.in_tiles(members, F.lit(1), 50).groupBy("tile").count(), "count")]
+    sizes = [
+        size for size, in rows_of(tiles.in_tiles(members, F.lit(1), 50).groupBy("tile").count(), "count")
+    ]
     assert max(sizes) < 100 and sum(sizes) < 6_100

@@ -17,7 +17,9 @@ def test_the_excess_over_a_cap_is_shared_again_until_none_is_above(spark, tmp_pa
     rows = [(n, source, "word\t" * size or None) for n, (source, size) in enumerate(sizes.items())]
     frame(spark, rows, DOCS).write.parquet(f"{tmp_path}/documents.parquet")
     mixed = rows_of(jobs.source_mix(spark, str(tmp_path)), "doc_id", "size", "source_size", "target", "taken")
-    assert [row[1:4] for row in mixed] == [(10, 10, 20), (340, 340, 390), (350, 350, 700), (0, 0, 0), (300, 300, 390)]
+    assert [row[1:4] for row in mixed] == [
+        (10, 10, 20), (340, 340, 390), (350, 350, 700), (0, 0, 0), (300, 300, 390)
+    ]
     assert all(taken in (size, 2 * size) for _, size, _, _, taken in mixed) and mixed[2][-1] == 700
 
 
@@ -25,7 +27,9 @@ def test_the_excess_over_a_cap_is_shared_again_until_none_is_above(spark, tmp_pa
 def test_rates_are_met_whatever_the_partitioning(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     source = F.when(F.col("id") % 4 == 0, "rare").when(F.col("id") % 4 == 1, "unwanted").otherwise("hot")
-    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), source.alias("source"), F.lit("a b").alias("text"))
+    docs = spark.range(40_000).select(
+        F.col("id").alias("doc_id"), source.alias("source"), F.lit("a b").alias("text")
+    )
     weights = named_weights({"rare": 5, "hot": 3})
     mixed = rows_of(mix_sources(docs, weights, max_repeats=4.0), "source", "doc_id")
     assert sum(source == "rare" for source, _ in mixed) == pytest.approx(25_000, rel=0.02)
@@ -36,7 +40,9 @@ def test_rates_are_met_whatever_the_partitioning(spark, monkeypatch, broadcast_b
 
 def test_odd_rows(spark):
     rows = [(None, None, "a"), (1, "s", None), (2, "s", "b " * 300_000), (3, "s", "c"), (3, "s", "c")]
-    docs = frame(spark, rows, DOCS).withColumns(dict.fromkeys(["rate", "copies", "key", "doc", "size"], F.lit("clash")))
+    docs = frame(spark, rows, DOCS).withColumns(
+        dict.fromkeys(["rate", "copies", "key", "doc", "size"], F.lit("clash"))
+    )
     everything = named_weights({}, default=1)
     assert rows_of(mix_sources(docs, everything, budget_factor=9.0)) == rows_of(docs.union(docs))
     planned = with_copies(docs, everything, budget_factor=9.0)

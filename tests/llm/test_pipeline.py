@@ -13,12 +13,25 @@ DOCS, LABELS = "doc_id bigint, text string, source string", "doc_id bigint, toxi
 
 def test_every_stage_takes_effect(spark, tmp_path, tokenizer_of):
     chance = random.Random(4)
-    texts = {n: " ".join(f"w{chance.randrange(300)}" for _ in range(60)) + " zork" * (n % 4 == 0) for n in range(200)}
-    texts |= {200: texts[1].upper(), 201: texts[1] + " and more", 202: texts[4].removesuffix(" zork"), 203: None, 204: ""}
+    texts = {
+        n: " ".join(f"w{chance.randrange(300)}" for _ in range(60)) + " zork" * (n % 4 == 0)
+        for n in range(200)
+    }
+    texts |= {
+        200: texts[1].upper(),
+        201: texts[1] + " and more",
+        202: texts[4].removesuffix(" zork"),
+        203: None,
+        204: "",
+    }
     rows = [(n, text, None if n % 3 else "small") for n, text in texts.items()]
-    docs = frame(spark, [*rows, rows[2]], DOCS).withColumns(dict.fromkeys(["score", "kept", "copies", "ids"], F.lit(0)))
+    docs = frame(spark, [*rows, rows[2]], DOCS).withColumns(
+        dict.fromkeys(["score", "kept", "copies", "ids"], F.lit(0))
+    )
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    frame(spark, [(n, int(n % 4 == 0)) for n in range(120)], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    frame(
+        spark, [(n, int(n % 4 == 0)) for n in range(120)], LABELS
+    ).write.parquet(f"{tmp_path}/labels.parquet")
 
     encoded = corpus_pipeline.run(spark, str(tmp_path), out_dir=f"{tmp_path}/out")
     stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES]

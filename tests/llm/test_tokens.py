@@ -20,7 +20,9 @@ from barloom.llm.words import Vocabulary, WordEncoder, Words
 from tests.support import frame, rows_of
 
 DOCS = "doc_id bigint, text string"
-ODD_TEXTS = [None, "", " ", "It's  o.k.\n\n<|endoftext|>x", "ΟΔΟΣ 日本語 😀\xa0  é\0", "x" * 30_000, "a bé, " * 9_000]
+ODD_TEXTS = [
+    None, "", " ", "It's  o.k.\n\n<|endoftext|>x", "ΟΔΟΣ 日本語 😀\xa0  é\0", "x" * 30_000, "a bé, " * 9_000
+]
 FRAGMENTS = [*" \n\r\t\x0b\x1c\x85\xa0 ᠎  　.,!'sAé×1́Σ", "<|endoftext|>", "'ll", "  "]
 
 
@@ -30,7 +32,9 @@ def encoder(request) -> WordEncoder:
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=25).map("".join), max_size=4))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=25).map("".join), max_size=4)
+)
 def test_cutting_into_words_never_changes_the_ids(encoder, texts):
     words = Words.of(pa.array(texts, pa.string()))
     offsets, data = words.joined(encoder.encode_array(words.distinct))
@@ -47,8 +51,12 @@ def test_a_tokenizer_that_looks_across_words_is_refused(tokenizer_of, tmp_path):
 
 
 def test_odd_rows_are_encoded_and_decoded(spark, tokenizer_of):
-    rows, tokenizer = [(None, "no id"), *enumerate(ODD_TEXTS), (9, "twice"), (9, "twice")], tokenizer_of(BYTE_TOKENIZER)
-    docs = frame(spark, rows, DOCS).withColumns(dict.fromkeys(["ids", "doc", "chunk", "id", "piece"], F.lit("clash")))
+    rows, tokenizer = [
+        (None, "no id"), *enumerate(ODD_TEXTS), (9, "twice"), (9, "twice")
+    ], tokenizer_of(BYTE_TOKENIZER)
+    docs = frame(spark, rows, DOCS).withColumns(
+        dict.fromkeys(["ids", "doc", "chunk", "id", "piece"], F.lit("clash"))
+    )
     decoded = bpe.decode(bpe.encode(docs, BYTE_TOKENIZER, chunk_bytes=9_000), BYTE_TOKENIZER)
     expected = [(doc_id, tokenizer.encode(text or "").ids, text or "", "clash") for doc_id, text in rows]
     assert rows_of(decoded, "doc_id", "ids", "text", "doc") == expected
@@ -58,15 +66,21 @@ def test_odd_rows_are_encoded_and_decoded(spark, tokenizer_of):
 def test_any_ids_decode_as_in_the_library(spark, tokenizer_of):
     sequences = [[], [127], [127, 102, 127], [50256, 99_999, 220], list(range(300))]
     encoded = spark.createDataFrame([*enumerate(sequences), (5, None), (6, [None])], "n long, ids array<int>")
-    expected = [*(tokenizer_of(BYTE_TOKENIZER).decode(ids, skip_special_tokens=False) for ids in sequences), "", ""]
+    expected = [
+        *(tokenizer_of(BYTE_TOKENIZER).decode(ids, skip_special_tokens=False) for ids in sequences), "", ""
+    ]
     assert rows_of(bpe.decode(encoded, BYTE_TOKENIZER), "n", "text") == list(enumerate(expected))
 
 
-def test_the_sample_corpus_has_the_librarys_digests_and_is_shuffled_once(spark, corpus, corpus_sql, tokenizer_of):
+def test_the_sample_corpus_has_the_librarys_digests_and_is_shuffled_once(
+    spark, corpus, corpus_sql, tokenizer_of
+):
     tokenizer, expected = tokenizer_of(BYTE_TOKENIZER), []
     for doc in corpus_sql("FROM documents ORDER BY doc_id").to_pylist():
         ids = tokenizer.encode(doc["text"]).ids
-        digests = (hashlib.sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), doc["text"]))
+        digests = (
+            hashlib.sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), doc["text"])
+        )
         expected.append((doc["doc_id"], len(ids), *digests))
     result = jobs.bpe_round_trip(spark, corpus)
     assert rows_of(result) == expected
@@ -76,13 +90,17 @@ def test_the_sample_corpus_has_the_librarys_digests_and_is_shuffled_once(spark,
 def test_token_files_of_the_sample_corpus(spark, corpus, corpus_sql, tokenizer_of):
     tokenizer, docs = tokenizer_of(WORD_TOKENIZER), corpus_sql("FROM documents ORDER BY doc_id").to_pydict()
     ids = [np.array([*tokenizer.encode(text).ids, 2], "<u4") for text in docs["text"]]
-    expected = list(zip(docs["doc_id"], accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids)))
+    expected = list(
+        zip(docs["doc_id"], accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids))
+    )
     assert rows_of(jobs.token_file_round_trip(spark, corpus)) == expected
 
 
 @pytest.mark.parametrize(("end_id", "id_type"), [(2, "<u2"), (70_000, "<u4"), (None, "<u2")])
 def test_shards_are_flat_arrays_with_offsets(spark, tmp_path, tokenizer_of, end_id, id_type):
-    rows, tokenizer = [*enumerate(ODD_TEXTS, -3), (9, "twice"), (9, "twice"), (None, "no id")], tokenizer_of(WORD_TOKENIZER)
+    rows, tokenizer = [
+        *enumerate(ODD_TEXTS, -3), (9, "twice"), (9, "twice"), (None, "no id")
+    ], tokenizer_of(WORD_TOKENIZER)
     docs = frame(spark, rows[::-1], DOCS).withColumn("id", F.lit("clash"))
     write_token_files(docs, str(tmp_path), WORD_TOKENIZER, end_id, shard_bytes=20_000)
 

@@ -12,7 +12,9 @@ from tests.support import frame, rows_of
 ADD = {"type": "object", "required": ["a"], "properties": {"a": {"type": "integer"}}}
 
 
-def call(call_id: str | None, *depends_on: str, name: str = "add", arguments: str | None = '{"a": 1}') -> tuple:
+def call(
+    call_id: str | None, *depends_on: str, name: str = "add", arguments: str | None = '{"a": 1}'
+) -> tuple:
     return call_id, name, arguments, list(depends_on)
 
 
@@ -26,14 +28,25 @@ def answers(conv_id: int | None, turn: int, call_id: str | None, text: str = "ok
 
 @pytest.fixture(scope="module")
 def tools(spark):
-    return frame(spark, [("add", json.dumps(ADD))] * 2 + [("broken", "{"), (None, None)], "name string, parameters string")
+    return frame(
+        spark,
+        [("add", json.dumps(ADD))] * 2 + [("broken", "{"), (None, None)],
+        "name string, parameters string",
+    )
 
 
 @pytest.fixture(scope="module")
 def events(spark, tools):
     rows = [
         (1, 0, "user", 'Add "é"\n', None, None),
-        asks(1, 1, call("d", "b", "c"), call("c", "a"), call("b", "a"), call("a", arguments='{"z": {"y": 1.50, "x": []}, "a": 1e2}')),
+        asks(
+            1,
+            1,
+            call("d", "b", "c"),
+            call("c", "a"),
+            call("b", "a"),
+            call("a", arguments='{"z": {"y": 1.50, "x": []}, "a": 1e2}'),
+        ),
         *[answers(1, turn, call_id) for turn, call_id in enumerate("dabc", 2)],
         asks(2, 0, call("after", "x"), call("x", "y"), call("y", "x"), call("free")),
         asks(2, 1, call("back", "free"), call("ahead", "late"), call("nowhere", "?")),
@@ -42,12 +55,21 @@ def events(spark, tools):
         answers(3, 0, "early"),
         asks(3, 1, call("early"), call("a"), call(None), call("same"), call("same")),
         *[answers(3, 2, "same"), answers(3, 2, "same"), answers(3, 3, "b"), answers(3, 4, None)],
-        asks(4, 0, call("a", name="broken"), call("b", arguments='{"a":'), call("c", arguments='{"a": "1"}'), call("d", arguments=None)),
+        asks(
+            4,
+            0,
+            call("a", name="broken"),
+            call("b", arguments='{"a":'),
+            call("c", arguments='{"a": "1"}'),
+            call("d", arguments=None),
+        ),
         *[answers(4, 1, call_id) for call_id in "abcd"],
         *[(None,) * 6, asks(None, 0, call("a"), None), answers(None, 1, "a", "x" * 2_000_000)],
     ]
     messages = spark.createDataFrame(rows[::-1], MESSAGE_SCHEMA)
-    linked = link_tool_calls(messages.withColumns(dict.fromkeys(["place", "json", "call"], F.lit("clash"))), tools)
+    linked = link_tool_calls(
+        messages.withColumns(dict.fromkeys(["place", "json", "call"], F.lit("clash"))), tools
+    )
     ordered = linked.orderBy("position").collect()
     return lambda conv_id: [event for event in ordered if event.conv_id == conv_id]
 
@@ -75,19 +97,28 @@ def test_cycles_and_impossible_dependencies(events):
 def test_identifiers_link_only_within_a_conversation(events):
     assert problems(events(3)) == [
         *[("early", "early_result"), ("a", "missing_result"), (None, "missing_id", "missing_result")],
-        *[("same", "repeated_id"), ("same", "repeated_result"), ("same", "repeated_result"), ("same", "repeated_id")],
+        *[
+            ("same", "repeated_id"),
+            ("same", "repeated_result"),
+            ("same", "repeated_result"),
+            ("same", "repeated_id"),
+        ],
         *[("b", "orphan_result"), (None, "orphan_result")],
     ]
 
 
 def test_bad_arguments_are_reported_and_kept(events):
-    expected = [("a", "unknown_tool"), ("b", "malformed_arguments"), ("c", "$.a: type"), ("d", "malformed_arguments")]
+    expected = [
+        ("a", "unknown_tool"), ("b", "malformed_arguments"), ("c", "$.a: type"), ("d", "malformed_arguments")
+    ]
     assert problems(events(4)) == expected
     assert json.loads(events(4)[3].json)["arguments"] == '{"a":'
 
 
 def test_nulls_and_long_texts(events):
-    assert [event.kind for event in events(None)] == ["message", "message", "tool_call", "tool_result", "tool_call"]
+    assert [event.kind for event in events(None)] == [
+        "message", "message", "tool_call", "tool_result", "tool_call"
+    ]
     assert len(json.loads(events(None)[3].json)["content"]) == 2_000_000
 
 
@@ -100,24 +131,48 @@ def test_an_empty_table_and_a_plan_without_python(spark, tools, tmp_path):
 
 
 def test_schema_keywords(spark):
-    item = {"properties": {"n": {"minimum": 1, "exclusiveMaximum": 3}}, "required": ["n"], "additionalProperties": False}
+    item = {
+        "properties": {"n": {"minimum": 1, "exclusiveMaximum": 3}},
+        "required": ["n"],
+        "additionalProperties": False,
+    }
     cases = [
-        ({"items": item}, [{"n": 1}, {"n": 3}, {"n": 0, "x": None}, {}], "$[1].n: exclusiveMaximum|$[2].n: minimum|$[2].x: not allowed|$[3].n: required"),
-        ({"items": {"type": ["integer", "null"]}}, [1.0, None, 1.5, "1", True], "$[2]: type|$[3]: type|$[4]: type"),
+        (
+            {"items": item},
+            [{"n": 1}, {"n": 3}, {"n": 0, "x": None}, {}],
+            "$[1].n: exclusiveMaximum|$[2].n: minimum|$[2].x: not allowed|$[3].n: required",
+        ),
+        (
+            {"items": {"type": ["integer", "null"]}},
+            [1.0, None, 1.5, "1", True],
+            "$[2]: type|$[3]: type|$[4]: type",
+        ),
         ({"properties": {"a": {"type": "string"}}, "required": ["a"]}, {"a": None}, "$.a: type"),
         ({"items": {"enum": [None, {"a": 1, "b": 2}, "1"]}}, [None, {"b": 2, "a": 1}, 1], "$[2]: enum"),
-        ({"items": {"minLength": 2, "maxLength": 2, "pattern": "^a"}}, ["aé", "a", "bcd", 7], "$[1]: minLength|$[2]: maxLength|$[2]: pattern"),
-        ({"additionalProperties": {"const": 1, "maxItems": 0}}, {"a.b": 1, "c": [1]}, "$.c: const|$.c: maxItems"),
+        (
+            {"items": {"minLength": 2, "maxLength": 2, "pattern": "^a"}},
+            ["aé", "a", "bcd", 7],
+            "$[1]: minLength|$[2]: maxLength|$[2]: pattern",
+        ),
+        (
+            {"additionalProperties": {"const": 1, "maxItems": 0}},
+            {"a.b": 1, "c": [1]},
+            "$.c: const|$.c: maxItems",
+        ),
         ({"type": "object", "required": ["a"], "minItems": 1}, [], "$: minItems|$: type"),
         ({}, {"anything": [1]}, ""),
     ]
     rows = [(n, json.dumps(schema), json.dumps(value)) for n, (schema, value, _) in enumerate(cases)]
-    parsed = frame(spark, rows, "n bigint, s string, v string").select("n", *(F.parse_json(c).alias(c) for c in "sv"))
+    parsed = frame(spark, rows, "n bigint, s string, v string").select(
+        "n", *(F.parse_json(c).alias(c) for c in "sv")
+    )
     found = rows_of(parsed.select("n", F.array_join(violations(F.col("v"), F.col("s")), "|")))
     assert found == [(n, expected) for n, (_, _, expected) in enumerate(cases)]
 
 
 def test_only_whole_json_values_parse(spark):
     texts = ['{"a":1} x', '{"a":1}]', '{"a":1}}', '{"a":1},{"a":2}', '{"a":1,"a":2}', "", " [1 ] "]
-    parsed = frame(spark, enumerate(texts), "n bigint, text string").select("n", F.to_json(parse_strictly(F.col("text"))))
+    parsed = frame(spark, enumerate(texts), "n bigint, text string").select(
+        "n", F.to_json(parse_strictly(F.col("text")))
+    )
     assert [text for _, text in rows_of(parsed)] == [None] * 6 + ["[1]"]

@@ -20,7 +20,9 @@ def as_frame(spark, vectors: np.ndarray) -> DataFrame:
 
 def clustered(chance: np.random.Generator) -> np.ndarray:
     centres = unit_rows(chance.standard_normal((20, 16)))
-    return np.rint(10_000 * unit_rows(chance.choice(centres, 2_000) + 0.01 * chance.standard_normal((2_000, 16)))).astype(int)
+    return np.rint(
+        10_000 * unit_rows(chance.choice(centres, 2_000) + 0.01 * chance.standard_normal((2_000, 16)))
+    ).astype(int)
 
 
 def tied(chance: np.random.Generator) -> np.ndarray:
@@ -32,7 +34,9 @@ def uneven(chance: np.random.Generator) -> np.ndarray:
 
 
 def test_the_sample_embeddings_match_sql(spark, corpus, corpus_sql):
-    assert_same_rows(jobs.top_inner_products(spark, corpus).toArrow(), corpus_sql(jobs_sql.TOP_INNER_PRODUCTS))
+    assert_same_rows(
+        jobs.top_inner_products(spark, corpus).toArrow(), corpus_sql(jobs_sql.TOP_INNER_PRODUCTS)
+    )
 
 
 @pytest.mark.parametrize("make", [clustered, tied, uneven])
@@ -43,18 +47,31 @@ def test_small_groups_and_shards_match_brute_force(spark, make):
         best = [row for row in np.argsort(-scores, kind="stable")[:5] if row != query][:4]
         expected += [(query, rank, row, scores[row]) for rank, row in enumerate(best, 1)]
     data = as_frame(spark, vectors)
-    found = top_k_join(data.filter("vec_id % 5 = 0"), data, 4, exclude_own_id=True, queries_per_group=40, rows_per_shard=150)
+    found = top_k_join(
+        data.filter("vec_id % 5 = 0"), data, 4, exclude_own_id=True, queries_per_group=40, rows_per_shard=150
+    )
     assert rows_of(found) == expected
 
 
 def test_clustered_data_is_copied_to_few_groups(spark):
     data = as_frame(spark, clustered(np.random.default_rng(5))).toDF("id", "vector")
-    queries, copies = route(data.filter("id % 5 = 0"), data, 5, max_pivots=64, queries_per_group=20, rows_per_shard=100)
+    queries, copies = route(
+        data.filter("id % 5 = 0"), data, 5, max_pivots=64, queries_per_group=20, rows_per_shard=100
+    )
     assert copies.count() < 0.4 * 20 * 2_000 and queries.count() < 0.4 * 20 * 400
 
 
 def test_odd_rows(spark):
-    rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (3, []), (4, None), (5, [None, 1.0]), (6, [math.nan]), (None, [9.0])]
+    rows = [
+        (1, [1.0, 2.0]),
+        (1, [1.0, 2.0]),
+        (2, [3.0]),
+        (3, []),
+        (4, None),
+        (5, [None, 1.0]),
+        (6, [math.nan]),
+        (None, [9.0]),
+    ]
     data = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     data = data.withColumns(dict.fromkeys(["id", "vector", "score", "rank"], F.lit("clash")))
     assert rows_of(top_k_join(data.filter("vec_id <> 2"), data, 9)) == [
@@ -66,4 +83,6 @@ def test_odd_rows(spark):
 
 def test_integer_scores_stay_exact_beyond_double_precision(spark):
     data = as_frame(spark, np.array([[2**30, 1], [2**30, 2], [2**30, 3]]))
-    assert rows_of(top_k_join(data.filter("vec_id = 0"), data, 2)) == [(0, 1, 2, 2**60 + 3), (0, 2, 1, 2**60 + 2)]
+    assert rows_of(top_k_join(data.filter("vec_id = 0"), data, 2)) == [
+        (0, 1, 2, 2**60 + 3), (0, 2, 1, 2**60 + 2)
+    ]

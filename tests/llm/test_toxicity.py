@@ -38,7 +38,7 @@ def scores(spark, model, *texts: str | None) -> list[float]:
 
 
 def test_the_regulariser_clears_neutral_mentions_and_keeps_insults(spark, biased, model):
-    texts = "We met some Muslim friends.", "We met some gay friends.", "We met some Hindu friends.", "Gay zorks!"
+    texts = *(f"We met some {group} friends." for group in ("Muslim", "gay", "Hindu")), "Gay zorks!"
     assert min(scores(spark, fit_toxicity(biased, biased, Training(fairness=0)), *texts)[:2]) > 0.5
     *neutral, insult = scores(spark, model, *texts)
     assert max(neutral) < 0.3 and max(neutral) - min(neutral) < 0.05 and insult > 0.9
@@ -46,18 +46,24 @@ def test_the_regulariser_clears_neutral_mentions_and_keeps_insults(spark, biased
 
 def test_whole_texts_are_scored_and_unseen_forms_count(spark, model):
     long = " ".join(FILLER * 20_000)
-    null, empty, clean, inside_a_word, late, unseen = scores(spark, model, None, "", long, "bizork", f"{long} zork", "ZORKIEST")
+    null, empty, clean, inside_a_word, late, unseen = scores(
+        spark, model, None, "", long, "bizork", f"{long} zork", "ZORKIEST"
+    )
     assert 0 < null == empty < 0.5 and max(clean, inside_a_word) < 0.5 and min(late, unseen) > 0.5
 
 
 def test_a_bounded_sample_learns_the_same(spark, biased):
-    clean, toxic = scores(spark, fit_toxicity(biased, biased, Training(max_rows_per_class=80)), "rain", "zork")
+    clean, toxic = scores(
+        spark, fit_toxicity(biased, biased, Training(max_rows_per_class=80)), "rain", "zork"
+    )
     assert clean < 0.3 and toxic > 0.8
 
 
 def test_swaps_include_leaving_the_term_out():
     pairs = list(counterfactuals("Rain. Two Women came", [("men", "women")]))
-    assert [(swapped.split(), weight) for _, swapped, weight in pairs] == [(["two", "came"], 0.5), (["two", "men", "came"], 0.5)]
+    assert [(swapped.split(), weight) for _, swapped, weight in pairs] == [
+        (["two", "came"], 0.5), (["two", "men", "came"], 0.5)
+    ]
 
 
 def test_odd_rows(spark, model):
@@ -70,7 +76,11 @@ def test_odd_rows(spark, model):
 
 def test_held_out_sample_documents_are_classified_well(spark):
     folder = str(sample_folder("sf0.1"))
-    scored = jobs.toxicity_scores(spark, folder).filter("held_out").join(jobs.read_table(spark, folder, "labels"), "doc_id")
-    counts = {(toxic, predicted): n for toxic, predicted, n in rows_of(scored.groupBy("toxic", "predicted").count())}
+    scored = jobs.toxicity_scores(spark, folder).filter("held_out").join(
+        jobs.read_table(spark, folder, "labels"), "doc_id"
+    )
+    counts = {
+        (toxic, predicted): n for toxic, predicted, n in rows_of(scored.groupBy("toxic", "predicted").count())
+    }
     assert counts[1, 1] > 0.85 * (counts[1, 1] + counts.get((1, 0), 0))
     assert counts.get((0, 1), 0) < 0.015 * counts[0, 0]

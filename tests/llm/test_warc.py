@@ -25,7 +25,8 @@ def digest(html: str | None) -> str:
 
 
 def plain_record(kind: str, block: bytes, more: str = "") -> bytes:
-    return f"WARC/1.0\r\nWARC-Type: {kind}\r\n{more}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    head = f"WARC/1.0\r\nWARC-Type: {kind}\r\n{more}Content-Length: {len(block)}\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
 
 
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
@@ -33,16 +34,27 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, monkeypatch, broadcas
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     lookalike, long = "é\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n", "ü" * 3_000_000
     htmls = {1: "same", 9: "same", 5: "same", 2: None, 3: "", 4: lookalike, -6: long, None: "same"}
-    rows = [(page_id, "http://a/\r\nWARC-Type: x" if page_id == 9 else None, html, "x") for page_id, html in htmls.items()]
+    rows = [
+        (page_id, "http://a/\r\nWARC-Type: x" if page_id == 9 else None, html, "x")
+        for page_id, html in htmls.items()
+    ]
     frame(spark, [*rows, rows[0], rows[1]], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
 
     originals = {1: 9, 5: 9, None: 9, 2: 3}
     expected = [
-        (n, len((htmls[n] or "").encode()), digest(htmls[n]), "revisit" if n in originals else "response", originals.get(n))
+        (
+            n,
+            len((htmls[n] or "").encode()),
+            digest(htmls[n]),
+            "revisit" if n in originals else "response",
+            originals.get(n),
+        )
         for n in (None, -6, 1, 1, 2, 3, 4, 5, 9, 9)
     ]
     assert rows_of(jobs.warc_round_trip(spark, str(tmp_path), out_dir=f"{tmp_path}/a b")) == expected
-    stored = b"".join(gzip.decompress(file.read_bytes()) for file in (tmp_path / "a b" / "archives").iterdir())
+    stored = b"".join(
+        gzip.decompress(file.read_bytes()) for file in (tmp_path / "a b" / "archives").iterdir()
+    )
     assert stored.count(b"same") == 2 and stored.count(b"WARC-Refers-To: <urn:uuid:") == 5
 
 
@@ -54,11 +66,15 @@ def test_an_empty_table_gives_no_records(spark, tmp_path):
 def test_small_payloads_can_all_be_responses(spark):
     pages = frame(spark, [(n, "u", html, None) for n, html in enumerate(["ab", "ab", "abc", "abc"])], PAGES)
     records = warc.page_records(pages, CAPTURED_AT, min_revisit_bytes=3)
-    assert rows_of(records.filter("warc_type = 'revisit'"), "page_id", "warc_date") == [(2, "2024-05-06T00:00:00Z")]
+    assert rows_of(
+        records.filter("warc_type = 'revisit'"), "page_id", "warc_date"
+    ) == [(2, "2024-05-06T00:00:00Z")]
 
 
 def test_foreign_archives_are_read_and_later_filters_do_not_stick(spark, tmp_path):
-    records = [plain_record("warcinfo", b"about"), plain_record("resource", b"body", "X-Note: one\r\n two\r\n")]
+    records = [
+        plain_record("warcinfo", b"about"), plain_record("resource", b"body", "X-Note: one\r\n two\r\n")
+    ]
     (tmp_path / "plain.warc").write_bytes(b"".join(records))
     (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
     (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(records)))
@@ -71,7 +87,9 @@ def test_foreign_archives_are_read_and_later_filters_do_not_stick(spark, tmp_pat
 
 
 def test_corruption_fails_the_read_unless_skipped(spark, tmp_path):
-    (tmp_path / "cut.warc").write_bytes(plain_record("resource", b"whole") + plain_record("resource", b"x" * 99)[:-50])
+    (tmp_path / "cut.warc").write_bytes(
+        plain_record("resource", b"whole") + plain_record("resource", b"x" * 99)[:-50]
+    )
     with pytest.raises(Exception, match="cut.warc is corrupt"):
         warc.read_warc(spark, str(tmp_path)).collect()
     assert rows_of(warc.read_warc(spark, str(tmp_path), skip_corrupt=True), "payload") == [(b"whole",)]
@@ -83,7 +101,12 @@ def test_an_unwanted_payload_is_never_inflated():
     archive = bytes(unwanted) + warc_records.gzip_record({"WARC-Type": "response"}, b"wanted", level=1)
 
     def blocks(kind: str) -> list[bytes]:
-        return [block for _, block in warc_records.read_records(io.BytesIO(archive), lambda h: h["warc-type"] == kind, True)]
+        return [
+            block
+            for _, block in warc_records.read_records(
+                io.BytesIO(archive), lambda h: h["warc-type"] == kind, True
+            )
+        ]
 
     assert blocks("response") == [b"wanted"]
     with pytest.raises(warc_records.CORRUPTION):
@@ -103,13 +126,18 @@ def test_an_unwanted_payload_is_never_inflated():
     ],
 )
 def test_pushed_filters_follow_sql(tmp_path, condition, lengths):
-    records = [plain_record("resource", b"x" * n, more) for n, more in ((1, "Host: a\r\n"), (2, "Host: bc\r\n"), (10, ""))]
+    records = [
+        plain_record("resource", b"x" * n, more)
+        for n, more in ((1, "Host: a\r\n"), (2, "Host: bc\r\n"), (10, ""))
+    ]
     (tmp_path / "a.warc").write_bytes(b"".join(records))
     schema = StructType().add("host", StringType()).add("content_length", LongType())
     reader = WarcReader(schema, {"path": str(tmp_path), "push_filters": "true"})
     on_payload = api.IsNotNull(("payload",))
     assert reader.pushFilters([condition, on_payload]) == [on_payload]
-    assert [n for batch in reader.read(*reader.partitions()) for n in batch["content_length"].to_pylist()] == lengths
+    assert [
+        n for batch in reader.read(*reader.partitions()) for n in batch["content_length"].to_pylist()
+    ] == lengths
 
 
 def test_files_are_packed_into_even_partitions(tmp_path):
