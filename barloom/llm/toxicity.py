@@ -20,10 +20,11 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.llm.batches import strings
+from barloom.llm.minhash import MinHash
 from barloom.partitioning import spread
 from barloom.sources.folders import checkpointed
 
@@ -51,6 +52,7 @@ _STEM_LENGTHS = range(3, 11)
 _STEM_MARK = "*"
 _MAX_CUE_LENGTH = 64
 _CUES_PER_FLUSH = 200_000
+_COPIES_THAT_COUNT = 3
 _MAX_SWEEPS = 5_000
 
 
@@ -65,8 +67,8 @@ class Training:
     """
 
     max_rows_per_class: int = 20_000
-    max_cues: int = 1_000
-    min_evidence: float = 20.0
+    max_cues: int = 2_000
+    min_evidence: float = 15.0
     sparsity: float = 0.1
     ridge: float = 0.1
     fairness: float = 50.0
@@ -115,8 +117,7 @@ def fit_toxicity(
     )
     labels = labels.dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
     labels = checkpointed(labels.join(texts.select("id").distinct(), "id"))
-    n_labelled = np.array(labels.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first())
-    n_sampled = np.minimum(n_labelled, training.max_rows_per_class)
+    clean_weight, toxic_weight = (max(n / training.max_rows_per_class, 1) for n in _class_sizes(labels))
 
     clean, toxic = (
         labels.filter(F.col("toxic") == kind).orderBy(F.xxhash64("id"), "id").limit(
@@ -126,18 +127,17 @@ def fit_toxicity(
     )
     sample = spread(texts.join(F.broadcast(clean.union(toxic)), "id"), "id")
     sample = checkpointed(sample.groupBy("id", "toxic").agg(F.max("text").alias("text")))
+    sample = _without_floods(sample)
 
-    candidates = _candidate_cues(sample, *n_sampled.tolist(), training)
+    n_clean, n_toxic = _class_sizes(sample)
+    candidates = _candidate_cues(sample, n_clean, n_toxic, training)
     cues = candidates["cue"].to_pylist()
-    clean_weight, toxic_weight = n_labelled / np.maximum(n_sampled, 1)
     base, weights = _minimise(
         toxic_rows=_cues_per_row(sample.filter("toxic"), cues),
         toxic_weight=toxic_weight,
-        n_clean=n_labelled[0],
+        n_clean=clean_weight * n_clean,
         costs=clean_weight * candidates["n_clean"].to_numpy() + training.sparsity,
-        quadratic=training.ridge * np.eye(len(cues)) + max(toxic_weight, 1) * _swap_penalty(
-            sample, cues, training
-        ),
+        quadratic=training.ridge * np.eye(len(cues)) + toxic_weight * _swap_penalty(sample, cues, training),
     )
     return ToxicityModel(base, {cue: float(weight) for cue, weight in zip(cues, weights) if weight > 0})
 
@@ -170,6 +170,27 @@ def counterfactuals(text: str, identity_terms: Sequence[Sequence[str]]) -> Itera
                 yield sentence, " ".join(other if word == term else word for word in words), weight
 
 
+def _class_sizes(rows: DataFrame) -> tuple[int, int]:
+    return tuple(rows.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first())
+
+
+def _without_floods(sample: DataFrame) -> DataFrame:
+    """Let few near copies of a text count, or every word of one mass posting would pass for a cue.
+
+    Near copies mostly share the least or the greatest hash of their shingles.
+    """
+
+    @F.arrow_udf("array<long>")
+    def extreme_shingles(texts: pa.Array) -> pa.Array:
+        sets = (MinHash().shingles(text.as_py()).view(np.int64) for text in texts)
+        return pa.array([[*shingles[:1], *shingles[-1:]] for shingles in sets], pa.list_(pa.int64()))
+
+    turns = [F.row_number().over(Window.partitionBy("toxic", F.get("ends", n)).orderBy("id")) for n in (0, 1)]
+    marked = sample.select("id", "toxic", extreme_shingles(F.col("text").cast("binary")).alias("ends"))
+    surplus = marked.select("id", F.greatest(*turns).alias("turn")).filter(F.col("turn") > _COPIES_THAT_COUNT)
+    return sample.join(F.broadcast(checkpointed(surplus)), "id", "left_anti")
+
+
 def _cue_finder(cues: Sequence[str]) -> Callable[[str], list[int]]:
     """A function giving the positions, in `cues`, of a text's cues, in one scan of the text."""
     automaton = ahocorasick.Automaton()
@@ -259,7 +280,7 @@ def _swap_penalty(sample: DataFrame, cues: Sequence[str], training: Training) ->
 
 
 def _minimise(
-    toxic_rows: pa.Array, toxic_weight: float, n_clean: int, costs: np.ndarray, quadratic: np.ndarray
+    toxic_rows: pa.Array, toxic_weight: float, n_clean: float, costs: np.ndarray, quadratic: np.ndarray
 ) -> tuple[float, np.ndarray]:
     """Minimise the penalised log loss, which is convex, by Newton steps on one weight at a time.
 

@@ -59,6 +59,15 @@ def test_a_bounded_sample_learns_the_same(spark, biased):
     assert clean < 0.3 and toxic > 0.8
 
 
+def test_a_flood_of_one_toxic_text_crowds_out_no_cue(spark, biased):
+    posting = "zork " + " ".join(f"harmless{n}" for n in range(60))
+    flooded = biased.union(frame(spark, [(1000 + n, f"{posting} {n}", 1) for n in range(1000)], ROWS))
+    harmless, insult = scores(
+        spark, fit_toxicity(flooded, flooded, Training(max_cues=20)), "harmless7", "zork"
+    )
+    assert harmless < 0.3 and insult > 0.9
+
+
 def test_swaps_include_leaving_the_term_out():
     pairs = list(counterfactuals("Rain. Two Women came", [("men", "women")]))
     assert [(swapped.split(), weight) for _, swapped, weight in pairs] == [
