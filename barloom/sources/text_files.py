@@ -53,10 +53,9 @@ def under_full_names(rows: DataFrame, folder: str, spread_by: str = "file_name")
 
 
 def write_text_files(files: DataFrame, text_column: str, folder: str) -> None:
-    """Write rows of `file_name` and text, over files of the same names. A null text gives a blank file."""
+    """Lay out rows of `file_name` and text as a new folder. A null text gives a blank file."""
     texts = under_stored_names(files.select("file_name", F.coalesce(text_column, F.lit(""))), folder)
-    writer = spread(texts, "file_name").write.partitionBy("file_name")
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").text(folder)
+    spread(texts, "file_name").write.partitionBy("file_name").mode("append").text(folder)
 
 
 def read_text_files(
