@@ -62,13 +62,17 @@ class Element(NamedTuple):
 
 @dataclass
 class Block:
-    """Text between two block tags. `furniture` identifies the menus, footers and such around it."""
+    """Text between two block tags. `furniture` identifies the menus, footers and such around it.
+
+    `shared_depth` counts the block elements that hold both this block and the one before.
+    """
 
     text: str
     link_chars: int
     scope: int
     furniture: tuple[int, ...]
     heading: str | None
+    shared_depth: int
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -94,7 +98,7 @@ class _Walker:
         self.elements, self.n_open = [Element()], Counter()
         self.open_blocks = [Element()]
         self.parts: list[str] = []
-        self.link_chars = 0
+        self.link_chars = self.shared_depth = 0
 
     def add_text(self, text: str) -> None:
         if text and not self.elements[-1].is_unseen:
@@ -105,7 +109,9 @@ class _Walker:
     def end_block(self) -> None:
         if self.parts and (text := " ".join("".join(self.parts).split())):
             around = self.open_blocks[-1]
-            self.blocks.append(Block(text, self.link_chars, around.scope, around.furniture, around.heading))
+            marks = around.scope, around.furniture, around.heading
+            self.blocks.append(Block(text, self.link_chars, *marks, self.shared_depth))
+            self.shared_depth = len(self.open_blocks)
         self.parts, self.link_chars = [], 0
 
     def open(self, name: str, attributes: str, position: int) -> None:
@@ -130,6 +136,7 @@ class _Walker:
             self.n_open[closed] -= 1
             if closed in _BLOCK_TAGS:
                 self.open_blocks.pop()
+                self.shared_depth = min(self.shared_depth, len(self.open_blocks))
             if closed == name:
                 return
 

@@ -9,9 +9,13 @@ boilerplate. If a page marks its article, nothing outside counts, and inside it
 makes a block only doubtful, so that tables, code and other languages stay.
 """
 
+import math
+from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,6 +41,13 @@ GOOD, BAD, NEAR_GOOD, SHORT = "good", "bad", "near good", "short"
 _PUNCTUATION = ".,;:!?\"'()«»“”„¿¡"
 
 
+class Neighbour(NamedTuple):
+    """A decided block as seen from another, with the number of elements that hold both."""
+
+    label: str
+    shared_depth: float
+
+
 @dataclass(frozen=True)
 class BlockRules:
     """The thresholds of the first pass. Lengths are in characters."""
@@ -54,15 +65,17 @@ class BlockRules:
         most_links = self.max_link_density_in_article if in_article else self.max_link_density
         if block.furniture or block.link_chars > most_links * len(block.text):
             return BAD
+        is_suspect = (block.link_chars or "©" in block.text) and not in_article
         if len(block.text) < self.short_length:
-            return BAD if (block.link_chars or "©" in block.text) and not in_article else SHORT
+            return BAD if is_suspect else SHORT
         words = block.text.lower().split()
         density = sum(word.strip(_PUNCTUATION) in self.stop_words for word in words) / len(words)
         if density >= self.high_stop_density and len(block.text) >= self.long_length:
             return GOOD
-        return NEAR_GOOD if in_article or (
-            density >= self.low_stop_density and "©" not in block.text
-        ) else BAD
+        if in_article or (density >= self.low_stop_density and "©" not in block.text):
+            return NEAR_GOOD
+        # In a dozen words, stop words can be missing by chance.
+        return SHORT if len(block.text) < self.long_length and not is_suspect else BAD
 
 
 def extract_main_text(
@@ -91,47 +104,87 @@ def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks of a page, in order and joined by one space."""
     blocks = _without_wrappers(page_blocks(page))
     article = _marked_article(blocks, rules)
-    blocks = article or blocks
-    labels = [rules.classify(block, in_article=bool(article)) for block in blocks]
-    labels = inherit_labels(labels, GOOD) if article else inherit_labels(_anchored(blocks, labels), BAD)
+    labels = [rules.classify(block, in_article=bool(article)) for block in article or blocks]
+    if article:
+        # What is bad inside an article is an insert, and says nothing about the text around it.
+        blocks = [block for block, label in zip(article, labels) if label != BAD]
+        labels = [label for label in labels if label != BAD]
+    else:
+        labels = _anchored(blocks, labels)
+    labels = inherit_labels(labels, [block.shared_depth for block in blocks], GOOD if article else BAD)
     return " ".join(block.text for block, label in zip(blocks, labels) if label == GOOD)
 
 
-def inherit_labels(labels: list[str], edge: str) -> list[str]:
+def inherit_labels(labels: list[str], shared_depths: list[int], edge: str) -> list[str]:
     """The second pass. `edge` is the label of what lies before the first block and after the last.
 
-    A near-good block is good if a nearest decided neighbour is. A short one then needs both
-    neighbours to be good, or just one inside an article, where the edges are good.
+    A near-good block is good if either of its nearest decided neighbours is. A short one then
+    follows the neighbour with which it shares more enclosing elements, and in a tie needs both.
     """
-    for doubtful, is_enough in ((NEAR_GOOD, any), (SHORT, any if edge == GOOD else all)):
-        before, after = _nearest_decided(labels, edge), _nearest_decided(labels[::-1], edge)[::-1]
-        labels = [
-            label if label != doubtful else GOOD if is_enough((left == GOOD, right == GOOD)) else BAD
-            for left, label, right in zip(before, labels, after)
-        ]
+
+    def settled(label: str, *neighbours: Neighbour) -> str:
+        if label == NEAR_GOOD:
+            return GOOD if any(other.label == GOOD for other in neighbours) else BAD
+        return max(neighbours, key=lambda other: (other.shared_depth, other.label == BAD)).label
+
+    for doubtful in (NEAR_GOOD, SHORT):
+        around = zip(labels, *_neighbours(labels, shared_depths, edge))
+        labels = [settled(label, *others) if label == doubtful else label for label, *others in around]
     return labels
 
 
-def _nearest_decided(labels: list[str], edge: str) -> list[str]:
-    return list(
-        accumulate(labels, lambda last, label: label if label in (GOOD, BAD) else last, initial=edge)
-    )[1:]
+def _neighbours(labels: list[str], shared_depths: list[int], edge: str) -> tuple[list[Neighbour], ...]:
+    """For every block, the nearest decided one before it, and the nearest after it."""
+
+    def sweep(labels: list[str], depths: list[int]) -> Iterator[Neighbour]:
+        nearest = Neighbour(edge, 0)
+        for label, depth in zip(labels, depths):
+            nearest = Neighbour(nearest.label, min(nearest.shared_depth, depth))
+            yield nearest
+            if label in (GOOD, BAD):
+                nearest = Neighbour(label, math.inf)
+
+    return list(sweep(labels, shared_depths)), list(sweep(labels[::-1], [0, *shared_depths[:0:-1]]))[::-1]
 
 
 def _anchored(blocks: list[Block], labels: list[str]) -> list[str]:
     """Settle what neighbours cannot on a page without a marked article.
 
-    If no block is good, the near-good ones are the text. A heading belongs to the text it opens.
+    If no block is good, the near-good ones are the text. Teasers and prose far from the title,
+    such as unmarked comments, are not. A heading belongs to the text that it opens.
     """
     if GOOD not in labels:
         labels = [GOOD if label == NEAR_GOOD else label for label in labels]
-    following = _nearest_decided(labels[::-1], BAD)[::-1]
+    near_title = _around_title(blocks, [label in (GOOD, NEAR_GOOD) for label in labels])
+    labels = [
+        label if is_near and block.scope != IN_ARTICLE else BAD
+        for block, label, is_near in zip(blocks, labels, near_title)
+    ]
+    _, following = _neighbours(labels, [block.shared_depth for block in blocks], BAD)
     return [
-        after if block.heading and after == GOOD else label
+        GOOD if block.heading and label != BAD and after.label == GOOD else label
         for block, label, after in zip(blocks, labels, following)
     ]
 
 
+def _around_title(blocks: list[Block], is_prose: list[bool]) -> list[bool]:
+    """Which blocks lie in the innermost element that holds the title and half of the prose."""
+    title = next((n for n, block in enumerate(blocks) if block.heading == "h1" and not block.furniture), None)
+    if title is None:
+        return [True] * len(blocks)
+    depths = [block.shared_depth for block in blocks]
+    with_title = [
+        *list(accumulate(depths[title:0:-1], min))[::-1], math.inf, *accumulate(depths[title + 1 :], min)
+    ]
+    prose = Counter()
+    for block, depth, counts in zip(blocks, with_title, is_prose):
+        prose[depth] += counts * len(block.text)
+    outwards = sorted(prose, reverse=True)
+    held = list(accumulate(prose[depth] for depth in outwards))
+    least_depth = outwards[bisect_left(held, held[-1] / 2)]
+    return [depth >= least_depth for depth in with_title]
+
+
 def _without_wrappers(blocks: list[Block]) -> list[Block]:
     """Stop counting as furniture what holds the title and most of the text, like a form around all."""
     around_title = {element for block in blocks if block.heading == "h1" for element in block.furniture}

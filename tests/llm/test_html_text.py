@@ -46,6 +46,12 @@ KEYWORDS = "<div>" + "cheap flights hotels cars deals " * 9 + "</div>"
             "ab",
         ),
         ("<article>&#" + "9" * 5000 + ";", "�"),
+        (
+            f"<div>{OTHER}</div><div><h1>T</h1><p>{PROSE}<p>{PROSE}<p>{PROSE}<p>The end.</div>"
+            f"<div><div>Ann wrote:</div><p>{OTHER}</div>",
+            f"T {PROSE} {PROSE} {PROSE} The end.",
+        ),
+        (f"<article><p>A</p>{MENU}<p>B</p>{MENU}</article>", "A B"),
         (MENU + KEYWORDS, ""),
     ],
     ids=lambda value: value[:20],
@@ -56,7 +62,8 @@ def test_pages(page, text):
 
 def test_doubtful_blocks_inherit_from_their_nearest_decided_neighbours():
     labels = [SHORT, GOOD, SHORT, SHORT, GOOD, SHORT, NEAR_GOOD, SHORT, BAD, NEAR_GOOD]
-    assert inherit_labels(labels, BAD) == [BAD, *[GOOD] * 6, BAD, BAD, BAD]
+    assert inherit_labels(labels, [0] * 10, BAD) == [BAD, *[GOOD] * 6, BAD, BAD, BAD]
+    assert inherit_labels([GOOD, SHORT, SHORT, BAD], [0, 2, 1, 2], BAD) == [GOOD, GOOD, BAD, BAD]
 
 
 @given(
