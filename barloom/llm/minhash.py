@@ -131,17 +131,13 @@ class MinHash:
         groups, group_of = np.unique(batch["group"].to_numpy(), return_inverse=True)
         labels = np.arange(len(groups))
         sets = [self.shingles(text.as_py()) for text in batch["text"]]
-        numerator, denominator = Fraction(str(self.threshold)).as_integer_ratio()
+        threshold = Fraction(str(self.threshold))
         for left, right in pairs:
             apart = labels[group_of[left]] != labels[group_of[right]]
             for a, b in zip(left[apart].tolist(), right[apart].tolist()):
                 label_a, label_b = labels[group_of[a]], labels[group_of[b]]
-                if label_a != label_b:
-                    shared = np.count_nonzero(
-                        sets[a].take(sets[a].searchsorted(sets[b]), mode="clip") == sets[b]
-                    )
-                    if int(shared) * denominator >= numerator * (len(sets[a]) + len(sets[b]) - int(shared)):
-                        labels[labels == label_b] = label_a
+                if label_a != label_b and _are_similar(sets[a], sets[b], threshold):
+                    labels[labels == label_b] = label_a
         least = tiles.stars(labels, groups)
         return pa.record_batch({"id": groups, "other": least}).filter(groups != least)
 
@@ -169,6 +165,9 @@ def near_duplicates(
     linkable = sketches.filter(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
     copies = Lookup(_exact_copies(linkable), "row")
     distinct = copies.join(linkable, "row", "left_anti")
+    if not copies.rows.filter(F.col("id") == F.col("other")).isEmpty():
+        # Texts are fetched by id, and a tile must not get every repeat of a row.
+        texts = texts.distinct()
     roots = _components(distinct, copies.rows.select("id", "other"), texts, settings)
 
     component = F.coalesce("root", "id")
@@ -263,6 +262,12 @@ def _components(
     return roots if further.isEmpty() else connected_components(roots.union(further)).toDF("id", "root")
 
 
+def _are_similar(first: np.ndarray, second: np.ndarray, threshold: Fraction) -> bool:
+    """Whether the Jaccard similarity of two sorted sets reaches the threshold, in whole numbers."""
+    shared = int(np.count_nonzero(first.take(first.searchsorted(second), mode="clip") == second))
+    return shared * threshold.denominator >= threshold.numerator * (len(first) + len(second) - shared)
+
+
 def _scrambled(values: np.ndarray) -> np.ndarray:
     """A bijection on 64-bit words that lets every bit act on the high and the low ones."""
     product = (values ^ values >> np.uint64(29)) * _ODD_CONSTANT
