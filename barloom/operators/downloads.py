@@ -49,9 +49,11 @@ def incoming_bars(fetch_log: DataFrame, landed: DataFrame) -> DataFrame:
 def stray_rows(fetch_log: DataFrame, landed: DataFrame) -> DataFrame:
     """The distinct landed rows that `incoming_bars` leaves out, each with a `reason`."""
     is_dated = F.col("bar_date").isNotNull()
-    good = fetch_log.filter(F.col("outcome") == OK)
-    orphans = landed.filter(is_dated).join(good, "fetch_id", "left_anti")
-    strays = orphans.unionByName(landed.filter(~is_dated)).distinct()
+    rows, good = landed.distinct(), ok_fetches(fetch_log)
+    orphans = salted_join(
+        rows.filter(is_dated), good, ["fetch_id"], "row_id", "left_anti", ROWS_PER_TASK, landed
+    )
+    strays = rows.filter(~is_dated).unionByName(orphans)
     return strays.withColumn("reason", F.when(is_dated, "no_ok_fetch").otherwise("no_date"))
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from barloom.functions.numbers import trimmed
 from barloom.sources.bar_files import data_lines, file_ledger, header_cells, read_indexed_bars
-from barloom.sources.inputs import BAR_KEY, BAR_VALUES, input_path, read_input
+from barloom.sources.folders import exists, fresh_name, move
+from barloom.sources.inputs import BAR_KEY, BAR_VALUES, IMPORTS, input_path, read_input
 from barloom.sources.text_files import CSV_SUFFIX, read_text_files, without_suffix
 
 
@@ -14,13 +15,19 @@ def import_files(spark: SparkSession, data_dir: str, *, lists_path: str, files_d
 
     `lists_path` is a file with a `symbol` column, or a folder of them; each is a list named after
     its file. `files_dir` holds the `<symbol>.csv` price files, in either layout. Returns what each
-    of those gave. Tables that exist already are never overwritten: the job fails instead.
+    of those gave. Every call makes a whole new set, which the jobs read once it is complete.
+    Tables that have landed in `data_dir` would hide it, so with those the job fails instead.
     """
+    for table in ("symbol_lists", "bar_files", "daily_bars"):
+        if exists(spark, input_path(data_dir, table)):
+            raise FileExistsError(input_path(data_dir, table))
+    name = fresh_name()
+    draft = f"{data_dir}/drafts/{name}"
     entries = _list_entries(read_text_files(spark, lists_path, "text"))
-    entries.write.parquet(input_path(data_dir, "symbol_lists"))
-    read_text_files(spark, files_dir, "csv_text").write.parquet(input_path(data_dir, "bar_files"))
+    entries.write.parquet(input_path(draft, "symbol_lists"))
+    read_text_files(spark, files_dir, "csv_text").write.parquet(input_path(draft, "bar_files"))
 
-    files = read_input(spark, data_dir, "bar_files")
+    files = read_input(spark, draft, "bar_files")
     bars = read_indexed_bars(files).withColumn("file_name", F.concat("symbol", F.lit(CSV_SUFFIX)))
     deliveries = bars.join(files, "file_name").select(
         F.monotonically_increasing_id().alias("bar_id"),
@@ -28,8 +35,9 @@ def import_files(spark: SparkSession, data_dir: str, *, lists_path: str, files_d
         *BAR_VALUES,
         F.col("modified_at").alias("loaded_at"),
     )
-    deliveries.write.parquet(input_path(data_dir, "daily_bars"))
-    return file_ledger(files, indexed=True)
+    deliveries.write.parquet(input_path(draft, "daily_bars"))
+    move(spark, draft, f"{data_dir}/{IMPORTS}/{name}")
+    return file_ledger(read_input(spark, data_dir, "bar_files"), indexed=True)
 
 
 def _list_entries(files: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from barloom.operators.panel import price_panel
 from barloom.operators.universe import first_entries, list_members, listed_symbols, restrict_to_universe
 from barloom.sources.bar_files import parse_lines
 from barloom.sources.folders import exists
-from barloom.sources.inputs import SCHEMAS, input_path, no_rows, read_input
+from barloom.sources.inputs import SCHEMAS, find_input, no_rows, read_input
 from barloom.sources.payloads import parse_payloads
 from barloom.sources.tables import Table, quarters_within
 from barloom.sources.text_files import csv_name, list_files, read_text_files
@@ -55,7 +55,7 @@ class Market:
 
     def state(self, name: str, modified_through: int | None = None) -> dict:
         """A small record of which files a raw table consists of, and of how far it is known."""
-        files = list_files(self.spark, input_path(self.data_dir, name))
+        files = list_files(self.spark, find_input(self.spark, self.data_dir, name))
         if modified_through is not None:
             files = files.filter(F.col("modified") <= modified_through)
         stamp, modified = files.agg(F.bit_xor("stamp"), F.max("modified")).first()
@@ -92,7 +92,7 @@ class Market:
 
     def entries(self, per_list: int | None = None) -> DataFrame:
         """The lines of the hand-kept lists, if there are any: all, or the first `per_list` of each."""
-        if not exists(self.spark, input_path(self.data_dir, "symbol_lists")):
+        if not exists(self.spark, find_input(self.spark, self.data_dir, "symbol_lists")):
             _log.warning("There are no symbol lists in %s, so no symbol is listed.", self.data_dir)
             return no_rows(self.spark, SCHEMAS["symbol_lists"])
         return first_entries(self.table("symbol_lists"), per_list)

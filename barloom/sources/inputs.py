@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from barloom.sources.folders import exists, list_names
+
+IMPORTS = "imports"
+
 PRICES = ("open_price", "high_price", "low_price", "close_price", "adjclose")
 BAR_VALUES = (*PRICES, "volume")
 BAR_KEY = ("symbol", "bar_date")
@@ -38,9 +42,16 @@ def input_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def find_input(spark: SparkSession, data_dir: str, table: str) -> str:
+    """The table's `input_path`, or if nothing has landed there, its path in the newest import."""
+    landed = input_path(data_dir, table)
+    imports = [] if exists(spark, landed) else list_names(spark, f"{data_dir}/{IMPORTS}")
+    return input_path(f"{data_dir}/{IMPORTS}/{imports[-1]}", table) if imports else landed
+
+
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Scan a raw table with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(input_path(data_dir, table))
+    return spark.read.schema(SCHEMAS[table]).parquet(find_input(spark, data_dir, table))
 
 
 def check_schema(spark: SparkSession, data_dir: str, table: str) -> None:
@@ -48,7 +59,7 @@ def check_schema(spark: SparkSession, data_dir: str, table: str) -> None:
 
     A scan with a declared schema reads a missing column as nulls, which would pass unnoticed.
     """
-    stored = _column_types(spark.read.parquet(input_path(data_dir, table)).schema)
+    stored = _column_types(spark.read.parquet(find_input(spark, data_dir, table)).schema)
     declared = _column_types(StructType.fromDDL(SCHEMAS[table]))
     problems = [
         f"{name} should be {kind} but is {stored.get(name, 'missing')}"

@@ -60,6 +60,10 @@ def test_imported_files_serve_as_input_tables(spark, tmp_path, plain_folder):
     assert rows_of(ledger, "verdict", "n_bars") == [("ignored", 0), ("loaded", 2), ("loaded", 2)]
     assert rows_of(list_coverage(spark, data)) == [("mine", 3, 3, 1, 1, 2, ["ZED.NS", "OLD.NS"])]
 
+    (tmp_path / "prices" / "ZED.NS.csv").write_text("date,close\n2024-12-31,2\n")
+    import_files(spark, data, lists_path=str(tmp_path / "mine.csv"), files_dir=plain_folder)
+    assert rows_of(list_coverage(spark, data)) == [("mine", 3, 3, 2, 2, 3, ["OLD.NS"])]
+
 
 def test_the_longest_legal_file_name_loads_like_any_other(spark, tmp_path):
     symbols = ["%" * 246, "A"]
