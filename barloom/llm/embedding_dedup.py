@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm import tiles
 from barloom.llm.batches import listed_rows, packed_rows, unpacked_rows, vector_matrix
+from barloom.llm.tiles import Pairs, fewest_matches, in_tiles, screen_and_confirm, stars, tile_pairs
 from barloom.llm.vectors import is_finite_vector, peak_scaled, unit_rows
 from barloom.operators.components import connected_components
 from barloom.sources.folders import checkpointed
@@ -69,19 +69,19 @@ class Hyperplanes:
             batch = batch.append_column("signs", listed_rows(signs))
             yield batch.append_column("keys", packed_rows(signs.astype(self.key_type)))
 
-    def candidates(self, batch: pa.RecordBatch) -> tiles.Pairs:
+    def candidates(self, batch: pa.RecordBatch) -> Pairs:
         """The pairs with enough equal signs, over all tables, to leave the threshold possible."""
         signs = unpacked_rows(batch["keys"], np.uint8)
         signs = np.pad(signs, ((0, 0), (0, -signs.shape[1] % 8))).view(np.uint64)
         n_signs = self.n_bits * self.n_tables
-        allowed = n_signs - tiles.fewest_matches(n_signs, self.agreement, 0.1 * self.risk)
+        allowed = n_signs - fewest_matches(n_signs, self.agreement, 0.1 * self.risk)
 
         def are_close(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             return np.bitwise_count(signs[left] ^ signs[right]).sum(axis=1) <= allowed
 
-        return tiles.tile_pairs(batch, self.key_type, are_close)
+        return tile_pairs(batch, self.key_type, are_close)
 
-    def confirm(self, batch: pa.RecordBatch, pairs: tiles.Pairs) -> pa.RecordBatch:
+    def confirm(self, batch: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
         """Per linked row, its number of links here and the least id that they lead to."""
         vectors = peak_scaled(vector_matrix(batch["vector"]))
         squares = np.einsum("ij,ij->i", vectors, vectors)
@@ -92,7 +92,7 @@ class Hyperplanes:
             n_links[left[linked]] += 1
             n_links[right[linked]] += 1
             labels = _merged(labels, left[linked], right[linked])
-        least = tiles.stars(labels, batch["id"].to_numpy())
+        least = stars(labels, batch["id"].to_numpy())
         links = pa.record_batch({"row": batch["row"], "id": batch["id"], "n_links": n_links, "other": least})
         return links.filter(n_links > 0)
 
@@ -161,8 +161,8 @@ def _links(hashed: DataFrame, planes: Hyperplanes, block_size: int) -> DataFrame
     group = F.coalesce(-1 - F.col("clique"), F.col("row")).alias("group")
     members = grouped.select("row", "scope", "keys", group, F.posexplode("signs").alias("table", "signs"))
     members = members.withColumn("bucket", F.xxhash64("scope", "table", "signs")).drop("scope", "signs")
-    compared = tiles.screen_and_confirm(
-        tiles.in_tiles(members, F.lit(1), block_size).drop("bucket"),
+    compared = screen_and_confirm(
+        in_tiles(members, F.lit(1), block_size).drop("bucket"),
         hashed.select("row", "id", "vector"),
         planes.candidates,
         planes.confirm,

@@ -21,9 +21,18 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.llm import tiles
 from barloom.llm.batches import listed_rows, packed_rows, unpacked_rows
 from barloom.llm.joins import Lookup
+from barloom.llm.tiles import (
+    ANY_TABLE,
+    Pairs,
+    block_of,
+    fewest_matches,
+    in_tiles,
+    screen_and_confirm,
+    stars,
+    tile_pairs,
+)
 from barloom.operators.components import connected_components
 from barloom.sources.folders import checkpointed
 
@@ -113,10 +122,10 @@ class MinHash:
                 }
             )
 
-    def candidates(self, batch: pa.RecordBatch) -> tiles.Pairs:
+    def candidates(self, batch: pa.RecordBatch) -> Pairs:
         """The pairs whose sizes and signatures leave the threshold possible."""
         signatures, sizes = unpacked_rows(batch["signature"], np.uint64), batch["n_shingles"].to_numpy()
-        cutoff = self.corrected(tiles.fewest_matches(self.n_hashes, self.threshold, self.estimate_risk))
+        cutoff = self.corrected(fewest_matches(self.n_hashes, self.threshold, self.estimate_risk))
 
         def are_close(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             smaller, larger = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
@@ -124,9 +133,9 @@ class MinHash:
             close[close] = self.estimate(signatures[left[close]], signatures[right[close]]) >= cutoff
             return close
 
-        return tiles.tile_pairs(batch, np.uint32, are_close)
+        return tile_pairs(batch, np.uint32, are_close)
 
-    def confirm(self, batch: pa.RecordBatch, pairs: tiles.Pairs) -> pa.RecordBatch:
+    def confirm(self, batch: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
         """Compare the full sets of pairs not yet connected; tie each group to the least it reaches."""
         groups, group_of = np.unique(batch["group"].to_numpy(), return_inverse=True)
         labels = np.arange(len(groups))
@@ -138,7 +147,7 @@ class MinHash:
                 label_a, label_b = labels[group_of[a]], labels[group_of[b]]
                 if label_a != label_b and _are_similar(sets[a], sets[b], threshold):
                     labels[labels == label_b] = label_a
-        least = tiles.stars(labels, groups)
+        least = stars(labels, groups)
         return pa.record_batch({"id": groups, "other": least}).filter(groups != least)
 
 
@@ -237,7 +246,7 @@ def _components(
 
     def links_in(tiled: DataFrame) -> DataFrame:
         tiled = tiled.select("tile", "side", "table", "group", "id", "n_shingles", "keys", "signature")
-        return tiles.screen_and_confirm(
+        return screen_and_confirm(
             tiled, texts, settings.candidates, settings.confirm, "id long, other long"
         )
 
@@ -248,9 +257,9 @@ def _components(
     crowded = entries.filter(F.col("n_blocks") > 1)
     turn = F.row_number().over(Window.partitionBy("row").orderBy("table"))
     gathering = crowded.withColumn("turn", turn).filter(F.col("turn") <= _GATHERING_BUCKETS)
-    gathering = gathering.drop("turn").withColumn("table", F.lit(tiles.ANY_TABLE))
+    gathering = gathering.drop("turn").withColumn("table", F.lit(ANY_TABLE))
     blocks = entries.filter(F.col("n_blocks") == 1).unionByName(gathering).join(sketches, "row")
-    own_tile = F.xxhash64("bucket", tiles.block_of(F.col("n_blocks")))
+    own_tile = F.xxhash64("bucket", block_of(F.col("n_blocks")))
     blocks = blocks.withColumns({"tile": own_tile, "side": F.lit(0), "group": F.col("id")})
     roots = connected_components(links_in(blocks).union(known_links)).toDF("id", "root")
     if crowded.isEmpty():
@@ -258,7 +267,7 @@ def _components(
 
     grouped = sketches.join(roots, "id", "left").withColumn("group", F.coalesce("root", "id"))
     members = checkpointed(crowded.join(grouped, "row"))
-    further = checkpointed(links_in(tiles.in_tiles(members, F.col("weight"), settings.block_size)))
+    further = checkpointed(links_in(in_tiles(members, F.col("weight"), settings.block_size)))
     return roots if further.isEmpty() else connected_components(roots.union(further)).toDF("id", "root")
 
 
