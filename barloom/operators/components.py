@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.partitioning import LOOKUPS_PER_SHARE, salted_join
-from barloom.sources.folders import checkpointed
+from barloom.sources.folders import checkpointed, measured_checkpoint
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = checkpointed(edges.filter(F.col("high") != F.col("low")).distinct())
     while not _are_stars(edges):
-        edges = checkpointed(_small_star(_large_star(edges)))
+        edges = measured_checkpoint(_small_star(_large_star(edges)))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

@@ -71,21 +71,14 @@ def sync_price_folder(spark: SparkSession, data_dir: str, *, files_dir: str) ->
 
     n_changes, oldest_change = changes.agg(F.count("*"), F.min("modified")).first()
     if n_changes:
-        recent = read_text_files(spark, files_dir, "csv_text", oldest_change).filter(
-            F.lit(oldest_change is not None)
+        recent = read_text_files(spark, files_dir, "csv_text", oldest_change)
+        are_all_gone = oldest_change is None
+        files = recent.limit(0) if are_all_gone else checkpointed(
+            recent.join(changes, "file_name", "left_semi")
         )
-        files = checkpointed(recent.join(changes, "file_name", "left_semi"))
-        bars = read_indexed_bars(files).groupBy("symbol").agg(
-            F.collect_list(F.struct("bar_date", *BAR_VALUES)).alias("bars")
-        )
-        rows = changes.join(file_ledger(files, indexed=True), "file_name", "left")
-        rows = rows.join(
-            bars.select(csv_name(F.col("symbol")).alias("file_name"), "bars"), "file_name", "left"
-        )
-        import_no, verdict = F.lit(table.version + 1).alias("import_no"), F.coalesce("verdict", F.lit("gone"))
+        rows = changes.select("file_name", "stamp", F.lit(table.version + 1).alias("import_no"))
         table.upsert(
-            rows.select("file_name", "stamp", import_no, verdict.alias("verdict"), "reason", "bars"),
-            ["file_name"],
+            rows.join(_parsed(files), "file_name", "left").fillna({"verdict": "gone"}), ["file_name"]
         )
     symbol = without_suffix(F.col("file_name")).alias("symbol")
     return table.read(or_empty=_SYNCED_FILES).select(symbol, F.inline("bars"), "import_no")
@@ -108,6 +101,14 @@ def candles_from_files(
     return save_table(candles, f"{out_dir}/candles")
 
 
+def _parsed(files: DataFrame) -> DataFrame:
+    """Each file's `verdict`, `reason` and `bars`."""
+    by_file = read_indexed_bars(files).groupBy(csv_name(F.col("symbol")).alias("file_name"))
+    bars = by_file.agg(F.collect_list(F.struct("bar_date", *BAR_VALUES)).alias("bars"))
+    verdicts = file_ledger(files, indexed=True).select("file_name", "verdict", "reason")
+    return verdicts.join(bars, "file_name", "left")
+
+
 def _read_folder(spark: SparkSession, data_dir: str, out_dir: str, folder: str | None) -> DataFrame:
     if folder is None:
         folder = f"{out_dir}/unpacked/{fresh_name()}"

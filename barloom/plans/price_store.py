@@ -49,7 +49,7 @@ class PriceStore:
         buckets: Collection[str],
         fresh: DataFrame,
         fetch_log: DataFrame,
-        export: Callable[[DataFrame], None]
+        export: Callable[[DataFrame], None],
     ) -> None:
         """Make `fresh` the downloads in some buckets, and `export` the histories that this changes.
 

@@ -32,6 +32,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured_checkpoint(rows: DataFrame) -> DataFrame:
+    """`checkpointed` for loops: the result also forgets the optimizer's estimate of its size.
+
+    Every join multiplies those estimates, and after a dozen passes they have millions of digits.
+    Going through the cache replaces them with the true size.
+    """
+    cached = rows.persist()
+    try:
+        return checkpointed(cached.select("*"))
+    finally:
+        cached.unpersist()
+
+
 def fresh_name() -> str:
     """A folder name that has never been used and that sorts by time."""
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"

@@ -167,7 +167,7 @@ class Table:
         head: dict,
         partitions: Collection[str],
         fallback: StructType | str | None,
-        keys: DataFrame | None = None
+        keys: DataFrame | None = None,
     ) -> DataFrame:
         schema = StructType.fromJson(head["schema"]) if head["schema"] else fallback
 

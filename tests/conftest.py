@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
+        # Workers must manage without this package, so they may not find it in the working folder.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         # Results must depend neither on the session's zone nor on where Arrow batches end.
         "spark.sql.session.timeZone": "Europe/Berlin",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "97",

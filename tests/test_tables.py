@@ -100,6 +100,13 @@ def test_checkpoints_and_unnamed_outputs_go_to_the_shared_folder(spark):
     assert Path(folders.output_folder(spark, None)).is_relative_to(shared)
 
 
+def test_size_estimates_do_not_compound_in_a_loop(spark):
+    rows = spark.range(3)
+    for _ in range(3):
+        rows = folders.measured_checkpoint(rows.join(rows, "id"))
+    assert int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < 1_000
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=str))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
