@@ -44,7 +44,7 @@ def warc_round_trip(
     data_dir: str,
     *,
     out_dir: str | None = None,
-    captured_at: datetime = UNKNOWN_CAPTURE_TIME
+    captured_at: datetime = UNKNOWN_CAPTURE_TIME,
 ) -> DataFrame:
     """Archive all pages under `archives`, equal payloads once, and report what reading them gives.
 

@@ -72,7 +72,7 @@ def in_tiles(members: DataFrame, weight: Column, block_size: int) -> DataFrame:
 def tile_pairs(
     tiles: pa.RecordBatch,
     key_type: np.dtype | type,
-    are_close: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    are_close: Callable[[np.ndarray, np.ndarray], np.ndarray],
 ) -> Pairs:
     """The positions of the pairs to compare in a batch of whole tiles, a batch's worth at a time.
 
