@@ -13,7 +13,6 @@ All that passes between a chunk and a bucket is one compressed row. A row per wo
 several times the size of the corpus.
 """
 
-import json
 import math
 from collections.abc import Iterator
 from functools import partial
@@ -48,11 +47,11 @@ def encode(
     """Replace the text of every row by its token `ids`, as the `tokenizers` library gives them.
 
     Nothing is added, truncated or padded, and a special token in a text gets its id. A null or
-    empty text has no ids. The id column only spreads the work: it may be null or repeated, and
-    repeated rows stay repeated. Other columns are carried along, except one named `ids`.
+    empty text has no ids. Rows are dealt into chunks by id and text; the id may be null or
+    repeated, and repeated rows stay repeated. Other columns are carried along, except one named `ids`.
     """
     vocabulary = Vocabulary.load(tokenizer_file)
-    id_type, shared = vocabulary.id_type, docs.sparkSession.sparkContext.broadcast(vocabulary)
+    id_type, shared = vocabulary.id_type, vocabulary.broadcast(docs.sparkSession)
     n_bytes = docs.agg(F.sum(F.octet_length(docs[text_column]))).first()[0] or 0
     n_chunks = max(math.ceil(n_bytes / chunk_bytes), task_count(docs))
     n_buckets = math.ceil(_BUCKETS_PER_ROOT_OF_CHUNKS * math.sqrt(n_chunks))
@@ -66,7 +65,7 @@ def encode(
         return pa.table({"chunk": chunks, "bucket": names, "packet": pa.array(packets, pa.binary())})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordEncoder(shared.value)
+        table = WordEncoder(shared())
         for batch in batches:
             packets = [_packed(table.encode_array(_unpacked(words.as_py()))) for words in batch["packet"]]
             yield batch.set_column(2, "packet", pa.array(packets, pa.binary()))
@@ -116,7 +115,7 @@ def decode(
     pieces = ids.join(F.broadcast(piece_table(encoded.sparkSession, tokenizer_file)), "id", "left").select(
         "id",
         "piece",
-        F.when(F.coalesce(F.col("position") + 1, F.lit(0)) == F.col("n"), F.col("doc")).alias("doc")
+        F.when(F.coalesce(F.col("position") + 1, F.lit(0)) == F.col("n"), F.col("doc")).alias("doc"),
     )
     schema = StructType().add("doc", pieces.schema["doc"].dataType).add("spelled", StringType())
     spelled = pieces.mapInArrow(partial(_spelled, ids_column=ids_column), schema)
@@ -124,22 +123,8 @@ def decode(
 
 
 def piece_table(spark: SparkSession, tokenizer_file: str) -> DataFrame:
-    """Each `id` of a byte-level vocabulary with its bytes as `piece`; a word's end mark is a space."""
-    definition = json.loads(Vocabulary.load(tokenizer_file).definition)
-    # The file writes a printable byte as that character, and the others as U+0100 and onwards.
-    printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
-    others = sorted(set(range(256)) - set(printable))
-    byte_of = {chr(byte): byte for byte in printable} | {chr(256 + n): byte for n, byte in enumerate(others)}
-    word_end = definition["model"].get("end_of_word_suffix") or ""
-
-    def spelled(token: str) -> bytes:
-        stem = token.removesuffix(word_end)
-        if not byte_of.keys() >= set(stem):
-            return token.encode()
-        return bytes(map(byte_of.get, stem)) + (b" " if stem != token else b"")
-
-    pieces = {number: spelled(token) for token, number in definition["model"]["vocab"].items()}
-    pieces |= {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
+    """Each `id` of the vocabulary with its bytes as `piece`."""
+    pieces = Vocabulary.load(tokenizer_file).pieces
     return spark.createDataFrame(
         pa.table({"id": pa.array(pieces, pa.int32()), "piece": list(pieces.values())})
     )

@@ -16,6 +16,7 @@ import math
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack
+from dataclasses import replace
 from itertools import chain
 
 import numpy as np
@@ -59,14 +60,14 @@ def write_token_files(
         raise FileExistsError(f"{folder} already holds token files.")
     vocabulary = Vocabulary.load(tokenizer_file)
     if end_id is not None:
-        vocabulary = Vocabulary(
-            vocabulary.definition, np.promote_types(vocabulary.id_type, np.min_scalar_type(end_id))
+        vocabulary = replace(
+            vocabulary, id_type=np.promote_types(vocabulary.id_type, np.min_scalar_type(end_id))
         )
-    shared = spark.sparkContext.broadcast(vocabulary)
+    shared = vocabulary.broadcast(spark)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
-            encoder = WordEncoder(shared.value, _REMEMBERED_WORDS)
+            encoder = WordEncoder(shared(), _REMEMBERED_WORDS)
             yield _write_shard(chain([first], batches), folder, encoder, end_id)
 
     text = F.coalesce(docs[text_column], F.lit("")).alias("text")

@@ -6,17 +6,23 @@ punctuation mark. No other Unicode table is consulted, so the result cannot drif
 tokenizer's own. A word may hold several pieces, or special tokens; the tokenizer sees to those.
 """
 
+import json
 import os
+import re
+import unicodedata
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from barloom.llm.batches import binary_array, offsets_and_bytes
 
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 256
 _SPACE, _MARK = 1, 2
 _PROBE = "It's  A café, (déjà vu)!\n\n\tend.\r\n 1234567 x   y: z...  "
 
@@ -68,9 +74,10 @@ class Words:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer file's content, which travels to the tasks, and the narrowest type for its ids."""
+    """A tokenizer file's content, which travels to the tasks, each id's bytes, and a type for the ids."""
 
     definition: str
+    pieces: dict[int, bytes]
     id_type: np.dtype
 
     @classmethod
@@ -81,19 +88,24 @@ class Vocabulary:
         """
         folder = "" if os.path.dirname(tokenizer_file) else os.environ.get("TOKENIZER_DIR", "")
         definition = Path(folder, tokenizer_file).read_text(encoding="utf-8")
-        largest_id = max(Tokenizer.from_str(definition).get_vocab().values())
-        vocabulary = cls(definition, np.dtype("<u2" if largest_id < 2**16 else "<u4"))
+        pieces = _pieces(json.loads(definition))
+        vocabulary = cls(definition, pieces, np.dtype("<u2" if max(pieces) < 2**16 else "<u4"))
 
         encoder = WordEncoder(vocabulary)
         added = (token.content for token in encoder.tokenizer.get_added_tokens_decoder().values())
         probe = "  ".join([_PROBE, *added, _PROBE])
         words = Words.of(pa.array([probe]))
-        if words.joined(
-            encoder.encode_array(words.distinct)
-        )[1].tobytes() != encoder.encode([probe.encode()])[0]:
+        by_words = words.joined(encoder.encode_array(words.distinct))[1].view(vocabulary.id_type)
+        if by_words.tolist() != encoder.tokenizer.encode(probe, add_special_tokens=False).ids:
             raise ValueError(f"{tokenizer_file} does not encode words independently of their neighbours.")
         return vocabulary
 
+    def broadcast(self, spark: SparkSession) -> Callable[[], "Vocabulary"]:
+        """A function that gives tasks this vocabulary. It is sent as plain data, for executors
+        need not have this package."""
+        fields = spark.sparkContext.broadcast(vars(self))
+        return lambda: Vocabulary(**fields.value)
+
 
 class WordEncoder:
     """Encodes words with the `tokenizers` library, without truncation, padding or added tokens."""
@@ -105,15 +117,29 @@ class WordEncoder:
         self.max_remembered = max_remembered
         self.remembered: dict[bytes, bytes] = {}
 
+        self.solid_bytes = np.zeros(max(vocabulary.pieces) + 1, np.int64)
+        self.solid_bytes[list(vocabulary.pieces)] = [
+            len(b"".join(p.split())) for p in vocabulary.pieces.values()
+        ]
+        normalized = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
+        letters = (c for c in map(chr, range(0x21, 0x530)) if unicodedata.category(c)[0] in "LNPS")
+        steady = "".join(c for c in letters if len(normalized(c).encode()) == len(c.encode()))
+        self.is_plain = re.compile(f"[ \n][{re.escape(steady)}]+").fullmatch
+
     def encode(self, words: list[bytes]) -> list[bytes]:
-        """Each word's ids, packed as `id_type`."""
+        """Each word's ids, packed as `id_type`.
+
+        The library takes twice as long for many short texts as for one long one. So plain words,
+        which begin with a space and keep their length when normalized, are encoded as one text,
+        and the lengths of its pieces tell where each word ends.
+        """
         # A task has one core, and the library would otherwise start a thread for each of the machine's.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         packed = []
         for start in range(0, len(words), _WORDS_PER_CALL):
             texts = [word.decode(errors="replace") for word in words[start : start + _WORDS_PER_CALL]]
-            encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            packed += [np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings]
+            together = self._encode_together(list(filter(self.is_plain, texts)))
+            packed += [together.get(text) or self._ids(text).tobytes() for text in texts]
         return packed
 
     def encode_array(self, distinct_words: pa.Array) -> pa.Array:
@@ -128,3 +154,37 @@ class WordEncoder:
         if self.max_remembered is None or len(self.remembered) < self.max_remembered:
             self.remembered.update(zip(new_words, new_ids))
         return pa.array(packed, pa.large_binary())
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(
+            self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.id_type
+        )
+
+    def _encode_together(self, words: list[str]) -> dict[str, bytes]:
+        """The packed ids of plain words; nothing if the pieces do not add up to the words."""
+        ids = self._ids("".join(words))
+        piece_ends = np.cumsum(np.append(0, self.solid_bytes[ids]))
+        word_ends = np.cumsum([0, *(len(word.encode()) - 1 for word in words)])
+        cuts = np.searchsorted(piece_ends, word_ends)
+        if cuts[-1] != len(ids) or (piece_ends[cuts] != word_ends).any():
+            return {}
+        packed, bounds = ids.tobytes(), (cuts * ids.itemsize).tolist()
+        return {word: packed[start:end] for word, (start, end) in zip(words, pairwise(bounds))}
+
+
+def _pieces(definition: dict) -> dict[int, bytes]:
+    """The bytes of every id of a byte-level vocabulary. A word's end mark becomes a space."""
+    # The file writes a printable byte as that character, and the others as U+0100 and onwards.
+    printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
+    others = sorted(set(range(256)) - set(printable))
+    byte_of = {chr(byte): byte for byte in printable} | {chr(256 + n): byte for n, byte in enumerate(others)}
+    word_end = definition["model"].get("end_of_word_suffix") or ""
+
+    def spelled(token: str) -> bytes:
+        stem = token.removesuffix(word_end)
+        if not byte_of.keys() >= set(stem):
+            return token.encode()
+        return bytes(map(byte_of.get, stem)) + (b" " if stem != token else b"")
+
+    pieces = {number: spelled(token) for token, number in definition["model"]["vocab"].items()}
+    return pieces | {token["id"]: token["content"].encode() for token in definition["added_tokens"]}

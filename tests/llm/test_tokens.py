@@ -24,6 +24,7 @@ ODD_TEXTS = [
     None, "", " ", "It's  o.k.\n\n<|endoftext|>x", "ΟΔΟΣ 日本語 😀\xa0  é\0", "x" * 30_000, "a bé, " * 9_000
 ]
 FRAGMENTS = [*" \n\r\t\x0b\x1c\x85\xa0 ᠎  　.,!'sAé×1́Σ", "<|endoftext|>", "'ll", "  "]
+FRAGMENTS += [" ab", " İ", " Ⱥ", " ẞ"]
 
 
 @pytest.fixture(scope="module", params=[BYTE_TOKENIZER, WORD_TOKENIZER])
