@@ -34,6 +34,7 @@ from barloom.partitioning import task_count
 # A bucket's share of the word table is held in one task. Distinct words grow about as the square
 # root of the text (Heaps' law), and the number of buckets grows with them.
 _BUCKETS_PER_ROOT_OF_CHUNKS = 4
+_CHUNKS_PER_TASK = 64
 
 
 def encode(
@@ -53,7 +54,8 @@ def encode(
     vocabulary = Vocabulary.load(tokenizer_file)
     id_type, shared = vocabulary.id_type, vocabulary.broadcast(docs.sparkSession)
     n_bytes = docs.agg(F.sum(F.octet_length(docs[text_column]))).first()[0] or 0
-    n_chunks = max(math.ceil(n_bytes / chunk_bytes), task_count(docs))
+    n_chunks = max(math.ceil(n_bytes / chunk_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    n_tasks = min(n_chunks, max(task_count(docs), n_chunks // _CHUNKS_PER_TASK))
     n_buckets = math.ceil(_BUCKETS_PER_ROOT_OF_CHUNKS * math.sqrt(n_chunks))
 
     def ask(chunk: pa.Table) -> pa.Table:
@@ -75,6 +77,8 @@ def encode(
         order, _ = _table_order(words.distinct, n_buckets)
         packets = [_unpacked(packet.as_py()) for packet in answers.sort_by("bucket")["packet"]]
         in_table_order = pa.chunked_array(packets, pa.large_binary()).combine_chunks()
+        if len(in_table_order) != len(order):
+            raise ValueError("The documents changed between two reads; checkpoint them first.")
         offsets, data = words.joined(in_table_order.take(np.argsort(order)))
         ids = pa.ListArray.from_arrays(offsets // id_type.itemsize, data.view(id_type).astype(np.int32))
         return pa.table({"doc": chunk["doc"], "ids": ids})
@@ -84,11 +88,11 @@ def encode(
         F.pmod(F.xxhash64(docs[id_column], text), F.lit(n_chunks)).cast("int").alias("chunk"),
         F.struct("*").dropFields(text_column, "ids").alias("doc"),
         F.arrow_udf(_compressed, "binary")(text.cast("binary")).alias("text"),
-    ).repartitionById(n_chunks, "chunk")
+    ).repartitionById(n_tasks, "chunk")
 
     packets = "chunk int, bucket int, packet binary"
     questions = chunks.groupBy("chunk").applyInArrow(ask, packets).repartitionById(n_buckets, "bucket")
-    answers = questions.mapInArrow(answer, packets).repartitionById(n_chunks, "chunk")
+    answers = questions.mapInArrow(answer, packets).repartitionById(n_tasks, "chunk")
     schema = StructType().add("doc", chunks.schema["doc"].dataType).add("ids", ArrayType(IntegerType()))
     encoded = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(assemble, schema)
     return encoded.select("doc.*", "ids")
