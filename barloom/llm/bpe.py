@@ -60,11 +60,16 @@ def encode(
 
     def ask(chunk: pa.Table) -> pa.Table:
         words = _words_of(chunk).distinct
-        order, buckets = _table_order(words, n_buckets)
+        order, buckets, checksum = _table_order(words, n_buckets)
         names, starts = np.unique(buckets, return_index=True)
         packets = [_packed(words.take(order[a:b])) for a, b in pairwise([*starts, len(order)])]
-        chunks = pa.repeat(chunk["chunk"][0], len(names))
-        return pa.table({"chunk": chunks, "bucket": names, "packet": pa.array(packets, pa.binary())})
+        columns = {
+            "chunk": pa.repeat(chunk["chunk"][0], len(names)),
+            "bucket": names,
+            "packet": pa.array(packets, pa.binary()),
+            "checksum": pa.repeat(checksum, len(names)),
+        }
+        return pa.table(columns)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordEncoder(shared())
@@ -74,10 +79,10 @@ def encode(
 
     def assemble(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         words = _words_of(chunk)
-        order, _ = _table_order(words.distinct, n_buckets)
+        order, _, checksum = _table_order(words.distinct, n_buckets)
         packets = [_unpacked(packet.as_py()) for packet in answers.sort_by("bucket")["packet"]]
         in_table_order = pa.chunked_array(packets, pa.large_binary()).combine_chunks()
-        if len(in_table_order) != len(order):
+        if len(in_table_order) != len(order) or (answers["checksum"].to_numpy() != checksum).any():
             raise ValueError("The documents changed between two reads; checkpoint them first.")
         offsets, data = words.joined(in_table_order.take(np.argsort(order)))
         ids = pa.ListArray.from_arrays(offsets // id_type.itemsize, data.view(id_type).astype(np.int32))
@@ -90,7 +95,7 @@ def encode(
         F.arrow_udf(_compressed, "binary")(text.cast("binary")).alias("text"),
     ).repartitionById(n_tasks, "chunk")
 
-    packets = "chunk int, bucket int, packet binary"
+    packets = "chunk int, bucket int, packet binary, checksum long"
     questions = chunks.groupBy("chunk").applyInArrow(ask, packets).repartitionById(n_buckets, "bucket")
     answers = questions.mapInArrow(answer, packets).repartitionById(n_tasks, "chunk")
     schema = StructType().add("doc", chunks.schema["doc"].dataType).add("ids", ArrayType(IntegerType()))
@@ -146,8 +151,8 @@ def _words_of(chunk: pa.Table) -> Words:
     )
 
 
-def _table_order(words: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The words' positions by bucket and spelling, and their buckets in that order.
+def _table_order(words: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The words' positions by bucket and spelling, their buckets in that order, and their checksum.
 
     It depends on nothing but the set of words, so answers need not repeat the words they are for.
     """
@@ -155,7 +160,7 @@ def _table_order(words: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarra
     buckets = (hashes % n_buckets).astype(np.int32)
     by_spelling = pc.sort_indices(words).to_numpy()
     order = by_spelling[np.argsort(buckets[by_spelling], kind="stable")]
-    return order, buckets[order]
+    return order, buckets[order], int(np.bitwise_xor.reduce(hashes.view(np.int64)))
 
 
 def _packed(values: pa.Array) -> bytes:

@@ -56,11 +56,13 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
-        """Split texts without nulls. Joined again, a text's words are the text."""
+        """Split texts without nulls. A text's words depend on it alone, and joined they are the text."""
         offsets, data = offsets_and_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         places = np.flatnonzero(data[2:] <= np.flatnonzero(_OPENS)[-1].item())
         is_cut[2:][places] = _ALLOWS[data[places], data[1:][places]] & _OPENS[data[2:][places]]
+        # The table looks two bytes back, which just after a text's start would be into its neighbour.
+        is_cut[np.minimum(offsets + 1, len(data))] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         table = binary_array(cuts, data).dictionary_encode()

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
@@ -43,6 +43,13 @@ def test_cutting_into_words_never_changes_the_ids(encoder, texts):
     assert by_words == [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=4).map("".join), max_size=4))
+@example(["A b", "c d"])
+def test_the_set_of_words_does_not_depend_on_the_order_of_the_texts(texts):
+    forwards, backwards = (Words.of(pa.array(row, pa.string())).distinct for row in (texts, texts[::-1]))
+    assert set(forwards.to_pylist()) == set(backwards.to_pylist())
+
+
 def test_a_tokenizer_that_looks_across_words_is_refused(tokenizer_of, tmp_path):
     tokenizer = tokenizer_of(BYTE_TOKENIZER)
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
