@@ -1,12 +1,34 @@
 """Working on the Arrow batches that a task receives, in pieces of bounded size."""
 
-from collections.abc import Iterable, Iterator
+import ctypes
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def releasing_memory(task: Task) -> Task:
+    """Have a task hand freed memory back to the system, before it starts and when it ends.
+
+    Spark keeps Python workers for later tasks, and each would hold on to the most it ever used.
+    """
+
+    def release() -> None:
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+            trim(0)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
+        yield from task(batches)
+        release()
+
+    return run
+
 
 def strings(texts: pa.Array) -> Iterator[str]:
     """The texts one at a time. A null is empty, and bytes that are no UTF-8 become U+FFFD."""

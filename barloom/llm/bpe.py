@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
-from barloom.llm.batches import binary_array, offsets_and_bytes
+from barloom.llm.batches import binary_array, offsets_and_bytes, releasing_memory
 from barloom.llm.words import Vocabulary, WordEncoder, Words
 from barloom.partitioning import task_count
 
@@ -97,7 +97,7 @@ def encode(
 
     packets = "chunk int, bucket int, packet binary, checksum long"
     questions = chunks.groupBy("chunk").applyInArrow(ask, packets).repartitionById(n_buckets, "bucket")
-    answers = questions.mapInArrow(answer, packets).repartitionById(n_tasks, "chunk")
+    answers = questions.mapInArrow(releasing_memory(answer), packets).repartitionById(n_tasks, "chunk")
     schema = StructType().add("doc", chunks.schema["doc"].dataType).add("ids", ArrayType(IntegerType()))
     encoded = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(assemble, schema)
     return encoded.select("doc.*", "ids")
@@ -127,7 +127,7 @@ def decode(
         F.when(F.coalesce(F.col("position") + 1, F.lit(0)) == F.col("n"), F.col("doc")).alias("doc"),
     )
     schema = StructType().add("doc", pieces.schema["doc"].dataType).add("spelled", StringType())
-    spelled = pieces.mapInArrow(partial(_spelled, ids_column=ids_column), schema)
+    spelled = pieces.mapInArrow(releasing_memory(partial(_spelled, ids_column=ids_column)), schema)
     return spelled.select("doc.*", F.col("spelled").alias(text_column))
 
 

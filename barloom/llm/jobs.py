@@ -141,13 +141,13 @@ def token_file_round_trip(
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_file: str = BYTE_TOKENIZER) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and of the decoded text."""
-    return bpe_digests(read_table(spark, data_dir, "documents"), tokenizer_file).drop("ids")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe_digests(bpe.encode(docs, tokenizer_file), tokenizer_file).drop("ids")
 
 
-def bpe_digests(docs: DataFrame, tokenizer_file: str = BYTE_TOKENIZER) -> DataFrame:
+def bpe_digests(encoded: DataFrame, tokenizer_file: str = BYTE_TOKENIZER) -> DataFrame:
     """Per row: `doc_id`, `n_tokens`, digests of its ids and of what they decode to, and the `ids`."""
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), tokenizer_file), tokenizer_file)
-    return decoded.select(
+    return bpe.decode(encoded, tokenizer_file).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

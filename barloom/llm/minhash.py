@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.llm.batches import listed_rows, packed_rows, unpacked_rows
+from barloom.llm.batches import listed_rows, packed_rows, releasing_memory, unpacked_rows
 from barloom.llm.joins import Lookup
 from barloom.llm.tiles import (
     ANY_TABLE,
@@ -168,8 +168,8 @@ def near_duplicates(
         docs[id_column].cast("long").alias("id"), docs[text_column].cast("binary").alias("text")
     )
     schema = "id long, n_shingles long, digest binary, bands array<long>, keys binary, signature binary"
-    sketches = texts.mapInArrow(settings.sketch, schema).withColumn("row", F.monotonically_increasing_id())
-    sketches = checkpointed(sketches)
+    sketches = texts.mapInArrow(releasing_memory(settings.sketch), schema)
+    sketches = checkpointed(sketches.withColumn("row", F.monotonically_increasing_id()))
 
     linkable = sketches.filter(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
     copies = Lookup(_exact_copies(linkable), "row")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.batches import unpacked_rows, whole_groups
+from barloom.llm.batches import releasing_memory, unpacked_rows, whole_groups
 from barloom.llm.joins import Lookup
 from barloom.partitioning import spread
 from barloom.sources.folders import checkpointed
@@ -115,7 +115,7 @@ def screen_and_confirm(
     key = contents.columns[0]
     likely = checkpointed(_by_tile(tiled).mapInArrow(screen, tiled.schema))
     wanted = Lookup(likely.select(key).distinct(), key).join(contents, key, "left_semi")
-    return _by_tile(likely.join(wanted, key)).mapInArrow(confirm_all, schema)
+    return _by_tile(likely.join(wanted, key)).mapInArrow(releasing_memory(confirm_all), schema)
 
 
 def stars(labels: np.ndarray, ids: np.ndarray) -> np.ndarray:

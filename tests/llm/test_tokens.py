@@ -68,7 +68,7 @@ def test_odd_rows_are_encoded_and_decoded(spark, tokenizer_of):
     decoded = bpe.decode(bpe.encode(docs, BYTE_TOKENIZER, chunk_bytes=9_000), BYTE_TOKENIZER)
     expected = [(doc_id, tokenizer.encode(text or "").ids, text or "", "clash") for doc_id, text in rows]
     assert rows_of(decoded, "doc_id", "ids", "text", "doc") == expected
-    assert jobs.bpe_digests(docs.limit(0)).count() == 0
+    assert jobs.bpe_digests(bpe.encode(docs.limit(0), BYTE_TOKENIZER)).count() == 0
 
 
 def test_any_ids_decode_as_in_the_library(spark, tokenizer_of):
