@@ -6,11 +6,11 @@ Its result is written as Parquet and read again, so no stage is ever computed tw
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.llm import jobs
+from barloom.llm import bpe, jobs
 from barloom.llm.minhash import drop_near_duplicates
 from barloom.llm.mixing import mix_sources
 from barloom.llm.toxicity import drop_toxic
-from barloom.sources.folders import output_folder
+from barloom.sources.folders import checkpointed, output_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +40,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row, copies included, its token `ids` and digests of them and of their decoding.
 
-    A null or empty text has no ids.
+    A null or empty text has no ids. The ids are saved before they are decoded, so that a task needs
+    one Python worker and not two.
     """
-    return jobs.bpe_digests(docs)
+    return jobs.bpe_digests(checkpointed(bpe.encode(docs.select("doc_id", "text"), jobs.BYTE_TOKENIZER)))
 
 
 STAGES = [
