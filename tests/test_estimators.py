@@ -4,6 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from barloom.models import geometry
 from barloom.models.forest import LEAF, grow_forest
 from barloom.models.geometry import knn_classify, linear_svc, rotated
 
@@ -106,3 +107,10 @@ def test_rotation_keeps_inner_products_and_equal_rows(rng):
     assert narrow.shape == (8, 6)
     np.testing.assert_allclose(narrow @ narrow.T, x @ x.T)
     np.testing.assert_array_equal(narrow[1], narrow[3])
+
+
+def test_an_svm_that_is_not_solved_is_never_returned(rng, monkeypatch):
+    monkeypatch.setattr(geometry, "_MAX_NEWTON_STEPS", 1)
+    x = rng.normal(size=(200, 3))
+    with pytest.raises(geometry.NotConverged):
+        linear_svc(x, x[:, 0] > 0)

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from barloom.models.geometry import NotConverged
 from barloom.models.pooled import fit_pooled_forest, score_pooled
 from barloom.models.segments import MEASURES, segment_profiles
 from barloom.plans.market_models import (
@@ -105,3 +106,10 @@ def test_there_are_no_more_segments_than_distinct_profiles(spark, n_profiles):
     segments = segment_profiles(frame(spark, rows, schema), n_segments=5)
     expected = [(f"S{n}", n % n_profiles + 1, pytest.approx(0, abs=1e-9)) for n in range(9)]
     assert rows_of(segments, "symbol", "segment", "distance") == expected
+
+
+def test_segments_that_do_not_settle_are_never_returned(spark, market, monkeypatch):
+    monkeypatch.setattr("barloom.models.segments._MAX_ITERATIONS", 1)
+    monkeypatch.setattr("barloom.models.segments._MAX_ATTEMPTS", 1)
+    with pytest.raises(NotConverged):
+        symbol_segments(spark, market)
