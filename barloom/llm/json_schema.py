@@ -3,7 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NODES = "array<struct<path: string, value: variant, schema: variant>>"
+_OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
+_NODES = f"array<struct<path: string, value: variant, kind: string, rules: {_OBJECT}>>"
+_KIND_BY_OPENING = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 
 def parse_strictly(text: Column) -> Column:
@@ -35,84 +37,84 @@ def violations(value: Column, schema: Column) -> Column:
 
     root = F.array(_node(F.lit("$"), value, schema)).cast(_NODES)
     start = F.struct(root.alias("nodes"), F.array().cast("array<string>").alias("found"))
-    # Only values with a schema are visited, so the schema's braces bound the depth.
-    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(schema), F.lit("[{]")))
-    return F.aggregate(levels, start, descend, lambda state: F.array_sort(state["found"]))
+    # No value lies deeper than there are brackets.
+    levels = F.sequence(F.lit(0), F.regexp_count(_text(value), F.lit(r"[{\[]")))
+    return F.aggregate(levels, start, descend, lambda state: F.sort_array(state["found"]))
 
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
-
-
-def _keyword(node: Column, name: str, kind: str = "variant") -> Column:
-    return F.try_variant_get(node["schema"], f"$.{name}", kind)
-
+def _as(value: Column, kind: str) -> Column:
+    return F.try_variant_get(value, "$", kind)
 
-def _members(node: Column) -> Column:
-    return F.try_variant_get(node["value"], "$", "map<string, variant>")
 
+def _text(value: Column) -> Column:
+    return F.coalesce(F.to_json(value), F.lit("null"))
 
-def _items(node: Column) -> Column:
-    return F.try_variant_get(node["value"], "$", "array<variant>")
 
-
-def _or_empty(values: Column) -> Column:
-    return F.coalesce(values, F.array())
+def _node(path: Column, value: Column, schema: Column) -> Column:
+    """A value with its JSON type and its schema's keywords. The schema `false` allows nothing."""
+    kinds = F.map_from_arrays(F.lit(list(_KIND_BY_OPENING)), F.lit(list(_KIND_BY_OPENING.values())))
+    kind = F.coalesce(F.try_element_at(kinds, F.substring(_text(value), 1, 1)), F.lit("number"))
+    forbidden = F.when(~_as(schema, "boolean"), F.create_map(F.lit("not allowed"), schema))
+    rules = F.coalesce(_as(schema, _OBJECT), forbidden)
+    return F.struct(path.alias("path"), value.alias("value"), kind.alias("kind"), rules.alias("rules"))
 
 
 def _children(node: Column) -> Column:
     """The members or items of a value for which its schema has a schema in turn."""
 
+    def rule(keyword: str) -> Column:
+        return F.try_element_at(node["rules"], F.lit(keyword))
+
     def member(entry: Column) -> Column:
-        declared = F.try_element_at(_keyword(node, "properties", "map<string, variant>"), entry["key"])
-        schema = F.coalesce(declared, _keyword(node, "additionalProperties"))
+        declared = F.try_element_at(_as(rule("properties"), _OBJECT), entry["key"])
+        schema = F.coalesce(declared, rule("additionalProperties"))
         return _node(F.concat(node["path"], F.lit("."), entry["key"]), entry["value"], schema)
 
     def item(value: Column, index: Column) -> Column:
-        return _node(F.format_string("%s[%d]", node["path"], index), value, _keyword(node, "items"))
+        return _node(F.format_string("%s[%d]", node["path"], index), value, rule("items"))
 
-    children = F.coalesce(F.transform(F.map_entries(_members(node)), member), F.transform(_items(node), item))
-    return F.filter(_or_empty(children), lambda child: child["schema"].isNotNull())
+    children = (
+        F.when(node["kind"] == "object", F.transform(F.map_entries(_as(node["value"], _OBJECT)), member))
+        .when(node["kind"] == "array", F.transform(_as(node["value"], _ARRAY), item))
+        .otherwise(F.array())
+    )
+    return F.filter(children, lambda child: child["rules"].isNotNull())
 
 
 def _broken_here(node: Column) -> Column:
-    """The violations of a value's own keywords."""
-    text = F.coalesce(F.to_json(node["value"]), F.lit("null"))
-    kinds = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
-    by_opening = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
-    kind = F.coalesce(F.try_element_at(by_opening, F.substring(text, 1, 1)), F.lit("number"))
-    number = F.when(kind == "number", F.try_variant_get(node["value"], "$", "double"))
-    string = F.when(kind == "string", F.try_variant_get(node["value"], "$", "string"))
-
-    def limit(name: str) -> Column:
-        return _keyword(node, name, "double")
-
-    types = F.coalesce(_keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string")))
-    is_integer = F.array_contains(types, "integer") & (number % 1).eqNullSafe(0)
-    choices = F.transform(
-        _keyword(node, "enum", "array<variant>"), lambda v: F.coalesce(F.to_json(v), F.lit("null"))
-    )
-    pattern = _keyword(node, "pattern", "string")
-    is_broken = {
-        "not allowed": ~F.try_variant_get(node["schema"], "$", "boolean"),
-        "type": ~(F.array_contains(types, kind) | is_integer),
-        "enum": ~F.array_contains(choices, text),
-        "const": F.to_json(_keyword(node, "const")) != text,
-        "minimum": limit("minimum") > number,
-        "maximum": limit("maximum") < number,
-        "exclusiveMinimum": limit("exclusiveMinimum") >= number,
-        "exclusiveMaximum": limit("exclusiveMaximum") <= number,
-        "minLength": limit("minLength") > F.length(string),
-        "maxLength": limit("maxLength") < F.length(string),
-        "pattern": pattern.isNotNull() & ~F.regexp_like(string, pattern),
-        "minItems": limit("minItems") > F.array_size(_items(node)),
-        "maxItems": limit("maxItems") < F.array_size(_items(node)),
-    }
-    broken = F.array(
-        *(F.when(test, F.concat(node["path"], F.lit(f": {name}"))) for name, test in is_broken.items())
+    """The violations of a value's own keywords. Only the keywords that its schema has are tested."""
+    rules = F.coalesce(F.map_entries(node["rules"]), F.array())
+    broken = F.filter(rules, lambda rule: _breaks(node, rule["key"], rule["value"]))
+    required = _as(F.try_element_at(node["rules"], F.lit("required")), "array<string>")
+    absent = F.coalesce(F.array_except(required, F.map_keys(_as(node["value"], _OBJECT))), F.array())
+    return F.concat(
+        F.transform(broken, lambda rule: F.format_string("%s: %s", node["path"], rule["key"])),
+        F.transform(absent, lambda name: F.format_string("%s.%s: required", node["path"], name)),
     )
-    absent = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(_members(node)))
-    missing = F.transform(
-        _or_empty(absent), lambda name: F.format_string("%s.%s: required", node["path"], name)
+
+
+def _breaks(node: Column, keyword: Column, rule: Column) -> Column:
+    """Whether a value breaks one keyword; null if the keyword does not concern its type."""
+    value, kind, limit = node["value"], node["kind"], _as(rule, "double")
+    number, string = F.when(kind == "number", _as(value, "double")), F.when(
+        kind == "string", _as(value, "string")
     )
-    return F.concat(F.filter(broken, lambda violation: violation.isNotNull()), missing)
+    types = F.coalesce(_as(rule, "array<string>"), F.array(_as(rule, "string")))
+    tests = {
+        "type": ~F.arrays_overlap(types, F.array(kind, F.when(number % 1 == 0, "integer").otherwise(kind))),
+        "enum": ~F.array_contains(F.transform(_as(rule, _ARRAY), _text), _text(value)),
+        "const": _text(rule) != _text(value),
+        "minimum": number < limit,
+        "maximum": number > limit,
+        "exclusiveMinimum": number <= limit,
+        "exclusiveMaximum": number >= limit,
+        "minLength": F.length(string) < limit,
+        "maxLength": F.length(string) > limit,
+        "pattern": ~F.regexp_like(string, _as(rule, "string")),
+        "minItems": F.array_size(_as(value, _ARRAY)) < limit,
+        "maxItems": F.array_size(_as(value, _ARRAY)) > limit,
+    }
+    verdict = F.when(keyword == "not allowed", True)
+    for name, test in tests.items():
+        verdict = verdict.when(keyword == name, test)
+    return verdict

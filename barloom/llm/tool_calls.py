@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barloom.llm.joins import Lookup
 from barloom.llm.json_schema import parse_strictly, violations
 from barloom.partitioning import LOOKUPS_PER_SHARE, in_sequence, salted_join
+from barloom.sources.folders import checkpointed
 
 CALLS_TYPE = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 MESSAGE_SCHEMA = (
@@ -38,20 +39,26 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     are kept whole. A tool without a valid schema is unknown, and one listed twice takes the
     greater schema text. Other columns are ignored.
     """
-    events = _events(messages)
-    named = events.filter(F.col("call_id").isNotNull())
-    is_call = F.col("kind") == CALL
+    events, is_call = _events(messages), F.col("kind") == CALL
+    # Plain messages hold most of the text and need no link, so they go straight to the numbering.
+    plain, tool_use = events.filter(F.col("kind") == MESSAGE), checkpointed(
+        events.filter(F.col("kind") != MESSAGE)
+    )
+    named, nameless = tool_use.filter(F.col("call_id").isNotNull()), tool_use.filter(
+        F.col("call_id").isNull()
+    )
     links = named.groupBy("conversation", "call_id").agg(
         F.min(F.when(is_call, F.struct("place", "tool"))).alias("first_call"),
         F.count_if(is_call).alias("n_calls"),
         F.count_if(~is_call).alias("n_results"),
     )
-    linked = _hash_join(named, links).unionByName(
-        events.filter(F.col("call_id").isNull()), allowMissingColumns=True
-    )
+    linked = _hash_join(named, links).unionByName(nameless, allowMissingColumns=True)
 
-    calls = _checked_calls(linked.filter(is_call), _unmet_dependencies(events, links), tools)
-    formatted = calls.unionByName(_messages_and_results(linked.filter(~is_call)))
+    formatted = (
+        _checked_calls(linked.filter(is_call), _unmet_dependencies(tool_use, links), tools)
+        .union(_results(linked.filter(~is_call)))
+        .union(_plain_messages(plain))
+    )
     order = ["place", F.col("kind") == RESULT, "turn", "json"]
     numbered = in_sequence(formatted, ["conversation"], order, "position", sized_by=events)
     conv_id = F.col("conversation")[0].alias("conv_id")
@@ -143,18 +150,22 @@ def _checked_calls(calls: DataFrame, unmet: DataFrame, tools: DataFrame) -> Data
     return _formatted(calls, F.col("place"), F.col("tool"), json, F.concat(problems, broken))
 
 
-def _messages_and_results(rows: DataFrame) -> DataFrame:
-    is_result, call = F.col("kind") == RESULT, F.col("first_call")
+def _results(rows: DataFrame) -> DataFrame:
+    call = F.col("first_call")
     problems = _flags(
-        orphan_result=is_result & call.isNull(),
+        orphan_result=call.isNull(),
         repeated_result=F.col("n_results") > 1,
         early_result=F.col("turn") < call["place"]["turn"],
     )
-    json = F.when(is_result, _json(content=F.col("text"), id=F.col("call_id"), name=call["tool"]))
-    json = json.otherwise(_json(content=F.col("text"), role=F.col("role")))
+    json = _json(content=F.col("text"), id=F.col("call_id"), name=call["tool"])
     return _formatted(rows, F.coalesce(call["place"], "place"), call["tool"], json, problems)
 
 
+def _plain_messages(rows: DataFrame) -> DataFrame:
+    json = _json(content=F.col("text"), role=F.col("role"))
+    return _formatted(rows, F.col("place"), F.col("tool"), json, F.array())
+
+
 def _formatted(rows: DataFrame, place: Column, tool: Column, json: Column, problems: Column) -> DataFrame:
     made = place.alias("place"), tool.alias("tool"), json.alias("json"), problems.alias("problems")
     return rows.select("conversation", "turn", "kind", "call_id", *made)
