@@ -140,8 +140,9 @@ def route(
     sample = data.orderBy(F.xxhash64("id")).limit(_SAMPLED_PER_PIVOT * n_pivots)
     pivots = _lined_up(_far_apart(lift_data(sample.toArrow()["vector"]), n_pivots))
     queries, data = _in_cells(queries, pivots, lift_queries), _in_cells(data, pivots, lift_data)
+    n_cores = data.sparkSession.sparkContext.defaultParallelism
     query_cells = Cells.of(queries, len(pivots), queries_per_group)
-    data_cells = Cells.of(data, len(pivots), min(rows_per_shard, math.ceil(n_rows / task_count(data))))
+    data_cells = Cells.of(data, len(pivots), min(rows_per_shard, math.ceil(n_rows / n_cores)))
     kth = _kth_distance_bounds(data, pivots, k)
 
     def shards_reached(vectors: pa.Array) -> pa.Array:
@@ -212,9 +213,12 @@ def _in_cells(rows: DataFrame, pivots: np.ndarray, lift: Callable[[pa.Array], np
 
 
 def _kth_distance_bounds(data: DataFrame, pivots: np.ndarray, k: int) -> np.ndarray:
-    """Per pivot, a distance within which `k` rows lie, from the `k` innermost rows of every cell."""
-    place = F.row_number().over(Window.partitionBy("cell").orderBy("distance"))
-    inner = data.select("cell", "distance", place.alias("place")).filter(F.col("place") <= k).toArrow()
+    """Per pivot, a distance within which `k` rows lie.
+
+    Every cell is dealt into `k` piles, and the innermost row of each pile stands for it.
+    """
+    piles = data.groupBy("cell", F.pmod(F.hash("id"), F.lit(k)))
+    inner = piles.agg(F.min("distance").alias("distance")).toArrow()
     if len(inner) < k:
         return np.full(len(pivots), 2.0)
     by_way_of_pivot = _distances(pivots, pivots)[:, inner["cell"].to_numpy()] + inner["distance"].to_numpy()
