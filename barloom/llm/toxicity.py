@@ -20,7 +20,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.batches import strings
@@ -52,7 +52,7 @@ _STEM_LENGTHS = range(3, 11)
 _STEM_MARK = "*"
 _MAX_CUE_LENGTH = 64
 _CUES_PER_FLUSH = 200_000
-_COPIES_THAT_COUNT = 3
+_COPIES_THAT_COUNT = 8
 _MAX_SWEEPS = 5_000
 
 
@@ -177,18 +177,19 @@ def _class_sizes(rows: DataFrame) -> tuple[int, int]:
 def _without_floods(sample: DataFrame) -> DataFrame:
     """Let few near copies of a text count, or every word of one mass posting would pass for a cue.
 
-    Near copies mostly share the least or the greatest hash of their shingles.
+    Near copies mostly share the least or the greatest hash of their shingles. The texts that share
+    one are dealt into a few piles, and a text counts if it heads its pile under both hashes.
     """
 
     @F.arrow_udf("array<long>")
     def extreme_shingles(texts: pa.Array) -> pa.Array:
         sets = (MinHash().shingles(text.as_py()).view(np.int64) for text in texts)
-        return pa.array([[*shingles[:1], *shingles[-1:]] for shingles in sets], pa.list_(pa.int64()))
+        return pa.array([own[[0, -1]] if len(own) else [0, 0] for own in sets], pa.list_(pa.int64()))
 
-    turns = [F.row_number().over(Window.partitionBy("toxic", F.get("ends", n)).orderBy("id")) for n in (0, 1)]
-    marked = sample.select("id", "toxic", extreme_shingles(F.col("text").cast("binary")).alias("ends"))
-    surplus = marked.select("id", F.greatest(*turns).alias("turn")).filter(F.col("turn") > _COPIES_THAT_COUNT)
-    return sample.join(F.broadcast(checkpointed(surplus)), "id", "left_anti")
+    marked = sample.select("id", "toxic", F.posexplode(extreme_shingles(F.col("text").cast("binary"))))
+    piles = marked.groupBy("toxic", "pos", "col", F.pmod(F.hash("id"), F.lit(_COPIES_THAT_COUNT)))
+    firsts = piles.agg(F.min("id").alias("id")).groupBy("id").count().filter(F.col("count") == 2)
+    return sample.join(F.broadcast(checkpointed(firsts)), "id", "left_semi")
 
 
 def _cue_finder(cues: Sequence[str]) -> Callable[[str], list[int]]:
