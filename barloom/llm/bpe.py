@@ -15,7 +15,6 @@ several times the size of the corpus.
 
 import math
 from collections.abc import Iterator
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -25,9 +24,9 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from barloom.llm.batches import binary_array, offsets_and_bytes, releasing_memory
+from barloom.llm.batches import binary_array, offsets_and_bytes, releasing_memory, slices_by_size
 from barloom.llm.words import Vocabulary, WordEncoder, Words
 from barloom.partitioning import task_count
 
@@ -35,6 +34,7 @@ from barloom.partitioning import task_count
 # root of the text (Heaps' law), and the number of buckets grows with them.
 _BUCKETS_PER_ROOT_OF_CHUNKS = 4
 _CHUNKS_PER_TASK = 64
+_IDS_AT_ONCE = 2**18
 
 
 def encode(
@@ -112,31 +112,35 @@ def decode(
     are no UTF-8 become U+FFFD. Repeated rows stay repeated, and a column with the text's name is
     replaced.
 
-    A row's distinct ids are joined to the table of pieces, which the vocabulary bounds and which is
-    broadcast. That join keeps their order, and the row itself travels with the last of them, so
-    the pieces are put in their positions without a shuffle.
+    The vocabulary bounds the table of pieces, so it is broadcast, and every task joins its rows' ids
+    to it in their positions. The ids stay in their arrays: a Spark row per id would cost more than
+    all of the encoding.
     """
+    pieces = encoded.sparkSession.sparkContext.broadcast(_pieces(tokenizer_file))
+
+    @F.arrow_udf("string")
+    def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = pieces.value
+        every_id = pa.array(np.arange(pc.max(table["id"]).as_py() + 2, dtype=np.int32))
+        by_id = table["piece"].take(pc.index_in(every_id, table["id"])).fill_null(b"")
+        by_id = by_id.cast(pa.large_binary()).combine_chunks()
+        for ids in batches:
+            lengths = pc.list_value_length(ids).fill_null(0).to_numpy()
+            for rows in slices_by_size(lengths, _IDS_AT_ONCE):
+                yield _spelled(ids[rows], lengths[rows], by_id)
+
     rows = encoded.drop(text_column)
-    distinct = F.coalesce(F.array_distinct(ids_column), F.array()).alias("distinct")
-    ids = rows.select(F.struct("*").alias("doc"), distinct).select(
-        "doc", F.size("distinct").alias("n"), F.posexplode_outer("distinct").alias("position", "id")
-    )
-    pieces = ids.join(F.broadcast(piece_table(encoded.sparkSession, tokenizer_file)), "id", "left").select(
-        "id",
-        "piece",
-        F.when(F.coalesce(F.col("position") + 1, F.lit(0)) == F.col("n"), F.col("doc")).alias("doc"),
-    )
-    schema = StructType().add("doc", pieces.schema["doc"].dataType).add("spelled", StringType())
-    spelled = pieces.mapInArrow(releasing_memory(partial(_spelled, ids_column=ids_column)), schema)
-    return spelled.select("doc.*", F.col("spelled").alias(text_column))
+    return rows.withColumn(text_column, spell(F.col(ids_column)))
 
 
 def piece_table(spark: SparkSession, tokenizer_file: str) -> DataFrame:
     """Each `id` of the vocabulary with its bytes as `piece`."""
+    return spark.createDataFrame(_pieces(tokenizer_file))
+
+
+def _pieces(tokenizer_file: str) -> pa.Table:
     pieces = Vocabulary.load(tokenizer_file).pieces
-    return spark.createDataFrame(
-        pa.table({"id": pa.array(pieces, pa.int32()), "piece": list(pieces.values())})
-    )
+    return pa.table({"id": pa.array(pieces, pa.int32()), "piece": list(pieces.values())})
 
 
 def _compressed(texts: pa.Array) -> pa.Array:
@@ -152,17 +156,30 @@ def _words_of(chunk: pa.Table) -> Words:
 
 
 def _table_order(words: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """The words' positions by bucket and spelling, their buckets in that order, and their checksum.
+    """The words' positions by bucket and beginning, their buckets in that order, and their checksum.
 
     It depends on nothing but the set of words, so answers need not repeat the words they are for.
     """
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64)
     buckets = (hashes % n_buckets).astype(np.int32)
-    by_spelling = pc.sort_indices(words).to_numpy()
-    order = by_spelling[np.argsort(buckets[by_spelling], kind="stable")]
+    distinct_hashes, rank = np.unique(hashes, return_inverse=True)
+    if len(distinct_hashes) == len(words):
+        # Like beginnings side by side compress as well as sorted words, and numbers sort much faster.
+        alike = np.argsort(np.unique(_beginnings(words), return_inverse=True)[1] * len(words) + rank)
+    else:
+        alike = pc.sort_indices(words).to_numpy()
+    order = alike[np.argsort(buckets[alike].astype(np.min_scalar_type(n_buckets)), kind="stable")]
     return order, buckets[order], int(np.bitwise_xor.reduce(hashes.view(np.int64)))
 
 
+def _beginnings(words: pa.Array) -> np.ndarray:
+    """Each word's first eight bytes, padded with zeros, as a number that sorts like them."""
+    offsets, data = offsets_and_bytes(words)
+    eights = np.ndarray(len(data) + 1, ">u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    spare_bits = (8 * (8 - np.diff(offsets)).clip(0)).astype(np.uint64)
+    return eights[offsets[:-1]] >> spare_bits << spare_bits
+
+
 def _packed(values: pa.Array) -> bytes:
     """Binary values as one: their number, their lengths and their bytes, compressed."""
     offsets, data = offsets_and_bytes(values)
@@ -178,20 +195,11 @@ def _unpacked(packet: bytes) -> pa.Array:
     return binary_array(np.append(0, np.cumsum(lengths, dtype=np.int64)), data)
 
 
-def _spelled(batches: Iterator[pa.RecordBatch], ids_column: str) -> Iterator[pa.RecordBatch]:
-    """Spell each `doc` with the pieces that have arrived by its row."""
-    known_ids, known_pieces = pa.array([], pa.int64()), pa.array([], pa.large_binary())
-    for batch in batches:
-        new = batch.select(["id", "piece"]).filter(pc.invert(pc.is_in(batch["id"], known_ids))).drop_null()
-        new = new.take(np.unique(new["id"], return_index=True)[1])
-        known_ids = pa.concat_arrays([known_ids, new["id"].cast(known_ids.type)])
-        known_pieces = pa.concat_arrays([known_pieces, new["piece"].cast(known_pieces.type)])
-
-        docs = batch["doc"].drop_null()
-        ids = docs.field(ids_column)
-        offsets, data = offsets_and_bytes(
-            known_pieces.take(pc.index_in(ids.flatten(), known_ids)).fill_null(b"")
-        )
-        ends = offsets[np.cumsum(pc.list_value_length(ids).fill_null(0))]
-        texts = [str(data[start:end], errors="replace") for start, end in pairwise([0, *ends])]
-        yield pa.record_batch({"doc": docs, "spelled": pa.array(texts, pa.string())})
+def _spelled(ids: pa.Array, lengths: np.ndarray, by_id: pa.Array) -> pa.Array:
+    """The text of each array of ids. The last piece is empty, and stands for all unknown ids."""
+    places = ids.flatten().cast(pa.int64()).fill_null(-1).to_numpy()
+    places = np.where((places >= 0) & (places < len(by_id)), places, len(by_id) - 1)
+    offsets, data = offsets_and_bytes(by_id.take(places))
+    ends = offsets[np.cumsum(lengths)]
+    texts = [str(data[start:end], errors="replace") for start, end in pairwise([0, *ends])]
+    return pa.array(texts, pa.string())

@@ -150,7 +150,8 @@ def bpe_digests(encoded: DataFrame, tokenizer_file: str = BYTE_TOKENIZER) -> Dat
     return bpe.decode(encoded, tokenizer_file).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        # JSON joins the ids by commas without making a string of each.
+        F.sha2(F.btrim(F.to_json("ids").cast("binary"), F.lit(b"[]")), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
         "ids",
     )

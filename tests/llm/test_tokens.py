@@ -125,3 +125,22 @@ def test_an_empty_table_gives_no_shards_and_a_folder_is_written_once(spark, tmp_
     assert read_token_files(spark, str(tmp_path)).count() == 0
     with pytest.raises(FileExistsError):
         write_token_files(frame(spark, [], DOCS), str(tmp_path), WORD_TOKENIZER, 2)
+
+
+def test_decoding_makes_no_row_per_id(spark, tokenizer_of, capsys):
+    sequences = [list(range(50_000)) * 6, [220], list(range(1_000))]
+    encoded = spark.createDataFrame(pa.table({"n": range(3), "ids": sequences})).coalesce(1)
+    decoded, library = bpe.decode(encoded, BYTE_TOKENIZER), tokenizer_of(BYTE_TOKENIZER)
+    expected = [library.decode(ids, skip_special_tokens=False) for ids in sequences]
+    assert rows_of(decoded, "n", "text") == list(enumerate(expected))
+    decoded.explain()
+    assert "Generate" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_the_word_table_is_ordered_by_the_set_of_words_alone(monkeypatch, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr(bpe.xxhash, "xxh3_64_intdigest", len)
+    words = pa.array([b"a", b"a\0", b"b", b" national", b" nationals", b" nationale", b"\xff"])
+    forward, backward = (some.take(bpe._table_order(some, 2)[0]) for some in (words, words[::-1]))
+    assert forward == backward
