@@ -4,6 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from barloom.models import forest as forests
 from barloom.models import geometry
 from barloom.models.forest import LEAF, grow_forest
 from barloom.models.geometry import knn_classify, linear_svc, rotated
@@ -114,3 +115,21 @@ def test_an_svm_that_is_not_solved_is_never_returned(rng, monkeypatch):
     x = rng.normal(size=(200, 3))
     with pytest.raises(geometry.NotConverged):
         linear_svc(x, x[:, 0] > 0)
+
+
+@pytest.mark.parametrize("n_classes", [2, 3])
+def test_imputed_values_are_not_sorted_one_by_one_and_the_trees_stay_the_same(rng, monkeypatch, n_classes):
+    x, y = rng.normal(size=(200, 64)).round(1), rng.integers(n_classes, size=200)
+    x[rng.random(x.shape) < 0.9] = 0.01
+    rate, n_sorted = forests._CompactColumns._rated_cuts, []
+
+    def counted(columns, entries, totals):
+        n_sorted.append(len(entries) / len(totals))
+        return rate(columns, entries, totals)
+
+    monkeypatch.setattr(forests._CompactColumns, "_rated_cuts", counted)
+    compact = grow_forest(x, y, n_classes)
+    assert max(n_sorted) < len(x) / 8
+    monkeypatch.setattr(forests, "_MAX_COMPACT_ROWS", 0)
+    for ours, plain in zip(compact, grow_forest(x, y, n_classes)):
+        np.testing.assert_array_equal(ours, plain)
