@@ -15,6 +15,13 @@ def pairwise_pearson(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, n
         return _pairwise_pearson(left, right)
 
 
+def unit_rows(series: np.ndarray) -> np.ndarray:
+    """Series without holes, scaled so that their products are correlations. Constant ones are NaN."""
+    with np.errstate(all="ignore"):
+        centred = _centred(series)
+        return centred / np.linalg.norm(centred, axis=1, keepdims=True)
+
+
 def _pairwise_pearson(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     has_x, has_y = ~np.isnan(left), ~np.isnan(right)
     ones_x, ones_y = has_x.astype(float), has_y.astype(float)

@@ -7,19 +7,28 @@ correlations are taken within buckets only.
 """
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.defaults import SEED
-from barloom.operators.correlation import BLOCK_SYMBOLS, Tile, blocked_series, map_tiles
+from barloom.functions.pearson import unit_rows
+from barloom.operators.correlation import BLOCK_SYMBOLS
+from barloom.partitioning import bucket_of, spread
 from barloom.sources.folders import checkpointed
 
 # The chance of missing a pair that lies just on the threshold. Stronger pairs are missed less.
 MISS_RATE = 0.001
 
+# A market's common moves crowd some buckets far beyond the average. This many series of half a year
+# are 8 MB, so a task can take such a bucket whole.
+_BLOCK_SERIES = 8_192
+
 
 def hashing_plan(n_series: int, min_corr: float, bucket_size: int) -> tuple[int, int]:
     """The bands and bits per band that keep buckets near `bucket_size` and misses under the rate."""
@@ -29,25 +38,59 @@ def hashing_plan(n_series: int, min_corr: float, bucket_size: int) -> tuple[int,
     return bands, bits
 
 
-def similar_pairs(vectors: DataFrame, min_corr: float, bucket_size: int = BLOCK_SYMBOLS) -> DataFrame:
-    """Nearly all pairs of symbols whose standardised `values` correlate by at least `min_corr`."""
+def similar_pairs(
+    vectors: DataFrame, min_corr: float, bucket_size: int = BLOCK_SYMBOLS, block_size: int = _BLOCK_SERIES
+) -> DataFrame:
+    """Nearly all pairs of symbols whose standardised `values` correlate by at least `min_corr`.
+
+    A series is shuffled once per band. Only a bucket of more than `block_size` series is dealt into
+    blocks, and each pair of those is a task's tile.
+    """
     vectors = checkpointed(vectors.select("symbol", "values"))
     bands, bits = hashing_plan(vectors.count(), min_corr, bucket_size)
     hashed = checkpointed(vectors.withColumn("buckets", _buckets(F.col("values"), bands, bits)))
-    series = hashed.withColumn("keys", F.sequence(F.lit(1), F.size("values")))
-    members = hashed.select("symbol", F.explode("buckets").alias("bucket"))
-
-    def strong_and_new(tile: Tile) -> np.ndarray:
-        """Similar symbols meet in many buckets. Only the first of those reports them."""
-        picked = tile.corr >= min_corr
-        row, column = np.nonzero(picked)
-        ours, theirs = (np.stack(side["buckets"].to_numpy()) for side in (tile.rows, tile.columns))
-        is_earlier = ours[row] < tile.rows["bucket"][0].as_py()
-        picked[row, column] = ~(is_earlier & (ours[row] == theirs[column])).any(axis=1)
-        return picked
-
-    pairs = map_tiles(blocked_series(members, series, "bucket"), "bucket", strong_and_new)
-    return pairs.filter(F.col("symbol_a") < F.col("symbol_b")).select("symbol_a", "symbol_b", "corr")
+    members = hashed.withColumn("bucket", F.explode("buckets"))
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).cast("int").alias("n_blocks"))
+    n_blocks, tile = F.coalesce("n_blocks", F.lit(1)), ("bucket", "low", "high")
+    tiled = (
+        members.join(F.broadcast(sizes.filter(F.col("n_blocks") > 1)), "bucket", "left")
+        .withColumn("block", bucket_of("symbol", n_blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("other", "n_blocks")
+    )
+    pairs = spread(tiled, *tile).groupBy(*tile).applyInArrow(
+        _strong_pairs(min_corr), "one string, other string, corr double"
+    )
+    return pairs.filter(F.col("one") != F.col("other")).select(
+        F.least("one", "other").alias("symbol_a"), F.greatest("one", "other").alias("symbol_b"), "corr"
+    )
+
+
+def _strong_pairs(min_corr: float) -> Callable:
+    """Finds a tile's strong pairs. Similar symbols meet in many buckets; only the first reports them."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches).sort_by("symbol")
+        bucket, low, high = (tile[name][0].as_py() for name in ("bucket", "low", "high"))
+        values, buckets = (
+            pc.list_flatten(tile[name]).to_numpy().reshape(len(tile), -1) for name in ("values", "buckets")
+        )
+        unit, earlier = unit_rows(values), buckets[:, buckets[0] < bucket]
+        symbols, block = tile["symbol"].combine_chunks(), tile["block"].to_numpy()
+        lower, higher = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        for start in range(0, len(lower), BLOCK_SYMBOLS):
+            rows, columns = lower[start : start + BLOCK_SYMBOLS], higher[start if low == high else 0 :]
+            corr = (unit[rows] @ unit[columns].T).clip(-1, 1)
+            row, column = np.nonzero(corr >= min_corr)
+            one, other = rows[row], columns[column]
+            is_new = (one < other) | (low != high)
+            for band in earlier.T:
+                is_new &= band[one] != band[other]
+            found = symbols.take(one[is_new]), symbols.take(other[is_new]), corr[row, column][is_new]
+            yield pa.record_batch(list(found), names=["one", "other", "corr"])
+
+    return find
 
 
 def _buckets(values: Column, bands: int, bits: int) -> Column:

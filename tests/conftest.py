@@ -1,7 +1,7 @@
 """One Spark session and one market for the whole test run."""
 
 import shutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 from pathlib import Path
 from typing import NamedTuple
@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from barloom.session import build_session
+from barloom.sources.folders import fresh_name
 from barloom.sources.inputs import SCHEMAS
 from tests.odd_market import write_odd_market
 from tests.support import sample_folder
@@ -64,3 +65,19 @@ def outcome(spark, market, tmp_path_factory) -> Callable[[Callable], Outcome]:
         return Outcome(job(spark, market, **options).toArrow(), out_dir)
 
     return run
+
+
+@pytest.fixture
+def stages(spark) -> Iterator[Callable[[], list]]:
+    """Gives Spark's figures on the stages that the test has run so far."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> list:
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        numbers = {n for job in tracker.getJobIdsForGroup(group) for n in tracker.getJobInfo(job).stageIds}
+        return [context.statusStore().lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n)]
+
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group := fresh_name())
+    yield so_far
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

@@ -154,3 +154,16 @@ def test_the_factor_of_a_wide_list_is_condensed_in_several_passes(spark):
     rng = np.random.default_rng(5)
     values = rng.normal(size=30) * rng.normal(0.5, 1, size=(300, 1)) + rng.normal(size=(300, 30))
     assert_leading_component(leading_factor(vectors_of(spark, values), block_size=20).toPandas(), values)
+
+
+def test_a_crowded_bucket_is_shuffled_once_and_loses_no_pair(spark, stages):
+    rng = np.random.default_rng(6)
+    values = rng.normal(size=120) + rng.normal(0, 0.4, size=(600, 120))
+    exact, vectors = np.triu(np.corrcoef(values), 1), vectors_of(spark, values)
+    true = {(NAMES[i], NAMES[j]): exact[i, j] for i, j in zip(*np.nonzero(exact >= 0.9))}
+    whole = rows_of(similar_pairs(vectors, 0.9, bucket_size=600))
+    assert sum(stage.shuffleWriteBytes() for stage in stages()) < 1.5 * values.nbytes
+    in_blocks = rows_of(similar_pairs(vectors, 0.9, bucket_size=600, block_size=100))
+    for found in (whole, in_blocks):
+        assert len(found) == len(true) > 100
+        assert {(a, b): corr for a, b, corr in found} == pytest.approx(true)
