@@ -8,6 +8,7 @@ from barloom.plans.price_files import bar_files_load, candles_from_files
 from barloom.plans.screen import screen_buy_report_newest_first, screen_symbol_status
 from barloom.plans.universe import list_coverage
 from barloom.sources.tables import read_table
+from barloom.sources.text_files import list_files, read_text_files
 from tests.support import land, list_entries, rows_of, write_market
 
 
@@ -82,3 +83,16 @@ def test_every_job_on_price_files_takes_a_plain_folder(spark, tmp_path, plain_fo
 
     (tmp_path / "prices" / "OLD.NS.csv").write_text(",adjclose\n2020-01-01,4\n")
     assert rows_of(price_panel_by_line(*arguments, **options)) == [("L", 0, "OLD.NS", 1, 4)]
+
+
+def test_a_folder_of_many_files_is_listed_and_read_by_few_tasks(spark, tmp_path, stages):
+    for number in range(200):
+        (tmp_path / f"file_name=S{number}.csv").mkdir()
+        (tmp_path / f"file_name=S{number}.csv/part-0.csv").write_text("date,close\n2024-12-31,2\n")
+    session, setting = spark.newSession(), "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    session.conf.set(setting, 10_000)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    assert len(list_files(session, str(tmp_path)).toArrow()) == 200
+    assert len(read_text_files(session, str(tmp_path), "csv_text").toArrow()) == 200
+    assert max(stage.numTasks() for stage in stages()) <= 16
+    assert session.conf.get(setting) == "10000"
