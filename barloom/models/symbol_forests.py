@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from barloom.functions.labels import predicted_class
-from barloom.models.forest import Forest, grow_forest
-from barloom.models.split import TRAIN
+from barloom.models.forest import Forest
+from barloom.models.small_forests import SmallForests
+from barloom.models.split import TEST, TRAIN
 from barloom.operators.features import MODEL_INPUTS
 from barloom.partitioning import HISTORIES_PER_TASK, in_shares
 
@@ -22,15 +23,20 @@ FOREST_SCHEMA = (
 )
 
 # Growing a few forests side by side halves their cost; more would no longer fit the CPU's cache.
-_FORESTS_AT_ONCE = 8
+_FORESTS_AT_ONCE = 16
 
 
-def fit_and_score(rows: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Fit a forest to each key's 'train' rows; add `confidence` and `prediction` to all its rows."""
+def fit_and_score(rows: DataFrame, keys: Sequence[str] = ("symbol",), tests_only: bool = False) -> DataFrame:
+    """Fit a forest to each key's 'train' rows; add `confidence` and `prediction` to all its rows.
+
+    With `tests_only` they are null except on 'test' rows, which is all that an accuracy reads.
+    """
 
     def score(groups: pa.Table, owner: np.ndarray, forests: Forest) -> pa.Table:
-        confidence = forests.probabilities(_inputs(groups), owner)[:, 1]
-        return groups.append_column("confidence", pa.array(confidence))
+        wanted = _has_role(groups, TEST) if tests_only else np.ones(len(groups), bool)
+        confidence = np.zeros(len(groups))
+        confidence[wanted] = forests.probabilities(_inputs(groups)[wanted], owner[wanted])[:, 1]
+        return groups.append_column("confidence", pa.array(confidence, mask=~wanted))
 
     scored = _map_forests(rows, keys, score, _with_confidence(rows.schema.toNullable()))
     return scored.withColumn("prediction", predicted_class(F.col("confidence")))
@@ -88,11 +94,12 @@ def _map_forests(
     """Fit each key's forest, and gather `use(rows, each row's forest number, forests)`."""
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grower = SmallForests()
         for groups in _whole_groups(batches):
             owner = groups["opens_group"].to_numpy().cumsum() - 1
-            is_train = pc.equal(groups["role"], TRAIN).fill_null(False).to_numpy()
+            is_train = _has_role(groups, TRAIN)
             x, y = _inputs(groups)[is_train], groups["label"].to_numpy()[is_train]
-            forests = grow_forest(x, y, n_classes=2, set_sizes=np.bincount(owner[is_train]))
+            forests = grower.grow(x, y, set_sizes=np.bincount(owner[is_train]))
             yield from use(groups.drop("opens_group"), owner, forests).to_batches()
 
     opens_group = F.row_number().over(Window.partitionBy(*keys).orderBy("bar_date")) == 1
@@ -112,6 +119,10 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pending)
 
 
+def _has_role(rows: pa.Table, role: str) -> np.ndarray:
+    return pc.equal(rows["role"], role).fill_null(False).to_numpy()
+
+
 def _inputs(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.column_stack([rows[name].to_numpy(zero_copy_only=False) for name in MODEL_INPUTS])
 

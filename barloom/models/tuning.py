@@ -1,36 +1,39 @@
 """Judging the screen's forests: under other spans, and by how far their confidence can be trusted."""
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barloom.defaults import SCREEN_HOLD_OUT_ONE_IN
 from barloom.functions.labels import accuracy
-from barloom.models.screen import Rules, split_rows
+from barloom.models.screen import MIN_TRAINING_ROWS
+from barloom.models.split import split_train_test
 from barloom.models.symbol_forests import fit_and_score
-from barloom.operators.features import MODEL_INPUTS, Spans
+from barloom.operators.features import MODEL_INPUTS, Spans, is_training_row, labelled_features
 from barloom.partitioning import spread
 
 SETTING = ("sma_bars", "rsi_bars", "horizon")
 
+_COLUMNS_OF_SPAN = {
+    "sma_bars": ("sma20", "sma20_uptrend"),
+    "slow_sma_bars": ("sma50", "returns"),
+    "rsi_bars": ("rsi",),
+    "horizon": ("future_returns", "label"),
+}
+
 
 def accuracy_by_spans(bars: DataFrame, settings: Sequence[Spans]) -> DataFrame:
     """Per setting and symbol, its training rows in figures and its forest's held-out accuracy.
 
     The bars are shuffled once for all settings, and all forests are grown in one stage.
     """
-
-    def rows_under(spans: Spans) -> DataFrame:
-        rows = split_rows(bars, Rules(spans=spans)).filter(F.col("role").isNotNull())
-        setting = [F.lit(getattr(spans, name)).alias(name) for name in SETTING]
-        return rows.select(*setting, "symbol", "n_rows", "n_test", "bar_date", "role", "label", *MODEL_INPUTS)
-
-    keys = [*SETTING, "symbol"]
-    rows = spread(reduce(DataFrame.union, map(rows_under, settings)), *keys)
+    rows = _training_rows(spread(bars, "symbol"), settings)
+    split = split_train_test(rows, ["symbol"], "bar_date", SCREEN_HOLD_OUT_ONE_IN, variants=SETTING)
+    trainable = split.filter(F.col("n_rows") >= MIN_TRAINING_ROWS)
     return (
-        fit_and_score(rows, keys)
-        .groupBy(*keys, "n_rows", "n_test")
+        fit_and_score(trainable, ["symbol", *SETTING], tests_only=True)
+        .groupBy(*SETTING, "symbol", "n_rows", "n_test")
         .agg(
             F.sum("sma20_uptrend").alias("n_uptrend"),
             F.sum("label").alias("n_hits"),
@@ -75,3 +78,23 @@ def confidence_report(scored: DataFrame, cutoffs_pct: Sequence[int]) -> DataFram
             F.try_divide(F.sum("wins"), F.sum(gains).cast("double") * F.sum(others)).alias("auc"),
         )
     )
+
+
+def _training_rows(bars: DataFrame, settings: Sequence[Spans]) -> DataFrame:
+    """Every setting's training rows. A column is formed once per length of its span, not per setting."""
+    rows = bars
+    for span, columns in _COLUMNS_OF_SPAN.items():
+        for length in sorted({getattr(spans, span) for spans in settings}):
+            kept = [F.col(column).alias(f"{column}_{length}") for column in columns]
+            rows = labelled_features(rows, spans=Spans(**{span: length})).select(*rows.columns, *kept)
+
+    def under(spans: Spans) -> Column:
+        values = [
+            F.col(f"{column}_{getattr(spans, span)}").alias(column)
+            for span, columns in _COLUMNS_OF_SPAN.items()
+            for column in columns
+        ]
+        return F.struct(*[F.lit(getattr(spans, name)).alias(name) for name in SETTING], *values)
+
+    complete = rows.select(*bars.columns, F.inline(F.array(*map(under, settings)))).filter(is_training_row())
+    return complete.select(*SETTING, "symbol", "bar_date", "label", *MODEL_INPUTS)

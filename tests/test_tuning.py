@@ -3,12 +3,12 @@
 import pytest
 
 from barloom.cli import parse_arguments
-from barloom.models.tuning import confidence_report
+from barloom.models.tuning import accuracy_by_spans, confidence_report
 from barloom.operators.features import Spans
 from barloom.plans import indicators, screen
 from barloom.plans.market_models import forest_confidence_report, pooled_forest_scores
 from barloom.sources.tables import read_table
-from tests.support import deliveries, frame, list_entries, rows_of, write_market
+from tests.support import closes, deliveries, frame, list_entries, rows_of, write_market
 
 
 def test_chosen_spans_reach_features_labels_and_the_screen(spark, tmp_path):
@@ -73,3 +73,14 @@ def test_the_report_covers_the_unseen_rows_of_both_models(outcome):
         ).confidence.values
         expected = len(rows), (rows.confidence > 0.2).sum(), (margins > 0).mean() + (margins == 0).mean() / 2
         assert tuple(report.loc[(model, 20), ["n_rows", "n_flagged", "auc"]]) == pytest.approx(expected)
+
+
+def test_settings_share_the_windows_of_their_spans_and_one_shuffle(spark, capsys):
+    def plan(settings: list[Spans]) -> str:
+        accuracy_by_spans(closes(spark, A=range(1, 80)), settings).explain()
+        return capsys.readouterr().out
+
+    mixes = [Spans(sma_bars=sma, rsi_bars=rsi) for sma in (10, 20) for rsi in (7, 14)]
+    every, two = plan(mixes), plan([mixes[0], mixes[-1]])
+    assert every.count("Window [") == two.count("Window [")
+    assert [part.count("Exchange") for part in every.split("MapInArrow")] == [1, 1]
