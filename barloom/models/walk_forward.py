@@ -41,7 +41,7 @@ def fold_accuracy(rows: DataFrame, lookback_days: int) -> DataFrame:
     gains_are_commoner = F.avg(F.when(is_train, F.col("label"))) > 0.5
     baseline = F.when(gains_are_commoner, accuracy(F.lit(1))).otherwise(accuracy(F.lit(0)))
     return (
-        fit_and_score(quarterly_folds(rows, lookback_days, is_tested=F.lit(True)), FOLD)
+        fit_and_score(quarterly_folds(rows, lookback_days, is_tested=F.lit(True)), FOLD, tests_only=True)
         .groupBy(*FOLD)
         .agg(
             F.count_if(is_train).alias("n_train"),
@@ -54,7 +54,8 @@ def fold_accuracy(rows: DataFrame, lookback_days: int) -> DataFrame:
 
 def signal_record(rows: DataFrame, lookback_days: int, proximity: float) -> DataFrame:
     """Per quarter, what followed the touches that the forests would have bought and those they vetoed."""
-    scored = fit_and_score(quarterly_folds(rows, lookback_days, touches_sma20(proximity)), FOLD)
+    folds = quarterly_folds(rows, lookback_days, touches_sma20(proximity))
+    scored = fit_and_score(folds, FOLD, tests_only=True)
     return (
         scored.filter(F.col("role") == TEST)
         .groupBy("quarter_start", (F.col("prediction") == 1).alias("is_buy"))
