@@ -224,3 +224,14 @@ def test_one_long_history_among_thousands_of_short_ones_is_still_fitted(spark, t
     )
     fitted = jobs.cross_asset_forest(spark, data, per_list=1).filter("role = 'train'").toPandas()
     assert len(fitted) == 45 and fitted.prediction.eq(fitted.label).mean() >= 0.95
+
+
+def test_votes_need_no_forest_scores_on_training_rows(spark, follower_market):
+    market = Market(spark, follower_market)
+    panel = checkpointed(zero_fill(market.panel(AS_OF, 365)))
+    split = checkpointed(ensemble.hold_out(target_examples(panel, choose_targets(market.members(), 1))))
+    every, tests = (
+        rows_of(model_scores(panel, split, ["forest"], tests_only=only), *TARGET, "key", "role", "p_buy")
+        for only in (False, True)
+    )
+    assert tests == [(*key, role, share if role == "test" else None) for *key, role, share in every]
