@@ -1,6 +1,6 @@
 """The price rule for single deliveries, against a history that is prepared once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.defaults import FAST_SMA_BARS
@@ -36,23 +36,25 @@ def alert_context(bars: DataFrame) -> DataFrame:
 def alerting_deliveries(deliveries: DataFrame, context: DataFrame) -> DataFrame:
     """The deliveries whose close would make their bar a touch, each with the `sma20` it would give.
 
-    The context is looked up once per distinct bar, of which a symbol has one per date. A bar with
-    many deliveries then shares them among tasks by their `bar_id`.
+    The context is looked up once per distinct bar, of which a symbol has one per date. A bar that
+    was delivered with a single close goes no further unless that is a touch. A bar with many
+    deliveries then shares them among tasks by their `bar_id`.
     """
-    key, day = list(BAR_KEY), F.col("bar_date")
-    days = context.filter(F.col("for_date").isNotNull()).withColumnRenamed("for_date", "bar_date")
-    by_day = deliveries.select(key).distinct().join(days, key, "left")
-    breaks = context.filter(F.col("for_date").isNull()).drop("for_date")
-    by_break = by_day.filter(F.col("after_date").isNull()).select(key).join(breaks, "symbol")
-    bars = by_day.unionByName(by_break).filter(
+    key, day, close = list(BAR_KEY), F.col("bar_date"), F.col("close_price")
+    lowest, highest, needed = F.col("lowest"), F.col("highest"), ["kept_total", "leaving_close"]
+
+    def average(price: Column) -> Column:
+        return (F.col("kept_total") + price) / FAST_SMA_BARS
+
+    def touches(price: Column) -> Column:
+        return is_touch(price, average(price), (price > F.col("leaving_close")).cast("int"))
+
+    delivered = deliveries.groupBy(key).agg(F.min(close).alias("lowest"), F.max(close).alias("highest"))
+    days = context.select("symbol", F.col("for_date").alias("bar_date"), *needed)
+    by_break = delivered.join(context.filter(F.col("for_date").isNull()), "symbol").filter(
         (day > F.col("after_date")) & (day <= F.coalesce("next_date", day))
     )
-    tested = salted_join(deliveries, bars, key, "bar_id", rows_per_task=LOOKUPS_PER_SHARE)
-
-    close = F.col("close_price")
-    uptrend = (close > F.col("leaving_close")).cast("int")
-    return (
-        tested.withColumn("sma20", (F.col("kept_total") + close) / FAST_SMA_BARS)
-        .filter(is_touch(close, F.col("sma20"), uptrend))
-        .select(*deliveries.columns, "sma20")
-    )
+    bars = delivered.join(days, key).unionByName(by_break.select(*delivered.columns, *needed))
+    open_bars = bars.filter((lowest != highest) | touches(lowest)).select(*key, *needed)
+    tested = salted_join(deliveries, open_bars, key, "bar_id", rows_per_task=LOOKUPS_PER_SHARE)
+    return tested.filter(touches(close)).select(*deliveries.columns, average(close).alias("sma20"))

@@ -118,3 +118,14 @@ def test_saved_forests_score_downloads_as_the_screen_would(outcome, market):
     (streamed,) = scores.rows.query("symbol == 'CLONE.NS'").confidence
     (screened,) = outcome(screen_evaluate_symbols).rows.query("symbol == 'CLONE.NS'").confidence
     assert 0 < streamed == screened < 1
+
+
+def test_a_batch_shuffles_the_alert_context_once(spark, stages):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    context = folders.checkpointed(alert_context(closes(session, A=[100] * 1_000)))
+    delivery = [(1, "A", date(2024, 12, 31), 101.0)]
+    delivered = frame(session, delivery, "bar_id bigint, symbol string, bar_date date, close_price double")
+    before = sum(stage.shuffleWriteRecords() for stage in stages())
+    assert rows_of(alerting_deliveries(delivered, context), "bar_id", "sma20") == [(1, 100.05)]
+    assert sum(stage.shuffleWriteRecords() for stage in stages()) - before < 1.1 * context.count()
