@@ -31,21 +31,30 @@ def sma(value: Column, order: WindowSpec, bars: int) -> Column:
     """The simple moving average, null unless all its values are present.
 
     Spark adds up a sliding frame anew for every row. A long average is therefore pieced together
-    from earlier rows' ten-bar sums, which all averages of one value share.
+    from earlier rows' ten-bar sums.
     """
+    return sma_of_sums(trailing_sum(value, order, stride_of(bars)), order, bars)
+
+
+def trailing_sum(value: Column, order: WindowSpec, bars: int) -> Column:
+    """The sum of the last `bars` values, null unless all are present."""
+    frame = trailing(order, bars)
+    return F.when(F.count(value).over(frame) == bars, F.sum(value).over(frame))
+
+
+def sma_of_sums(part: Column, order: WindowSpec, bars: int) -> Column:
+    """The `sma` from the `trailing_sum` over its stride. Averages share that only if it is a column."""
     stride = stride_of(bars)
-    frame = trailing(order, stride)
-    part = F.when(F.count(value).over(frame) == stride, F.sum(value).over(frame))
     return sum((F.lag(part, back).over(order) for back in range(stride, bars, stride)), part) / bars
 
 
-def sma_uptrend(price: Column, order: WindowSpec, bars: int) -> Column:
-    """1 if the moving average rose strictly since the previous bar, else 0.
+def sma_uptrend(price: Column, order: WindowSpec, bars: int, average: Column | None = None) -> Column:
+    """1 if the moving `average` rose strictly since the previous bar, else 0.
 
     Two successive averages differ only in the price that enters and the one that leaves.
     Comparing those keeps rounding in the sums from turning a tie into a rise.
     """
-    is_complete = sma(price, order, bars).isNotNull()
+    is_complete = (sma(price, order, bars) if average is None else average).isNotNull()
     return F.when(is_complete & (price > F.lag(price, bars).over(order)), 1).otherwise(0)
 
 

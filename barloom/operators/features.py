@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.defaults import FAST_SMA_BARS, FORWARD_BARS, RSI_BARS, SLOW_SMA_BARS, TOUCH_PROXIMITY
 from barloom.functions import indicators
-from barloom.functions.indicators import bar_order
+from barloom.functions.indicators import bar_order, stride_of
 from barloom.functions.labels import binary_label
 from barloom.operators.bars import current_bars, order_bars
 from barloom.sources.inputs import BAR_KEY, BAR_VALUES
@@ -56,22 +56,27 @@ def with_indicators(
     """Add the five `INDICATORS`, and `gain`, `loss` and their means. Unused ones cost nothing."""
     order = order or bar_order()
     close = F.col("close_price")
-    gain, loss = indicators.gain_loss(close - F.lag(close).over(order))
+    lengths = spans.sma_bars, spans.slow_sma_bars
+    shared = {f"close_sum_{n}": indicators.trailing_sum(close, order, n) for n in map(stride_of, lengths)}
+    shared["close_change"] = close - F.lag(close).over(order)
+    fast, slow = (indicators.sma_of_sums(F.col(f"close_sum_{stride_of(n)}"), order, n) for n in lengths)
+    gain, loss = indicators.gain_loss(F.col("close_change"))
     return (
-        bars.withColumns(
+        bars.withColumns(shared)
+        .withColumns(
             {
-                "sma20": indicators.sma(close, order, spans.sma_bars),
-                "sma50": indicators.sma(close, order, spans.slow_sma_bars),
-                "sma20_uptrend": indicators.sma_uptrend(close, order, spans.sma_bars),
+                "sma20": fast,
+                "sma50": slow,
+                "sma20_uptrend": indicators.sma_uptrend(close, order, spans.sma_bars, fast),
                 "returns": indicators.returns(close, order),
                 "gain": gain,
                 "loss": loss,
+                "avg_gain": indicators.sma(gain, order, spans.rsi_bars),
+                "avg_loss": indicators.sma(loss, order, spans.rsi_bars),
             }
         )
-        .withColumns(
-            {f"avg_{move}": indicators.sma(F.col(move), order, spans.rsi_bars) for move in ("gain", "loss")}
-        )
         .withColumn("rsi", indicators.rsi(F.col("avg_gain"), F.col("avg_loss")))
+        .drop(*shared)
     )
 
 

@@ -64,9 +64,9 @@ def forest_confidence_report(
     cutoffs_pct: Sequence[int] = tuple(range(0, 100, 10)),
 ) -> DataFrame:
     """Tell how far the confidence of the per-symbol forests and of the pooled one holds on unseen bars."""
-    own = screen.symbol_forest_scores(spark, data_dir, as_of=as_of).filter(F.col("role") == TEST)
+    own = screen.symbol_forest_scores(spark, data_dir, as_of=as_of, tests_only=True)
     shared = pooled_forest_scores(spark, data_dir, cutoff=cutoff).dropna(subset="label")
-    scored = own.select(F.lit("symbol").alias("model"), "label", "confidence")
+    scored = own.filter(F.col("role") == TEST).select(F.lit("symbol").alias("model"), "label", "confidence")
     return confidence_report(scored.union(shared.select(F.lit("pooled"), "label", "confidence")), cutoffs_pct)
 
 

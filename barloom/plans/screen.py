@@ -49,11 +49,20 @@ def holdout_split(
 
 
 def symbol_forest_scores(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, spans: Spans = STANDARD_SPANS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    spans: Spans = STANDARD_SPANS,
+    tests_only: bool = False,
 ) -> DataFrame:
-    """Fit each listed symbol's forest, and show its verdict on every training and held-out row."""
+    """Fit each listed symbol's forest, and show its verdict on every training and held-out row.
+
+    With `tests_only`, the training rows get no verdict.
+    """
     rows = _split_training_rows(spark, data_dir, as_of, spans)
-    return fit_and_score(rows.select(*BAR_KEY, "label", "role", *MODEL_INPUTS)).drop(*MODEL_INPUTS)
+    needed = rows.select(*BAR_KEY, "label", "role", *MODEL_INPUTS)
+    return fit_and_score(needed, tests_only=tests_only).drop(*MODEL_INPUTS)
 
 
 def sma_touch_latest(

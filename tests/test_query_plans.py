@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from barloom.operators.features import with_indicators
 from barloom.plans import bars, comovement, indicators, panel, screen, signals
+from barloom.plans.market import Market
 
 
 def plan_of(result, capsys) -> str:
@@ -48,3 +50,8 @@ def test_the_lookback_reaches_the_scan_and_all_joins_have_keys(spark, market, ca
     plan = plan_of(job(spark, market), capsys)
     assert f"GreaterThanOrEqual(bar_date,{first_day})" in plan
     assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan)
+
+
+def test_the_averages_and_the_uptrend_share_one_sum_of_closes(spark, market, capsys):
+    features = with_indicators(Market(spark, market).bars())
+    assert plan_of(features, capsys).count("sum(close_price") == 1
