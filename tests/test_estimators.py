@@ -133,3 +133,18 @@ def test_imputed_values_are_not_sorted_one_by_one_and_the_trees_stay_the_same(rn
     monkeypatch.setattr(forests, "_MAX_COMPACT_ROWS", 0)
     for ours, plain in zip(compact, grow_forest(x, y, n_classes)):
         np.testing.assert_array_equal(ours, plain)
+
+
+@pytest.mark.parametrize("n_features", [1, 3, 40])
+@pytest.mark.parametrize("imputed_share", [0, 0.5, 0.97])
+@pytest.mark.filterwarnings("error")
+def test_only_the_roots_count_their_samples_and_no_tree_changes(rng, monkeypatch, n_features, imputed_share):
+    x, y = rng.normal(size=(120, n_features)).round(1), rng.integers(3, size=120)
+    x[rng.random(x.shape) < imputed_share] = 0.01
+    fill, counted = forests.Growth._fill, []
+    monkeypatch.setattr(forests.Growth, "_fill", lambda *args: counted.append(1) or fill(*args))
+    packed = grow_forest(x, y, 3)
+    assert len(counted) == 1
+    monkeypatch.setattr(forests, "_MAX_COMPACT_ROWS", 0)
+    for ours, plain in zip(packed, grow_forest(x, y, 3)):
+        np.testing.assert_array_equal(ours, plain)
