@@ -148,3 +148,13 @@ def test_only_the_roots_count_their_samples_and_no_tree_changes(rng, monkeypatch
     monkeypatch.setattr(forests, "_MAX_COMPACT_ROWS", 0)
     for ours, plain in zip(packed, grow_forest(x, y, 3)):
         np.testing.assert_array_equal(ours, plain)
+
+
+def test_only_queries_with_doubtful_neighbours_are_measured_one_by_one(rng, monkeypatch):
+    train, y = np.vstack([rng.normal(size=(60, 4)), np.full((8, 4), 50)]), rng.integers(3, size=68)
+    queries = np.vstack([rng.normal(size=(40, 4)), np.full((1, 4), 51)])
+    nearest = ((queries[:, None] - train) ** 2).sum(axis=2).argsort(kind="stable")[:, :5]
+    argsort, measured = np.argsort, []
+    monkeypatch.setattr(np, "argsort", lambda near, **how: measured.append(len(near)) or argsort(near, **how))
+    assert knn_classify(train, y, queries).tolist() == [np.bincount(row).argmax() for row in y[nearest]]
+    assert measured == [8]
