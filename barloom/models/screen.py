@@ -73,8 +73,9 @@ def evaluate_symbols(bars: DataFrame, rules: Rules = STANDARD_RULES) -> DataFram
 
     per_symbol = ["symbol", "n_rows", "n_test", "closing_date"]
     price_rule = ["close_price", "sma20", "is_touch"]
+    needed = rows.select(*per_symbol, *price_rule, "bar_date", "role", "label", *MODEL_INPUTS)
     return (
-        fit_and_score(rows.select(*per_symbol, *price_rule, "bar_date", "role", "label", *MODEL_INPUTS))
+        fit_and_score(needed, tests_only=True, also=is_scored)
         .groupBy(*per_symbol)
         .agg(
             *on_closing_date(*price_rule),

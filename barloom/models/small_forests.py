@@ -17,6 +17,7 @@ from barloom.models.forest import (
     feature_deck,
     grow_forest,
     inherited_luck,
+    pick,
     purity_of,
     root_luck,
 )
@@ -55,7 +56,7 @@ class SmallForests:
             is_mixed = counts.all(axis=0)
             if not (at := np.flatnonzero(is_mixed)).size:
                 break
-            samples, size, total = samples.compress(is_mixed.repeat(size)), size[at], total[at]
+            samples, size, total = pick(samples, is_mixed.repeat(size).nonzero()[0]), size[at], total[at]
             drawn, samples = _sorted_by_draw(samples, size, ranks, deck, luck[at])
             inner, end, left_size, left_total = self._best_cuts(samples, size, total)
 
@@ -88,17 +89,17 @@ class SmallForests:
         last = size.cumsum() - 1
         first, running = last - size + 1, samples & _COUNTS
         running[first[1:]] -= total[:-1]
-        running = running.cumsum()
-        purity = self.purity.take(running)
-        purity += self.purity.take(total.repeat(size) - running)
+        node, running = samples >> _NODE_AT, running.cumsum()
+        purity = pick(self.purity, running)
+        purity += pick(self.purity, pick(total, node) - running)
         values = samples >> _RANK_AT
         purity[:-1] *= values[1:] != values[:-1]
         purity[last] = 0
-        node, top = samples >> _NODE_AT, np.zeros(len(size), np.int64)
+        top = np.zeros(len(size), np.int64)
         # Numbers from zero upwards are ordered like their bits, which are quicker to compare.
         purity = purity.view(np.int64)
         np.maximum.at(top, node, purity)
-        winners = np.flatnonzero(purity == top.take(node))
+        winners = np.flatnonzero(purity == pick(top, node))
         np.minimum.at(last, node[winners], winners)
         inner = top > 0
         end = last[inner]
@@ -111,7 +112,7 @@ def _sorted_by_draw(
     """Each node's first draw that is not the same on all its samples, and those sorted by it."""
     node, n_features = np.arange(len(size)).repeat(size), len(deck)
     samples &= (1 << _RANK_AT) - 1
-    ranks = ranks.take(samples >> _ROW_AT)
+    ranks = pick(ranks, samples >> _ROW_AT)
     first = size.cumsum() - size
     changes = ranks[1:] ^ ranks[:-1]
     changes[first[1:] - 1] = 0
@@ -120,7 +121,7 @@ def _sorted_by_draw(
     for _ in range(n_features - 1):
         turn += (changes & (_MAX_ROWS << deck * _ROW_BITS)[turn]) == 0
     drawn = deck[turn]
-    ranks >>= (drawn * _ROW_BITS).take(node)
+    ranks >>= pick(drawn * _ROW_BITS, node)
     ranks &= _MAX_ROWS
     ranks |= node << _ROW_BITS
     ranks <<= _RANK_AT

@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -26,19 +26,24 @@ FOREST_SCHEMA = (
 _FORESTS_AT_ONCE = 16
 
 
-def fit_and_score(rows: DataFrame, keys: Sequence[str] = ("symbol",), tests_only: bool = False) -> DataFrame:
+def fit_and_score(
+    rows: DataFrame, keys: Sequence[str] = ("symbol",), tests_only: bool = False, also: Column | None = None
+) -> DataFrame:
     """Fit a forest to each key's 'train' rows; add `confidence` and `prediction` to all its rows.
 
-    With `tests_only` they are null except on 'test' rows, which is all that an accuracy reads.
+    With `tests_only` they are null except on 'test' rows, which is all that an accuracy reads, and
+    on the rows where `also` holds.
     """
 
     def score(groups: pa.Table, owner: np.ndarray, forests: Forest) -> pa.Table:
-        wanted = _has_role(groups, TEST) if tests_only else np.ones(len(groups), bool)
+        wanted = groups["is_wanted"].fill_null(False).to_numpy()
         confidence = np.zeros(len(groups))
         confidence[wanted] = forests.probabilities(_inputs(groups)[wanted], owner[wanted])[:, 1]
-        return groups.append_column("confidence", pa.array(confidence, mask=~wanted))
+        return groups.drop("is_wanted").append_column("confidence", pa.array(confidence, mask=~wanted))
 
-    scored = _map_forests(rows, keys, score, _with_confidence(rows.schema.toNullable()))
+    is_wanted = F.col("role") == TEST if tests_only else F.lit(True)
+    marked = rows.withColumn("is_wanted", is_wanted if also is None else is_wanted | also)
+    scored = _map_forests(marked, keys, score, _with_confidence(rows.schema.toNullable()))
     return scored.withColumn("prediction", predicted_class(F.col("confidence")))
 
 

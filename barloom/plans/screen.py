@@ -235,11 +235,14 @@ def _daily_verdicts(entries: DataFrame, store: PriceStore, as_of: date, rules: s
     recent = store.read(quarters_within(as_of, SCREEN_LOOKBACK_DAYS))
     bars = checkpointed(restrict_to_universe(filter_date_range(recent, as_of, SCREEN_LOOKBACK_DAYS), entries))
     refreshed = bars.groupBy("symbol").agg((F.count("fetch_id") > 0).alias("refreshed"))
+    evaluated = checkpointed(screen.evaluate_symbols(bars, rules))
+    # A symbol with a forest is 'ok'. Asking for its status would form all its indicators a second time.
+    skipped = (rows.join(evaluated, "symbol", "left_anti") for rows in (listed_symbols(entries), bars))
     return (
-        screen.symbol_status(listed_symbols(entries), bars, rules=rules)
+        screen.symbol_status(*skipped, rules=rules)
         .select("symbol", "status")
+        .unionByName(evaluated.withColumn("status", F.lit("ok")), allowMissingColumns=True)
         .join(refreshed, "symbol", "left")
-        .join(screen.evaluate_symbols(bars, rules), "symbol", "left")
         .fillna(False, ["refreshed", "is_touch", "is_buy"])
         .select(
             "symbol",

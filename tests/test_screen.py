@@ -165,3 +165,18 @@ def test_a_daily_run_that_died_restarts_at_the_stage_it_was_in(spark, two_touche
     changed = dict(files_under(out_dir).items() ^ saved.items())
     assert {path.relative_to(out_dir).parts[0] for path in changed} == {"buy_reports", "progress"}
     assert saved_buys(out_dir).symbol.tolist() == ["CLIMBER.NS"]
+
+
+def test_the_daily_run_forms_indicators_again_only_for_symbols_without_a_forest(
+    spark, two_touches, monkeypatch
+):
+    asked = []
+
+    def watched(symbols, bars, **options):
+        asked.extend(rows_of(bars.select("symbol").distinct()))
+        return symbol_status(symbols, bars, **options)
+
+    monkeypatch.setattr("barloom.models.screen.symbol_status", watched)
+    status = dict(rows_of(screen.daily_screen_run(spark, two_touches), "symbol", "status"))
+    assert status == {"CLIMBER.NS": "ok", "CREEPER.NS": "ok", "NEW.NS": "too_short", "NONE.NS": "no_data"}
+    assert asked == [("NEW.NS",)]
