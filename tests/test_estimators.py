@@ -158,3 +158,17 @@ def test_only_queries_with_doubtful_neighbours_are_measured_one_by_one(rng, monk
     monkeypatch.setattr(np, "argsort", lambda near, **how: measured.append(len(near)) or argsort(near, **how))
     assert knn_classify(train, y, queries).tolist() == [np.bincount(row).argmax() for row in y[nearest]]
     assert measured == [8]
+
+
+def test_rows_walk_the_trees_in_bounded_pieces_and_reach_the_same_leaves(rng):
+    lookups = []
+
+    class Watched(np.ndarray):
+        def take(self, places, *args, **options):
+            lookups.append(places.size)
+            return np.asarray(self).take(places, *args, **options)
+
+    forest, x = grow_forest(rng.normal(size=(80, 4)), rng.integers(3, size=80), 3), rng.normal(size=(900, 4))
+    together = forest.probabilities(x.view(Watched))
+    assert max(lookups) < len(x) * forest.n_trees / 4
+    np.testing.assert_array_equal(together, np.vstack([forest.probabilities(row[None]) for row in x]))
